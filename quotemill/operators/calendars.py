@@ -1,4 +1,4 @@
-"""Prices against the calendar: gaps, stale feeds and carried prices."""
+"""Prices against the trading calendar: gaps and stale feeds."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,17 +11,6 @@ from quotemill.operators.universe import configured_assets
 from quotemill.sources.scratch import stage
 
 
-def fill_calendar(prices: DataFrame) -> DataFrame:
-    """One row per calendar day from each asset's first price to its last, carrying prices forward."""
-    valid_until = F.coalesce(F.date_sub(F.lead("date").over(asset_history()), 1), "date")
-    spans = prices.select(
-        "asset_symbol", "price", F.col("date").alias("price_date"), valid_until.alias("until")
-    )
-    days = spans.withColumn("date", F.explode(F.sequence("price_date", "until")))
-    is_filled = (F.col("date") > F.col("price_date")).alias("is_filled")
-    return days.select("asset_symbol", "date", "price", "price_date", is_filled)
-
-
 def missing_trading_days(prices: DataFrame, universe: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each run of trading days without a price, between an asset's first and last price.
 
@@ -49,8 +38,7 @@ def missing_trading_days(prices: DataFrame, universe: DataFrame, calendar: DataF
 
 def stale_assets(prices: DataFrame, universe: DataFrame, calendar: DataFrame) -> DataFrame:
     """Configured assets that were never priced, or that lag the latest date by a trading day."""
-    last = prices.groupBy("asset_symbol").agg(F.max("date").alias("date"))
-    last = stage(last)
+    last = stage(prices.groupBy("asset_symbol").agg(F.max("date").alias("date")))
     days = _numbered_days(calendar)
     assets = _assets_with_span(universe, calendar).join(last, "asset_symbol", "left")
     for name, day in {"own": F.col("date"), "latest": latest_date(last)}.items():

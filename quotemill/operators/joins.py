@@ -6,7 +6,7 @@ input. Every other join is left to Spark, which broadcasts a side only if it mea
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 250_000
@@ -57,11 +57,13 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
-    hot = _hot_keys(rows, keys, rows_per_salt)
+    key = F.xxhash64(*keys)
+    hot = hot_keys(rows, key, rows_per_salt)
+    salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt), F.lit(MAX_SALTS))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        counted = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-        return counted.fillna({"_salts": 1}).drop("_key")
+        counted = side.withColumn("_key", key).join(hot, "_key", "left")
+        return counted.withColumn("_salts", salts.cast("int")).drop("_key", "_rows")
 
     spread = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
     repeated = with_salt_count(lookup).withColumn(
@@ -71,15 +73,15 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    """Hashes of the most frequent keys with their salt counts: at most ``MAX_HOT_KEYS`` rows.
+def hot_keys(rows: DataFrame, key: Column, more_than: int = ROWS_PER_SALT) -> DataFrame:
+    """The most frequent values of ``key``, as ``_key`` and ``_rows``, marked for broadcast.
 
-    A key left off the list is joined without salt. It holds under 1/10,000 of the rows.
+    There are at most ``MAX_HOT_KEYS``. A key left off the list for lack of room holds under
+    1/10,000 of the rows, and is processed whole like any other.
     """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
-    hottest = counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), "_key")
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS)).cast("int")
-    return F.broadcast(hottest.limit(MAX_HOT_KEYS).select("_key", salts.alias("_salts")))
+    counts = rows.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows"))
+    hottest = counts.where(F.col("_rows") > more_than).orderBy(F.desc("_rows"), "_key")
+    return F.broadcast(hottest.limit(MAX_HOT_KEYS))
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from quotemill.config import BASE_CURRENCY
 from quotemill.operators.cleaning import keep_last
-from quotemill.operators.joins import lookup_join
+from quotemill.operators.joins import ROWS_PER_SALT, hot_keys, lookup_join
 from quotemill.operators.returns import asset_history, so_far
 
 # The quality report's rows, in the order it lists them.
@@ -35,18 +35,20 @@ def null_counts(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def duplicate_rows(rows: DataFrame, keys: Sequence[str] = ("date", "asset_symbol")) -> DataFrame:
+def duplicate_rows(
+    rows: DataFrame, keys: Sequence[str] = ("date", "asset_symbol"), hot_rows: int = ROWS_PER_SALT
+) -> DataFrame:
     """Every row whose key occurs more than once, sorted by key; ``copies`` says how often.
 
-    Nulls equal each other. Keys are counted first and joined back, because a window would put all
-    rows of a hot key into one task. For the same reason the sort may split a key between tasks.
+    Nulls equal each other. One range shuffle serves both the count and the sort. A key with more
+    than ``hot_rows`` rows is counted beforehand, so that it can be split between tasks.
     """
-    keyed = rows.withColumn("_key_values", F.struct(*keys))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
-    repeated = counts.select(F.struct(*keys).alias("_key_values"), "copies")
-    found = lookup_join(keyed, repeated, ["_key_values"])
-    spread = found.withColumn("_partition", F.spark_partition_id())
-    return spread.orderBy(*keys, "_partition").select(*rows.columns, "copies")
+    key, part = F.struct(*keys), [*keys, "_salt"]
+    counted = rows.withColumn("_key", key).join(hot_keys(rows, key, hot_rows), "_key", "left")
+    salted = counted.withColumn("_salt", F.when(F.isnotnull("_rows"), F.spark_partition_id()))
+    copies = F.coalesce("_rows", F.count("*").over(Window.partitionBy(part)))
+    found = salted.drop("_key").repartitionByRange(*part).withColumn("copies", copies)
+    return found.where("copies > 1").orderBy(part).select(*rows.columns, "copies")
 
 
 def non_positive_prices(raw: DataFrame) -> DataFrame:

@@ -99,22 +99,36 @@ def fact_returns(facts: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame
     )
 
 
+def fill_calendar(prices: DataFrame, days_after: int = 0) -> DataFrame:
+    """One row per calendar day, carrying prices forward until ``days_after`` an asset's last."""
+    next_date = F.lead("date").over(asset_history())
+    valid_until = F.coalesce(F.date_sub(next_date, 1), F.date_add("date", days_after))
+    spans = prices.select(
+        "asset_symbol", "price", F.col("date").alias("price_date"), valid_until.alias("until")
+    )
+    days = spans.withColumn("date", F.explode(F.sequence("price_date", "until")))
+    is_filled = (F.col("date") > F.col("price_date")).alias("is_filled")
+    return days.select("asset_symbol", "date", "price", "price_date", is_filled)
+
+
 def calendar_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
     """Returns over N calendar days, and their difference from the benchmark's over the same days.
 
     A price as of a day is the latest on or before it, so 30 days mean the same for stocks and
     coins, and the benchmark has a return even on days it was not priced.
     """
-    own = _with_calendar_returns(prices, spec)
-    benchmark_price = F.when(F.col("asset_symbol") == spec.benchmark, F.col("price"))
-    every_day = prices.groupBy("date").agg(F.max(benchmark_price).alias("price"))
-    benchmark = _with_calendar_returns(every_day.withColumn("asset_symbol", F.lit("")), spec)
-    theirs = benchmark.select("date", F.struct(*spec.returns).alias("benchmark"))
+    reach = max(spec.horizons)
+    benchmark = prices.where(F.col("asset_symbol") == spec.benchmark)
+    every_day = _with_calendar_returns(fill_calendar(benchmark, days_after=reach), spec)
+    theirs = every_day.select(F.col("date").alias("day"), F.struct(*spec.returns).alias("benchmark"))
+    flat_from = benchmark.agg(F.date_add(F.max("date"), reach)).scalar()
+    own = _with_calendar_returns(prices, spec).withColumn("day", F.least("date", flat_from))
     differences = [
         (F.col(name) - F.col("benchmark")[name]).alias(relative)
         for name, relative in zip(spec.returns, spec.relative_returns)
     ]
-    return join_calendar(own, theirs).select("asset_symbol", "date", *spec.returns, *differences)
+    compared = join_calendar(own, theirs, "day")
+    return compared.select("asset_symbol", "date", *spec.returns, *differences)
 
 
 def period_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
@@ -160,10 +174,9 @@ def _with_calendar_returns(prices: DataFrame, spec: MetricSpec) -> DataFrame:
 
     def price_as_of(days_back: int) -> Column:
         until = history.rangeBetween(Window.unboundedPreceding, -days_back)
-        return F.last("price", ignorenulls=True).over(until)
+        return F.last("price").over(until)
 
     returns = {
-        spec.return_column(n): relative_change(price_as_of(0), price_as_of(n))
-        for n in spec.horizons
+        spec.return_column(n): relative_change("price", price_as_of(n)) for n in spec.horizons
     }
     return prices.withColumn("_day", F.unix_date("date")).withColumns(returns).drop("_day")

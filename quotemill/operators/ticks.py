@@ -17,7 +17,9 @@ from quotemill.functions.dates import (
 from quotemill.functions.numbers import is_finite, is_positive, relative_change
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.returns import so_far
+from quotemill.schemas import DOUBLE, LONG, struct
 
+TICK = struct(timestamp_ms=LONG, tick_seq=LONG, price=DOUBLE)
 DELAY_ACCURACY = 10_000
 
 
@@ -34,9 +36,9 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(is_valid_tick()).distinct()
 
 
-def tick_order() -> Column:
-    """Ticks follow each other by time, and within one millisecond by arrival."""
-    return F.struct("timestamp_ms", "tick_seq")
+def as_tick() -> Column:
+    """A row as one value that sorts as ticks follow each other: by time, then by arrival."""
+    return F.struct(*TICK.names)
 
 
 def tick_date() -> Column:
@@ -59,7 +61,7 @@ def reconcile_closes(ticks: DataFrame, prices: DataFrame, tolerance: float = 0.0
     closes = (
         ticks.where(is_valid_tick())
         .groupBy("asset_symbol", tick_date())
-        .agg(F.max_by("price", tick_order()).alias("tick_close"))
+        .agg(F.max(as_tick())["price"].alias("tick_close"))
     )
     daily = prices.select("asset_symbol", "date", F.col("price").alias("daily_price"))
     difference = relative_change("tick_close", "daily_price")
@@ -77,7 +79,7 @@ def realised_volatility(ticks: DataFrame, slot_ms: int = 5 * MINUTE_MS) -> DataF
     closes = (
         ticks.where(is_valid_tick())
         .groupBy("asset_symbol", tick_date(), time_slot("timestamp_ms", slot_ms).alias("slot"))
-        .agg(F.max_by("price", tick_order()).alias("close"))
+        .agg(F.max(as_tick())["price"].alias("close"))
     )
     day = Window.partitionBy("asset_symbol", "date").orderBy("slot")
     moves = closes.withColumn("move", F.log(F.col("close") / F.lag("close").over(day)))
@@ -126,7 +128,7 @@ def benchmark_quotes(
     moments = ticks.groupBy("timestamp_ms").agg(
         F.max(benchmark_seq).alias("tick_seq"), F.max_by("price", benchmark_seq).alias("price")
     )
-    quote, slot = F.struct("timestamp_ms", "tick_seq", "price"), time_slot("timestamp_ms", max_age_ms)
+    quote, slot = as_tick(), time_slot("timestamp_ms", max_age_ms)
     timeline = moments.select(
         slot.alias("slot"), "timestamp_ms", F.when(F.isnotnull("tick_seq"), quote).alias("quote")
     )

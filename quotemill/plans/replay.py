@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import is_positive
 from quotemill.operators.cleaning import PRICE_KEY, keep_last
 from quotemill.schemas import DATE, DOUBLE, LONG, STRING, struct
-from quotemill.sources.keyed_table import KeyedTable, by_month
+from quotemill.sources.keyed_table import GrowingTable, KeyedTable
+from quotemill.sources.partitions import by_month
 from quotemill.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -32,8 +33,9 @@ class PriceReplay:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.prices = KeyedTable(spark, folder, "prices", LOADED_PRICES, PRICE_KEY, by_month("date"))
-        self.ledger = KeyedTable(spark, folder, "loaded_runs", struct(run_id=LONG), ["run_id"])
+        months = by_month("date")
+        self.prices = KeyedTable(spark, folder, "prices", LOADED_PRICES, PRICE_KEY, months)
+        self.ledger = GrowingTable(spark, folder, "loaded_runs", struct(run_id=LONG), ["run_id"])
 
     def load(self, raw: DataFrame, runs_per_load: int = 16, max_loads: int | None = None) -> int:
         """Load the runs that the ledger lacks, in order, and return how many loads that took.

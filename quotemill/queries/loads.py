@@ -70,7 +70,8 @@ def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric facts of all prices, after a narrower re-run replaced its part of them."""
     assets = read_table(spark, data_dir, "stored_assets")
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create().adopt(assets)
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create()
+    warehouse.assets.add_missing(assets)
     prices = stage(read_prices(spark, data_dir).join(assets, "asset_symbol", "left_semi"))
     warehouse.add_dates(prices)
     warehouse.load_metrics(build_metrics(prices))
@@ -81,7 +82,8 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored asset dimension after the newly listed assets were added."""
     stored = read_table(spark, data_dir, "stored_assets")
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create().adopt(stored)
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create()
+    warehouse.assets.add_missing(stored)
     warehouse.add_assets(read_table(spark, data_dir, "asset_listings"))
     return _mark_new(warehouse.assets.read(), stored, "asset_key")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.config import DateRange, MetricSpec
-from quotemill.operators import calendars, currencies, ewma, metrics, returns, rolling
+from quotemill.operators import currencies, ewma, metrics, returns, rolling
 from quotemill.operators.revisions import mark_known_at
 from quotemill.plans.refresh import MetricStore
 from quotemill.queries.inputs import TODAY, read_prices, read_raw
@@ -96,7 +96,7 @@ def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_calendar_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """All assets on one daily calendar, with prices carried over closed days."""
-    return calendars.fill_calendar(read_prices(spark, data_dir))
+    return returns.fill_calendar(read_prices(spark, data_dir))
 
 
 def prices_in_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:

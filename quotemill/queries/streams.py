@@ -7,7 +7,8 @@ from quotemill.sources.tables import read_table
 from quotemill.streaming.alerts import PriceJumpAlerts
 from quotemill.streaming.candles import HourlyCandles, HourlyRelativeReturns
 from quotemill.streaming.closes import DailyCloses
-from quotemill.streaming.prices import LatestMetrics, PayloadPrices, QualityCounters
+from quotemill.streaming.prices import LatestMetrics, PayloadPrices
+from quotemill.streaming.quality import QualityCounters
 from quotemill.streaming.runner import StreamJob
 from quotemill.streaming.sessions import FeedSessions
 

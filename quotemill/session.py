@@ -13,8 +13,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Price files compress to a few bytes a row, so a small file already holds a task's worth.
+    # Prices compress to a few bytes a row, so little data already holds a task's worth of work.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One daily run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,144 +1,126 @@
 """Upserts into partitioned Parquet folders, through dynamic partition overwrite."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from quotemill.functions.dates import date_key, month_key
+from quotemill.sources.partitions import Partitioning, make_folder
+from quotemill.sources.scratch import checkpoint
 from quotemill.sources.tables import empty_table
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """An integer partition column and how it follows from a row's key.
-
-    Its values are months, days or a fixed number of buckets, so the list of partitions that a
-    batch touches is short however large the batch is.
-    """
+class StoredTable:
+    """The Parquet folder ``name`` inside ``folder``, with a declared schema and one row per key."""
 
+    spark: SparkSession
+    folder: str
     name: str
-    value: Callable[[], Column]
+    schema: StructType
+    keys: Sequence[str]
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{self.name}"
+
+    def create(self) -> Self:
+        """Create the table, empty, unless it exists."""
+        make_folder(self.spark, self.path)
+        return self
 
-    def touched_by(self, rows: DataFrame) -> Column:
-        """A filter on the partition column for the partitions that ``rows`` fall into."""
-        values = [row[0] for row in rows.select(self.value()).distinct().collect()]
-        return F.col(self.name).isin(values)
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
+    def repeated_keys(self) -> DataFrame:
+        """The keys that occur more than once; empty for a sound table."""
+        return self.read().groupBy(*self.keys).count().where("count > 1")
 
-def by_month(column: str) -> Partitioning:
-    return Partitioning("month_key", lambda: month_key(column))
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).to(self.schema)
 
 
-def by_day(column: str) -> Partitioning:
-    return Partitioning("day_key", lambda: date_key(column))
+@dataclass(frozen=True)
+class GrowingTable(StoredTable):
+    """A table whose rows never change once they are written, such as a dimension."""
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys the table does not hold yet."""
+        self._conform(rows).hint("rebalance").write.mode("append").parquet(self.path)
 
-def by_bucket(column: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int"))
+    def add_missing(self, rows: DataFrame) -> None:
+        """Add those of ``rows`` whose key is new."""
+        self.append(rows.join(self.read(), list(self.keys), "left_anti"))
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet folder with one row per key.
+class KeyedTable(StoredTable):
+    """A table whose rows are replaced by key. The partition must follow from the key.
 
     A change rewrites only the partitions it touches. Spark swaps them in after every task has
     succeeded, so lost executors and failed jobs leave the table as it was. The swap itself is not
     atomic: a table takes one writer at a time, and a frame read before a change is stale after it.
     """
 
-    spark: SparkSession
-    folder: str
-    name: str
-    schema: StructType
-    keys: Sequence[str]
-    partitioning: Partitioning | None = None
-
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.name}"
-
-    def create(self) -> KeyedTable:
-        """Create the table, empty, unless it exists."""
-        self._writer(empty_table(self.spark, self.schema)).mode("ignore").parquet(self.path)
-        return self
+    partitioning: Partitioning
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """The table, or the part of it that a filter on the partition column selects."""
-        rows = self._scan() if partitions is None else self._scan().where(partitions)
-        return rows.select(self.schema.names)
+    def partitions(self) -> set[int]:
+        return self.partitioning.stored_in(self.spark, self.path)
 
-    def touched_by(self, rows: DataFrame) -> Column | None:
-        return self.partitioning.touched_by(rows) if self.partitioning else None
+    def read_partitions(self, values: Collection[int]) -> DataFrame:
+        return self.partitioning.read(self.spark, self.path, self.schema, values)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys the table does not hold yet."""
-        self._writer(rows).mode("append").parquet(self.path)
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """All stored rows of the partitions that ``rows`` fall into."""
+        return self.read_partitions(self.partitioning.touched_by(rows) if self.partitions() else ())
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall into."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that ``rows`` touch with ``combine(stored rows, rows)``.
+        """Make ``rows`` the whole content of the partitions they fall into.
 
-        ``rows`` are read more than once, so costly ones should be staged or checkpointed first.
+        Rebalancing splits a large partition over many tasks and gives files of even size.
         """
-        if self.partitioning is None:
-            raise ValueError(f"{self.name} has no partitions; rows can only be appended to it")
-        stored = self._scan()
-        touched = self.touched_by(rows) if stored.inputFiles() else F.lit(False)
-        self.replace_partitions(combine(stored.where(touched).select(self.schema.names), rows))
+        name = self.partitioning.name
+        placed = self._conform(rows).select("*", self.partitioning.column()).hint("rebalance", name)
+        writer = placed.sortWithinPartitions(name, *self.keys).write.partitionBy(name)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``rows`` touch with ``combine(stored rows, rows)``."""
+        rows = self._frozen(rows)
+        self.replace_partitions(combine(self.read_around(rows), rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, one per key; each wholly replaces the stored row with its key."""
-        self.merge(rows.select(self.schema.names), self._replace_by_key)
+        self.merge(self._conform(rows), lambda old, new: self._without(old, new).unionByName(new))
 
     def upsert_or_delete(self, changes: DataFrame, delete: Column) -> None:
-        """Upsert ``changes``, except that a change matching ``delete`` removes its key."""
-        delete = delete.eqNullSafe(True)
-        upserts = changes.where(~delete).select(self.schema.names)
-        emptied = self._emptied_partitions(changes, delete)
-        self.merge(changes, lambda stored, rows: self._without_keys(stored, rows).unionByName(upserts))
-        for value in emptied:
-            nothing = empty_table(self.spark, self.schema)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partitioning.name}={value}")
+        """Upsert ``changes``, except that a change matching ``delete`` removes its key.
 
-    def repeated_keys(self) -> DataFrame:
-        """The keys that occur more than once; empty for a sound table."""
-        return self.read().groupBy(*self.keys).count().where("count > 1")
+        Dynamic overwrite skips a partition that gets no rows, so an emptied one is written apart.
+        """
+        had_rows = bool(self.partitions())
+        changes, delete = self._frozen(changes), delete.eqNullSafe(True)
+        upserts = self._conform(changes.where(~delete))
+        emptied = self._emptied_by(changes.where(delete), upserts) if had_rows else set()
+        kept = self._without(self.read_around(changes), changes)
+        self.replace_partitions(kept.unionByName(upserts))
+        nothing = empty_table(self.spark, self.schema).write.mode("overwrite")
+        for value in emptied:
+            nothing.parquet(f"{self.path}/{self.partitioning.name}={value:d}")
 
-    def _scan(self) -> DataFrame:
-        extra = [StructField(self.partitioning.name, IntegerType())] if self.partitioning else []
-        return self.spark.read.schema(StructType([*self.schema, *extra])).parquet(self.path)
+    def _frozen(self, rows: DataFrame) -> DataFrame:
+        """Rows that will meet stored ones are read more than once, so they are computed first."""
+        return checkpoint(rows) if self.partitions() else rows
 
-    def _without_keys(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    def _without(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(rows, list(self.keys), "left_anti")
 
-    def _replace_by_key(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return self._without_keys(stored, rows).unionByName(rows)
-
-    def _emptied_partitions(self, changes: DataFrame, delete: Column) -> set[int]:
-        """Partitions left without rows. Dynamic overwrite would keep their old content."""
-        partition = self.partitioning.value().alias("partition")
-        per_partition = changes.groupBy(partition).agg(F.every(delete).alias("only_deletes"))
-        at_risk = {row.partition for row in per_partition.where("only_deletes").collect()}
+    def _emptied_by(self, deletes: DataFrame, upserts: DataFrame) -> set[int]:
+        touched_by = self.partitioning.touched_by
+        at_risk = (touched_by(deletes) & self.partitions()) - touched_by(upserts)
         if not at_risk:
             return at_risk
-        stored = self.read(F.col(self.partitioning.name).isin(list(at_risk)))
-        left = self._without_keys(stored, changes).select(partition).distinct()
-        return at_risk - {row.partition for row in left.collect()}
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Files of even size, sorted by key. Rebalancing splits a large partition over tasks."""
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        if self.partitioning is None:
-            return rows.hint("rebalance").write
-        name = self.partitioning.name
-        rows = rows.withColumn(name, self.partitioning.value()).hint("rebalance", name)
-        return rows.sortWithinPartitions(name, *self.keys).write.partitionBy(name)
+        return at_risk - touched_by(self._without(self.read_partitions(at_risk), deletes))

@@ -14,4 +14,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0, numPartitions=1).select(columns)
+    return spark.range(1, numPartitions=1).select(columns).limit(0)

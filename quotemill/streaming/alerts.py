@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import relative_change
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.ordering import CHUNK_BITS, with_earlier_max
-from quotemill.operators.ticks import is_valid_tick
-from quotemill.schemas import DOUBLE, LONG, STRING, doubles, struct
+from quotemill.operators.ticks import TICK, as_tick, is_valid_tick
+from quotemill.schemas import LONG, PRICE_TICKS, STRING, doubles, struct
 from quotemill.session import run_together
 from quotemill.sources.files import write_parquet
-from quotemill.sources.scratch import cached
+from quotemill.sources.scratch import checkpoint
 from quotemill.sources.tables import empty_table
-from quotemill.streaming.runner import write_batch
-from quotemill.streaming.ticks import TickJob
+from quotemill.streaming.runner import StreamJob
+from quotemill.streaming.sinks import write_batch
 
-TICK = struct(timestamp_ms=LONG, tick_seq=LONG, price=DOUBLE)
 LAST_ACCEPTED = struct(asset_symbol=STRING, accepted=TICK)
 ALERTS = struct(
     tick_seq=LONG,
@@ -34,7 +33,7 @@ def price_jumps(
     simply the greatest by time among the earlier arrivals: a running maximum, which can be split
     over tasks where a loop over an asset's ticks could not.
     """
-    tick = F.struct(*TICK.names)
+    tick = as_tick()
     scanned = with_earlier_max(ticks, ["asset_symbol"], "tick_seq", tick, "earlier", chunk_bits)
     known = lookup_join(scanned, last_accepted, ["asset_symbol"], "left")
     compared = known.withColumn("previous", F.greatest("earlier", "accepted"))
@@ -45,13 +44,16 @@ def price_jumps(
     return alerts.withColumns(values).select(ALERTS.names)
 
 
-class PriceJumpAlerts(TickJob):
+class PriceJumpAlerts(StreamJob):
     """Appends an alert to the folder ``alerts`` for each jump. Ticks must land in arrival order.
 
     Each asset's last accepted tick is stored in two folders that batches write in turn, so a batch
     that runs again still finds what the batch before it left.
     """
 
+    input_schema = PRICE_TICKS
+    arrival_column = "tick_seq"
+
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.05) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
@@ -60,16 +62,15 @@ class PriceJumpAlerts(TickJob):
         return stream.where(is_valid_tick()).select("asset_symbol", *TICK.names)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._last_accepted(batch_id - 1)
-        with cached(batch.distinct()) as ticks:
-            alerts = price_jumps(ticks, before, self.threshold)
-            seen = ticks.select("asset_symbol", F.struct(*TICK.names).alias("accepted"))
-            after = seen.union(before).groupBy("asset_symbol").agg(F.max("accepted").alias("accepted"))
-            run_together(
-                self.spark,
-                lambda: write_batch(alerts, f"{self.folder}/alerts", batch_id),
-                lambda: write_parquet(after, self.folder, _state_name(batch_id)),
-            )
+        before, ticks = self._last_accepted(batch_id - 1), checkpoint(batch.distinct())
+        alerts = price_jumps(ticks, before, self.threshold)
+        seen = ticks.select("asset_symbol", as_tick().alias("accepted")).union(before)
+        after = seen.groupBy("asset_symbol").agg(F.max("accepted").alias("accepted"))
+        run_together(
+            self.spark,
+            lambda: write_batch(alerts, f"{self.folder}/alerts", batch_id),
+            lambda: write_parquet(after, self.folder, _state_name(batch_id)),
+        )
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ALERTS).parquet(f"{self.folder}/alerts").select(ALERTS.names)
@@ -77,7 +78,8 @@ class PriceJumpAlerts(TickJob):
     def _last_accepted(self, batch_id: int) -> DataFrame:
         if batch_id < 0:
             return empty_table(self.spark, LAST_ACCEPTED)
-        return self.spark.read.schema(LAST_ACCEPTED).parquet(f"{self.folder}/{_state_name(batch_id)}")
+        path = f"{self.folder}/{_state_name(batch_id)}"
+        return self.spark.read.schema(LAST_ACCEPTED).parquet(path)
 
 
 def _state_name(batch_id: int) -> str:

@@ -7,26 +7,17 @@ from quotemill.config import DEFAULT_SPEC, MetricSpec
 from quotemill.functions.dates import HOUR_MS, time_slot, utc_time
 from quotemill.functions.numbers import relative_change
 from quotemill.operators.returns import with_benchmark_columns
-from quotemill.operators.ticks import tick_order
-from quotemill.schemas import LONG, STRING, UTC_TIME, doubles, struct
-from quotemill.sources.keyed_table import KeyedTable, by_day
-from quotemill.sources.scratch import checkpoint
-from quotemill.streaming.ticks import DistinctTickJob
+from quotemill.operators.ticks import TICK, as_tick
+from quotemill.schemas import DOUBLE, LONG, STRING, UTC_TIME, doubles, struct
+from quotemill.sources.keyed_table import KeyedTable
+from quotemill.sources.partitions import by_day
+from quotemill.streaming.ticks import TICK_DAYS, TickSummary, dated_ticks
 
 HOUR_KEY = {"asset_symbol": STRING, "hour_start": UTC_TIME}
-CANDLES = struct(**HOUR_KEY, **doubles(["open", "high", "low", "close"]), ticks=LONG)
-
-
-def hourly_candles(ticks: DataFrame) -> DataFrame:
-    """Open, high, low and close per asset and UTC hour of distinct valid ticks, batch or stream."""
-    hour_start = utc_time(time_slot("timestamp_ms", HOUR_MS) * HOUR_MS).alias("hour_start")
-    return ticks.groupBy("asset_symbol", hour_start).agg(
-        F.min_by("price", tick_order()).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", tick_order()).alias("close"),
-        F.count("*").alias("ticks"),
-    )
+HOUR_DAYS = by_day("hour_start")
+STORED_CANDLES = struct(
+    **HOUR_KEY, first=TICK, last=TICK, high=DOUBLE, low=DOUBLE, ticks=LONG, batch_id=LONG
+)
 
 
 def hourly_relative_returns(candles: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
@@ -39,23 +30,39 @@ def hourly_relative_returns(candles: DataFrame, spec: MetricSpec = DEFAULT_SPEC)
     return others.withColumn("rel_return", F.col("hour_return") - F.col(spec.benchmark_return))
 
 
-class HourlyCandles(DistinctTickJob):
-    """Keeps hourly candles. Spark's state holds them, and each batch upserts those that changed."""
+class HourlyCandles(TickSummary):
+    """Keeps open, high, low and close per asset and UTC hour.
+
+    A stored candle holds its whole first and last tick, so a late tick can take either's place.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.candles = KeyedTable(
-            spark, folder, "candles", CANDLES, list(HOUR_KEY), by_day("hour_start")
-        ).create()
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return hourly_candles(super().transform(stream))
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        self.candles.upsert(checkpoint(batch))
+        self.table = KeyedTable(spark, folder, "candles", STORED_CANDLES, list(HOUR_KEY), HOUR_DAYS)
+        self.table.create()
+
+    def summarise(self, ticks: DataFrame) -> DataFrame:
+        alone = {
+            "hour_start": utc_time(time_slot("timestamp_ms", HOUR_MS) * HOUR_MS),
+            "first": as_tick(),
+            "last": as_tick(),
+            "high": F.col("price"),
+            "low": F.col("price"),
+            "ticks": F.lit(1),
+        }
+        return self.combine(ticks.withColumns(alone))
+
+    def combine(self, partial: DataFrame) -> DataFrame:
+        return partial.groupBy(*HOUR_KEY).agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max("high").alias("high"),
+            F.min("low").alias("low"),
+            F.sum("ticks").alias("ticks"),
+        )
 
     def read(self) -> DataFrame:
-        return self.candles.read()
+        return _as_candles(self.table.read())
 
 
 class HourlyRelativeReturns(HourlyCandles):
@@ -69,15 +76,18 @@ class HourlyRelativeReturns(HourlyCandles):
         super().__init__(spark, folder)
         self.spec = spec
         schema = struct(**HOUR_KEY, **doubles(["hour_return", spec.benchmark_return, "rel_return"]))
-        self.returns = KeyedTable(
-            spark, folder, "returns", schema, list(HOUR_KEY), by_day("hour_start")
-        ).create()
+        self.returns = KeyedTable(spark, folder, "returns", schema, list(HOUR_KEY), HOUR_DAYS)
+        self.returns.create()
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        changed = checkpoint(batch)
-        self.candles.upsert(changed)
-        days = self.candles.read(self.candles.touched_by(changed))
-        self.returns.replace_partitions(hourly_relative_returns(days, self.spec))
+        super().publish(batch, batch_id)
+        candles = _as_candles(self.table.read_partitions(TICK_DAYS.touched_by(dated_ticks(batch))))
+        self.returns.replace_partitions(hourly_relative_returns(candles, self.spec))
 
     def read(self) -> DataFrame:
         return self.returns.read()
+
+
+def _as_candles(stored: DataFrame) -> DataFrame:
+    ends = stored.withColumns({"open": F.col("first.price"), "close": F.col("last.price")})
+    return ends.select(*HOUR_KEY, "open", "high", "low", "close", "ticks")

@@ -5,66 +5,73 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import DAY_MS, HOUR_MS
 from quotemill.operators.cleaning import PRICE_KEY
-from quotemill.operators.ticks import is_valid_tick, tick_date, tick_order
-from quotemill.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, struct
-from quotemill.sources.keyed_table import KeyedTable, by_day
-from quotemill.streaming.runner import write_batch
-from quotemill.streaming.ticks import TickJob
+from quotemill.operators.ticks import TICK, as_tick, is_valid_tick
+from quotemill.schemas import DATE, LONG, STRING, struct
+from quotemill.session import run_together
+from quotemill.sources.keyed_table import KeyedTable
+from quotemill.streaming.sinks import write_batch
+from quotemill.streaming.ticks import TICK_DAYS, TickSummary
 
-ON_TIME, LATE, INVALID = "on_time", "late", "invalid"
-
-CLOSES = struct(
+STORED_CLOSES = struct(
     asset_symbol=STRING,
     date=DATE,
-    close=DOUBLE,
+    last_on_time=TICK,
+    last=TICK,
     on_time_ticks=LONG,
     late_ticks=LONG,
-    needs_backfill=BOOLEAN,
+    batch_id=LONG,
 )
 
 
-def tick_standing(grace_ms: int) -> Column:
-    """A tick is late if it was received more than ``grace_ms`` after the end of its UTC day."""
-    midnight = tick_date().cast("timestamp_ntz")
-    deadline = F.timestamp_add("MILLISECOND", F.lit(DAY_MS + grace_ms), midnight)
-    punctual = F.when(F.col("received_at") > deadline, LATE).otherwise(ON_TIME)
-    return F.when(is_valid_tick(), punctual).otherwise(INVALID)
-
-
-def daily_closes(ticks: DataFrame) -> DataFrame:
-    """The last on-time price per asset and day, from valid ticks with ``date`` and ``standing``."""
-    once = ticks.select(*PRICE_KEY, "tick_seq", "timestamp_ms", "price", "standing").distinct()
-    late = F.col("standing") == LATE
-    return once.groupBy(*PRICE_KEY).agg(
-        F.max_by("price", F.when(~late, tick_order())).alias("close"),
-        F.count_if(~late).alias("on_time_ticks"),
-        F.count_if(late).alias("late_ticks"),
-        F.max_by(late, tick_order()).alias("needs_backfill"),
-    )
-
+class DailyCloses(TickSummary):
+    """Keeps each asset's daily close as it stood a grace period after midnight UTC.
 
-class DailyCloses(TickJob):
-    """Keeps each asset's daily close as it stood a grace period after midnight.
-
-    Ticks are filed under ``ticks/standing=on_time``, ``late`` or ``invalid``, by day. A batch then
-    derives the closes of the days it touches from those files, so executors hold no state.
+    A tick received later does not move the close. It goes to the folder ``late_ticks``, and marks
+    the day for a backfill if it would have been the close. Unusable ones go to ``invalid_ticks``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_ms: int = HOUR_MS) -> None:
         super().__init__(spark, folder)
         self.grace_ms = grace_ms
-        self.closes = KeyedTable(spark, folder, "closes", CLOSES, PRICE_KEY, by_day("date")).create()
+        self.table = KeyedTable(spark, folder, "closes", STORED_CLOSES, PRICE_KEY, TICK_DAYS)
+        self.table.create()
+
+    def summarise(self, ticks: DataFrame) -> DataFrame:
+        late = self._is_late()
+        alone = {
+            "last_on_time": F.when(~late, as_tick()),
+            "last": as_tick(),
+            "on_time_ticks": (~late).cast("long"),
+            "late_ticks": late.cast("long"),
+        }
+        return self.combine(ticks.withColumns(alone))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        day = F.when(is_valid_tick(), tick_date())
-        return stream.withColumns({"standing": tick_standing(self.grace_ms), "date": day})
+    def combine(self, partial: DataFrame) -> DataFrame:
+        return partial.groupBy(*PRICE_KEY).agg(
+            F.max("last_on_time").alias("last_on_time"),
+            F.max("last").alias("last"),
+            F.sum("on_time_ticks").alias("on_time_ticks"),
+            F.sum("late_ticks").alias("late_ticks"),
+        )
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        path, days = f"{self.folder}/ticks", self.closes.partitioning
-        filed = batch.withColumn(days.name, days.value())
-        write_batch(filed, path, batch_id, "standing", days.name)
-        touched = self.spark.read.schema(filed.schema).parquet(path).where(days.touched_by(batch))
-        self.closes.replace_partitions(daily_closes(touched))
+    def set_aside(self, batch: DataFrame, new: DataFrame, batch_id: int) -> None:
+        late, invalid = new.where(self._is_late()), batch.where(~is_valid_tick().eqNullSafe(True))
+        run_together(
+            self.spark,
+            lambda: write_batch(late, f"{self.folder}/late_ticks", batch_id),
+            lambda: write_batch(invalid, f"{self.folder}/invalid_ticks", batch_id),
+        )
 
     def read(self) -> DataFrame:
-        return self.closes.read()
+        return self.table.read().select(
+            *PRICE_KEY,
+            F.col("last_on_time.price").alias("close"),
+            "on_time_ticks",
+            "late_ticks",
+            (~F.col("last").eqNullSafe(F.col("last_on_time"))).alias("needs_backfill"),
+        )
+
+    def _is_late(self) -> Column:
+        midnight = F.col("date").cast("timestamp_ntz")
+        deadline = F.timestamp_add("MILLISECOND", F.lit(DAY_MS + self.grace_ms), midnight)
+        return F.col("received_at") > deadline

@@ -1,21 +1,31 @@
-"""Live daily prices, their latest metrics, and the quality of the rows they come from."""
+"""Live daily prices from landed responses, and each asset's latest metrics from raw rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill import schemas
 from quotemill.config import MetricSpec
 from quotemill.functions.numbers import is_positive
-from quotemill.operators import ingest, quality
-from quotemill.operators.cleaning import keep_last
+from quotemill.operators import ingest
+from quotemill.operators.cleaning import PRICE_KEY, keep_last
 from quotemill.operators.metrics import last_measures
 from quotemill.operators.returns import with_returns
-from quotemill.plans.refresh import DELIVERIES, delivery_table
-from quotemill.schemas import DATE, DOUBLE, INT, LONG, STRING, doubles, struct
+from quotemill.schemas import (
+    DATE,
+    DELIVERIES,
+    DOUBLE,
+    FEED_PAYLOADS,
+    LONG,
+    RAW_PRICES,
+    STRING,
+    doubles,
+    struct,
+)
 from quotemill.session import run_together
-from quotemill.sources.keyed_table import KeyedTable, by_bucket, by_month
-from quotemill.sources.scratch import cached, checkpoint
-from quotemill.streaming.runner import StreamJob, write_batch
+from quotemill.sources.keyed_table import KeyedTable
+from quotemill.sources.partitions import by_bucket, by_month
+from quotemill.sources.scratch import checkpoint
+from quotemill.streaming.runner import StreamJob
+from quotemill.streaming.sinks import write_batch
 
 LIVE_SPEC = MetricSpec(horizons=(7, 30), frames=(30,))
 
@@ -27,7 +37,7 @@ class PayloadPrices(StreamJob):
     earlier price in place. Rejected responses go to the folder ``quarantine``.
     """
 
-    input_schema = schemas.FEED_PAYLOADS
+    input_schema = FEED_PAYLOADS
     arrival_column = "payload_seq"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,18 +48,18 @@ class PayloadPrices(StreamJob):
         self.prices.create()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return ingest.judge_responses(stream)
+        return ingest.without_sound_bodies(ingest.judge_responses(stream))
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            responses = batch.select("payload_seq", "feed", "provider_symbol", "status", "points")
-            offers = ingest.last_point_per_day(ingest.price_points(responses)).where("price > 0")
-            rejected = ingest.rejected_responses(batch)
-            run_together(
-                self.spark,
-                lambda: self.prices.merge(offers.select(self.prices.schema.names), self._latest),
-                lambda: write_batch(rejected, f"{self.folder}/quarantine", batch_id),
-            )
+        judged = checkpoint(batch)
+        responses = judged.select("payload_seq", "feed", "provider_symbol", "status", "points")
+        offers = ingest.last_point_per_day(ingest.price_points(responses)).where("price > 0")
+        rejected = ingest.rejected_responses(judged)
+        run_together(
+            self.spark,
+            lambda: self.prices.merge(offers.select(self.prices.schema.names), self._latest),
+            lambda: write_batch(rejected, f"{self.folder}/quarantine", batch_id),
+        )
 
     def read(self) -> DataFrame:
         return self.prices.read()
@@ -61,11 +71,13 @@ class PayloadPrices(StreamJob):
 class LatestMetrics(StreamJob):
     """Keeps each asset's last price, returns and volatility as raw rows and corrections arrive.
 
-    No row is too late: it can add, correct or withdraw any past day. A batch recomputes only the
-    assets it names, and removes one that is left without a price.
+    No row is too late: it can add, correct or withdraw any past day. The measures need only an
+    asset's last few prices, so twice that many days are kept at hand and a batch's work does not
+    grow with the history. All rows are also archived, for the rare asset that has had most of its
+    recent days withdrawn.
     """
 
-    input_schema = schemas.RAW_PRICES
+    input_schema = RAW_PRICES
     arrival_column = "seq"
 
     def __init__(
@@ -73,54 +85,43 @@ class LatestMetrics(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.spec = spec
+        self.prices_needed = max(*spec.horizons, *spec.frames) + 1
+        self.days_kept = 2 * self.prices_needed
+        self.archive = f"{folder}/archive"
         measures = doubles(["price", "daily_return", *spec.returns, *spec.volatilities])
         schema = struct(asset_symbol=STRING, date=DATE, **measures)
         by_asset = by_bucket("asset_symbol", buckets)
-        self.deliveries = delivery_table(spark, folder).create()
-        self.latest = KeyedTable(spark, folder, "latest", schema, ["asset_symbol"], by_asset).create()
+        self.recent = KeyedTable(spark, folder, "recent", DELIVERIES, PRICE_KEY, by_asset).create()
+        self.latest = KeyedTable(spark, folder, "latest", schema, ["asset_symbol"], by_asset)
+        self.latest.create()
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(DELIVERIES.names).dropna(subset=["asset_symbol", "date"])
-        self.deliveries.merge(rows, lambda stored, new: keep_last(new.unionByName(stored)))
-
-        named = rows.select("asset_symbol").distinct()
-        prices = self.deliveries.read().where(is_positive("price")).drop("seq")
-        histories = prices.join(named, "asset_symbol", "left_semi")
-        measures = last_measures(with_returns(histories, self.spec), self.spec)
-        changes = checkpoint(named.join(measures, "asset_symbol", "left"))
-        self.latest.upsert_or_delete(changes, delete=F.isnull("date"))
-
-    def read(self) -> DataFrame:
-        return self.latest.read()
-
-
-class QualityCounters(StreamJob):
-    """Keeps the quality counts of every run while its rows arrive.
-
-    Duplicates span batches, so each batch's counts per asset and day are logged by run. The totals
-    of the runs that a batch touches are then summed from that log; other runs are not read.
-    """
-
-    input_schema = schemas.RAW_PRICES
-    arrival_column = "seq"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = struct(**dict.fromkeys(["run_id", "total_rows", *quality.QUALITY_METRICS], LONG))
-        self.counters = KeyedTable(
-            spark, folder, "counters", schema, ["run_id"], by_bucket("run_id", 1)
-        ).create()
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select(DELIVERIES.names).dropna(subset=PRICE_KEY)
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        path, by_run = f"{self.folder}/day_counts", by_bucket("run_id", 1024)
-        counts = quality.day_counts(batch, by=["run_id"])
-        write_batch(counts.withColumn(by_run.name, by_run.value()), path, batch_id, by_run.name)
-
-        schema = struct(**{field.name: field.dataType for field in counts.schema}, bucket=INT)
-        logged = self.spark.read.schema(schema).parquet(path).where(by_run.touched_by(batch))
-        keys = ["run_id", "date", "asset_symbol"]
-        sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-        self.counters.upsert(quality.quality_counts(logged.groupBy(keys).agg(*sums), by=["run_id"]))
+        run_together(
+            self.spark,
+            lambda: self.recent.merge(keep_last(batch), self._last_days),
+            lambda: write_batch(batch, self.archive, batch_id),
+        )
+        recent = self.recent.read_around(batch)
+        assets = recent.groupBy("asset_symbol").agg(
+            F.count("*").alias("days"), F.count_if(is_positive("price")).alias("prices")
+        )
+        short = assets.where(f"days = {self.days_kept} AND prices < {self.prices_needed}")
+        if not short.isEmpty():
+            archived = keep_last(self.spark.read.schema(DELIVERIES).parquet(self.archive))
+            older = archived.join(short, "asset_symbol", "left_semi").select(DELIVERIES.names)
+            recent = keep_last(recent.union(older))
+
+        prices = recent.where(is_positive("price")).drop("seq")
+        measures = last_measures(with_returns(prices, self.spec), self.spec)
+        self.latest.replace_partitions(assets.join(measures, "asset_symbol", "left"))
 
     def read(self) -> DataFrame:
-        return self.counters.read()
+        return self.latest.read().where(F.isnotnull("date"))
+
+    def _last_days(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy("asset_symbol").orderBy(F.desc("date")))
+        days = keep_last(new.unionByName(stored)).withColumn("age", age)
+        return days.where(F.col("age") <= self.days_kept)

@@ -1,11 +1,7 @@
 """What all streaming jobs share: the file source, starting a job, and replaying an archive."""
 
-from __future__ import annotations
-
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_starting = threading.Lock()
-
 
 class StreamJob(ABC):
     """A job that follows a landing folder of Parquet files and keeps tables in ``folder`` current.
@@ -34,7 +25,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming steps, stateful ones included, that run before ``publish``."""
+        """The steps that run on the stream itself, before ``publish``."""
         return stream
 
     @abstractmethod
@@ -52,15 +43,8 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(self.input_schema)
         stream = reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(landing_dir)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.publish)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-        )
-        with _state_on_disk(self.spark):
-            return writer.start()
+        writer = self.transform(stream).writeStream.foreachBatch(self.publish).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def replay(self, archive: DataFrame, deliveries: int = 3) -> DataFrame:
         """Build the job's tables from archived rows, and return its result.
@@ -73,30 +57,9 @@ class StreamJob(ABC):
         cuts = archive.approxQuantile(self.arrival_column, shares, 0.05) if shares else []
         bounds = [None, *sorted({int(cut) for cut in cuts}), None]
         arrival = F.col(self.arrival_column)
-        for after, until in zip(bounds, bounds[1:]):
+        for after, until in pairwise(bounds):
             delivery = archive if after is None else archive.where(arrival > after)
             delivery = delivery if until is None else delivery.where(arrival <= until)
             delivery.write.mode("append").parquet(landing_dir)
             self.start(landing_dir).awaitTermination()
         return self.read()
-
-
-def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Add a batch to an append-only folder. Writing the batch again replaces its first attempt."""
-    balanced = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", *partitions)
-    writer = balanced.write.partitionBy(*partitions, "batch_id")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep a starting query's state in RocksDB, off the heap, unless the session names a store."""
-    with _starting:
-        if spark.conf.get(STATE_STORE_SETTING, None):
-            yield
-            return
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
-            yield
-        finally:
-            spark.conf.unset(STATE_STORE_SETTING)

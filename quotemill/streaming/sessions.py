@@ -1,48 +1,24 @@
 """The stretches in which each asset's tick feed was alive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import HOUR_MS, time_slot
-from quotemill.operators.returns import so_far, whole
+from quotemill.operators.returns import so_far
 from quotemill.schemas import LONG, STRING, struct
-from quotemill.sources.keyed_table import KeyedTable, by_bucket
-from quotemill.sources.scratch import checkpoint
-from quotemill.streaming.ticks import DistinctTickJob
+from quotemill.sources.keyed_table import KeyedTable
+from quotemill.sources.partitions import by_bucket
+from quotemill.streaming.ticks import TickSummary
 
 SESSIONS = struct(asset_symbol=STRING, first_ms=LONG, last_ms=LONG, ticks=LONG, batch_id=LONG)
 
 
-def tick_spans(ticks: DataFrame, gap_ms: int) -> DataFrame:
-    """One span per asset and slot of ``gap_ms``: ticks that close always share a session."""
-    slots = ticks.groupBy("asset_symbol", time_slot("timestamp_ms", gap_ms).alias("slot"))
-    return slots.agg(
-        F.min("timestamp_ms").alias("first_ms"),
-        F.max("timestamp_ms").alias("last_ms"),
-        F.count("*").alias("ticks"),
-    ).drop("slot")
+class FeedSessions(TickSummary):
+    """Keeps each asset's sessions: its ticks that follow each other within ``gap_ms``.
 
-
-def merge_spans(spans: DataFrame, gap_ms: int) -> DataFrame:
-    """Join each asset's spans that overlap or lie at most ``gap_ms`` apart."""
-    timeline = Window.partitionBy("asset_symbol").orderBy("first_ms")
-    reached = F.max("last_ms").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.withColumn("after_gap", F.col("first_ms") - reached > gap_ms)
-    numbered = marked.withColumn("session", F.count_if("after_gap").over(so_far(timeline)))
-    sessions = numbered.groupBy("asset_symbol", "session").agg(
-        F.min("first_ms").alias("first_ms"),
-        F.max("last_ms").alias("last_ms"),
-        F.sum("ticks").alias("ticks"),
-    )
-    return sessions.drop("session")
-
-
-class FeedSessions(DistinctTickJob):
-    """Keeps each asset's sessions; a late tick can extend one or join two into one.
-
-    New ticks are reduced to spans before they meet the stored sessions, so a busy asset costs no
-    more than a quiet one. Rows carry the batch that wrote them, which keeps a repeated batch from
-    being counted twice.
+    A late tick can extend a session or join two into one. New ticks are reduced to one span per
+    slot of ``gap_ms`` before they meet the stored sessions, so the window over an asset's spans is
+    bounded by the calendar however busy the asset is.
     """
 
     def __init__(
@@ -51,17 +27,27 @@ class FeedSessions(DistinctTickJob):
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
         key, by_asset = ["asset_symbol", "first_ms"], by_bucket("asset_symbol", buckets)
-        self.sessions = KeyedTable(spark, folder, "sessions", SESSIONS, key, by_asset).create()
+        self.table = KeyedTable(spark, folder, "sessions", SESSIONS, key, by_asset).create()
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
-            timeline = whole(Window.partitionBy("asset_symbol").orderBy("first_ms"))
-            applied = F.max("batch_id").over(timeline).eqNullSafe(batch_id)
-            spans = new.unionByName(stored, allowMissingColumns=True).withColumn("applied", applied)
-            unseen = spans.where("batch_id IS NOT NULL OR NOT applied")
-            return merge_spans(unseen, self.gap_ms).withColumn("batch_id", F.lit(batch_id))
+    def summarise(self, ticks: DataFrame) -> DataFrame:
+        moment = F.col("timestamp_ms")
+        alone = ticks.withColumns({"first_ms": moment, "last_ms": moment, "ticks": F.lit(1)})
+        return _span_per(time_slot(moment, self.gap_ms), alone)
 
-        self.sessions.merge(checkpoint(tick_spans(batch, self.gap_ms)), extend)
+    def combine(self, partial: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy("asset_symbol").orderBy("first_ms")
+        reached = F.max("last_ms").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        marked = partial.withColumn("after_gap", F.col("first_ms") - reached > self.gap_ms)
+        return _span_per(F.count_if("after_gap").over(so_far(timeline)), marked)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("batch_id")
+        return self.table.read().drop("batch_id")
+
+
+def _span_per(group: Column, spans: DataFrame) -> DataFrame:
+    grouped = spans.withColumn("group", group).groupBy("asset_symbol", "group")
+    return grouped.agg(
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.sum("ticks").alias("ticks"),
+    ).drop("group")

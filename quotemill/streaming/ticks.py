@@ -1,25 +1,61 @@
-"""The base of the jobs that follow the tick stream."""
+"""The base of the jobs that summarise the tick stream."""
 
-from abc import ABC
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame
-
-from quotemill.operators.ticks import is_valid_tick
-from quotemill.schemas import PRICE_TICKS
+from pyspark.sql import functions as F
+
+from quotemill.operators.ticks import is_valid_tick, tick_date
+from quotemill.schemas import LONG, PRICE_TICKS, struct
+from quotemill.session import run_together
+from quotemill.sources.keyed_table import KeyedTable
+from quotemill.sources.partitions import by_day
+from quotemill.sources.scratch import checkpoint
 from quotemill.streaming.runner import StreamJob
+from quotemill.streaming.sinks import fold_batch, write_batch
 
+SEEN_TICKS = struct(tick_seq=LONG, batch_id=LONG)
+TICK_DAYS = by_day("date")
 
-class TickJob(StreamJob, ABC):
-    input_schema = PRICE_TICKS
-    arrival_column = "tick_seq"
+
+def dated_ticks(batch: DataFrame) -> DataFrame:
+    return batch.where(is_valid_tick()).select("*", tick_date())
 
 
-class DistinctTickJob(TickJob, ABC):
-    """A job that sees each valid tick once, however late it is delivered again.
+class TickSummary(StreamJob):
+    """A job that adds each valid tick to ``table`` exactly once, however late or often it comes.
 
-    There is no watermark, because one would drop late ticks. The price is eight bytes of key per
-    tick in the state store, which is spread evenly by ``tick_seq`` and kept on disk.
+    A watermark would drop late ticks, and without one Spark's own deduplication would hold every
+    tick in executor state for ever. So the numbers of the ticks seen so far are filed by day, and a
+    batch checks its ticks only against those of their own days, from its lowest number on.
     """
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_valid_tick()).dropDuplicates(["tick_seq"])
+    input_schema = PRICE_TICKS
+    arrival_column = "tick_seq"
+
+    table: KeyedTable
+
+    @abstractmethod
+    def summarise(self, ticks: DataFrame) -> DataFrame:
+        """Partial rows of the table from distinct valid ticks."""
+
+    @abstractmethod
+    def combine(self, partial: DataFrame) -> DataFrame:
+        """Rows of the table from any mix of its stored and partial rows."""
+
+    def set_aside(self, batch: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Write side outputs from the whole batch or from its ``new`` ticks; by default none."""
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        ticks, path = dated_ticks(batch), f"{self.folder}/seen_ticks"
+        days, lowest = ticks.agg(F.collect_set(TICK_DAYS.value()), F.min("tick_seq")).first()
+        seen = TICK_DAYS.read(self.spark, path, SEEN_TICKS, days)
+        earlier = seen.where((F.col("batch_id") < batch_id) & (F.col("tick_seq") >= F.lit(lowest)))
+        new = checkpoint(ticks.distinct().join(earlier, "tick_seq", "left_anti"))
+        numbers = new.select("tick_seq", TICK_DAYS.column())
+        run_together(
+            self.spark,
+            lambda: fold_batch(self.table, self.summarise(new), batch_id, self.combine),
+            lambda: write_batch(numbers, path, batch_id, TICK_DAYS.name),
+            lambda: self.set_aside(batch, new, batch_id),
+        )
