@@ -1,8 +1,8 @@
 """A GARCH(1,1) volatility model per asset, with variance targeting.
 
 With ``v`` the mean squared return, the variance starts at ``v`` and after each return ``r`` becomes
-``v * (1 - a - b) + a * r ** 2 + b * variance``. The recursion is sequential in time, so a task steps
-through the days once for many assets and candidate parameters together.
+``v * (1 - a - b) + a * r ** 2 + b * variance``. The recursion is sequential in time, so a task
+steps through the days once for many assets and candidate parameters together.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import collect_in_order
+from quotemill.schemas import LONG, STRING, doubles, struct
 
-FITS = "asset_symbol string, returns long, a double, b double, log_likelihood double, next_vol double"
+FITTED = ("a", "b", "log_likelihood", "next_vol")
+FITS = struct(asset_symbol=STRING, returns=LONG, **doubles(FITTED))
 
 MAX_PERSISTENCE = 0.999
 GRID_STEP = 0.05

@@ -13,7 +13,8 @@ from quotemill.sources.scratch import cached
 from quotemill.sources.tables import empty_table
 
 PROFILES = struct(
-    cluster=INT, **doubles(["log_volatility", "correlation", "volatility_scale", "correlation_scale"])
+    cluster=INT,
+    **doubles(["log_volatility", "correlation", "volatility_scale", "correlation_scale"]),
 )
 SEEDS = (1, 2, 3)
 

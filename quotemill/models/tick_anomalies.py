@@ -52,12 +52,15 @@ def learn_deviations(compared: DataFrame) -> DataFrame:
     usual = F.percentile_approx("distance", USUAL_QUANTILE, 1_000) / USUAL_DEVIATIONS
     distances = compared.where(is_valid_tick()).select("asset_symbol", _hour(), _distance())
     assets = distances.groupBy("asset_symbol").agg(usual.alias("all_day"))
-    hours = distances.groupBy("asset_symbol", "hour").agg(usual.alias("own"), F.count("*").alias("n"))
+    hours = distances.groupBy("asset_symbol", "hour").agg(
+        usual.alias("own"), F.count("*").alias("n")
+    )
     all_day, n = F.col("all_day"), F.col("n")
     own = F.least("own", 5 * all_day)
     blended = (n * own + PRIOR_TICKS * all_day) / (n + PRIOR_TICKS)
     deviation = F.least(F.greatest(blended, F.lit(MIN_DEVIATION)), F.lit(MAX_DEVIATION))
-    return hours.join(assets, "asset_symbol").select("asset_symbol", "hour", deviation.alias("deviation"))
+    both = hours.join(assets, "asset_symbol")
+    return both.select("asset_symbol", "hour", deviation.alias("deviation"))
 
 
 def score_ticks(ticks: DataFrame, bad_print_score: float = BAD_PRINT_SCORE) -> DataFrame:
@@ -65,13 +68,13 @@ def score_ticks(ticks: DataFrame, bad_print_score: float = BAD_PRINT_SCORE) -> D
 
     A tick without an asset, a time or a usable price has no score and is always a bad print.
     """
-    compared = stage(with_expected_price(ticks.select("tick_seq", "asset_symbol", "timestamp_ms", "price")))
+    kept = ["tick_seq", "asset_symbol", "timestamp_ms", "price"]
+    compared = stage(with_expected_price(ticks.select(kept)))
     usual = learn_deviations(compared)
     judged = lookup_join(compared.select("*", _hour()), usual, ["asset_symbol", "hour"], "left")
     score = F.when(is_valid_tick(), _distance() / F.col("deviation"))
-    is_bad_print = F.coalesce(score > bad_print_score, F.lit(True))
-    kept = ["tick_seq", "asset_symbol", "timestamp_ms", "price", "expected_price"]
-    return judged.select(*kept, score.alias("score"), is_bad_print.alias("is_bad_print"))
+    is_bad_print = F.coalesce(score > bad_print_score, F.lit(True)).alias("is_bad_print")
+    return judged.select(*kept, "expected_price", score.alias("score"), is_bad_print)
 
 
 def _hour() -> Column:

@@ -2,8 +2,8 @@
 
 One linear model for all assets learns by how much volatility departs from its current value. It
 works on logarithms and sees short and long frames, since volatility drifts back to its usual level
-(after Corsi, "A simple approximate long-memory model of realized volatility", 2009). It also sees
-the typical size of a move, which a single bad price cannot inflate.
+(after Corsi, "A simple approximate long-memory model of realized volatility", 2009). Those frames
+leave out price spikes, which inflate the current value but rarely come again.
 """
 
 from datetime import date
@@ -16,22 +16,21 @@ from pyspark.sql import functions as F
 
 from quotemill.config import MetricSpec
 from quotemill.operators.returns import asset_history, is_last_of_month
-from quotemill.operators.rolling import FrameStatistic, volatility, with_frame_statistics
+from quotemill.operators.rolling import deviation_of, volatility, with_frame_statistics
 
 HORIZON = 30
 MIN_HISTORY = 90
-SPEC = MetricSpec(frames=(HORIZON, 90, 365))
+SPEC = MetricSpec(frames=(10, HORIZON, 90, 365))
 
 # Added before taking logarithms, so that a frozen price has one.
 FLOOR = 0.001
 
-TYPICAL_MOVE = FrameStatistic(
-    counts={"_returns": "daily_return"},
-    sums={"_log_move": f"ln(abs(daily_return) + {FLOOR}D)"},
-    formula="try_divide(_log_move, _returns)",
-    column=lambda frame: f"log_move_{frame}d",
-)
-FEATURES = [f"log_{name}" for name in SPEC.volatilities] + list(map(TYPICAL_MOVE.column, SPEC.frames))
+# A daily return of this size or more is taken for a bad price, which says little about the future.
+SPIKE = 0.5
+
+ORDINARY_VOLATILITY = deviation_of("ordinary_return", lambda frame: f"ordinary_vol_{frame}d")
+MEASURES = ["vol_30d", *map(ORDINARY_VOLATILITY.column, SPEC.frames)]
+FEATURES = [f"log_{name}" for name in MEASURES]
 
 
 def month_end_samples(returns: DataFrame) -> DataFrame:
@@ -40,17 +39,19 @@ def month_end_samples(returns: DataFrame) -> DataFrame:
     ``actual_vol`` is the volatility that followed and ``known_on`` the date it became known; both
     are null while fewer than 30 returns have followed.
     """
-    history = asset_history()
-    measured = with_frame_statistics(returns, [volatility(SPEC), TYPICAL_MOVE], SPEC).withColumns(
-        {
-            "actual_vol": F.lead("vol_30d", HORIZON).over(history),
-            "known_on": F.lead("date", HORIZON).over(history),
-            "sampled": is_last_of_month() & (F.row_number().over(history) >= MIN_HISTORY),
-            **{f"log_{name}": _log(name) for name in SPEC.volatilities},
-        }
+    history, move = asset_history(), F.col("daily_return")
+    screened = returns.withColumn("ordinary_return", F.when(F.abs(move) < SPIKE, move))
+    measured = with_frame_statistics(screened, [volatility(SPEC), ORDINARY_VOLATILITY], SPEC)
+    samples = measured.select(
+        "asset_symbol",
+        "date",
+        "vol_30d",
+        F.lead("vol_30d", HORIZON).over(history).alias("actual_vol"),
+        F.lead("date", HORIZON).over(history).alias("known_on"),
+        (is_last_of_month() & (F.row_number().over(history) >= MIN_HISTORY)).alias("sampled"),
+        *[F.coalesce(_log(name), _log("vol_30d")).alias(f"log_{name}") for name in MEASURES],
     )
-    kept = ["asset_symbol", "date", "vol_30d", "actual_vol", "known_on", *FEATURES]
-    return measured.where("sampled").select(kept)
+    return samples.where("sampled").drop("sampled")
 
 
 def train(samples: DataFrame, cutoff: date, model_dir: str) -> None:

@@ -77,13 +77,13 @@ def _numbered_days(calendar: DataFrame) -> DataFrame:
     trading = calendar.select("kind", F.col("date").alias("day"), F.lit(True).alias("is_open"))
     days = trading.union(every_day).groupBy("kind", "day").agg(F.max("is_open").alias("is_open"))
     forward = Window.partitionBy("kind").orderBy("day")
-    backward = Window.partitionBy("kind").orderBy(F.desc("day"))
+    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("day"))
     open_day = F.when(F.col("is_open"), F.col("day"))
-    numbered = days.withColumns(
+    return days.withColumns(
         {
             "open_through": F.count(open_day).over(so_far(forward)),
-            "previous_open": F.max(open_day).over(forward.rowsBetween(Window.unboundedPreceding, -1)),
-            "next_open": F.min(open_day).over(backward.rowsBetween(Window.unboundedPreceding, -1)),
+            "previous_open": F.max(open_day).over(earlier),
+            "next_open": F.min(open_day).over(later),
         }
     )
-    return numbered

@@ -80,9 +80,10 @@ def correlated_groups(
     roots = connected_components(linked.select("asset_symbol", "peer"))
     roots = roots.toDF("asset_symbol", "group_symbol")
     sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
+    links = linked.groupBy("asset_symbol").agg(F.sum("links").alias("links"))
     members = (
         vectors.select("asset_symbol")
-        .join(linked.groupBy("asset_symbol").agg(F.sum("links").alias("links")), "asset_symbol", "left")
+        .join(links, "asset_symbol", "left")
         .join(roots, "asset_symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "asset_symbol"))
     )

@@ -40,6 +40,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """True once no node that points to a root takes part in a second link."""
-    ends = links.select("node", F.lit(True).alias("points")).union(links.select("root", F.lit(False)))
+    pointing = links.select("node", F.lit(True).alias("points"))
+    ends = pointing.union(links.select("root", F.lit(False)))
     tangled = ends.groupBy("node").agg((F.max("points") & (F.count("*") > 1)).alias("tangled"))
     return tangled.where("tangled").isEmpty()

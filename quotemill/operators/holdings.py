@@ -37,7 +37,10 @@ def co_held_pairs(plans: DataFrame, part_holdings: int = PART_HOLDINGS) -> DataF
 
 
 def with_pair_correlation(
-    pairs: DataFrame, returns: DataFrame, min_days: int = MIN_PAIRS, block_assets: int = BLOCK_ASSETS
+    pairs: DataFrame,
+    returns: DataFrame,
+    min_days: int = MIN_PAIRS,
+    block_assets: int = BLOCK_ASSETS,
 ) -> DataFrame:
     """Add ``common_days`` and the ``correlation`` of daily returns to ``asset_a`` and ``asset_b``.
 
@@ -67,10 +70,13 @@ def with_pair_correlation(
     )
     needed = pairs.select(tile, members).distinct().join(histories, "asset_symbol")
     tiles = pairs.select("*", tile).groupBy("tile").cogroup(needed.groupBy("tile"))
-    return tiles.applyInArrow(correlate, f"{pairs.schema.toDDL()}, common_days long, correlation double")
+    columns = f"{pairs.schema.toDDL()}, common_days long, correlation double"
+    return tiles.applyInArrow(correlate, columns)
 
 
-def _correlations(pairs: pa.Table, series: pa.Table, min_days: int) -> tuple[np.ndarray, np.ndarray]:
+def _correlations(
+    pairs: pa.Table, series: pa.Table, min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each pair's number of common days and its correlation, NaN where there is none."""
     values, present = _by_day(series)
     first, second = (
@@ -89,7 +95,7 @@ def _correlations(pairs: pa.Table, series: pa.Table, min_days: int) -> tuple[np.
 
 
 def _by_day(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Returns by asset and day, and where there is one. An empty last row is for unpriced assets."""
+    """Returns by asset and day, and where there is one. The last row is for unpriced assets."""
     days, column = np.unique(pc.list_flatten(series["days"]).to_numpy(), return_inverse=True)
     row = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
     values = np.zeros((len(series) + 1, max(len(days), 1)))

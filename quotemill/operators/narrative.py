@@ -65,8 +65,11 @@ def _headings(summary: DataFrame, spec: MetricSpec) -> DataFrame:
 def _winners(summary: DataFrame, spec: MetricSpec) -> DataFrame:
     window = F.col("window")
     ends = {end: (f"{end}_asset", f"{end}_rel_vs_{spec.tag}") for end in ("best", "worst")}
-    shown = [part for asset, value in ends.values() for part in (_name(asset), _number(value, RELATIVE))]
-    text = F.format_string("- **%s**: best **%s** (%s), worst **%s** (%s)", window, *shown)
+    shown = [
+        F.format_string("**%s** (%s)", _name(asset), _number(value, RELATIVE))
+        for asset, value in ends.values()
+    ]
+    text = F.format_string("- **%s**: best %s, worst %s", window, *shown)
     figures = [_figure(window, end, value, label=asset) for end, (asset, value) in ends.items()]
     return _lines(summary, _line(1, window_order(spec), text, *figures))
 
@@ -86,7 +89,7 @@ def _one_year(benchmark: DataFrame, latest: DataFrame, spec: MetricSpec) -> Data
 def _monthly_buying(benchmark: DataFrame, spec: MetricSpec) -> DataFrame:
     outcome = _one_row(scenarios.monthly_buying_vs_lump_sum(benchmark)).fillna({"months": 0})
     monthly = F.format_string(
-        f"- ${MONTHLY_AMOUNT:,.2f} a month for **%d** months bought **%s** units, now worth **%s**.",
+        f"- ${MONTHLY_AMOUNT:,.2f} a month for **%d** months bought **%s** units, worth **%s**.",
         "months",
         _number("units", FRACTION),
         _number("dca_value", MONEY),

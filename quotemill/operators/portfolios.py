@@ -186,7 +186,7 @@ def _solve_rate(years: Column, log_growth: Column) -> Column:
 
 
 def _if_not_empty(values: Column) -> Column:
-    """One row if the list has elements, else none. A filter would compute the list a second time."""
+    """One row if the list has elements, else none. A filter would compute the list twice."""
     return F.explode(F.filter(F.array(values), lambda each: F.array_size(each) > 0))
 
 

@@ -92,7 +92,8 @@ def fact_returns(facts: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame
     """
     history = Window.partitionBy("asset_key").orderBy("date_key")
     known = F.last(F.when(is_finite("price"), F.col("price")), ignorenulls=True)
-    filled = facts.select("asset_key", "date_key", known.over(so_far(history)).alias("filled_price"))
+    filled_price = known.over(so_far(history)).alias("filled_price")
+    filled = facts.select("asset_key", "date_key", filled_price)
     spans = {"daily_return": 1} | {spec.return_column(n): n for n in spec.horizons}
     return filled.withColumns(
         {name: _return_over(n, "filled_price", history) for name, n in spans.items()}
@@ -120,7 +121,7 @@ def calendar_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> Data
     reach = max(spec.horizons)
     benchmark = prices.where(F.col("asset_symbol") == spec.benchmark)
     every_day = _with_calendar_returns(fill_calendar(benchmark, days_after=reach), spec)
-    theirs = every_day.select(F.col("date").alias("day"), F.struct(*spec.returns).alias("benchmark"))
+    theirs = every_day.select("date", F.struct(*spec.returns)).toDF("day", "benchmark")
     flat_from = benchmark.agg(F.date_add(F.max("date"), reach)).scalar()
     own = _with_calendar_returns(prices, spec).withColumn("day", F.least("date", flat_from))
     differences = [

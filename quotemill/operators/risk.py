@@ -35,11 +35,12 @@ def volatility_verdict(
     name, symbol = spec.volatilities[0], F.col("asset_symbol")
     benchmark = F.max(F.when(symbol == spec.benchmark, F.col(name)))
     currencies = F.avg(F.when(symbol.isin(*fiat), F.col(name)))
+    verdict = F.when(benchmark > currencies, spec.benchmark_name).otherwise(FIAT_VERDICT)
     return latest.agg(
         F.max("date").alias("date"),
         benchmark.alias(f"{spec.tag}_{name}"),
         currencies.alias(f"fiat_{name}"),
-        F.when(benchmark > currencies, spec.benchmark_name).otherwise(FIAT_VERDICT).alias("verdict"),
+        verdict.alias("verdict"),
     )
 
 

@@ -103,7 +103,7 @@ def backtest_monthly_buying(
 def holding_outcomes(
     prices: DataFrame, amount: float = HOLDING_AMOUNT, days: int = YEAR_DAYS
 ) -> DataFrame:
-    """What ``amount`` became when held for ``days``, over every possible buying day of each asset."""
+    """What ``amount`` became when held for ``days``, over each asset's possible buying days."""
     history = Window.partitionBy("asset_symbol").orderBy("day")
     until_sale = history.rangeBetween(Window.unboundedPreceding, days)
     holdings = (

@@ -75,7 +75,7 @@ def reconcile_closes(ticks: DataFrame, prices: DataFrame, tolerance: float = 0.0
 
 
 def realised_volatility(ticks: DataFrame, slot_ms: int = 5 * MINUTE_MS) -> DataFrame:
-    """Each asset's volatility within each UTC day, from the closes of the slots that have a tick."""
+    """Each asset's volatility within each UTC day, from the closes of its non-empty slots."""
     closes = (
         ticks.where(is_valid_tick())
         .groupBy("asset_symbol", tick_date(), time_slot("timestamp_ms", slot_ms).alias("slot"))

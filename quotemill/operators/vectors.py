@@ -26,7 +26,7 @@ class Movement:
 
 
 def weekly_return_vectors(prices: DataFrame, last_day: date, weeks: int = WEEKS) -> DataFrame:
-    """``vector``: an asset's returns in the weeks ending on ``last_day``, centred and of length one.
+    """``vector``: an asset's returns in the weeks up to ``last_day``, centred and of length one.
 
     The dot product of two vectors is their assets' Pearson correlation. An asset takes part if it
     has a price in each of the weeks and the one before, and its returns vary.

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import ingest, universe
 from quotemill.plans import landing
-from quotemill.queries.inputs import DEFAULT_RANGE, new_storage
+from quotemill.queries.inputs import DEFAULT_RANGE, date_span, new_storage, read_raw
+from quotemill.sources.files import write_snapshot
 from quotemill.sources.tables import read_table
 
 
@@ -54,5 +55,25 @@ def land_raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def constant_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base currency at 1.0 on every day that the raw rows span."""
+    return ingest.constant_series(spark, date_span(read_raw(spark, data_dir)))
+
+
+def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the raw price snapshot as one lazy plan, which writes nothing."""
+    responses = universe.with_asset_symbol(
+        read_table(spark, data_dir, "feed_payloads"), read_table(spark, data_dir, "asset_universe")
+    )
+    matched = responses.where("asset_symbol IS NOT NULL")
+    return ingest.union_sources(ingest.judge_responses(matched), DEFAULT_RANGE)
+
+
+def parquet_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw rows, written as one snapshot named after their dates and read back."""
+    raw, folder = read_raw(spark, data_dir), new_storage(spark, "snapshot").raw_dir
+    return write_snapshot(raw, folder, "raw_prices", date_span(raw))
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.judge_responses(read_table(spark, data_dir, "feed_payloads"))

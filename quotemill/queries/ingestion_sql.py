@@ -99,3 +99,12 @@ SELECT payload_seq, pos, moment AS date, provider_symbol AS asset, price AS clos
 FROM points WHERE feed = 'bars' AND http_status = 200"""
 
 LAND_RAW_PRICES = f"WITH {LANDED} SELECT * FROM landed"
+UNION_SOURCES = LAND_RAW_PRICES
+
+CONSTANT_SERIES = """
+SELECT unnest(generate_series(
+        coalesce(min(date), '2025-03-14'), coalesce(max(date), '2025-03-14'), INTERVAL 1 DAY
+    ))::DATE AS date, 'USD' AS asset_symbol, 1::DOUBLE AS price, 'synthetic' AS source
+FROM raw_prices"""
+
+PARQUET_SNAPSHOT = "SELECT * FROM raw_prices"

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.config import DateRange, Storage
 from quotemill.operators.cleaning import clean_prices
@@ -24,5 +25,11 @@ def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_prices(read_raw(spark, data_dir)).select("date", "asset_symbol", "price")
 
 
+def date_span(rows: DataFrame) -> DateRange:
+    """From the first ``date`` of the rows to their last; without any, just today."""
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    return DateRange(first or TODAY, last or TODAY)
+
+
 def new_storage(spark: SparkSession, purpose: str) -> Storage:
     return Storage.under(work_folder(spark, purpose))

@@ -52,11 +52,13 @@ FROM trials GROUP BY asset_symbol"""
 
 ONE_YEAR_HOLDING_OUTCOMES = f"""
 WITH {PRICES}, bought AS (
-    SELECT *, date + 365 AS due FROM prices QUALIFY due <= max(date) OVER (PARTITION BY asset_symbol)
+    SELECT *, date + 365 AS due FROM prices
+    QUALIFY due <= max(date) OVER (PARTITION BY asset_symbol)
 ), outcomes AS (
     SELECT bought.asset_symbol, sold.price < bought.price AS lost,
         1000 * sold.price / bought.price AS value
-    FROM bought ASOF JOIN prices sold ON bought.asset_symbol = sold.asset_symbol AND due >= sold.date
+    FROM bought ASOF JOIN prices sold
+        ON bought.asset_symbol = sold.asset_symbol AND due >= sold.date
 )
 SELECT asset_symbol, count(*) AS holdings, count(*) FILTER (lost) AS losses,
     min(value) AS worst_value, median(value) AS median_value, max(value) AS best_value
@@ -64,7 +66,8 @@ FROM outcomes GROUP BY asset_symbol"""
 
 INVESTMENT_VALUE = f"""
 WITH {PRICES}, candidates AS (
-    SELECT *, date >= coalesce(start_date, date) AS may_buy, date <= coalesce(end_date, date) AS may_sell
+    SELECT *, date >= coalesce(start_date, date) AS may_buy,
+        date <= coalesce(end_date, date) AS may_sell
     FROM investment_plans LEFT JOIN prices USING (asset_symbol) WHERE style = 'lump'
 )
 SELECT plan_id,
@@ -105,5 +108,6 @@ WITH {RETURNS}, pairs AS (
     JOIN returns b ON b.asset_symbol = asset_b AND b.date = a.date
 )
 SELECT asset_a, asset_b, portfolios, count(x) AS common_days,
-    CASE WHEN count(x) >= 60 AND min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+    CASE WHEN count(x) >= 60 AND min(x) < max(x) AND min(y) < max(y)
+        THEN corr(x, y) END AS correlation
 FROM pairs LEFT JOIN days USING (asset_a, asset_b) GROUP BY asset_a, asset_b, portfolios"""

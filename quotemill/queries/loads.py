@@ -44,12 +44,13 @@ def backfill_range_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each asset has stored after a history load stopped before its metrics and resumed."""
-    folder = work_folder(spark, "warehouse")
+    config = JobConfig(data_dir, new_storage(spark, "history"))
+    stopped = Warehouse(spark, config.storage.warehouse_dir)
     listings = read_table(spark, data_dir, "asset_listings")
-    runs.load_price_history(Warehouse(spark, folder), read_raw(spark, data_dir), listings)
-    reopened = Warehouse(spark, folder)
-    runs.complete_metrics(reopened)
-    return star.asset_inventory(reopened.assets.read(), reopened.prices.read(), reopened.metrics.read())
+    runs.load_price_history(stopped, read_raw(spark, data_dir), listings)
+    resumed = runs.run_history_load(spark, config, resume=True)
+    stored = (table.read() for table in (resumed.assets, resumed.prices, resumed.metrics))
+    return star.asset_inventory(*stored)
 
 
 def replay_price_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +80,13 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.metrics.read()
 
 
+def init_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The asset dimension of a new warehouse, seeded from the listings."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse")).create()
+    warehouse.add_assets(read_table(spark, data_dir, "asset_listings"))
+    return warehouse.assets.read()
+
+
 def upsert_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored asset dimension after the newly listed assets were added."""
     stored = read_table(spark, data_dir, "stored_assets")
@@ -134,7 +142,8 @@ def dropped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan keys, bad prices and disagreements with the raw rows among the stored facts."""
-    facts, assets = (read_table(spark, data_dir, name) for name in ("stored_prices", "stored_assets"))
+    facts = read_table(spark, data_dir, "stored_prices")
+    assets = read_table(spark, data_dir, "stored_assets")
     return star.audit_price_facts(facts, assets, read_prices(spark, data_dir))
 
 

@@ -1,6 +1,6 @@
 """The results of the warehouse queries, stated in DuckDB SQL."""
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from quotemill.queries.ingestion_sql import LANDED
 from quotemill.queries.inputs_sql import MEASURES, METRICS, PRICES, metrics
@@ -94,13 +94,20 @@ UNION ALL
 SELECT {DATE_KEY}, asset_key, {MEASURES} FROM ({metrics("known")})
 WHERE date NOT BETWEEN '2025-01-01' AND '2025-02-28'"""
 
+INIT_STAR_SCHEMA = f"""
+WITH {LISTED}
+SELECT asset_key, asset_symbol, asset_name, asset_type, currency
+FROM asset_listings JOIN listed USING (asset_symbol)
+QUALIFY row_number() OVER (PARTITION BY asset_symbol ORDER BY listing_id) = 1"""
+
 UPSERT_ASSETS = f"WITH {ALL_ASSETS} SELECT * FROM all_assets"
 
 UPSERT_DATES = f"""
 WITH {DATED_FACTS}, seen AS (
     SELECT date, false AS is_new FROM dated_facts UNION SELECT date, true FROM raw_prices
 )
-SELECT {DATE_ATTRIBUTES}, bool_and(is_new) AS is_new FROM seen WHERE date IS NOT NULL GROUP BY date"""
+SELECT {DATE_ATTRIBUTES}, bool_and(is_new) AS is_new
+FROM seen WHERE date IS NOT NULL GROUP BY date"""
 
 DATE_DIMENSION = f"SELECT DISTINCT {DATE_ATTRIBUTES} FROM raw_prices WHERE date IS NOT NULL"
 
@@ -119,7 +126,7 @@ SELECT date, asset_symbol, CASE WHEN NOT isnan(price) THEN price END AS price
 FROM dated_facts JOIN stored_assets USING (asset_key)
 WHERE date BETWEEN '2022-10-01' AND '2024-03-31'"""
 
-_FOLDED = f"translate(trim(asset_symbol, ' '), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+_FOLDED = f"translate(trim(asset_symbol, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
 
 DROPPED_SYMBOLS = f"""
 WITH {PRICES}, known AS (

@@ -3,13 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotemill.config import DateRange, MetricSpec
+from quotemill.config import MetricSpec
 from quotemill.operators import currencies, ewma, metrics, returns, rolling
 from quotemill.operators.revisions import mark_known_at
 from quotemill.plans.refresh import MetricStore
-from quotemill.queries.inputs import TODAY, read_prices, read_raw
+from quotemill.queries.inputs import date_span, read_prices, read_raw
 from quotemill.sources.files import write_snapshot
 from quotemill.sources.scratch import stage, work_folder
 from quotemill.sources.tables import read_table
@@ -21,9 +20,8 @@ NEW_BATCH_FROM = date(2025, 1, 1)
 def build_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics snapshot of all prices, named after their first and last date."""
     prices = stage(read_prices(spark, data_dir))
-    first, last = prices.agg(F.min("date"), F.max("date")).first()
-    days = DateRange(first or TODAY, last or TODAY)
-    return write_snapshot(metrics.build_metrics(prices), work_folder(spark, "metrics"), "metrics", days)
+    folder = work_folder(spark, "processed")
+    return write_snapshot(metrics.build_metrics(prices), folder, "metrics", date_span(prices))
 
 
 def metrics_vs_other_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,12 +112,14 @@ WITH {PRICES}, days AS (
     FROM prices GROUP BY asset_symbol
 )
 SELECT days.*, price, prices.date AS price_date, prices.date < days.date AS is_filled
-FROM days ASOF JOIN prices ON days.asset_symbol = prices.asset_symbol AND days.date >= prices.date"""
+FROM days ASOF JOIN prices
+    ON days.asset_symbol = prices.asset_symbol AND days.date >= prices.date"""
 
 PRICES_IN_BASE_CURRENCY = f"""
 WITH {PRICES}, {CONFIGURED}, quoted AS (SELECT * FROM prices JOIN configured USING (asset_symbol))
 SELECT own.asset_symbol, own.date, own.currency, own.price,
-    CASE WHEN own.currency = 'USD' THEN 1 WHEN own.date - rates.date <= 7 THEN rates.price END AS rate,
+    CASE WHEN own.currency = 'USD' THEN 1
+        WHEN own.date - rates.date <= 7 THEN rates.price END AS rate,
     own.price * rate AS price_usd
 FROM quoted own ASOF LEFT JOIN (SELECT * FROM quoted WHERE currency = 'USD') rates
     ON own.currency = rates.asset_symbol AND own.date >= rates.date"""

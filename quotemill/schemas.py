@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import types as T
 
-BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 DOUBLE = T.DoubleType()
 INT = T.IntegerType()

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.sources.partitions import Partitioning, make_folder
