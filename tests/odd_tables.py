@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. Every symbol, price and response is made up for the tests."""
+"""Small input tables full of odd rows. Every symbol, price and response is made up."""
 
 import json
 import math
@@ -11,7 +11,7 @@ BAD_PRICES = [None, math.nan, math.inf, -math.inf, 0.0, -3.5]
 HOUR_MS = 3_600_000
 
 # In UTF-16 the emoji sorts before the full-width letter; by code point it sorts after.
-ODD_SYMBOLS = ["btc", " EUR ", "", "A,\"B\"", "ß", "Ｚ", "😀"]
+ODD_SYMBOLS = ["btc", " EUR ", "", 'A,"B"', "ß", "Ｚ", "😀"]
 
 # Symbol, kind, provider id and quote currency.
 UNIVERSE = [
@@ -97,7 +97,8 @@ def _raw_prices(rng: random.Random, series: dict[str, dict[date, float]]) -> lis
                 again = rng.choice([price, price, price * 1.01, *BAD_PRICES])
                 again = price if symbol in ("USD", "PEG") else again
                 rows.append((day, symbol, again, "bars", rng.choice([run, run + 3, 99])))
-    rows += [(None, "BTC", -1.0, None, 1), (DAYS[3], None, 2.0, None, 1), (None, None, None, None, 2)] * 2
+    keyless = [(None, "BTC", -1.0), (DAYS[3], None, 2.0), (None, None, None)]
+    rows += [(*row, None, 1) for row in keyless] * 2
     rows += [(END + timedelta(days=3), "GONE", 0.0, "bars", 3), (DAYS[9], "GONE", None, "bars", 3)]
     rng.shuffle(rows)
     numbered = [(seq * 1_000_003, *row) for seq, row in enumerate(rows, start=-5)]
@@ -154,8 +155,9 @@ def _ticks(rng: random.Random) -> list[tuple]:
         symbol = rng.choice(["BTC", "BTC", "EUR", "TWIN", "btc", "😀", None])
         ms = _ms(END, hours=(seq // 12 + rng.choice([0, 0, 0, 0.25, 0.5, -1, -30])))
         ms += rng.choice([0, 0, 1, -1])
-        price = rng.choice(BAD_PRICES) if rng.random() < 0.1 else rng.choice([95.0, 100.0, 105.0, 107.5])
-        received = datetime(2025, 3, 7) + timedelta(hours=seq // 12, microseconds=rng.choice([0, 1, 1999]))
+        price = rng.choice(BAD_PRICES if rng.random() < 0.1 else [95.0, 100.0, 105.0, 107.5])
+        received = datetime(2025, 3, 7, microsecond=rng.choice([0, 1, 1999]))
+        received += timedelta(hours=seq // 12)
         rows.append((seq * 50_021, symbol, None if seq % 97 == 0 else ms, price, received))
     rows.append((-1, "EUR", -1, 1.0, datetime(1970, 1, 1)))
     return rows + rng.sample(rows, 60)
@@ -212,6 +214,6 @@ def _runs() -> list[tuple]:
         (None, None, -4),
     ]
     return [
-        (run, datetime(2023, 10, 20, 23, 30) + timedelta(days=30 * run), *arguments[run % len(arguments)])
-        for run in range(19)
+        (run, datetime(2023, 10, 20, 23, 30) + timedelta(days=30 * run), *given)
+        for run, given in enumerate(arguments * 2)
     ]

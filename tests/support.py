@@ -17,6 +17,17 @@ from quotemill.schemas import DATE, DOUBLE, INPUT_TABLES, STRING, struct
 PRICES = struct(date=DATE, asset_symbol=STRING, price=DOUBLE)
 FIRST_DAY = date(2024, 1, 1)
 
+# Twelve made-up days, from a Thursday to a Monday, of four assets with different calendars.
+MIXED_START = date(2024, 1, 25)
+MIXED_SERIES = {
+    "BTC": [100, 110, 99, 108, 120, 114, 125, 100, 105, 126, 130, 140],
+    "STOCK": [50, 51, None, None, 54, 52, 55, 50, 53, None, None, 56],
+    "EUR": [1.10, 1.11, None, 1.12, 1.10, 1.09, 1.10, 1.12, 1.13, None, 1.11, None],
+    "USD": [1] * 12,
+}
+
+Series = Mapping[str, Iterable[float | None]]
+
 
 def day(offset: int) -> date:
     return FIRST_DAY + timedelta(days=offset)
@@ -32,17 +43,22 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | st
     return spark.createDataFrame(arrow_table(rows, declared), declared)
 
 
-def price_frame(
-    spark: SparkSession, series: Mapping[str, Iterable[float | None]], start: date = FIRST_DAY
-) -> DataFrame:
+def price_rows(series: Series, start: date = FIRST_DAY) -> list[tuple]:
     """Clean prices on consecutive days from ``start``; ``None`` leaves a day without a row."""
-    rows = [
+    return [
         (start + timedelta(days=offset), symbol, float(price))
         for symbol, prices in series.items()
         for offset, price in enumerate(prices)
         if price is not None
     ]
-    return frame(spark, rows, PRICES)
+
+
+def price_frame(spark: SparkSession, series: Series, start: date = FIRST_DAY) -> DataFrame:
+    return frame(spark, price_rows(series, start), PRICES)
+
+
+def mixed_calendars(spark: SparkSession) -> DataFrame:
+    return price_frame(spark, MIXED_SERIES, MIXED_START)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
