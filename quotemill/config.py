@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tomllib
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -145,13 +145,15 @@ class JobConfig:
 
     ``input_dir`` holds the input tables and ``days`` is the length of the default range. With
     ``strict`` set, one request that finally failed stops the run before anything is written.
+    ``partition_by`` is the grain of the fact tables: ``day``, ``month`` or ``year``.
     """
 
     input_dir: str
     storage: Storage
     days: int = 365
     strict: bool = False
-    metrics: MetricSpec = field(default=DEFAULT_SPEC)
+    partition_by: str = "month"
+    metrics: MetricSpec = DEFAULT_SPEC
 
     def date_range(
         self, start: date | None = None, end: date | None = None, today: date | None = None

@@ -1,16 +1,18 @@
 """Assets whose weekly returns are highly correlated: the pairs, and the groups they form.
 
-Both searches put assets into buckets and compare only within a bucket, tile by tile, with one
-matrix product each. Pairs below the threshold never leave the task. They differ in their buckets:
+A search puts each asset into one bucket per band and compares only within a bucket, tile by tile,
+with one matrix product each. Pairs below the threshold never leave the task, and a pair is reported
+by the first band that brings it together. There are two kinds of bucket:
 
 * Strips along the market's strongest movement lose no pair, but at worst the comparisons still
   grow with the square of the assets.
 * Random-hyperplane hashes (Charikar, "Similarity estimation techniques from rounding algorithms",
-  2002) keep buckets small at any size, and miss a pair with a small, chosen probability.
+  2002) keep buckets small at any size, and miss a pair with a probability of the caller's choice.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,61 +26,61 @@ from quotemill.operators.tiles import TILE, with_tiles
 from quotemill.operators.vectors import common_movements, loading
 from quotemill.sources.scratch import stage
 
-THRESHOLD = 0.9
-PART_ASSETS = 2_048
-BUCKET_ASSETS = 256
 
+@dataclass(frozen=True)
+class PairSearch:
+    """Which pairs count as linked, and how they are looked for.
 
-def correlated_pairs(
-    vectors: DataFrame,
-    threshold: float = THRESHOLD,
-    miss_rate: float = 0.005,
-    bucket_assets: int = BUCKET_ASSETS,
-    part_assets: int = PART_ASSETS,
-) -> DataFrame:
-    """Nearly all pairs with at least ``threshold``, each once and with its exact ``correlation``.
-
-    A pair right at the threshold is missed with probability ``miss_rate``, a closer one more
-    rarely. The hyperplanes are seeded, so the same input gives the same pairs.
+    A ``miss_rate`` of zero finds every pair. Any other is the probability of missing a pair right
+    at the threshold; closer pairs are missed more rarely, and the same input always gives the same
+    pairs. ``bucket_assets`` is the size that hash buckets aim at, and a task compares about
+    ``part_assets`` assets with as many others.
     """
 
+    threshold: float = 0.9
+    miss_rate: float = 0.0
+    bucket_assets: int = 256
+    part_assets: int = 2_048
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold < 1 and 0 <= self.miss_rate < 1):
+            raise ValueError("threshold and miss_rate must lie between 0 and 1")
+
+
+EXACT_SEARCH = PairSearch()
+HASHED_SEARCH = PairSearch(miss_rate=0.005)
+
+
+def correlated_pairs(vectors: DataFrame, search: PairSearch = HASHED_SEARCH) -> DataFrame:
+    """The linked pairs, each once and with its exact ``correlation``."""
+
     def list_pairs(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("asset_symbol")
-        one, other, correlation = _linked_rows(tile, threshold)
-        first, second = np.minimum(one, other), np.maximum(one, other)
-        symbols = tile["asset_symbol"]
-        return pa.table(
-            {"asset_a": symbols.take(first), "asset_b": symbols.take(second), "r": correlation}
-        )
-
-    buckets = _hash_buckets(vectors, threshold, miss_rate, bucket_assets)
-    tiles = with_tiles(buckets, "bucket", "asset_symbol", part_assets).groupBy("bucket", *TILE)
-    found = tiles.applyInArrow(list_pairs, "asset_a string, asset_b string, r double")
-    correlation = F.least(F.max("r"), F.lit(1.0)).alias("correlation")
-    return found.groupBy("asset_a", "asset_b").agg(correlation)
-
-
-def correlated_groups(
-    vectors: DataFrame, threshold: float = THRESHOLD, part_assets: int = PART_ASSETS
-) -> DataFrame:
-    """Group assets that are linked by a correlation of at least ``threshold``, directly or not.
+        one, other, correlation = _linked_rows(tile, search.threshold)
+        first, second = (tile["asset_symbol"].take(end) for end in np.sort([one, other], axis=0))
+        return pa.table({"asset_a": first, "asset_b": second, "correlation": correlation})
+
+    columns = "asset_a string, asset_b string, correlation double"
+    return _search(vectors, search, list_pairs, columns)
 
-    Every pair counts. A group is named after its smallest symbol. A tile reports each asset's
-    number of links and one edge towards its group, so a large clique never becomes a list of pairs.
+
+def correlated_groups(vectors: DataFrame, search: PairSearch = EXACT_SEARCH) -> DataFrame:
+    """Group the assets that are linked, directly or through others, under their smallest symbol.
+
+    A tile reports each asset's number of links and one edge towards its group, so a large clique
+    never becomes a list of pairs.
     """
 
     def summarise(tile: pa.Table) -> pa.Table:
-        one, other, _ = _linked_rows(tile, threshold)
+        one, other, _ = _linked_rows(tile, search.threshold)
         links = np.bincount(np.concatenate([one, other]), minlength=len(tile))
         peers = tile["asset_symbol"].take(_component_labels(len(tile), one, other))
         summary = pa.table({"asset_symbol": tile["asset_symbol"], "peer": peers, "links": links})
         return summary.filter(links > 0)
 
-    tiles = with_tiles(_strips(vectors, threshold), "bucket", "asset_symbol", part_assets)
     columns = "asset_symbol string, peer string, links long"
-    linked = stage(tiles.groupBy("bucket", *TILE).applyInArrow(summarise, columns))
-    roots = connected_components(linked.select("asset_symbol", "peer"))
-    roots = roots.toDF("asset_symbol", "group_symbol")
+    linked = stage(_search(vectors, search, summarise, columns))
+    edges = linked.select("asset_symbol", "peer")
+    roots = connected_components(edges).toDF("asset_symbol", "group_symbol")
     sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
     links = linked.groupBy("asset_symbol").agg(F.sum("links").alias("links"))
     members = (
@@ -92,54 +94,61 @@ def correlated_groups(
     return complete.select("asset_symbol", "group_symbol", "group_size", "links")
 
 
-def _strips(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Each asset at home in its own strip and as a guest in the next.
+def _search(
+    vectors: DataFrame, search: PairSearch, per_tile: Callable[[pa.Table], pa.Table], columns: str
+) -> DataFrame:
+    """Apply ``per_tile`` to the rows of every tile, sorted by symbol."""
+    with_buckets = _with_hash_buckets if search.miss_rate else _with_strips
+    bucketed = with_buckets(vectors.select("asset_symbol", "vector"), search)
+    placed = bucketed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    tiles = with_tiles(placed, ["band", "bucket"], "asset_symbol", search.part_assets)
+    return tiles.groupBy("band", "bucket", *TILE).applyInArrow(
+        lambda tile: per_tile(tile.sort_by("asset_symbol")), columns
+    )
+
 
-    Linked unit vectors are at most one strip's width apart, and so are their projections.
+def _with_strips(vectors: DataFrame, search: PairSearch) -> DataFrame:
+    """Two bands of strips, the second shifted by half a strip.
+
+    Linked unit vectors are at most half a strip apart, and so are their projections. If a border
+    of one band lies between them, none of the other band does.
     """
-    width = math.sqrt(2 * (1 - threshold)) + 1e-9
+    width = 2 * math.sqrt(2 * (1 - search.threshold)) + 1e-9
     movements = common_movements(vectors, 1)
-    strip = F.floor(loading(movements[0]) / width) if movements else F.lit(0)
-    placed = vectors.withColumn("strip", strip).withColumn("guest", F.explode(F.lit([False, True])))
-    return placed.withColumn("bucket", F.col("strip") + F.col("guest").cast("int")).drop("strip")
+    place = loading(movements[0]) / width if movements else F.lit(0.0)
+    return vectors.withColumn("buckets", F.array(F.floor(place), F.floor(place + 0.5)))
 
 
-def _hash_buckets(
-    vectors: DataFrame, threshold: float, miss_rate: float, bucket_assets: int
-) -> DataFrame:
-    """Each asset in one bucket per band. Signatures lengthen with the number of assets."""
-    bits = max(1, math.ceil(math.log2(max(vectors.count(), 1) / bucket_assets)))
-    same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-    bands = math.ceil(math.log(miss_rate) / math.log(1 - same_bucket)) if same_bucket < 1 else 1
+def _with_hash_buckets(vectors: DataFrame, search: PairSearch) -> DataFrame:
+    """Signatures lengthen with the number of assets, and bands multiply to hold the miss rate."""
+    bits = max(1, math.ceil(math.log2(max(vectors.count(), 1) / search.bucket_assets)))
+    same_bucket = (1 - math.acos(search.threshold) / math.pi) ** bits
+    bands = math.ceil(math.log(search.miss_rate) / math.log(1 - same_bucket))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             rows = as_matrix(batch["vector"])
-            planes = np.random.default_rng(0).standard_normal((rows.shape[1], bands * bits))
-            sides = (rows @ planes > 0).reshape(len(rows), bands, bits)
-            buckets = sides @ (1 << np.arange(bits)) + (np.arange(bands) << bits)
+            planes = np.random.default_rng(0).standard_normal((bands, rows.shape[1], bits))
+            buckets = np.column_stack([(rows @ band > 0) @ 2 ** np.arange(bits) for band in planes])
             starts = np.arange(len(rows) + 1, dtype=np.int32) * bands
             yield batch.append_column("buckets", pa.ListArray.from_arrays(starts, buckets.ravel()))
 
     columns = "asset_symbol string, vector array<double>, buckets array<long>"
-    signed = stage(vectors.select("asset_symbol", "vector").mapInArrow(sign, columns))
-    bucket = F.explode("buckets").alias("bucket")
-    return signed.select("asset_symbol", "vector", bucket, F.lit(False).alias("guest"))
+    return stage(vectors.mapInArrow(sign, columns))
 
 
 def _linked_rows(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and correlation of each linked pair that this tile answers for.
-
-    Two guests meet again at home, so they are not compared here.
-    """
-    rows, part, guest = as_matrix(tile["vector"]), tile["part"].to_numpy(), tile["guest"].to_numpy()
-    low, high = (tile[name][0].as_py() for name in TILE)
+    """The row numbers and correlation of each linked pair that this tile answers for."""
+    rows, part = as_matrix(tile["vector"]), tile["part"].to_numpy()
+    band, low, high = (tile[name][0].as_py() for name in ("band", *TILE))
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
     correlations = rows[left] @ rows[right].T
     i, j = np.nonzero(correlations >= threshold)
     one, other = left[i], right[j]
-    ours = ~(guest[one] & guest[other]) & ((low != high) | (one < other))
-    return one[ours], other[ours], correlations[i, j][ours]
+    ours = (low != high) | (one < other)
+    for earlier in as_matrix(tile["buckets"]).T[:band]:
+        ours &= earlier[one] != earlier[other]
+    return one[ours], other[ours], correlations[i, j][ours].clip(max=1)
 
 
 def _component_labels(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

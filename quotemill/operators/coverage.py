@@ -80,8 +80,9 @@ def active_assets(raw: DataFrame, spans: Sequence[int] = (1, 30, 365)) -> DataFr
     until_expired = block.orderBy(F.desc("place"), "own")
     recent = F.hll_union_agg(F.when(own, F.col("sketch"))).over(so_far(block.orderBy("place")))
     carried = F.hll_union_agg(F.when(~own, F.col("sketch"))).over(so_far(until_expired))
-    estimate = F.hll_sketch_estimate(F.hll_union(recent, carried, allowDifferentLgConfigK=True))
-    estimates = placed.withColumn("assets", estimate).where(own)
+    carries = F.bool_or(~own).over(so_far(until_expired))
+    in_span = F.when(carries, F.hll_union(recent, carried)).otherwise(recent)
+    estimates = placed.withColumn("assets", F.hll_sketch_estimate(in_span)).where(own)
     return estimates.groupBy("date").agg(
         *[F.max(F.when(span == n, F.col("assets"))).alias(f"assets_{n}d") for n in spans]
     )

@@ -24,7 +24,7 @@ def co_held_pairs(plans: DataFrame, part_holdings: int = PART_HOLDINGS) -> DataF
     which spreads its pairs over many tasks.
     """
     holdings = plans.select("portfolio_id", "asset_symbol").dropna().distinct()
-    tiled = with_tiles(holdings, "portfolio_id", "asset_symbol", part_holdings)
+    tiled = with_tiles(holdings, ["portfolio_id"], "asset_symbol", part_holdings)
     tile = ["portfolio_id", *TILE]
     low, high = (
         tiled.where(F.col("part") == F.col(side)).select(*tile, F.col("asset_symbol").alias(name))

@@ -1,20 +1,13 @@
-"""Which assets beat the benchmark, and by how much."""
+"""Which assets beat the benchmark, from metric rows that have ``rNd`` and ``rel_rNd``.
+
+Rivals are all assets but the benchmark itself and the base currency.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.config import BASE_CURRENCY, DEFAULT_SPEC, MetricSpec
-from quotemill.operators.returns import (
-    asset_history,
-    compare_with_benchmark,
-    so_far,
-    with_horizon_returns,
-)
-
-
-def relative_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
-    """The part of the metrics table that this module needs: ``rNd`` and ``rel_rNd``."""
-    return compare_with_benchmark(with_horizon_returns(prices, spec), spec)
+from quotemill.operators.returns import asset_history, so_far
 
 
 def latest_valid_returns(metrics: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:

@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import array_sum, is_finite, is_positive
-from quotemill.operators.joins import lookup_join
+from quotemill.config import BENCHMARK
+from quotemill.functions.numbers import array_sum, is_finite, is_positive, relative_change
+from quotemill.operators.joins import join_calendar, lookup_join
 from quotemill.operators.metrics import latest_date
-from quotemill.operators.returns import so_far
+from quotemill.operators.returns import fill_calendar, so_far
 from quotemill.operators.scenarios import YEAR_DAYS
 
 LUMP, MONTHLY = "lump", "monthly"
@@ -71,6 +72,33 @@ def money_weighted_returns(plans: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def plans_vs_benchmark(
+    plans: DataFrame, prices: DataFrame, benchmark: str = BENCHMARK
+) -> DataFrame:
+    """Each plan that buys anything, beside the same payments into the benchmark on the same days.
+
+    The benchmark trades at its latest price as of each day. Its side is null if it had no price
+    yet at the plan's first purchase.
+    """
+    own = prices.where(F.col("asset_symbol") == benchmark)
+    quotes = fill_calendar(own).select("date", "price")
+    bought = _with_purchases(plans.where(is_positive("amount")), prices).select(
+        "plan_id", "amount", "sell", F.explode("purchases").alias("buy")
+    )
+    for trade in ("buy", "sell"):
+        dated = bought.withColumn("day", F.least(f"{trade}.date", latest_date(own)))
+        bought = join_calendar(dated, quotes.toDF("day", f"{trade}_quote"), "day")
+
+    amount = F.col("amount")
+    instead = F.sum(amount * F.col("sell_quote") / F.col("buy_quote"))
+    values = bought.groupBy("plan_id").agg(
+        F.sum(amount).alias("invested"),
+        F.sum(amount * F.col("sell.price") / F.col("buy.price")).alias("final_value"),
+        F.when(F.every(F.isnotnull("buy_quote")), instead).alias("benchmark_value"),
+    )
+    return values.withColumn("lead", relative_change("final_value", "benchmark_value"))
+
+
 def portfolio_month_end_values(plans: DataFrame, prices: DataFrame) -> DataFrame:
     """Money invested and market value of each portfolio, monthly from its first purchase on.
 

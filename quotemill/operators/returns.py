@@ -62,26 +62,27 @@ def with_benchmark_columns(
     return join_calendar(rows, series, on).select(*rows.columns, *names.values())
 
 
-def compare_with_benchmark(returns: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
-    """Compare whichever returns are present with the benchmark's of the same date, in one join.
+def with_benchmark_return(daily: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
+    """Set the benchmark's ``daily_return`` beside every asset's; null on a day it has none."""
+    return with_benchmark_columns(daily, spec.benchmark, {"daily_return": spec.benchmark_return})
 
-    ``daily_return`` gets the benchmark's beside it. Each ``rNd`` gets ``rel_rNd``, its difference
-    from the benchmark's. Both are null on a day without a benchmark price.
+
+def with_relative_returns(
+    prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC, benchmark_in: DataFrame | None = None
+) -> DataFrame:
+    """Add ``rNd`` and ``rel_rNd``, its difference from the benchmark's ``rNd`` of the same date.
+
+    The benchmark's prices are taken from ``benchmark_in``, by default from ``prices`` themselves.
     """
-    horizons = [n for n in spec.horizons if spec.return_column(n) in returns.columns]
-    helpers = {spec.return_column(n): f"_benchmark_{n}" for n in horizons}
-    daily = {"daily_return": spec.benchmark_return} if "daily_return" in returns.columns else {}
-    differences = {
-        spec.relative_column(n): nan_to_null(F.col(own) - F.col(theirs))
-        for n, (own, theirs) in zip(horizons, helpers.items())
-    }
-    aligned = with_benchmark_columns(returns, spec.benchmark, daily | helpers)
-    return aligned.withColumns(differences).drop(*helpers.values())
+    source = prices if benchmark_in is None else benchmark_in
+    benchmark = with_horizon_returns(source.where(F.col("asset_symbol") == spec.benchmark), spec)
+    compared = _minus_benchmark(with_horizon_returns(prices, spec), benchmark, spec, F.col("date"))
+    return compared.select(*prices.columns, *spec.returns, *spec.relative_returns)
 
 
 def paired_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
     """The days on which both an asset and the benchmark have a daily return."""
-    aligned = compare_with_benchmark(daily_returns(prices), spec)
+    aligned = with_benchmark_return(daily_returns(prices), spec)
     return aligned.where(F.col(spec.benchmark_return).isNotNull())
 
 
@@ -121,15 +122,10 @@ def calendar_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> Data
     reach = max(spec.horizons)
     benchmark = prices.where(F.col("asset_symbol") == spec.benchmark)
     every_day = _with_calendar_returns(fill_calendar(benchmark, days_after=reach), spec)
-    theirs = every_day.select("date", F.struct(*spec.returns)).toDF("day", "benchmark")
     flat_from = benchmark.agg(F.date_add(F.max("date"), reach)).scalar()
-    own = _with_calendar_returns(prices, spec).withColumn("day", F.least("date", flat_from))
-    differences = [
-        (F.col(name) - F.col("benchmark")[name]).alias(relative)
-        for name, relative in zip(spec.returns, spec.relative_returns)
-    ]
-    compared = join_calendar(own, theirs, "day")
-    return compared.select("asset_symbol", "date", *spec.returns, *differences)
+    own = _with_calendar_returns(prices, spec)
+    compared = _minus_benchmark(own, every_day, spec, F.least("date", flat_from))
+    return compared.select("asset_symbol", "date", *spec.returns, *spec.relative_returns)
 
 
 def period_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
@@ -170,6 +166,17 @@ def _return_over(rows: int, price: str, history: WindowSpec) -> Column:
     return relative_change(price, F.lag(price, rows).over(history))
 
 
+def _minus_benchmark(
+    own: DataFrame, benchmark: DataFrame, spec: MetricSpec, on_day: Column
+) -> DataFrame:
+    theirs = benchmark.select("date", F.struct(*spec.returns)).toDF("_day", "_theirs")
+    differences = {
+        relative: nan_to_null(F.col(name) - F.col(f"_theirs.{name}"))
+        for name, relative in zip(spec.returns, spec.relative_returns)
+    }
+    return join_calendar(own.withColumn("_day", on_day), theirs, "_day").withColumns(differences)
+
+
 def _with_calendar_returns(prices: DataFrame, spec: MetricSpec) -> DataFrame:
     history = Window.partitionBy("asset_symbol").orderBy("_day")
 

@@ -1,13 +1,15 @@
 """Rankings and verdicts on risk: volatility, correlation, beta and drawdown."""
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.config import BASE_CURRENCY, DEFAULT_SPEC, FIAT_CURRENCIES, MetricSpec
 from quotemill.functions.numbers import relative_change
 from quotemill.functions.statistics import correlation
+from quotemill.operators.ewma import with_ewma_volatility
 from quotemill.operators.ordering import number_rows
 from quotemill.operators.returns import asset_history, so_far, whole
 
@@ -68,6 +70,61 @@ def benchmark_exposure(
     return usable.withColumn("r_squared", F.col("correlation") * F.col("correlation"))
 
 
+def risk_adjusted_returns(
+    paired: DataFrame, spec: MetricSpec = DEFAULT_SPEC, min_pairs: int = MIN_PAIRS
+) -> DataFrame:
+    """Each asset's mean daily return per unit of risk; nothing is annualised.
+
+    ``sharpe`` divides by all movement, ``sortino`` by losses alone, and ``information_ratio`` sets
+    the lead over the benchmark against its own deviation. ``up_capture`` and ``down_capture`` are
+    the asset's return over the benchmark's on the days the benchmark rose and fell.
+    """
+    own, theirs = F.col("daily_return"), F.col(spec.benchmark_return)
+    downside = F.sqrt(F.avg(F.pow(F.least(own, F.lit(0.0)), 2)))
+
+    def per_deviation(value: Column) -> Column:
+        return F.try_divide(F.avg(value), F.stddev_samp(value))
+
+    def capture(days: Column) -> Column:
+        return F.try_divide(F.sum(F.when(days, own)), F.sum(F.when(days, theirs)))
+
+    ratios = paired.groupBy("asset_symbol").agg(
+        F.count("*").alias("pairs"),
+        per_deviation(own).alias("sharpe"),
+        F.try_divide(F.avg(own), downside).alias("sortino"),
+        per_deviation(own - theirs).alias("information_ratio"),
+        capture(theirs > 0).alias("up_capture"),
+        capture(theirs < 0).alias("down_capture"),
+    )
+    return ratios.where(F.col("pairs") >= min_pairs)
+
+
+def backtest_value_at_risk(
+    returns: DataFrame, tail: float = 0.01, warm_up: int = 30, significance: float = 0.05
+) -> DataFrame:
+    """Count the losses beyond the normal value at risk of the previous day's weighted volatility.
+
+    ``breaches`` should make up ``tail`` of the ``days``. ``is_calibrated`` tells whether that
+    passes the likelihood-ratio test of Kupiec, "Techniques for verifying the accuracy of risk
+    measurement models" (1995).
+    """
+    normal, history = NormalDist(), asset_history()
+    limit = normal.inv_cdf(tail) * F.lag("ewma_vol").over(history)
+    breach = F.when(F.row_number().over(history) > warm_up, F.col("daily_return") < limit)
+    tested = with_ewma_volatility(returns).select("asset_symbol", breach.alias("breach")).dropna()
+    counts = tested.groupBy("asset_symbol").agg(
+        F.count("*").alias("days"), F.count_if("breach").alias("breaches")
+    )
+    days, breaches = F.col("days"), F.col("breaches")
+
+    def surprise(count: Column, expected_share: float) -> Column:
+        return F.zeroifnull(count * F.log(count / (days * expected_share)))
+
+    statistic = 2 * (surprise(breaches, tail) + surprise(days - breaches, 1 - tail))
+    passes = statistic <= normal.inv_cdf(significance / 2) ** 2
+    return counts.withColumns({"likelihood_ratio": statistic, "is_calibrated": passes})
+
+
 def max_drawdown(prices: DataFrame) -> DataFrame:
     """Each asset's deepest fall from its high so far, with the dates of peak, trough and recovery.
 

@@ -8,7 +8,7 @@ from quotemill.operators.joins import lookup_join
 TILE = ["low_part", "high_part"]
 
 
-def with_tiles(rows: DataFrame, group: str, member: str, part_rows: int) -> DataFrame:
+def with_tiles(rows: DataFrame, group: list[str], member: str, part_rows: int) -> DataFrame:
     """Split each group into parts of about ``part_rows`` and send each row to its part's tiles.
 
     A tile is two parts, ``low_part`` and ``high_part``, or one part twice. Any two members of a
@@ -16,7 +16,7 @@ def with_tiles(rows: DataFrame, group: str, member: str, part_rows: int) -> Data
     fits into one part is not copied at all.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
-    sized = lookup_join(rows, sizes.where("_parts > 1"), [group], "left").fillna({"_parts": 1})
+    sized = lookup_join(rows, sizes.where("_parts > 1"), group, "left").fillna({"_parts": 1})
     return (
         sized.withColumn("part", F.pmod(F.xxhash64(member), "_parts"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.config import BASE_CURRENCY
+from quotemill.operators.ingest import OK
 from quotemill.operators.joins import lookup_join
 from quotemill.sources.feeds import BARS, SYNTHETIC, TICKS
 
@@ -45,6 +46,21 @@ def response_counts(universe: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+def unanswered_requests(universe: DataFrame, judged: DataFrame) -> DataFrame:
+    """The configured requests to fetch again: those whose last response is missing or not ok.
+
+    ``reason`` is that response's status, or ``never_landed``. ``last_good_at`` is when the last ok
+    response was fetched, and so tells how far back the new request has to reach.
+    """
+    requests = provider_symbols(universe).select(REQUEST_KEY).dropna().distinct()
+    answers = judged.groupBy(REQUEST_KEY).agg(
+        F.max_by("status", "payload_seq").alias("reason"),
+        F.max(F.when(F.col("status") == OK, F.col("fetched_at"))).alias("last_good_at"),
+    )
+    answered = requests.join(answers, REQUEST_KEY, "left").fillna({"reason": "never_landed"})
+    return answered.where(F.col("reason") != OK)
+
+
 def with_asset_symbol(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     """Repeat each response for every asset that requests it; the symbol is null if none does."""
     requests = provider_symbols(universe).select(*REQUEST_KEY, "asset_symbol").distinct()

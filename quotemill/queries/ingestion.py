@@ -27,6 +27,12 @@ def map_provider_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configured requests whose last response is missing or unusable: the fetcher's to-do."""
+    configured = read_table(spark, data_dir, "asset_universe")
+    return universe.unanswered_requests(configured, _judged(spark, data_dir))
+
+
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price row per daily bar that has a numeric close."""
     bars = ingest.bar_prices(_judged(spark, data_dir))

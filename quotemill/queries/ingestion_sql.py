@@ -85,6 +85,13 @@ WITH {REQUESTS}
 SELECT entry_id, asset_symbol, feed, provider_symbol, count(payload_seq) AS responses
 FROM requests LEFT JOIN feed_payloads USING (feed, provider_symbol) GROUP BY ALL"""
 
+REFETCH_REQUESTS = f"""
+WITH {JUDGED}, {REQUESTS}
+SELECT feed, provider_symbol, coalesce(arg_max(status, payload_seq), 'never_landed') AS reason,
+    max(fetched_at) FILTER (status = 'ok') AS last_good_at
+FROM requests LEFT JOIN judged USING (feed, provider_symbol)
+WHERE provider_symbol IS NOT NULL GROUP BY feed, provider_symbol HAVING reason <> 'ok'"""
+
 INGEST_BARS = f"""
 WITH {POINTS}
 SELECT payload_seq, pos, provider_symbol, date, price FROM usable WHERE feed = 'bars'"""

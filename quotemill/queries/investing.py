@@ -48,6 +48,11 @@ def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.money_weighted_returns(*_plans_and_prices(spark, data_dir))
 
 
+def plans_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every plan's value beside that of the same payments into the benchmark."""
+    return portfolios.plans_vs_benchmark(*_plans_and_prices(spark, data_dir))
+
+
 def portfolio_month_end_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money invested and market value of every portfolio at each month's end."""
     return portfolios.portfolio_month_end_values(*_plans_and_prices(spark, data_dir))

@@ -11,7 +11,8 @@ MONTHS = f"""{PRICES}, months AS (
 PURCHASES = f"""{PRICES}, plans AS (
     SELECT * FROM investment_plans WHERE isfinite(amount) AND amount > 0
 ), purchases AS (
-    SELECT plans.*, date, price, arg_max(price, date) OVER (PARTITION BY plan_id) AS last_price
+    SELECT plans.*, date, price, arg_max(price, date) OVER (PARTITION BY plan_id) AS last_price,
+        max(date) OVER (PARTITION BY plan_id) AS value_date
     FROM plans JOIN prices USING (asset_symbol)
     WHERE date BETWEEN coalesce(start_date, date) AND coalesce(end_date, date)
     QUALIFY date = CASE style
@@ -83,6 +84,17 @@ SELECT plan_id, count(price) AS months, plans.amount * count(price) AS invested,
 FROM plans LEFT JOIN purchases USING (plan_id)
 WHERE plans.style = 'monthly' GROUP BY plan_id, plans.amount"""
 
+PLANS_VS_BENCHMARK = f"""
+WITH {PURCHASES}, btc AS (SELECT * FROM prices WHERE asset_symbol = 'BTC')
+SELECT plan_id, sum(amount) AS invested, sum(amount * last_price / purchases.price) AS final_value,
+    CASE WHEN count(bought.price) = count(*)
+        THEN sum(amount * sold.price / bought.price) END AS benchmark_value,
+    final_value / benchmark_value - 1 AS lead
+FROM purchases
+ASOF LEFT JOIN btc bought ON purchases.date >= bought.date
+ASOF LEFT JOIN btc sold ON value_date >= sold.date
+GROUP BY plan_id"""
+
 PORTFOLIO_MONTH_END_VALUE = f"""
 WITH {PURCHASES}, held AS (
     SELECT *, unnest(generate_series(

@@ -45,9 +45,7 @@ def backfill_range_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each asset has stored after a history load stopped before its metrics and resumed."""
     config = JobConfig(data_dir, new_storage(spark, "history"))
-    stopped = Warehouse(spark, config.storage.warehouse_dir)
-    listings = read_table(spark, data_dir, "asset_listings")
-    runs.load_price_history(stopped, read_raw(spark, data_dir), listings)
+    runs.load_price_history(runs.open_warehouse(spark, config), data_dir)
     resumed = runs.run_history_load(spark, config, resume=True)
     stored = (table.read() for table in (resumed.assets, resumed.prices, resumed.metrics))
     return star.asset_inventory(*stored)
@@ -63,8 +61,7 @@ def replay_price_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price facts after all clean prices were merged into them."""
     warehouse = _stored_warehouse(spark, data_dir, work_folder(spark, "warehouse"))
-    listings = read_table(spark, data_dir, "asset_listings")
-    runs.load_price_history(warehouse, read_raw(spark, data_dir), listings, LOADED_AT)
+    runs.load_price_history(warehouse, data_dir, LOADED_AT)
     return warehouse.prices.read()
 
 

@@ -94,11 +94,11 @@ UNION ALL
 SELECT {DATE_KEY}, asset_key, {MEASURES} FROM ({metrics("known")})
 WHERE date NOT BETWEEN '2025-01-01' AND '2025-02-28'"""
 
-INIT_STAR_SCHEMA = f"""
-WITH {LISTED}
-SELECT asset_key, asset_symbol, asset_name, asset_type, currency
-FROM asset_listings JOIN listed USING (asset_symbol)
-QUALIFY row_number() OVER (PARTITION BY asset_symbol ORDER BY listing_id) = 1"""
+INIT_STAR_SCHEMA = """
+SELECT row_number() OVER (ORDER BY asset_symbol) AS asset_key,
+    asset_symbol, asset_name, asset_type, currency
+FROM asset_listings
+WHERE listing_id IN (SELECT min(listing_id) FROM asset_listings GROUP BY asset_symbol)"""
 
 UPSERT_ASSETS = f"WITH {ALL_ASSETS} SELECT * FROM all_assets"
 

@@ -58,7 +58,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily return beside the benchmark's of the same date."""
-    return returns.compare_with_benchmark(daily_returns(spark, data_dir))
+    return returns.with_benchmark_return(daily_returns(spark, data_dir))
 
 
 def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns over the five horizons and their differences from the benchmark's."""
-    return returns.compare_with_benchmark(rolling_returns(spark, data_dir))
+    return returns.with_relative_returns(read_prices(spark, data_dir))
 
 
 def stored_price_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ MONTH_SPEC = MetricSpec(horizons=(30,), frames=(30,))
 
 def best_worst_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary report: the best and the worst asset against the benchmark per horizon."""
-    compared = performance.relative_returns(read_prices(spark, data_dir))
+    compared = returns.with_relative_returns(read_prices(spark, data_dir))
     return reporting.write_summary(compared, work_folder(spark, "reports"))
 
 
@@ -26,22 +26,22 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     prices, folder = stage(read_prices(spark, data_dir)), work_folder(spark, "reports")
     summary, latest = run_together(
         spark,
-        lambda: reporting.write_summary(performance.relative_returns(prices), folder),
-        lambda: _latest_risk(returns.compare_with_benchmark(returns.with_daily_return(prices))),
+        lambda: reporting.write_summary(returns.with_relative_returns(prices), folder),
+        lambda: _latest_risk(returns.with_benchmark_return(returns.with_daily_return(prices))),
     )
     return reporting.write_analysis(prices, summary, latest, folder)
 
 
 def latest_valid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's latest return that can be compared with the benchmark's, per horizon."""
-    compared = performance.relative_returns(read_prices(spark, data_dir))
+    compared = returns.with_relative_returns(read_prices(spark, data_dir))
     return performance.latest_valid_returns(compared)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's last price and measures, and whether it reaches the latest date of all."""
     prices = read_prices(spark, data_dir)
-    compared = returns.with_daily_return(performance.relative_returns(prices, MONTH_SPEC))
+    compared = returns.with_daily_return(returns.with_relative_returns(prices, MONTH_SPEC))
     last = checkpoint(last_measures(compared, MONTH_SPEC))
     is_current = (F.col("date") == latest_date(last)).alias("on_latest_date")
     measures = ["price", "daily_return", "r30d", "rel_r30d", "vol_30d"]
@@ -57,7 +57,7 @@ def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets priced on the latest date, most correlated with the benchmark first."""
     daily = returns.with_daily_return(read_prices(spark, data_dir))
-    return risk.correlation_ranking(_latest_risk(returns.compare_with_benchmark(daily)))
+    return risk.correlation_ranking(_latest_risk(returns.with_benchmark_return(daily)))
 
 
 def volatility_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +71,13 @@ def volatility_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and ten worst assets against the benchmark on every day."""
-    compared = performance.relative_returns(read_prices(spark, data_dir), MONTH_SPEC)
+    compared = returns.with_relative_returns(read_prices(spark, data_dir), MONTH_SPEC)
     return performance.daily_leaderboard(compared)
 
 
 def outperformance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and for how long each asset stayed ahead of the benchmark."""
-    compared = performance.relative_returns(read_prices(spark, data_dir), MONTH_SPEC)
+    compared = returns.with_relative_returns(read_prices(spark, data_dir), MONTH_SPEC)
     return performance.outperformance_streaks(compared)
 
 
@@ -92,6 +92,16 @@ def benchmark_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.select("asset_symbol", "pairs", "alpha", "beta", "r_squared")
 
 
+def risk_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's return per unit of risk, and its share of the benchmark's gains and losses."""
+    return risk.risk_adjusted_returns(returns.paired_returns(read_prices(spark, data_dir)))
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each asset lost more than its weighted volatility of the day before allowed."""
+    return risk.backtest_value_at_risk(returns.daily_returns(read_prices(spark, data_dir)))
+
+
 def asset_class_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean return and volatility by asset class, year and quarter, with subtotals."""
     return asset_classes.class_rollup(*_returns_and_universe(spark, data_dir))

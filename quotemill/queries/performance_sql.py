@@ -1,6 +1,7 @@
 """The results of the performance queries, stated in DuckDB SQL."""
 
 from quotemill.queries.inputs_sql import CONFIGURED, METRICS, PRICES, RETURNS
+from quotemill.queries.metrics_sql import EWMA_VOLATILITY
 
 WINDOWS = {"1Y": 365, "6M": 180, "3M": 90, "1M": 30, "7D": 7}
 
@@ -88,15 +89,41 @@ SELECT asset_symbol, depth AS max_drawdown,
     min(date) FILTER (depth < 0 AND price >= high AND date > trough) AS recovery_date
 FROM troughs JOIN prices USING (asset_symbol) GROUP BY ALL"""
 
-BENCHMARK_BETA = f"""
-WITH {RETURNS}, paired AS (
+PAIRED = f"""{RETURNS}, paired AS (
     SELECT own.asset_symbol, own.daily_return AS y, btc.daily_return AS x
     FROM returns own JOIN returns btc ON btc.date = own.date AND btc.asset_symbol = 'BTC'
-)
+)"""
+
+BENCHMARK_BETA = f"""
+WITH {PAIRED}
 SELECT asset_symbol, count(*) AS pairs, regr_intercept(y, x) AS alpha, regr_slope(y, x) AS beta,
     CASE WHEN min(y) < max(y) THEN regr_r2(y, x) END AS r_squared
 FROM paired GROUP BY asset_symbol HAVING count(*) >= 60 AND min(x) < max(x)"""
 
+RISK_ADJUSTED_RETURNS = f"""
+WITH {PAIRED}
+SELECT asset_symbol, count(*) AS pairs, avg(y) / nullif(stddev_samp(y), 0) AS sharpe,
+    avg(y) / nullif(sqrt(avg(least(y, 0) ** 2)), 0) AS sortino,
+    avg(y - x) / nullif(stddev_samp(y - x), 0) AS information_ratio,
+    sum(y) FILTER (x > 0) / sum(x) FILTER (x > 0) AS up_capture,
+    sum(y) FILTER (x < 0) / sum(x) FILTER (x < 0) AS down_capture
+FROM paired GROUP BY asset_symbol HAVING count(*) >= 60"""
+
+# The constants are the 1 percent point of the normal and the 95 percent point of chi-squared.
+VALUE_AT_RISK_BACKTEST = f"""
+WITH tested AS (
+    SELECT asset_symbol, daily_return < -2.3263478740408408 * lag(ewma_vol) OVER history AS breach
+    FROM ({EWMA_VOLATILITY})
+    WINDOW history AS (PARTITION BY asset_symbol ORDER BY date)
+    QUALIFY row_number() OVER history > 30
+)
+SELECT asset_symbol, count(*) AS days, count(*) FILTER (breach) AS breaches,
+    2 * breaches * ln(greatest(breaches, 1) / (0.01 * days))
+        + 2 * (days - breaches) * ln(greatest(days - breaches, 1) / (0.99 * days))
+        AS likelihood_ratio,
+    likelihood_ratio <= 3.841458820694124 AS is_calibrated
+FROM tested GROUP BY asset_symbol"""
+
 ASSET_CLASS_ROLLUP = f"""
 WITH {RETURNS}, {CONFIGURED}, labelled AS (
     SELECT asset_symbol, daily_return,

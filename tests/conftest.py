@@ -15,6 +15,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         default="sf0.001,made-up",
         help="table sets to run every query on: folders in TEST_DATA_DIR, 'made-up' and 'empty'",
     )
+    parser.addoption("--spark", action="append", default=[], help="a Spark setting, as NAME=VALUE")
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
@@ -24,7 +25,9 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark(
+    pytestconfig: pytest.Config, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, on which no result may depend."""
     session = build_session(
         "local[4]",
@@ -35,6 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            **dict(setting.split("=", 1) for setting in pytestconfig.getoption("--spark")),
         },
     )
     yield session

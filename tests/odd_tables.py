@@ -172,7 +172,7 @@ def _listings(series: dict[str, dict[date, float]]) -> list[tuple]:
 def _stored_prices(rng: random.Random, series: dict[str, dict[date, float]]) -> list[tuple]:
     loaded = datetime(2024, 3, 10, 2, 30)
     rows = [(key, 2, 1.0, None, loaded) for key in (20230230, 20231301, 20240100, 0, -5)]
-    for key, symbol in [(2, "BTC"), (5, "STOCK"), (9, "THIN"), (3, "EUR")]:
+    for key, symbol in [(2, "BTC"), (5, "STOCK"), (9, "THIN"), (3, "EUR"), (12, "GBP")]:
         for day in (START + timedelta(days=n) for n in range(-40, 250)):
             price = series[symbol].get(day, 11.0)
             price = rng.choice([*BAD_PRICES, price * 2]) if rng.random() < 0.1 else price

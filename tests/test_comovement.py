@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -20,14 +21,16 @@ def weekly_correlations(data_dir):
         )
         SELECT asset_symbol, list(close ORDER BY week) AS closes
         FROM weeks GROUP BY ALL HAVING count(*) = 53 ORDER BY asset_symbol"""
-    closes = {row["asset_symbol"]: np.array(row["closes"]) for row in run_sql(data_dir, sql).to_pylist()}
+    rows = run_sql(data_dir, sql).to_pylist()
+    closes = {row["asset_symbol"]: np.array(row["closes"]) for row in rows}
     changes = {symbol: weeks[1:] / weeks[:-1] - 1 for symbol, weeks in closes.items()}
     symbols = [symbol for symbol, weeks in changes.items() if np.ptp(weeks) > 0]
     return symbols, np.corrcoef([changes[s] for s in symbols]) if symbols else np.zeros((0, 0))
 
 
 def true_pairs(symbols, matrix):
-    return {(symbols[i], symbols[j]): matrix[i, j] for i, j in np.argwhere(np.triu(matrix, 1) >= 0.9)}
+    linked = np.argwhere(np.triu(matrix, 1) >= 0.9)
+    return {(symbols[i], symbols[j]): matrix[i, j] for i, j in linked}
 
 
 def true_groups(symbols, matrix):
@@ -84,24 +87,27 @@ def test_factors_equal_the_eigenvectors_of_the_whole_matrix(spark, data_dir):
         assert share == pytest.approx(values[-factor] / len(symbols))
 
 
-def test_small_tiles_lose_no_link(market):
+@pytest.mark.parametrize("miss_rate", [0, 1e-9])
+def test_small_tiles_and_many_bands_count_each_link_once(market, miss_rate):
     table, symbols, matrix = market
-    assert rows_of(comovement.correlated_groups(table, part_assets=25)) == true_groups(symbols, matrix)
+    search = comovement.PairSearch(miss_rate=miss_rate, bucket_assets=50, part_assets=40)
+    assert rows_of(comovement.correlated_groups(table, search)) == true_groups(symbols, matrix)
 
 
 def test_long_signatures_still_find_nearly_all_pairs_and_always_the_same(market):
     table, symbols, matrix = market
-    found = rows_of(comovement.correlated_pairs(table, bucket_assets=4, part_assets=40))
+    search = replace(comovement.HASHED_SEARCH, bucket_assets=4)
+    found = rows_of(comovement.correlated_pairs(table, replace(search, part_assets=40)))
     expected = true_pairs(symbols, matrix)
     assert_nearly_all(found, expected)
     borderline = {pair for pair, correlation in expected.items() if correlation < 0.92}
     assert len(borderline & {row[:2] for row in found}) > 0.9 * len(borderline)
-    again = comovement.correlated_pairs(table.repartition(5), bucket_assets=4)
+    again = comovement.correlated_pairs(table.repartition(5), search)
     assert rows_of(again, "asset_a", "asset_b") == [row[:2] for row in found]
 
 
 def test_factors_without_variance_are_left_out(spark):
-    series = {"A": range(1, 30), "TWICE_A": range(2, 60, 2), "FLAT": [1] * 29, "LATE": [None] * 9 + [1]}
+    series = {"A": range(1, 30), "TWICE_A": range(2, 60, 2), "FLAT": [1] * 29, "BRIEF": [1] * 9}
     weekly = vectors.weekly_return_vectors(price_frame(spark, series), date(2024, 1, 28), weeks=3)
     loadings = rows_of(vectors.factor_loadings(weekly))
     assert [row[:2] for row in loadings] == [("A", 1), ("TWICE_A", 1)]

@@ -98,8 +98,8 @@ def test_the_constant_series_covers_both_ends_and_no_reversed_range(spark):
 
 def test_landing_quarantines_each_response_once_and_replaces_its_snapshot(spark, tmp_path):
     storage, days = Storage.under(str(tmp_path)), DateRange(day(0), day(0))
-    entries = [(1, "A", "stock", None, None), *[(n, f"C{n}", "crypto", "coin", None) for n in (2, 3)]]
-    configured = frame(spark, entries, ASSET_UNIVERSE)
+    coins = [(n, f"C{n}", "crypto", "coin", None) for n in (2, 3)]
+    configured = frame(spark, [(1, "A", "stock", None, None), *coins], ASSET_UNIVERSE)
     landed = payloads(
         spark, ("bars", "A", 200, ONE_BAR), ("bars", "B", 200, ONE_BAR), ("ticks", "coin", 429, "")
     )

@@ -51,11 +51,8 @@ def test_a_portfolio_holds_a_halted_asset_at_its_last_price(spark):
 def test_money_weighted_returns_equal_a_bisection(spark, data_dir):
     sql = f"""
         WITH {PURCHASES}
-        SELECT plan_id, purchases.date, last_price / purchases.price AS growth, amount,
-            max(prices.date) AS value_date
-        FROM purchases JOIN prices USING (asset_symbol)
-        WHERE style = 'monthly' AND prices.date <= coalesce(end_date, prices.date)
-        GROUP BY ALL ORDER BY ALL"""
+        SELECT plan_id, date, last_price / price AS growth, amount, value_date
+        FROM purchases WHERE style = 'monthly' ORDER BY ALL"""
     bought = groupby(run_sql(data_dir, sql).to_pylist(), key=lambda row: row["plan_id"])
     plans = {plan: list(rows) for plan, rows in bought}
     plans = {plan: rows for plan, rows in plans.items() if rows[0]["date"] < rows[0]["value_date"]}

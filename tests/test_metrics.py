@@ -34,7 +34,7 @@ def test_each_measure_starts_once_it_has_enough_rows(spark):
     prices = price_frame(spark, {"BTC": random_walk(np.random.default_rng(0), 366, 0.02)})
     names = ["daily_return", "vol_30d", "vol_90d", "vol_365d", "corr_btc_365d", "r365d"]
     firsts = [F.min(F.when(F.isnotnull(name), F.col("date"))) for name in names]
-    assert list(build_metrics(prices).agg(*firsts).first()) == list(map(day, (1, 5, 15, 60, 60, 365)))
+    assert build_metrics(prices).agg(*firsts).first() == tuple(map(day, (1, 5, 15, 60, 60, 365)))
 
 
 def test_huge_spikes_do_not_blur_later_frames(spark):
@@ -64,7 +64,8 @@ def test_last_measures_equal_the_last_rows_of_the_metrics_table(spark):
     series = {s: random_walk(rng, 420, 0.02).tolist() for s in ("BTC", "A", "B")}
     series["BTC"][400:405] = [None] * 5
     prices = price_frame(spark, series)
-    last = last_measures(returns.compare_with_benchmark(returns.with_returns(prices)))
+    daily = returns.with_benchmark_return(returns.with_daily_return(prices))
+    last = last_measures(returns.with_relative_returns(daily))
     assert_same_rows(on_latest_date(build_metrics(prices)), last)
 
 
@@ -90,7 +91,7 @@ def test_rivals_are_compared_on_their_own_latest_dates(spark):
 
 def test_ties_go_to_the_smaller_symbol_at_both_ends(spark):
     prices = price_frame(spark, dict.fromkeys(["BTC", "b", "B", "a"], range(1, 9)))
-    summary = performance.best_and_worst(performance.relative_returns(prices))
+    summary = performance.best_and_worst(returns.with_relative_returns(prices))
     assert rows_of(summary) == [("7D", "B", 0.0, "B", 0.0)]
 
 

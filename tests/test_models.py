@@ -12,6 +12,7 @@ from quotemill.models.tick_anomalies import score_ticks
 from quotemill.operators.returns import daily_returns, paired_returns
 from quotemill.queries import models
 from quotemill.queries.inputs_sql import RETURNS
+from quotemill.queries.performance_sql import PAIRED
 from quotemill.schemas import PRICE_TICKS
 from quotemill.sources.scratch import stage
 from tests.support import assert_same_table, by_key, day, frame, price_frame, rows_of, run_sql
@@ -88,7 +89,7 @@ def test_the_forecast_beats_carrying_forward_and_cannot_see_the_future(spark, tm
 
     changes[:, 520:] *= 3
     early = [
-        dict(((s, d), v) for s, d, v in rows_of(each, "asset_symbol", "date", "forecast_vol") if d < day(520))
+        {row[:2]: row.forecast_vol for row in each.collect() if row.date < day(520)}
         for each in (original, forecasts(changes, "altered"))
     ]
     assert len(early[0]) == 180
@@ -119,10 +120,7 @@ def test_odds_are_probabilities_for_dates_after_the_training(spark, data_dir):
 
 def test_risk_profiles_are_tight_settled_and_ordered(spark, data_dir):
     sql = f"""
-        WITH {RETURNS}, paired AS (
-            SELECT own.asset_symbol, own.daily_return AS y, btc.daily_return AS x
-            FROM returns own JOIN returns btc ON btc.date = own.date AND btc.asset_symbol = 'BTC'
-        )
+        WITH {PAIRED}
         SELECT asset_symbol, stddev_samp(y) AS volatility, corr(y, x) AS corr_btc FROM paired
         GROUP BY ALL HAVING count(*) >= 60 AND min(x) < max(x) AND min(y) < max(y)"""
     result = models.risk_profile_clusters(spark, data_dir).toArrow()
@@ -145,8 +143,8 @@ def test_few_points_get_a_profile_each_and_new_assets_the_nearest(spark, tmp_pat
     points = [("calm", 0.01, 0.5), ("close", 0.0101, 0.5), ("wild", 0.3, -0.2)][:distinct]
     risk_profiles.train(frame(spark, points * 4, POINTS), f"{tmp_path}/model")
     assets = frame(spark, [*points, ("new", 0.5, -0.3)], POINTS)
-    assigned = dict(rows_of(risk_profiles.assign(assets, f"{tmp_path}/model"), "volatility", "cluster"))
-    assert list(assigned.values()) == [*range(1, distinct + 1), distinct]
+    assigned = rows_of(risk_profiles.assign(assets, f"{tmp_path}/model"), "volatility", "cluster")
+    assert [cluster for _, cluster in assigned] == [*range(1, distinct + 1), distinct]
 
 
 def test_planted_regimes_and_their_betas_are_recovered(spark):

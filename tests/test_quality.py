@@ -87,7 +87,8 @@ def test_revisions_skip_bad_rows_and_do_not_depend_on_chunk_size(spark):
 def test_a_price_on_a_closed_day_does_not_end_a_gap(spark):
     weekdays = [(day(n), "stock") for n in range(14) if day(n).weekday() < 5]
     calendar = frame(spark, weekdays, TRADING_CALENDAR)
-    universe = frame(spark, [(n, s, "stock", None, None) for n, s in enumerate("ABC")], ASSET_UNIVERSE)
+    entries = [(n, symbol, "stock", None, None) for n, symbol in enumerate("ABC")]
+    universe = frame(spark, entries, ASSET_UNIVERSE)
     series = {"A": [1, 1, 1, None, None, 1, None, None, 1, 1], "B": [1, 1, 1, 1]}
     prices = price_frame(spark, series)
     gaps = calendars.missing_trading_days(prices, universe, calendar)

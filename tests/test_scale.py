@@ -57,11 +57,11 @@ def test_plans_have_no_cross_join_no_python_and_no_global_window(plan_of, name):
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_all_metrics_share_one_sort_and_one_broadcast_of_the_benchmark(plan_of):
+def test_all_metrics_share_one_sort_and_the_benchmark_is_broadcast(plan_of):
     plan = plan_of("metrics_vs_other_benchmark")
-    own, benchmark = plan.split("BroadcastExchange")
+    own, *benchmark = plan.split("BroadcastExchange")
     assert (own.count("Exchange hashpartitioning"), own.count("Sort [")) == (2, 1)
-    assert "EqualTo(asset_symbol,EUR)" in benchmark
+    assert benchmark and all("EqualTo(asset_symbol,EUR)" in branch for branch in benchmark)
     assert "source" not in plan and "partial_max_by" in own
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill import DateRange
 from quotemill.operators import star
 from quotemill.plans.warehouse import RepeatedKeysError, Warehouse
-from quotemill.schemas import ASSET_LISTINGS
+from quotemill.schemas import ASSET_LISTINGS, RAW_PRICES
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.partitions import by_month
 from tests.support import PRICES, day, frame, rows_of
@@ -17,11 +17,12 @@ LOADED_AT = datetime(2024, 3, 10, 2, 30)
 
 
 def listings(spark, *symbols, name="first name"):
-    return frame(spark, [(n, s, name, "stock", "USD") for n, s in enumerate(symbols)], ASSET_LISTINGS)
+    rows = [(n, symbol, name, "stock", "USD") for n, symbol in enumerate(symbols)]
+    return frame(spark, rows, ASSET_LISTINGS)
 
 
-def sourced(spark, *rows):
-    return frame(spark, rows, PRICES).withColumn("source", F.lit("bars"))
+def raw_rows(spark, *rows):
+    return frame(spark, [(seq, *row, "bars", 1) for seq, row in enumerate(rows)], RAW_PRICES)
 
 
 def files(path):
@@ -64,11 +65,11 @@ def test_dates_pair_the_calendar_year_with_the_iso_week(spark):
 
 
 def test_a_load_replaces_by_key_and_rewrites_only_the_months_it_touches(spark, warehouse):
-    first = sourced(spark, (day(-3), "A", 9.0), (day(1), "A", 10.0), (day(2), "A", 11.0))
-    second = sourced(spark, (day(2), "A", 12.0), (day(3), "A", 13.0), (day(3), "UNLISTED", 1.0))
+    first = raw_rows(spark, (day(-3), "A", 9.0), (day(1), "A", 10.0), (day(2), "A", 11.0))
+    second = raw_rows(spark, (day(2), "A", 12.0), (day(3), "A", 13.0), (day(3), "UNLISTED", 1.0))
     warehouse.load_prices(first, LOADED_AT)
     december = files(f"{warehouse.prices.path}/month_key=202312")
-    for load in (second, second, sourced(spark)):
+    for load in (second, second, raw_rows(spark)):
         warehouse.load_prices(load, LOADED_AT)
         stored = rows_of(warehouse.read_prices(), "price", "ingested_at")
         assert stored == [(price, LOADED_AT) for price in (9, 10, 12, 13)]
@@ -77,13 +78,22 @@ def test_a_load_replaces_by_key_and_rewrites_only_the_months_it_touches(spark, w
 
 
 def test_a_range_reads_only_its_own_months(spark, warehouse):
-    warehouse.load_prices(sourced(spark, *[(day(n), "A", 1.0) for n in (0, 31, 32, 33, 60)]))
+    warehouse.load_prices(raw_rows(spark, *[(day(n), "A", 1.0) for n in (0, 31, 32, 33, 60)]))
     read = warehouse.read_prices(DateRange(day(31), day(32)))
     assert rows_of(read, "date") == [(day(31),), (day(32),)]
     scanned = {Path(file).parent.name for file in read.inputFiles() if "fact_daily_price" in file}
     assert scanned == {"month_key=202402"}
 
 
+def test_the_grain_of_partitions_is_chosen_once(spark, warehouse, tmp_path):
+    by_day = Warehouse(spark, str(tmp_path), grain="day").create()
+    by_day.load_prices(raw_rows(spark, (day(0), "A", 1.0), (day(1), "A", 2.0)))
+    assert by_day.prices.partitions() == {20240101, 20240102}
+    assert rows_of(by_day.read_prices(DateRange(day(1), day(9))), "price") == [(2.0,)]
+    with pytest.raises(ValueError, match="by day, not month"):
+        warehouse.create()
+
+
 def test_repeated_keys_are_reported(warehouse):
     warehouse.assets.append(warehouse.assets.read().withColumn("asset_key", -F.col("asset_key")))
     with pytest.raises(RepeatedKeysError, match="dim_asset"):
