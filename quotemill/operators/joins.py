@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 
@@ -30,6 +30,7 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    spread_by: str | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner or left join of ``rows``, whose keys may be hot, with a lookup of any size.
@@ -39,7 +40,7 @@ def lookup_join(
     """
     if _fits_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
-    return salted_join(rows, lookup, keys, how, rows_per_salt)
+    return salted_join(rows, lookup, keys, how, spread_by, rows_per_salt)
 
 
 def salted_join(
@@ -47,13 +48,15 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    spread_by: str | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Inner or left join that spreads each hot key of ``rows``, null included, over many tasks.
 
     A hot key gets one salt per ``rows_per_salt`` rows, and only its lookup rows are repeated. The
-    salt comes from the partition a row is in: that also splits exact copies, and unlike a random
-    number it is the same when a lost task runs again.
+    salt comes from ``spread_by``, a column that tells a key's rows apart, or else from the row's
+    partition, which also splits exact copies. Unlike a random number, either is the same when a
+    lost task runs again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
@@ -65,7 +68,8 @@ def salted_join(
         counted = side.withColumn("_key", key).join(hot, "_key", "left")
         return counted.withColumn("_salts", salts.cast("int")).drop("_key", "_rows")
 
-    spread = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    seed = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    spread = with_salt_count(rows).withColumn("_salt", F.pmod(seed, "_salts"))
     repeated = with_salt_count(lookup).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )

@@ -19,7 +19,7 @@ from quotemill.operators.scenarios import YEAR_DAYS
 
 LUMP, MONTHLY = "lump", "monthly"
 
-PLANS_PER_SALT = 50_000
+PLANS_PER_SALT = 1_000
 MAX_NEWTON_STEPS = 60
 RATE_TOLERANCE = 1e-13
 
@@ -106,7 +106,7 @@ def portfolio_month_end_values(plans: DataFrame, prices: DataFrame) -> DataFrame
     valued on its own, so a large portfolio is only ever a sum.
     """
     active = plans.where(F.col("portfolio_id").isNotNull() & is_positive("amount"))
-    closes = F.transform("history", lambda days: F.element_at(days, -1))
+    closes = F.filter(F.transform("history", _last), lambda day: day["date"] >= F.col("buy.date"))
 
     def event(day: Column, is_purchase: bool) -> Column:
         return F.struct(
@@ -131,7 +131,7 @@ def portfolio_month_end_values(plans: DataFrame, prices: DataFrame) -> DataFrame
             "units": F.sum(spent / F.col("price")).over(so_far(life)),
             "next_month": F.lead("month").over(life),
         }
-    ).where("NOT is_purchase AND invested IS NOT NULL")
+    ).where("NOT is_purchase")
 
     held_until = F.coalesce(F.add_months("next_month", -1), F.trunc(latest_date(prices), "month"))
     months = F.sequence("month", "held_until", F.expr("INTERVAL 1 MONTH"))
@@ -156,7 +156,8 @@ def _with_trades(plans: DataFrame, prices: DataFrame) -> DataFrame:
     first_month = _first(F.filter("history", lambda days: _last(days)["date"] >= start))
     last_month = _last(F.filter("history", lambda days: _first(days)["date"] <= end))
     histories = _price_histories(prices)
-    return lookup_join(plans, histories, ["asset_symbol"], "left", PLANS_PER_SALT).withColumns(
+    priced = lookup_join(plans, histories, ["asset_symbol"], "left", "plan_id", PLANS_PER_SALT)
+    return priced.withColumns(
         {
             "buy": _first(F.filter(first_month, lambda day: day["date"] >= start)),
             "sell": _last(F.filter(last_month, lambda day: day["date"] <= end)),

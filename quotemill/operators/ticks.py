@@ -107,7 +107,7 @@ def ticks_in_benchmark_units(
     valid = ticks.where(is_valid_tick()).select("tick_seq", "asset_symbol", "timestamp_ms", "price")
     quotes = benchmark_quotes(valid, spec.benchmark, max_age_ms)
     others = valid.where(F.col("asset_symbol") != spec.benchmark).distinct()
-    return lookup_join(others, quotes, ["timestamp_ms"], "left").select(
+    return lookup_join(others, quotes, ["timestamp_ms"], "left", spread_by="tick_seq").select(
         "tick_seq",
         "asset_symbol",
         F.col("quote.tick_seq").alias(f"{spec.tag}_tick_seq"),

@@ -13,7 +13,8 @@ def with_tiles(rows: DataFrame, group: list[str], member: str, part_rows: int) -
 
     A tile is two parts, ``low_part`` and ``high_part``, or one part twice. Any two members of a
     group face each other in exactly one tile, and no tile holds more than two parts. A group that
-    fits into one part is not copied at all.
+    fits into one part is not copied at all. A tile's work far exceeds its bytes, so the number of
+    partitions is fixed here; Spark would merge them by size.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
     sized = lookup_join(rows, sizes.where("_parts > 1"), group, "left").fillna({"_parts": 1})
@@ -22,4 +23,5 @@ def with_tiles(rows: DataFrame, group: list[str], member: str, part_rows: int) -
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
         .withColumns(dict(zip(TILE, [F.least("part", "_other"), F.greatest("part", "_other")])))
         .drop("_parts", "_other")
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group, *TILE)
     )

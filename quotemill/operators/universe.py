@@ -40,7 +40,7 @@ def provider_symbols(universe: DataFrame) -> DataFrame:
 def response_counts(universe: DataFrame, payloads: DataFrame) -> DataFrame:
     """``provider_symbols`` with the number of responses landed for each entry, of any status."""
     counts = payloads.groupBy(REQUEST_KEY).count()
-    counted = lookup_join(provider_symbols(universe), counts, REQUEST_KEY, "left")
+    counted = lookup_join(provider_symbols(universe), counts, REQUEST_KEY, "left", "entry_id")
     return counted.select(
         "entry_id", "asset_symbol", *REQUEST_KEY, F.zeroifnull("count").alias("responses")
     )
@@ -64,4 +64,4 @@ def unanswered_requests(universe: DataFrame, judged: DataFrame) -> DataFrame:
 def with_asset_symbol(payloads: DataFrame, universe: DataFrame) -> DataFrame:
     """Repeat each response for every asset that requests it; the symbol is null if none does."""
     requests = provider_symbols(universe).select(*REQUEST_KEY, "asset_symbol").distinct()
-    return lookup_join(payloads, requests, REQUEST_KEY, "left")
+    return lookup_join(payloads, requests, REQUEST_KEY, "left", spread_by="payload_seq")

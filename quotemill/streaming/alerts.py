@@ -35,7 +35,7 @@ def price_jumps(
     """
     tick = as_tick()
     scanned = with_earlier_max(ticks, ["asset_symbol"], "tick_seq", tick, "earlier", chunk_bits)
-    known = lookup_join(scanned, last_accepted, ["asset_symbol"], "left")
+    known = lookup_join(scanned, last_accepted, ["asset_symbol"], "left", spread_by="tick_seq")
     compared = known.withColumn("previous", F.greatest("earlier", "accepted"))
     price, basis = F.col("price"), F.col("previous.price")
     jumped = (price > (1 + threshold) * basis) | (price < (1 - threshold) * basis)
