@@ -14,7 +14,10 @@ from quotemill.sources.scratch import stage
 
 PART_HOLDINGS = 512
 BLOCK_ASSETS = 1_024
-PAIRS_PER_STEP = 128
+PAIRS_PER_STEP = 16
+
+# A spread below this share of the sum of squares is floating-point noise: the values are constant.
+NOISE = 1e-13
 
 
 def co_held_pairs(plans: DataFrame, part_holdings: int = PART_HOLDINGS) -> DataFrame:
@@ -83,32 +86,28 @@ def _correlations(
         pc.index_in(pairs[name], series["asset_symbol"]).fill_null(len(series)).to_numpy()
         for name in ("asset_a", "asset_b")
     )
-    days, correlation = np.zeros(len(pairs), np.int64), np.zeros(len(pairs))
+    sums = np.zeros((6, len(pairs)))
     for start in range(0, len(pairs), PAIRS_PER_STEP):
         step = slice(start, start + PAIRS_PER_STEP)
         common = present[first[step]] & present[second[step]]
-        days[step] = common.sum(axis=1)
-        x, y = (_centred(values[side[step]], common, days[step]) for side in (first, second))
-        with np.errstate(invalid="ignore", divide="ignore"):
-            correlation[step] = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
-    return days, np.where(days >= min_days, correlation.clip(-1, 1), np.nan)
+        x, y = values[first[step]] * common, values[second[step]] * common
+        sums[:3, step] = np.count_nonzero(common, axis=1), x.sum(axis=1), y.sum(axis=1)
+        sums[3:, step] = np.vecdot(x, x), np.vecdot(y, y), np.vecdot(x, y)
+
+    days, x, y, xx, yy, xy = sums
+    with np.errstate(invalid="ignore", divide="ignore"):
+        x_spread, y_spread = xx - x * x / days, yy - y * y / days
+        correlation = ((xy - x * y / days) / np.sqrt(x_spread * y_spread)).clip(-1, 1)
+    usable = (days >= min_days) & (x_spread > NOISE * xx) & (y_spread > NOISE * yy)
+    return days.astype(np.int64), np.where(usable, correlation, np.nan)
 
 
 def _by_day(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Returns by asset and day, and where there is one. The last row is for unpriced assets."""
     days, column = np.unique(pc.list_flatten(series["days"]).to_numpy(), return_inverse=True)
     row = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
-    values = np.zeros((len(series) + 1, max(len(days), 1)))
+    values = np.zeros((len(series) + 1, len(days)))
     present = np.zeros(values.shape, bool)
     values[row, column] = pc.list_flatten(series["returns"]).to_numpy()
     present[row, column] = True
     return values, present
-
-
-def _centred(values: np.ndarray, common: np.ndarray, days: np.ndarray) -> np.ndarray:
-    """Distances from each row's mean on its common days, and zero elsewhere.
-
-    Measuring from the first common value beforehand leaves a constant series exactly zero.
-    """
-    shifted = (values - np.take_along_axis(values, common.argmax(1, keepdims=True), 1)) * common
-    return (shifted - (shifted.sum(axis=1) / np.maximum(days, 1))[:, None]) * common

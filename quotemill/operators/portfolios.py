@@ -82,8 +82,10 @@ def plans_vs_benchmark(
     """
     own = prices.where(F.col("asset_symbol") == benchmark)
     quotes = fill_calendar(own).select("date", "price")
-    bought = _with_purchases(plans.where(is_positive("amount")), prices).select(
-        "plan_id", "amount", "sell", F.explode("purchases").alias("buy")
+    bought = (
+        _with_purchases(plans.where(is_positive("amount")), prices)
+        .select("plan_id", "amount", "sell", _if_not_empty(F.col("purchases")).alias("purchases"))
+        .withColumn("buy", F.explode("purchases"))
     )
     for trade in ("buy", "sell"):
         dated = bought.withColumn("day", F.least(f"{trade}.date", latest_date(own)))
