@@ -30,7 +30,7 @@ def spark(
 ) -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, on which no result may depend."""
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",

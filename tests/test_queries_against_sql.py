@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,7 +17,20 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run several at a time: on small tables each mostly waits."""
+
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_of(name))
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+def test_query_equals_its_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_sql(data_dir, sql_of(name)))
