@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 from quotemill.config import load_config
 from quotemill.plans import runs
 from quotemill.plans.landing import RunRefusedError
+from quotemill.plans.refresh import MetricStore
+from quotemill.plans.replay import PriceReplay
 from quotemill.queries.catalog import QUERIES
 from quotemill.session import build_session
+from quotemill.sources.tables import read_table
 from quotemill.streaming.alerts import PriceJumpAlerts
 from quotemill.streaming.candles import HourlyCandles, HourlyRelativeReturns
 from quotemill.streaming.closes import DailyCloses
@@ -39,8 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
     try:
-        options.run(build_session(options.master), options)
+        options.run(build_session(options.master, settings), options)
     except RunRefusedError as refusal:
         raise SystemExit(str(refusal)) from refusal
 
@@ -51,13 +55,24 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     config = load_config(options.config)
-    runs.run_backfill(spark, config, options.start, options.end, options.history_start)
+    runs.run_backfill(
+        spark, config, options.start, options.end, options.history_start, options.from_snapshots
+    )
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
     runs.run_history_load(spark, load_config(options.config), options.resume)
 
 
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    PriceReplay(spark, options.folder).load(read_table(spark, options.data, "raw_prices"))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    raw = read_table(spark, options.data, "raw_prices")
+    MetricStore(spark, options.folder).apply(raw, options.batch)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAM_JOBS[options.job](spark, options.folder)
     job.start(options.landing, options.every).awaitTermination()
@@ -74,6 +89,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotemill", description="Price analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, NAME=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
@@ -86,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--start", required=True, **day)
     backfill.add_argument("--end", required=True, **day)
     backfill.add_argument("--history-start", help="let the metrics look back this far", **day)
+    backfill.add_argument("--from-snapshots", action="store_true", help="use the daily runs' rows")
     backfill.set_defaults(run=_backfill)
 
     history = commands.add_parser("history", help="load all raw rows and their metrics")
@@ -95,6 +112,17 @@ def _parser() -> argparse.ArgumentParser:
     for job in (daily, backfill, history):
         job.add_argument("--config", required=True, help="TOML file with the job's settings")
 
+    replay = commands.add_parser("replay", help="rebuild a price table run by run, resumably")
+    replay.set_defaults(run=_replay)
+
+    refresh = commands.add_parser("refresh", help="merge a batch of raw rows into stored metrics")
+    refresh.add_argument("--batch", required=True, help="a name for the batch")
+    refresh.set_defaults(run=_refresh)
+
+    for job in (replay, refresh):
+        job.add_argument("--data", required=True, help="folder that holds raw_prices.parquet")
+        job.add_argument("--folder", required=True, help="folder of the tables to keep")
+
     stream = commands.add_parser("stream", help="keep live tables current from a landing folder")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files land")

@@ -63,16 +63,20 @@ def learn_deviations(compared: DataFrame) -> DataFrame:
     return both.select("asset_symbol", "hour", deviation.alias("deviation"))
 
 
-def score_ticks(ticks: DataFrame, bad_print_score: float = BAD_PRINT_SCORE) -> DataFrame:
+def score_ticks(
+    ticks: DataFrame, deviations: DataFrame | None = None, bad_print_score: float = BAD_PRINT_SCORE
+) -> DataFrame:
     """Every distinct tick's ``score``: its distance from the expected price in usual deviations.
 
-    A tick without an asset, a time or a usable price has no score and is always a bad print.
+    The ``deviations`` are learned from these ticks unless earlier ones are given; an asset or hour
+    that they lack is judged leniently. A tick without an asset, a time or a usable price has no
+    score and is always a bad print.
     """
     kept = ["tick_seq", "asset_symbol", "timestamp_ms", "price"]
     compared = stage(with_expected_price(ticks.select(kept)))
-    usual = learn_deviations(compared)
+    usual = learn_deviations(compared) if deviations is None else deviations
     judged = lookup_join(compared.select("*", _hour()), usual, ["asset_symbol", "hour"], "left")
-    score = F.when(is_valid_tick(), _distance() / F.col("deviation"))
+    score = F.when(is_valid_tick(), _distance() / F.coalesce("deviation", F.lit(MAX_DEVIATION)))
     is_bad_print = F.coalesce(score > bad_print_score, F.lit(True)).alias("is_bad_print")
     return judged.select(*kept, "expected_price", score.alias("score"), is_bad_print)
 

@@ -60,6 +60,8 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"The keys {keys} need the same types on both sides to hash alike")
     key = F.xxhash64(*keys)
     hot = hot_keys(rows, key, rows_per_salt)
     salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt), F.lit(MAX_SALTS))

@@ -32,10 +32,11 @@ def write_snapshot(rows: DataFrame, folder: str, name: str, days: DateRange) ->
     return write_parquet(rows, folder, f"{name}_{days}")
 
 
-def read_snapshot(
-    spark: SparkSession, folder: str, name: str, days: DateRange, schema: StructType
+def read_snapshots(
+    spark: SparkSession, folder: str, name: str, schema: StructType, days: DateRange | None = None
 ) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{name}_{days}")
+    """The snapshot of one range, or those of all ranges together."""
+    return spark.read.schema(schema).parquet(f"{folder}/{name}_{days or '*'}")
 
 
 def write_csv_report(rows: DataFrame, folder: str, name: str) -> DataFrame:

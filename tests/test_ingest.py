@@ -8,7 +8,7 @@ from quotemill import DateRange, Storage
 from quotemill.operators import ingest, universe
 from quotemill.plans import landing
 from quotemill.schemas import ASSET_UNIVERSE, FEED_PAYLOADS, LANDED_PRICES
-from quotemill.sources.files import read_snapshot
+from quotemill.sources.files import read_snapshots
 from tests.support import day, frame, rows_of
 
 NEW_YEAR_MS = 1_704_067_200_000
@@ -106,7 +106,7 @@ def test_landing_quarantines_each_response_once_and_replaces_its_snapshot(spark,
     for _ in range(2):
         landing.land_raw_prices(landed, configured, days, storage)
 
-    snapshot = read_snapshot(spark, storage.raw_dir, "raw_prices", days, LANDED_PRICES)
+    snapshot = read_snapshots(spark, storage.raw_dir, "raw_prices", LANDED_PRICES, days)
     assert rows_of(snapshot, "asset_symbol", "price") == [("A", 10.5), ("USD", 1.0)]
     quarantine = spark.read.parquet(f"{storage.quarantine_dir}/responses_2024-01-01_2024-01-01")
     assert rows_of(quarantine, "status", "payload") == [("http_error", ""), ("unmatched", ONE_BAR)]

@@ -129,6 +129,13 @@ def test_a_narrow_backfill_keeps_its_measures_only_with_a_history_start(spark, c
     assert snapshots == ["metrics_2024-02-04_2024-02-05", "metrics_2024-02-05_2024-02-05"]
 
 
+def test_a_backfill_rebuilds_a_warehouse_from_the_daily_snapshots(spark, config, tmp_path):
+    original = runs.run_daily(spark, config, today=LAST_DAY).warehouse
+    elsewhere = replace(config, storage=replace(config.storage, warehouse_dir=f"{tmp_path}/new"))
+    rebuilt = runs.run_backfill(spark, elsewhere, MIXED_START, LAST_DAY, from_snapshots=True)
+    assert_same_rows(rebuilt.warehouse.read_metrics().drop("ingested_at"), original.read_metrics())
+
+
 def test_a_stopped_history_load_resumes_without_its_input(spark, config, tmp_path, monkeypatch):
     unbroken = runs.run_history_load(spark, replace(config, storage=Storage.under(str(tmp_path))))
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.models import outperformance, regimes, risk_profiles, volatility_forecast
-from quotemill.models.tick_anomalies import score_ticks
+from quotemill.models.tick_anomalies import learn_deviations, score_ticks, with_expected_price
 from quotemill.operators.returns import daily_returns, paired_returns
 from quotemill.queries import models
 from quotemill.queries.inputs_sql import RETURNS
@@ -188,6 +188,17 @@ def test_bad_prints_are_flagged_by_each_assets_own_scale_and_a_lasting_jump_is_n
     assert {seq for seq, row in scores.items() if row.is_bad_print} == planted | {-1, -2, -3}
 
 
+def test_new_ticks_are_scored_by_deviations_learned_earlier(spark):
+    def ticks(symbol, prices):
+        rows = [(n, symbol, n * 1000, p, datetime(2024, 1, 1)) for n, p in enumerate(prices)]
+        return frame(spark, rows, PRICE_TICKS)
+
+    learned = learn_deviations(with_expected_price(ticks("KNOWN", [100.0, 100.01] * 20)))
+    new = ticks("KNOWN", [100.0, 105.0, 100.0]).union(ticks("NEW", [100.0, 105.0, 100.0]))
+    flagged = score_ticks(new, learned).where("is_bad_print")
+    assert rows_of(flagged, "asset_symbol", "price") == [("KNOWN", 105.0)]
+
+
 def test_every_tick_is_scored_once(spark, data_dir):
     scores = models.tick_anomaly_scores(spark, data_dir).select("tick_seq")
     expected = run_sql(data_dir, "SELECT DISTINCT tick_seq FROM price_ticks")

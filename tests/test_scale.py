@@ -85,6 +85,11 @@ def test_a_salted_join_splits_hot_keys_and_equals_a_plain_join(spark, skewed, ho
     assert {key for key, count in tasks.items() if count > 1} == {0, None if how == "left" else 0}
 
 
+def test_a_salted_join_refuses_keys_that_would_hash_differently(skewed):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
+
+
 def test_a_lookup_is_salted_only_if_it_is_too_large_to_broadcast(spark, skewed, capsys):
     for size, salted in [(10, False), (10**9, True)]:
         lookup_join(skewed, spark.range(size).toDF("key"), ["key"], "left").explain()
