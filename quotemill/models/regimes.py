@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.config import DEFAULT_SPEC, MetricSpec
+from quotemill.functions.windows import asset_history
 from quotemill.operators.joins import join_calendar
-from quotemill.operators.returns import asset_history, with_daily_return
+from quotemill.operators.returns import with_daily_return
 from quotemill.operators.risk import benchmark_exposure
 
 CALM, TURBULENT = "calm", "turbulent"

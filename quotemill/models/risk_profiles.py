@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from quotemill.schemas import INT, doubles, struct
 from quotemill.session import run_together
 from quotemill.sources.scratch import cached
-from quotemill.sources.tables import empty_table
 
 PROFILES = struct(
     cluster=INT,
@@ -25,23 +24,15 @@ def train(assets: DataFrame, model_dir: str, profiles: int = 5) -> None:
     The axes are log volatility and correlation, each scaled to unit variance. K-means starts from
     several seeds and the tightest result is kept. Clusters are numbered by rising mean volatility.
     """
-    spark = assets.sparkSession
     axes = F.log("volatility"), F.col("correlation")
     distinct, *spreads = assets.agg(F.count_distinct(*axes), *map(F.stddev_pop, axes)).first()
-    if not distinct:
-        empty_table(spark, PROFILES).write.parquet(model_dir)
-        return
-
     scales = [spread or 1.0 for spread in spreads]
     point = F.array(*[axis / scale for axis, scale in zip(axes, scales)])
     with cached(assets.withColumn("features", array_to_vector(point))) as points:
         clusters = _cluster(points, min(profiles, distinct)).groupBy("prediction")
-        means = clusters.agg(F.struct(F.avg("volatility"), *map(F.avg, axes)).alias("means"))
-        ordered = means.agg(F.sort_array(F.collect_list("means")).alias("means"))
-        numbered = ordered.select(F.posexplode("means")).select("pos", "col.*")
-        _, _, *centre = numbered.columns
-        saved = numbered.select(F.col("pos") + 1, *centre, *map(F.lit, scales))
-        saved.toDF(*PROFILES.names).write.parquet(model_dir)
+        means = clusters.agg(F.avg("volatility"), *map(F.avg, axes)).drop("prediction").collect()
+    rows = [(number, *centre, *scales) for number, (_, *centre) in enumerate(sorted(means), 1)]
+    assets.sparkSession.createDataFrame(rows, PROFILES).write.parquet(model_dir)
 
 
 def assign(assets: DataFrame, model_dir: str) -> DataFrame:
@@ -60,7 +51,7 @@ def assign(assets: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _cluster(points: DataFrame, clusters: int) -> DataFrame:
-    if clusters == 1:
+    if clusters < 2:
         return points.withColumn("prediction", F.lit(0))
     starts = [KMeans(k=clusters, seed=seed, initSteps=4, maxIter=200, tol=1e-4) for seed in SEEDS]
     models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])

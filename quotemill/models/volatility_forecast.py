@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.config import MetricSpec
-from quotemill.operators.returns import asset_history, is_last_of_month
+from quotemill.functions.windows import asset_history, is_last_of_month
 from quotemill.operators.rolling import deviation_of, volatility, with_frame_statistics
 
 HORIZON = 30

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.config import BASE_CURRENCY
-from quotemill.operators.returns import so_far
+from quotemill.functions.windows import so_far
 from quotemill.operators.universe import configured_assets
 
 UNKNOWN_KIND = "unknown"

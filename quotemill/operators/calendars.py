@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import clamp
+from quotemill.functions.windows import asset_history, before, so_far
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.metrics import latest_date
-from quotemill.operators.returns import asset_history, so_far
 from quotemill.operators.universe import configured_assets
 from quotemill.sources.scratch import stage
 
@@ -77,13 +77,12 @@ def _numbered_days(calendar: DataFrame) -> DataFrame:
     trading = calendar.select("kind", F.col("date").alias("day"), F.lit(True).alias("is_open"))
     days = trading.union(every_day).groupBy("kind", "day").agg(F.max("is_open").alias("is_open"))
     forward = Window.partitionBy("kind").orderBy("day")
-    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
-    later = earlier.orderBy(F.desc("day"))
+    backward = Window.partitionBy("kind").orderBy(F.desc("day"))
     open_day = F.when(F.col("is_open"), F.col("day"))
     return days.withColumns(
         {
             "open_through": F.count(open_day).over(so_far(forward)),
-            "previous_open": F.max(open_day).over(earlier),
-            "next_open": F.min(open_day).over(later),
+            "previous_open": F.max(open_day).over(before(forward)),
+            "next_open": F.min(open_day).over(before(backward)),
         }
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import parse_iso_date
 from quotemill.functions.numbers import clamp, is_positive
-from quotemill.operators.returns import asset_history, so_far
+from quotemill.functions.windows import asset_history, so_far
 
 DEFAULT_RUN_DAYS = 365
 

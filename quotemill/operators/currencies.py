@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.config import BASE_CURRENCY
+from quotemill.functions.windows import asset_history
 from quotemill.operators.joins import lookup_join
-from quotemill.operators.returns import asset_history
 from quotemill.operators.universe import configured_assets
 from quotemill.sources.scratch import checkpoint, stage
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.returns import asset_history, so_far
+from quotemill.functions.windows import asset_history, before, so_far
 
 # A weight this small is far beneath what a double can add to the weights of recent rows.
 NEGLIGIBLE_WEIGHT = 1e-100
@@ -23,7 +23,7 @@ def with_ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     block_rows = math.ceil(math.log(NEGLIGIBLE_WEIGHT) / math.log(decay))
     row, place = F.col("_row"), F.col("_row") % block_rows
     in_block = so_far(Window.partitionBy("asset_symbol", F.floor(row / block_rows)).orderBy("date"))
-    earlier = asset_history().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = before(asset_history())
 
     shock = F.when(row == 0, 1.0).otherwise(1 - decay) * F.pow("daily_return", 2)
     weight = F.pow(F.lit(decay), place)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from quotemill.config import DEFAULT_SPEC, MetricSpec
 from quotemill.functions.statistics import correlation, sample_deviation
+from quotemill.functions.windows import asset_history, whole
 from quotemill.operators.returns import (
-    asset_history,
-    whole,
     with_benchmark_return,
     with_daily_return,
     with_relative_returns,

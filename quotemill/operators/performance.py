@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.config import BASE_CURRENCY, DEFAULT_SPEC, MetricSpec
-from quotemill.operators.returns import asset_history, so_far
+from quotemill.functions.windows import asset_history, so_far
 
 
 def latest_valid_returns(metrics: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from quotemill.config import BENCHMARK
 from quotemill.functions.numbers import array_sum, is_finite, is_positive, relative_change
+from quotemill.functions.windows import so_far
 from quotemill.operators.joins import join_calendar, lookup_join
 from quotemill.operators.metrics import latest_date
-from quotemill.operators.returns import fill_calendar, so_far
+from quotemill.operators.returns import fill_calendar
 from quotemill.operators.scenarios import YEAR_DAYS
 
 LUMP, MONTHLY = "lump", "monthly"
@@ -109,38 +110,28 @@ def portfolio_month_end_values(plans: DataFrame, prices: DataFrame) -> DataFrame
     """
     active = plans.where(F.col("portfolio_id").isNotNull() & is_positive("amount"))
     closes = F.filter(F.transform("history", _last), lambda day: day["date"] >= F.col("buy.date"))
-
-    def event(day: Column, is_purchase: bool) -> Column:
-        return F.struct(
-            F.trunc(day["date"], "month").alias("month"),
-            F.lit(is_purchase).alias("is_purchase"),
-            day["price"].alias("price"),
-        )
-
-    events = F.concat(
-        F.transform("purchases", lambda day: event(day, True)),
-        F.transform(closes, lambda day: event(day, False)),
-    )
+    # Both lists have one entry per priced month from the first purchase on, so they line up.
+    by_month = F.arrays_zip(closes.alias("close"), F.col("purchases").alias("purchase"))
     rows = _with_purchases(active, prices).select(
-        "plan_id", "portfolio_id", "amount", F.inline(events)
+        "plan_id", "portfolio_id", "amount", F.inline(by_month)
     )
 
-    life = Window.partitionBy("plan_id").orderBy("month", F.desc("is_purchase"))
-    spent = F.when(F.col("is_purchase"), F.col("amount"))
-    positions = rows.withColumns(
+    life = Window.partitionBy("plan_id").orderBy("month")
+    spent = F.when(F.isnotnull("purchase"), F.col("amount"))
+    positions = rows.withColumn("month", F.trunc("close.date", "month")).withColumns(
         {
             "invested": F.sum(spent).over(so_far(life)),
-            "units": F.sum(spent / F.col("price")).over(so_far(life)),
+            "units": F.sum(spent / F.col("purchase.price")).over(so_far(life)),
             "next_month": F.lead("month").over(life),
         }
-    ).where("NOT is_purchase")
+    )
 
     held_until = F.coalesce(F.add_months("next_month", -1), F.trunc(latest_date(prices), "month"))
     months = F.sequence("month", "held_until", F.expr("INTERVAL 1 MONTH"))
     monthly = positions.withColumn("held_until", held_until).withColumn("month", F.explode(months))
     return monthly.groupBy("portfolio_id", "month").agg(
         F.sum("invested").alias("invested"),
-        F.sum(F.col("units") * F.col("price")).alias("market_value"),
+        F.sum(F.col("units") * F.col("close.price")).alias("market_value"),
     )
 
 

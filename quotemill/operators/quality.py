@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from quotemill.config import BASE_CURRENCY
+from quotemill.functions.windows import asset_history, so_far
 from quotemill.operators.cleaning import keep_last
 from quotemill.operators.joins import ROWS_PER_SALT, hot_keys, lookup_join
-from quotemill.operators.returns import asset_history, so_far
 
 # The quality report's rows, in the order it lists them.
 QUALITY_METRICS = (

@@ -7,30 +7,12 @@ from pyspark.sql import functions as F
 
 from quotemill.config import DEFAULT_SPEC, MetricSpec
 from quotemill.functions.numbers import is_finite, nan_to_null, relative_change
+from quotemill.functions.windows import asset_history, so_far
 from quotemill.operators.joins import join_calendar
 
 GRAINS = ("week", "month", "quarter", "year")
 
 
-def asset_history() -> WindowSpec:
-    """One asset's rows by date. Windows that share it share one shuffle and one sort."""
-    return Window.partitionBy("asset_symbol").orderBy("date")
-
-
-def so_far(history: WindowSpec) -> WindowSpec:
-    return history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def whole(history: WindowSpec) -> WindowSpec:
-    return history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def is_last_of_month() -> Column:
-    """True on an asset's last row of each calendar month."""
-    next_month = F.trunc(F.lead("date").over(asset_history()), "month")
-    return ~next_month.eqNullSafe(F.trunc("date", "month"))
-
-
 def with_daily_return(prices: DataFrame) -> DataFrame:
     """Add ``daily_return``, against the asset's previous price however old; null on its first."""
     return prices.withColumn("daily_return", _return_over(1, "price", asset_history()))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from quotemill.config import BASE_CURRENCY, DEFAULT_SPEC, FIAT_CURRENCIES, MetricSpec
 from quotemill.functions.numbers import relative_change
 from quotemill.functions.statistics import correlation
+from quotemill.functions.windows import asset_history, so_far, whole
 from quotemill.operators.ewma import with_ewma_volatility
 from quotemill.operators.ordering import number_rows
-from quotemill.operators.returns import asset_history, so_far, whole
 
 FIAT_VERDICT = "Fiat currencies (avg)"
 MIN_PAIRS = 60

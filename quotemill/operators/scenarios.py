@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.windows import whole
 from quotemill.operators.metrics import latest_date
-from quotemill.operators.returns import whole
 
 # The amounts and the period that the standard scenarios use.
 HOLDING_AMOUNT = 1000.0

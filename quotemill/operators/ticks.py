@@ -15,8 +15,8 @@ from quotemill.functions.dates import (
     utc_date,
 )
 from quotemill.functions.numbers import is_finite, is_positive, relative_change
+from quotemill.functions.windows import so_far
 from quotemill.operators.joins import lookup_join
-from quotemill.operators.returns import so_far
 from quotemill.schemas import DOUBLE, LONG, struct
 
 TICK = struct(timestamp_ms=LONG, tick_seq=LONG, price=DOUBLE)

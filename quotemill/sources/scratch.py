@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,14 +21,16 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
         if not folder:
             if context.master.split("[")[0] != "local":
                 raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="quotemill-")
-        if not context.getCheckpointDir():
+        folder = folder.rstrip("/")
+        if not in_use or f"{urlparse(folder).path}/" not in f"{in_use}/":
             context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import HOUR_MS, time_slot
-from quotemill.operators.returns import so_far
+from quotemill.functions.windows import before, so_far
 from quotemill.schemas import LONG, STRING, struct
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.partitions import by_bucket
@@ -36,7 +36,7 @@ class FeedSessions(TickSummary):
 
     def combine(self, partial: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("asset_symbol").orderBy("first_ms")
-        reached = F.max("last_ms").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        reached = F.max("last_ms").over(before(timeline))
         marked = partial.withColumn("after_gap", F.col("first_ms") - reached > self.gap_ms)
         return _span_per(F.count_if("after_gap").over(so_far(timeline)), marked)
 

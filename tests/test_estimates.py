@@ -1,8 +1,10 @@
-"""Estimated quantiles must lie within a small distance in rank of the true ones."""
+"""Estimates must lie close to the true values: quantiles in rank, counts in percent."""
 
 import math
 
-from quotemill.queries import performance, ticks
+import pytest
+
+from quotemill.queries import performance, quality, ticks
 from quotemill.queries.inputs_sql import CONFIGURED, RETURNS, TICKS
 from tests.support import rows_of, run_sql
 
@@ -28,6 +30,22 @@ def test_return_quantiles(spark, data_dir):
         assert_close_in_rank(row[3:], (0.01, 0.05, 0.5, 0.95, 0.99), exact["sorted"], 0.001)
 
 
+def test_active_assets(spark, data_dir):
+    sql = """
+        WITH seen AS (
+            SELECT DISTINCT date, asset_symbol FROM raw_prices
+            WHERE asset_symbol IS NOT NULL AND isfinite(price) AND price > 0
+        )
+        SELECT today, count(DISTINCT asset_symbol) FILTER (date = today),
+            count(DISTINCT asset_symbol) FILTER (date > today - 30), count(DISTINCT asset_symbol)
+        FROM (SELECT DISTINCT date AS today FROM seen)
+        JOIN seen ON date BETWEEN today - 364 AND today GROUP BY today ORDER BY today"""
+    found = rows_of(quality.approx_active_assets(spark, data_dir))
+    for row, exact in zip(found, run_sql(data_dir, sql).to_pylist(), strict=True):
+        today, *counts = exact.values()
+        assert row[0] == today and row[1:] == pytest.approx(counts, rel=0.05, abs=2)
+
+
 def test_tick_delays(spark, data_dir):
     sql = f"""
         WITH {TICKS}
