@@ -27,7 +27,7 @@ class Partitioning:
         return self.value().alias(self.name)
 
     def touched_by(self, rows: DataFrame) -> set[int]:
-        return set(rows.agg(F.collect_set(self.value())).first()[0])
+        return {value for (value,) in rows.select(self.column()).distinct().collect()} - {None}
 
     def stored_in(self, spark: SparkSession, folder: str) -> set[int]:
         file_system, path = _locate(spark, folder)

@@ -10,8 +10,9 @@ from quotemill.sources.keyed_table import KeyedTable
 
 def write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     """Add a batch to an append-only folder. Writing the batch again replaces its first attempt."""
-    balanced = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", *partitions)
-    writer = balanced.write.partitionBy(*partitions, "batch_id")
+    if partitions:
+        rows = rows.hint("rebalance", *partitions)
+    writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(*partitions, "batch_id")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 

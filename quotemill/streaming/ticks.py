@@ -48,9 +48,10 @@ class TickSummary(StreamJob):
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         ticks, path = dated_ticks(batch), f"{self.folder}/seen_ticks"
-        days, lowest = ticks.agg(F.collect_set(TICK_DAYS.value()), F.min("tick_seq")).first()
-        seen = TICK_DAYS.read(self.spark, path, SEEN_TICKS, days)
-        earlier = seen.where((F.col("batch_id") < batch_id) & (F.col("tick_seq") >= F.lit(lowest)))
+        lowest_by_day = dict(ticks.groupBy(TICK_DAYS.column()).min("tick_seq").collect())
+        lowest = min(lowest_by_day.values(), default=0)
+        seen = TICK_DAYS.read(self.spark, path, SEEN_TICKS, lowest_by_day.keys())
+        earlier = seen.where((F.col("batch_id") < batch_id) & (F.col("tick_seq") >= lowest))
         new = checkpoint(ticks.distinct().join(earlier, "tick_seq", "left_anti"))
         numbers = new.select("tick_seq", TICK_DAYS.column())
         run_together(
