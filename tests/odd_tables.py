@@ -35,8 +35,8 @@ UNIVERSE = [
 ]
 
 
-def build() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     series = _series(rng)
     return {
         "raw_prices": _raw_prices(rng, series),
