@@ -1,5 +1,7 @@
 """Hourly candles from the tick stream, and hourly returns against the benchmark."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from quotemill.operators.ticks import TICK, as_tick
 from quotemill.schemas import DOUBLE, LONG, STRING, UTC_TIME, doubles, struct
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.partitions import by_day
-from quotemill.streaming.ticks import TICK_DAYS, TickSummary, dated_ticks
+from quotemill.streaming.ticks import TickSummary
 
 HOUR_KEY = {"asset_symbol": STRING, "hour_start": UTC_TIME}
 HOUR_DAYS = by_day("hour_start")
@@ -79,9 +81,8 @@ class HourlyRelativeReturns(HourlyCandles):
         self.returns = KeyedTable(spark, folder, "returns", schema, list(HOUR_KEY), HOUR_DAYS)
         self.returns.create()
 
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        super().publish(batch, batch_id)
-        candles = _as_candles(self.table.read_partitions(TICK_DAYS.touched_by(dated_ticks(batch))))
+    def derive(self, days: Collection[int]) -> None:
+        candles = _as_candles(self.table.read_partitions(days))
         self.returns.replace_partitions(hourly_relative_returns(candles, self.spec))
 
     def read(self) -> DataFrame:

@@ -1,53 +1,85 @@
 """The stretches in which each asset's tick feed was alive."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import HOUR_MS, time_slot
+from quotemill.functions.dates import DAY_MS, HOUR_MS, date_key, time_slot, utc_date
 from quotemill.functions.windows import before, so_far
-from quotemill.schemas import LONG, STRING, struct
+from quotemill.schemas import BOOLEAN, LONG, STRING, struct
 from quotemill.sources.keyed_table import KeyedTable
-from quotemill.sources.partitions import by_bucket
+from quotemill.sources.partitions import Partitioning
 from quotemill.streaming.ticks import TickSummary
 
-SESSIONS = struct(asset_symbol=STRING, first_ms=LONG, last_ms=LONG, ticks=LONG, batch_id=LONG)
+SPAN = {"asset_symbol": STRING, "first_ms": LONG, "last_ms": LONG, "ticks": LONG}
+SPAN_KEY = ["asset_symbol", "last_ms"]
+SPAN_DAYS = Partitioning("day_key", lambda: date_key(utc_date("last_ms")))
 
 
 class FeedSessions(TickSummary):
     """Keeps each asset's sessions: its ticks that follow each other within ``gap_ms``.
 
-    A late tick can extend a session or join two into one. New ticks are reduced to one span per
-    slot of ``gap_ms`` before they meet the stored sessions, so the window over an asset's spans is
-    bounded by the calendar however busy the asset is.
+    A late tick can extend a session or join two, and a session can last for years, yet a batch
+    only works on the days from its earliest tick on. The table ``pieces`` holds the sessions cut at
+    midnight. The table ``sessions`` holds, for each piece, its session up to that piece and whether
+    it ``continues``, so one stored day is enough to go on from.
+
+    Ticks are reduced to one span per slot of ``gap_ms`` first, which bounds every window here by
+    the calendar however busy an asset is.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, gap_ms: int = HOUR_MS, buckets: int = 8
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, gap_ms: int = HOUR_MS) -> None:
+        if not 0 < gap_ms <= DAY_MS:
+            raise ValueError(f"gap_ms must be positive and at most a day, got {gap_ms}")
         super().__init__(spark, folder)
         self.gap_ms = gap_ms
-        key, by_asset = ["asset_symbol", "first_ms"], by_bucket("asset_symbol", buckets)
-        self.table = KeyedTable(spark, folder, "sessions", SESSIONS, key, by_asset).create()
+        pieces, sessions = struct(**SPAN, batch_id=LONG), struct(**SPAN, continues=BOOLEAN)
+        self.table = KeyedTable(spark, folder, "pieces", pieces, SPAN_KEY, SPAN_DAYS).create()
+        self.sessions = KeyedTable(spark, folder, "sessions", sessions, SPAN_KEY, SPAN_DAYS)
+        self.sessions.create()
 
     def summarise(self, ticks: DataFrame) -> DataFrame:
         moment = F.col("timestamp_ms")
         alone = ticks.withColumns({"first_ms": moment, "last_ms": moment, "ticks": F.lit(1)})
-        return _span_per(time_slot(moment, self.gap_ms), alone)
+        return _one_span_per_day(alone, time_slot(moment, self.gap_ms))
 
     def combine(self, partial: DataFrame) -> DataFrame:
-        timeline = Window.partitionBy("asset_symbol").orderBy("first_ms")
-        reached = F.max("last_ms").over(before(timeline))
-        marked = partial.withColumn("after_gap", F.col("first_ms") - reached > self.gap_ms)
-        return _span_per(F.count_if("after_gap").over(so_far(timeline)), marked)
+        return _one_span_per_day(self._with_session(partial), F.col("session"))
+
+    def derive(self, days: Collection[int]) -> None:
+        """Link the pieces anew, from the day before the batch's first: its sessions may go on."""
+        stored = sorted(self.table.partitions())
+        start = max(stored.index(min(days)) - 1, 0)
+        running = self.sessions.read_partitions(stored[:start][-1:]).where("continues")
+        pieces = self.table.read_partitions(stored[start:])
+        spans = self._with_session(pieces.unionByName(running, allowMissingColumns=True))
+
+        session = Window.partitionBy("asset_symbol", "session").orderBy("first_ms")
+        linked = spans.withColumns(
+            {
+                "first_ms": F.min("first_ms").over(so_far(session)),
+                "ticks": F.sum("ticks").over(so_far(session)),
+                "continues": F.lead("last_ms").over(session).isNotNull(),
+            }
+        )
+        self.sessions.replace_partitions(linked.where(SPAN_DAYS.value() >= stored[start]))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
+        return self.sessions.read().where("NOT continues").select(*SPAN)
+
+    def _with_session(self, spans: DataFrame) -> DataFrame:
+        """Give the same ``session`` number to spans that overlap or lie at most a gap apart."""
+        timeline = Window.partitionBy("asset_symbol").orderBy("first_ms")
+        reached = F.max("last_ms").over(before(timeline))
+        marked = spans.withColumn("after_gap", F.col("first_ms") - reached > self.gap_ms)
+        return marked.withColumn("session", F.count_if("after_gap").over(so_far(timeline)))
 
 
-def _span_per(group: Column, spans: DataFrame) -> DataFrame:
-    grouped = spans.withColumn("group", group).groupBy("asset_symbol", "group")
-    return grouped.agg(
+def _one_span_per_day(spans: DataFrame, group: Column) -> DataFrame:
+    merged = spans.groupBy("asset_symbol", time_slot("last_ms", DAY_MS), group).agg(
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
         F.sum("ticks").alias("ticks"),
-    ).drop("group")
+    )
+    return merged.select(*SPAN)

@@ -1,6 +1,7 @@
 """The base of the jobs that summarise the tick stream."""
 
 from abc import abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,6 @@ SEEN_TICKS = struct(tick_seq=LONG, batch_id=LONG)
 TICK_DAYS = by_day("date")
 
 
-def dated_ticks(batch: DataFrame) -> DataFrame:
-    return batch.where(is_valid_tick()).select("*", tick_date())
-
-
 class TickSummary(StreamJob):
     """A job that adds each valid tick to ``table`` exactly once, however late or often it comes.
 
@@ -46,8 +43,12 @@ class TickSummary(StreamJob):
     def set_aside(self, batch: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Write side outputs from the whole batch or from its ``new`` ticks; by default none."""
 
+    def derive(self, days: Collection[int]) -> None:
+        """Update what follows from ``table``, given the keys of the days that a batch touched."""
+
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        ticks, path = dated_ticks(batch), f"{self.folder}/seen_ticks"
+        path = f"{self.folder}/seen_ticks"
+        ticks = batch.where(is_valid_tick()).select("*", tick_date())
         lowest_by_day = dict(ticks.groupBy(TICK_DAYS.column()).min("tick_seq").collect())
         lowest = min(lowest_by_day.values(), default=0)
         seen = TICK_DAYS.read(self.spark, path, SEEN_TICKS, lowest_by_day.keys())
@@ -60,3 +61,5 @@ class TickSummary(StreamJob):
             lambda: write_batch(numbers, path, batch_id, TICK_DAYS.name),
             lambda: self.set_aside(batch, new, batch_id),
         )
+        if lowest_by_day:
+            self.derive(lowest_by_day.keys())

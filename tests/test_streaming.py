@@ -92,6 +92,24 @@ def test_a_late_tick_joins_two_sessions(spark, tmp_path):
     assert sizes == [[(1,), (1,)], [(3,)]]
 
 
+def test_a_long_session_grows_without_rewriting_its_early_days(spark, tmp_path, deliver):
+    job = FeedSessions(spark, str(tmp_path / "job"))
+    first_day = tmp_path / "job/sessions/day_key=20240101"
+
+    def sessions():
+        hours = [f"(first_ms - {NEW_YEAR_MS}) div {HOUR_MS}", "ticks"]
+        return rows_of(job.read().selectExpr(*hours))
+
+    deliver(job, [tick(hour, hour) for hour in range(120) if hour != 48])
+    assert sessions() == [(0, 48), (49, 71)]
+    files = set(first_day.iterdir())
+    deliver(job, [tick(120, 120), tick(300, 300)])
+    assert sessions() == [(0, 48), (49, 72), (300, 1)]
+    deliver(job, [tick(400, 48)])
+    assert sessions() == [(0, 121), (300, 1)]
+    assert set(first_day.iterdir()) == files
+
+
 def test_late_and_invalid_ticks_are_set_aside(spark, tmp_path, deliver):
     deadline = datetime(2024, 1, 2, 1)
     late = tick(2, 23.5, 11.0, deadline.replace(microsecond=1))
