@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.config import BASE_CURRENCY
 from quotemill.functions.windows import asset_history
-from quotemill.operators.joins import lookup_join
+from quotemill.operators.joins import keep_matching, lookup_join
 from quotemill.operators.universe import configured_assets
 from quotemill.sources.scratch import checkpoint, stage
 
@@ -27,7 +27,7 @@ def prices_in_base_currency(
 
     next_date = F.lead("date").over(asset_history())
     valid_until = F.least(F.date_sub(next_date, 1), F.date_add("date", max_age_days))
-    quotes = prices.join(currencies, "asset_symbol", "left_semi").withColumn("until", valid_until)
+    quotes = keep_matching(prices, currencies, "asset_symbol").withColumn("until", valid_until)
     rates = quotes.select(
         F.col("asset_symbol").alias("currency"),
         F.explode(F.sequence("date", "until")).alias("date"),

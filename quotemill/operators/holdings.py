@@ -53,9 +53,9 @@ def with_pair_correlation(
     """
     pairs = stage(pairs)
     members = F.explode(F.array("asset_a", "asset_b")).alias("asset_symbol")
-    assets = pairs.select(members).agg(F.approx_count_distinct("asset_symbol")).first()[0]
+    paired = stage(pairs.select(members).distinct())
     cores = pairs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(assets / block_assets), math.isqrt(4 * cores))
+    blocks = max(math.ceil(paired.count() / block_assets), math.isqrt(4 * cores))
 
     def block(symbol: str) -> Column:
         return F.pmod(F.xxhash64(symbol), F.lit(blocks))
@@ -68,7 +68,7 @@ def with_pair_correlation(
     ends = block("asset_a"), block("asset_b")
     tile = (F.least(*ends) * blocks + F.greatest(*ends)).alias("tile")
     history = F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))
-    histories = returns.groupBy("asset_symbol").agg(
+    histories = returns.join(paired, "asset_symbol", "left_semi").groupBy("asset_symbol").agg(
         history["day"].alias("days"), history["daily_return"].alias("returns")
     )
     needed = pairs.select(tile, members).distinct().join(histories, "asset_symbol")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
+MAX_LISTED_VALUES = 1_000
 
 
 def join_calendar(
@@ -25,6 +26,20 @@ def join_calendar(
     return rows.join(F.broadcast(per_day), on if isinstance(on, str) else list(on), how)
 
 
+def keep_matching(
+    rows: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_VALUES
+) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``.
+
+    A few wanted values become a filter, which reaches the scan beneath any cleaning. More than
+    ``max_listed`` are matched by a semi join.
+    """
+    listed = [value for (value,) in wanted.select(key).take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        return rows.where(F.col(key).isin(listed))
+    return rows.join(wanted, key, "left_semi")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

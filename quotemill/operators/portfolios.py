@@ -148,7 +148,8 @@ def _with_trades(plans: DataFrame, prices: DataFrame) -> DataFrame:
     end = F.coalesce("end_date", F.lit(date.max.isoformat()).cast("date"))
     first_month = _first(F.filter("history", lambda days: _last(days)["date"] >= start))
     last_month = _last(F.filter("history", lambda days: _first(days)["date"] <= end))
-    histories = _price_histories(prices)
+    planned = plans.select("asset_symbol").distinct()
+    histories = _price_histories(prices.join(planned, "asset_symbol", "left_semi"))
     priced = lookup_join(plans, histories, ["asset_symbol"], "left", "plan_id", PLANS_PER_SALT)
     return priced.withColumns(
         {

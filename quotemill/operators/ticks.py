@@ -57,13 +57,18 @@ def last_arrival_per_day(ticks: DataFrame) -> DataFrame:
 
 
 def reconcile_closes(ticks: DataFrame, prices: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Each day's last tick beside the daily price: a ``match``, a ``mismatch`` or ``no_daily``."""
+    """Each day's last tick beside the daily price: a ``match``, a ``mismatch`` or ``no_daily``.
+
+    Prices from before the first tick are filtered out at their scan.
+    """
     closes = (
         ticks.where(is_valid_tick())
         .groupBy("asset_symbol", tick_date())
         .agg(F.max(as_tick())["price"].alias("tick_close"))
     )
-    daily = prices.select("asset_symbol", "date", F.col("price").alias("daily_price"))
+    first_day = ticks.agg(F.min(tick_date())).scalar()
+    recent = prices.where(F.col("date") >= first_day)
+    daily = recent.select("asset_symbol", "date", F.col("price").alias("daily_price"))
     difference = relative_change("tick_close", "daily_price")
     status = (
         F.when(F.col("daily_price").isNull(), "no_daily")

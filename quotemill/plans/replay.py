@@ -9,7 +9,7 @@ from quotemill.functions.numbers import is_positive
 from quotemill.operators.cleaning import PRICE_KEY, keep_last
 from quotemill.schemas import DATE, DOUBLE, LONG, STRING, struct
 from quotemill.sources.keyed_table import GrowingTable, KeyedTable
-from quotemill.sources.partitions import by_month
+from quotemill.sources.partitions import MONTHS
 from quotemill.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,7 @@ class PriceReplay:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        months = by_month("date")
-        self.prices = KeyedTable(spark, folder, "prices", LOADED_PRICES, PRICE_KEY, months)
+        self.prices = KeyedTable(spark, folder, "prices", LOADED_PRICES, PRICE_KEY, MONTHS)
         self.ledger = GrowingTable(spark, folder, "loaded_runs", struct(run_id=LONG), ["run_id"])
 
     def load(self, raw: DataFrame, runs_per_load: int = 16, max_loads: int | None = None) -> int:

@@ -63,9 +63,11 @@ def correlation_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the benchmark or the average fiat currency is more volatile on the latest date."""
     prices = read_prices(spark, data_dir)
-    latest = F.lit(prices.agg(F.max("date")).first()[0]).cast("date")
     contenders = prices.where(F.col("asset_symbol").isin(BENCHMARK, *FIAT_CURRENCIES))
-    last = last_measures(returns.with_daily_return(contenders), MONTH_SPEC)
+    last = checkpoint(last_measures(returns.with_daily_return(contenders), MONTH_SPEC))
+    # No earlier day than the contenders' last can be the latest, so older rows are not cleaned.
+    candidates = prices.where(F.col("date") >= F.coalesce(latest_date(last), "date"))
+    latest = F.lit(candidates.agg(F.max("date")).first()[0]).cast("date")
     return risk.volatility_verdict(last.where(F.col("date") == latest)).withColumn("date", latest)
 
 

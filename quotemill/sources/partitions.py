@@ -48,8 +48,7 @@ class Partitioning:
         return reader.parquet(*paths).select(schema.names)
 
 
-def by_month(column: str) -> Partitioning:
-    return Partitioning("month_key", lambda: month_key(column))
+MONTHS = Partitioning("month_key", lambda: month_key("date"))
 
 
 def by_day(column: str) -> Partitioning:

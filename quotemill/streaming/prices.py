@@ -22,7 +22,7 @@ from quotemill.schemas import (
 )
 from quotemill.session import run_together
 from quotemill.sources.keyed_table import KeyedTable
-from quotemill.sources.partitions import by_bucket, by_month
+from quotemill.sources.partitions import MONTHS, Partitioning, by_bucket
 from quotemill.sources.scratch import checkpoint
 from quotemill.streaming.runner import StreamJob
 from quotemill.streaming.sinks import write_batch
@@ -40,12 +40,13 @@ class PayloadPrices(StreamJob):
     input_schema = FEED_PAYLOADS
     arrival_column = "payload_seq"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, partitioning: Partitioning = MONTHS
+    ) -> None:
         super().__init__(spark, folder)
         key = {"feed": STRING, "provider_symbol": STRING, "date": DATE}
         schema = struct(**key, price=DOUBLE, payload_seq=LONG)
-        self.prices = KeyedTable(spark, folder, "prices", schema, list(key), by_month("date"))
-        self.prices.create()
+        self.prices = KeyedTable(spark, folder, "prices", schema, list(key), partitioning).create()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return ingest.without_sound_bodies(ingest.judge_responses(stream))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.joins import lookup_join, salted_join
+from quotemill.operators.joins import keep_matching, lookup_join, salted_join
 from quotemill.operators.ordering import number_rows, with_earlier_max, with_position
 from quotemill.queries.catalog import QUERIES
 from quotemill.sources import scratch
@@ -85,6 +85,12 @@ def test_a_salted_join_splits_hot_keys_and_equals_a_plain_join(spark, skewed, ho
     assert {key for key, count in tasks.items() if count > 1} == {0, None if how == "left" else 0}
 
 
+@pytest.mark.parametrize("max_listed", [4, 5])
+def test_matching_rows_are_the_same_by_filter_and_by_join(spark, skewed, max_listed):
+    matching = keep_matching(skewed, spark.range(5).toDF("key"), "key", max_listed)
+    assert_same_rows(matching, skewed.where("key < 5"))
+
+
 def test_a_salted_join_refuses_keys_that_would_hash_differently(skewed):
     with pytest.raises(TypeError, match="same types"):
         salted_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])

@@ -10,7 +10,7 @@ from quotemill.operators import star
 from quotemill.plans.warehouse import RepeatedKeysError, Warehouse
 from quotemill.schemas import ASSET_LISTINGS, RAW_PRICES
 from quotemill.sources.keyed_table import KeyedTable
-from quotemill.sources.partitions import by_month
+from quotemill.sources.partitions import MONTHS
 from tests.support import PRICES, day, frame, rows_of
 
 LOADED_AT = datetime(2024, 3, 10, 2, 30)
@@ -39,7 +39,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def table(spark, tmp_path):
     keys = ["asset_symbol", "date"]
-    created = KeyedTable(spark, str(tmp_path), "prices", PRICES, keys, by_month("date")).create()
+    created = KeyedTable(spark, str(tmp_path), "prices", PRICES, keys, MONTHS).create()
     created.upsert(frame(spark, [(day(n), "A", 1.0) for n in (0, 1, 40, 70)], PRICES))
     return created
 
