@@ -1,9 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-This module has the library's only broadcast hints, each on data whose size does not grow with the
-input. Every other join is left to Spark, which broadcasts a side only if it measures small.
+Its broadcast hints are on data whose size does not grow with the input. Every other join of prices
+is left to Spark, which broadcasts a side only if it measures small.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -68,17 +69,22 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join that spreads each hot key of ``rows``, null included, over many tasks.
 
-    A hot key gets one salt per ``rows_per_salt`` rows, and only its lookup rows are repeated. The
-    salt comes from ``spread_by``, a column that tells a key's rows apart, or else from the row's
-    partition, which also splits exact copies. Unlike a random number, either is the same when a
-    lost task runs again.
+    The keys are counted once, right away and from their own columns alone. If none is hot, the
+    join is a plain one. A hot key gets one salt per ``rows_per_salt`` rows, and only its lookup
+    rows are repeated. The salt comes from ``spread_by``, a column that tells a key's rows apart,
+    or else from the row's partition, which also splits exact copies. Unlike a random number, either
+    is the same when a lost task runs again.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}")
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The keys {keys} need the same types on both sides to hash alike")
     key = F.xxhash64(*keys)
-    hot = hot_keys(rows, key, rows_per_salt)
+    listed = [row.asDict() for row in _hottest(rows, key, rows_per_salt).collect()]
+    if not listed:
+        return rows.join(lookup, list(keys), how)
+    parsed = F.from_json(F.lit(json.dumps(listed)), "array<struct<_key: long, _rows: long>>")
+    hot = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(F.inline(parsed)))
     salts = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / rows_per_salt), F.lit(MAX_SALTS))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
@@ -100,9 +106,13 @@ def hot_keys(rows: DataFrame, key: Column, more_than: int = ROWS_PER_SALT) -> Da
     There are at most ``MAX_HOT_KEYS``. A key left off the list for lack of room holds under
     1/10,000 of the rows, and is processed whole like any other.
     """
+    return F.broadcast(_hottest(rows, key, more_than))
+
+
+def _hottest(rows: DataFrame, key: Column, more_than: int) -> DataFrame:
     counts = rows.groupBy(key.alias("_key")).agg(F.count("*").alias("_rows"))
     hottest = counts.where(F.col("_rows") > more_than).orderBy(F.desc("_rows"), "_key")
-    return F.broadcast(hottest.limit(MAX_HOT_KEYS))
+    return hottest.limit(MAX_HOT_KEYS)
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
