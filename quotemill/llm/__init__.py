@@ -1,11 +1,5 @@
 """Operators that prepare text for training language models.
 
-Nothing else in the library depends on this subpackage. Its task code travels with each job, so
-executors need NumPy, PyArrow, zstandard and tokenizers, but not the library itself.
+Nothing else in the library depends on this subpackage. Besides NumPy and PyArrow, its tasks need
+the packages zstandard and tokenizers.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
