@@ -1,0 +1,15 @@
+"""Connected components inside one task, so that it emits a link per row and not per pair."""
+
+import numpy as np
+
+
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows, the first row that the given pairs connect it with."""
+    roots = np.arange(count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
