@@ -1,4 +1,3 @@
-import os
 from collections.abc import Iterator
 
 import pytest
@@ -6,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from quotemill import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import given_tables, write_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -51,7 +50,7 @@ def data_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFa
         return write_tables(tmp_path_factory.mktemp("made-up"), **odd_tables.build())
     if request.param == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"))
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return given_tables(request.param)
 
 
 @pytest.fixture

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +31,13 @@ MIXED_SERIES = {
 Series = Mapping[str, Iterable[float | None]]
 
 
+def given_tables(name: str) -> str:
+    """The folder ``name`` inside the one that ``TEST_DATA_DIR`` names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def day(offset: int) -> date:
     return FIRST_DAY + timedelta(days=offset)
 

@@ -1,6 +1,5 @@
 """What keeps the jobs sound on large and skewed input: their plans and their building blocks."""
 
-import os
 import re
 from collections import Counter
 from types import SimpleNamespace
@@ -13,7 +12,7 @@ from quotemill.operators.joins import keep_matching, lookup_join, salted_join
 from quotemill.operators.ordering import number_rows, with_earlier_max, with_position
 from quotemill.queries.catalog import QUERIES
 from quotemill.sources import scratch
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, given_tables, rows_of
 
 LAZY_QUERIES = [
     "asset_class_rollup",
@@ -36,7 +35,7 @@ LAZY_QUERIES = [
 @pytest.fixture
 def plan_of(spark, capsys):
     def explain(name):
-        QUERIES[name](spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).explain()
+        QUERIES[name](spark, given_tables("sf0.001")).explain()
         return capsys.readouterr().out
 
     return explain
