@@ -36,6 +36,15 @@ def test_the_first_fault_decides_the_status(spark):
         ("bars", 200, ONE_BAR * 2, "malformed", None),
         ("bars", 200, f"{ONE_BAR},{ONE_BAR}", "malformed", None),
         ("bars", 200, ONE_BAR + ",{}]}", "malformed", None),
+        ("bars", 200, ONE_BAR + ',{"end_of_body":true}]} junk', "malformed", None),
+        ("bars", 200, ONE_BAR + ',{"digest":"0"}]} junk', "malformed", None),
+        ("bars", 200, ONE_BAR[:-1] + ',"end_of_body":"x","digest":[1]}', "ok", 1),
+        ("bars", 200, '{"results":[{"t":1,"c":2,"v":1,"v":2}]}', "ok", 1),
+        ("bars", 200, '{"results":[{"t":1,"c":2,"v":1,"v":2},{"t":"x"}]}', "ok", 2),
+        ("bars", 200, r'{"r\u0065sults":[{"\u0074":"\"\\","c":2}]}', "ok", 1),
+        ("bars", 200, r'{"results":["{\"t\":1,\"c\":2}"]}', "missing_field", 1),
+        ("bars", 200, '{"results":[[{"t":1,"c":2}],{"~t":1,"~c":2}]}', "missing_field", 2),
+        ("bars", 200, '{"results":[{"t":"x","c":2}],"open', "malformed", None),
         ("bars", 200, f"[{ONE_BAR}]", "malformed", None),
         ("bars", 200, ONE_BAR.replace("10.5", "NaN"), "malformed", None),
         ("bars", 200, ONE_BAR.replace("results", "Results"), "empty", None),
@@ -66,6 +75,20 @@ def test_only_integers_are_times(spark):
     assert dates == [date(2023, 12, 31), date(1969, 12, 31), None, None, None, None, None]
 
 
+def test_one_rule_for_times_holds_in_both_feeds_beside_any_element(spark):
+    times = [NEW_YEAR_MS, f"{NEW_YEAR_MS}.0", "1.7e12", "5.0", f'"{NEW_YEAR_MS}"', "true", "[5]"]
+    shapes = {"bars": '{"results":[{"t":%s,"c":1}%s]}', "ticks": '{"prices":[[ %s,1]%s]}'}
+    responses = [
+        (feed, str(time), 200, shape % (time, beside))
+        for time in times
+        for feed, shape in shapes.items()
+        for beside in ("", ",7")
+    ]
+    points = ingest.price_points(ingest.judge_responses(payloads(spark, *responses)))
+    assert points.count() == len(responses)
+    assert rows_of(points.dropna(), "provider_symbol", "date") == [(str(NEW_YEAR_MS), day(0))] * 4
+
+
 def test_a_days_tick_is_its_last_usable_pair_in_list_order(spark):
     pairs = [(86_399_999, 100), (0, 101), (86_400_000, 102), (90_000_000, "null")]
     body = ",".join(f"[{NEW_YEAR_MS + offset},{price}]" for offset, price in pairs)
