@@ -6,25 +6,19 @@ from pyspark.sql import functions as F
 from quotemill.config import DEFAULT_SPEC, MetricSpec
 from quotemill.functions.statistics import correlation, sample_deviation
 from quotemill.functions.windows import asset_history, whole
-from quotemill.operators.returns import (
-    with_benchmark_return,
-    with_daily_return,
-    with_relative_returns,
-)
+from quotemill.operators.returns import with_compared_returns
 from quotemill.operators.rolling import benchmark_correlation, volatility, with_frame_statistics
 
 
 def build_metrics(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
     """Returns, volatility, benchmark correlation and relative returns for every price.
 
-    The plan shuffles and sorts once, by asset; the benchmark's series is broadcast into it. The
-    horizon returns come last, so that rows are narrow while they pass through the rolling windows.
+    The plan shuffles and sorts once, by asset; the benchmark's series is broadcast into it once.
     Columns of ``prices`` other than the date, symbol and price are carried along at the end.
     """
     base = ["date", "asset_symbol", "price"]
-    daily = with_benchmark_return(with_daily_return(prices), spec)
-    risk = with_frame_statistics(daily, [volatility(spec), benchmark_correlation(spec)], spec)
-    return with_relative_returns(risk, spec, benchmark_in=prices).select(
+    statistics = [volatility(spec), benchmark_correlation(spec)]
+    return with_frame_statistics(with_compared_returns(prices, spec), statistics, spec).select(
         *base,
         "daily_return",
         *spec.returns,

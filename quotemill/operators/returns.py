@@ -49,17 +49,21 @@ def with_benchmark_return(daily: DataFrame, spec: MetricSpec = DEFAULT_SPEC) ->
     return with_benchmark_columns(daily, spec.benchmark, {"daily_return": spec.benchmark_return})
 
 
-def with_relative_returns(
-    prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC, benchmark_in: DataFrame | None = None
-) -> DataFrame:
-    """Add ``rNd`` and ``rel_rNd``, its difference from the benchmark's ``rNd`` of the same date.
+def with_relative_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
+    """Add ``rNd`` and ``rel_rNd``, its difference from the benchmark's ``rNd`` of the same date."""
+    own = with_horizon_returns(prices, spec)
+    benchmark = own.where(F.col("asset_symbol") == spec.benchmark)
+    compared = _minus_benchmark(own, benchmark, spec, F.col("date"))
+    return compared.select(*own.columns, *spec.relative_returns)
 
-    The benchmark's prices are taken from ``benchmark_in``, by default from ``prices`` themselves.
-    """
-    source = prices if benchmark_in is None else benchmark_in
-    benchmark = with_horizon_returns(source.where(F.col("asset_symbol") == spec.benchmark), spec)
-    compared = _minus_benchmark(with_horizon_returns(prices, spec), benchmark, spec, F.col("date"))
-    return compared.select(*prices.columns, *spec.returns, *spec.relative_returns)
+
+def with_compared_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
+    """Add all returns, the relative ones and the benchmark's daily return, with a single join."""
+    own = with_returns(prices, spec)
+    benchmark = own.where(F.col("asset_symbol") == spec.benchmark)
+    compared = _minus_benchmark(own, benchmark, spec, F.col("date"), also=["daily_return"])
+    their_daily = F.col("_theirs.daily_return").alias(spec.benchmark_return)
+    return compared.select(*own.columns, their_daily, *spec.relative_returns)
 
 
 def paired_returns(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
@@ -149,9 +153,9 @@ def _return_over(rows: int, price: str, history: WindowSpec) -> Column:
 
 
 def _minus_benchmark(
-    own: DataFrame, benchmark: DataFrame, spec: MetricSpec, on_day: Column
+    own: DataFrame, benchmark: DataFrame, spec: MetricSpec, on_day: Column, also: Sequence[str] = ()
 ) -> DataFrame:
-    theirs = benchmark.select("date", F.struct(*spec.returns)).toDF("_day", "_theirs")
+    theirs = benchmark.select("date", F.struct(*spec.returns, *also)).toDF("_day", "_theirs")
     differences = {
         relative: nan_to_null(F.col(name) - F.col(f"_theirs.{name}"))
         for name, relative in zip(spec.returns, spec.relative_returns)

@@ -8,6 +8,7 @@ from quotemill import MetricSpec
 from quotemill.operators import performance, returns, risk
 from quotemill.operators.ewma import with_ewma_volatility
 from quotemill.operators.metrics import build_metrics, last_measures, on_latest_date
+from quotemill.operators.rolling import span_recipes
 from tests.support import assert_same_rows, by_key, day, mixed_calendars, price_frame, rows_of
 
 
@@ -53,6 +54,30 @@ def test_huge_spikes_do_not_blur_later_frames(spark):
     assert {row[1:] for row in rows[180:]} == {(0.0, None)}
 
 
+@pytest.mark.parametrize(
+    ("symbol", "factor"), [("A", 1e-11), ("A", 1e-12), ("A", 1e-15), ("A", 1e-160), ("BTC", 1e-160)]
+)
+def test_rows_outside_a_frame_change_nothing_however_wild(spark, symbol, factor):
+    rng = np.random.default_rng(5)
+    series = {name: random_walk(rng, 400, 0.02) for name in ("A", "BTC")}
+    series[symbol][[10, 20]] *= factor
+    metrics = build_metrics(price_frame(spark, series))
+    last = by_key(metrics.where(F.col("date") == day(399)))["A"]
+    for n in (30, 90, 365):
+        x, y = (prices[-n:] / prices[-n - 1 : -1] - 1 for prices in series.values())
+        assert last[f"vol_{n}d"] == pytest.approx(x.std(ddof=1), abs=1e-14)
+        assert last[f"corr_btc_{n}d"] == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-14)
+
+
+@pytest.mark.parametrize("frames", [(1,), (2, 7), (63,), (30, 90, 365), (5_000,)])
+def test_every_frame_is_filled_by_a_few_spans_that_exist_before_it(frames):
+    recipes, known = span_recipes(frames), {1}
+    for span, lengths in recipes.items():
+        assert sum(lengths) == span and set(lengths) <= known and len(lengths) <= 8
+        known.add(span)
+    assert set(frames) <= recipes.keys()
+
+
 def test_a_constant_return_has_no_volatility_and_no_correlation(spark):
     series = {"BTC": random_walk(np.random.default_rng(2), 30, 0.03), "A": 1.5 ** np.arange(30)}
     steady = build_metrics(price_frame(spark, series)).where("asset_symbol = 'A'")
