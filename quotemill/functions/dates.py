@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import as_column
+from quotemill.functions.numbers import as_column, clamp
 
 MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
@@ -31,13 +31,19 @@ def is_readable_time(ms: Column | str) -> Column:
 
 def time_slot(ms: Column | str, width_ms: int) -> Column:
     """The number of the slot that holds ``ms``; a slot includes its start and not its end."""
-    return F.floor(as_column(ms) / width_ms)
+    ms = as_column(ms)
+    return F.call_function("div", ms, F.lit(width_ms)) - (ms % width_ms < 0).cast("long")
 
 
 def utc_date(ms: Column | str) -> Column:
     return F.when(is_readable_time(ms), F.date_from_unix_date(time_slot(ms, DAY_MS).cast("int")))
 
 
+def nearest_utc_date(ms: Column | str) -> Column:
+    """A day to file any time under: its own, or the first or last readable one."""
+    return utc_date(clamp(as_column(ms), FIRST_MS, LAST_MS))
+
+
 def utc_time(ms: Column | str) -> Column:
     return F.when(is_readable_time(ms), F.timestamp_add("MILLISECOND", ms, _epoch()))
 

@@ -68,15 +68,21 @@ def day_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def quality_counts(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``total_rows`` and the five quality metrics as columns, from ``day_counts``."""
-    rows = F.col("total_rows")
+def quality_counts(
+    days: DataFrame, by: Sequence[str] = (), earlier_rows: Column | int = 0
+) -> DataFrame:
+    """``total_rows`` and the five quality metrics as columns, from ``day_counts``.
+
+    With the ``earlier_rows`` of each key, they are what these rows add to earlier counts. A single
+    earlier row has only now become a duplicate.
+    """
+    rows, earlier = F.col("total_rows"), F.lit(earlier_rows)
     counted = {
         "total_rows": rows,
         "null_date": F.when(F.col("date").isNull(), rows),
         "null_asset_symbol": F.when(F.col("asset_symbol").isNull(), rows),
         "null_price": F.col("null_price"),
-        "duplicate_rows": F.when(rows > 1, rows),
+        "duplicate_rows": F.when(earlier == 1, rows + 1).when(earlier + rows > 1, rows),
         "non_positive_prices": F.col("non_positive_prices"),
     }
     return days.groupBy(*by).agg(*[F.zeroifnull(F.sum(c)).alias(n) for n, c in counted.items()])

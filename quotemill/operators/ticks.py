@@ -23,12 +23,13 @@ TICK = struct(timestamp_ms=LONG, tick_seq=LONG, price=DOUBLE)
 DELAY_ACCURACY = 10_000
 
 
-def has_asset_and_time() -> Column:
-    return F.col("asset_symbol").isNotNull() & is_readable_time("timestamp_ms")
+def is_valid_tick() -> Column:
+    return F.isnotnull("asset_symbol") & F.isnotnull("timestamp_ms") & is_positive("price")
 
 
-def is_valid_tick() -> Column:
-    return has_asset_and_time() & is_positive("price")
+def is_dated_tick() -> Column:
+    """A valid tick whose time has a date, as results by day or hour need."""
+    return is_valid_tick() & is_readable_time("timestamp_ms")
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def tick_date() -> Column:
 
 def last_arrival_per_day(ticks: DataFrame) -> DataFrame:
     """Each asset's last tick to arrive for each UTC day; zero and negative prices stay."""
-    usable = ticks.where(has_asset_and_time() & is_finite("price"))
+    is_placed = F.isnotnull("asset_symbol") & is_readable_time("timestamp_ms")
+    usable = ticks.where(is_placed & is_finite("price"))
     once = usable.select("asset_symbol", tick_date(), "tick_seq", "price").distinct()
     return once.groupBy("asset_symbol", "date").agg(
         F.max("tick_seq").alias("tick_seq"),
@@ -62,7 +64,7 @@ def reconcile_closes(ticks: DataFrame, prices: DataFrame, tolerance: float = 0.0
     Prices from before the first tick are filtered out at their scan.
     """
     closes = (
-        ticks.where(is_valid_tick())
+        ticks.where(is_dated_tick())
         .groupBy("asset_symbol", tick_date())
         .agg(F.max(as_tick())["price"].alias("tick_close"))
     )
@@ -82,7 +84,7 @@ def reconcile_closes(ticks: DataFrame, prices: DataFrame, tolerance: float = 0.0
 def realised_volatility(ticks: DataFrame, slot_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Each asset's volatility within each UTC day, from the closes of its non-empty slots."""
     closes = (
-        ticks.where(is_valid_tick())
+        ticks.where(is_dated_tick())
         .groupBy("asset_symbol", tick_date(), time_slot("timestamp_ms", slot_ms).alias("slot"))
         .agg(F.max(as_tick())["price"].alias("close"))
     )
@@ -96,7 +98,7 @@ def realised_volatility(ticks: DataFrame, slot_ms: int = 5 * MINUTE_MS) -> DataF
 
 def arrival_delays(ticks: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """How late each asset's ticks arrive: the exact maximum and estimated quantiles."""
-    delay = (epoch_ms("received_at") - F.col("timestamp_ms")).alias("delay")
+    delay = F.try_subtract(epoch_ms("received_at"), "timestamp_ms").alias("delay")
     quantiles = F.percentile_approx("delay", [p / 100 for p in percents], DELAY_ACCURACY)
     assets = valid_ticks(ticks).select("asset_symbol", delay).groupBy("asset_symbol").agg(
         F.count("*").alias("ticks"), F.max("delay").alias("max_delay_ms"), quantiles.alias("at")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.functions.dates import date_key, month_key
+from quotemill.functions.dates import HOUR_MS, date_key, epoch_ms, month_key, time_slot
 from quotemill.sources.tables import empty_table
 
 
@@ -16,8 +16,8 @@ from quotemill.sources.tables import empty_table
 class Partitioning:
     """An integer partition column and how it follows from a row.
 
-    Its values are months, days or a fixed number of buckets, so the set of partitions that a batch
-    touches is small however large the batch is.
+    Its values are months, days, hours or a fixed number of buckets, so the set of partitions that a
+    batch touches is small however large the batch is.
     """
 
     name: str
@@ -55,6 +55,11 @@ def by_day(column: str) -> Partitioning:
     return Partitioning("day_key", lambda: date_key(column))
 
 
+def by_hour(column: str) -> Partitioning:
+    """Partitions numbered by the hours since 1970."""
+    return Partitioning("hour_key", lambda: time_slot(epoch_ms(column), HOUR_MS).cast("int"))
+
+
 def by_bucket(column: str, buckets: int) -> Partitioning:
     return Partitioning("bucket", lambda: F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int"))
 

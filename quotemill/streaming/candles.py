@@ -1,7 +1,5 @@
 """Hourly candles from the tick stream, and hourly returns against the benchmark."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +10,11 @@ from quotemill.operators.returns import with_benchmark_columns
 from quotemill.operators.ticks import TICK, as_tick
 from quotemill.schemas import DOUBLE, LONG, STRING, UTC_TIME, doubles, struct
 from quotemill.sources.keyed_table import KeyedTable
-from quotemill.sources.partitions import by_day
+from quotemill.sources.partitions import by_hour
 from quotemill.streaming.ticks import TickSummary
 
 HOUR_KEY = {"asset_symbol": STRING, "hour_start": UTC_TIME}
-HOUR_DAYS = by_day("hour_start")
+HOURS = by_hour("hour_start")
 STORED_CANDLES = struct(
     **HOUR_KEY, first=TICK, last=TICK, high=DOUBLE, low=DOUBLE, ticks=LONG, batch_id=LONG
 )
@@ -40,7 +38,7 @@ class HourlyCandles(TickSummary):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, folder, "candles", STORED_CANDLES, list(HOUR_KEY), HOUR_DAYS)
+        self.table = KeyedTable(spark, folder, "candles", STORED_CANDLES, list(HOUR_KEY), HOURS)
         self.table.create()
 
     def summarise(self, ticks: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ class HourlyCandles(TickSummary):
 class HourlyRelativeReturns(HourlyCandles):
     """Keeps each asset's hourly return against the benchmark's.
 
-    The days that a batch touches are derived again from the stored candles, so a late benchmark
+    The hours that a batch touches are derived again from the stored candles, so a late benchmark
     tick corrects every asset's row for its hour.
     """
 
@@ -78,11 +76,11 @@ class HourlyRelativeReturns(HourlyCandles):
         super().__init__(spark, folder)
         self.spec = spec
         schema = struct(**HOUR_KEY, **doubles(["hour_return", spec.benchmark_return, "rel_return"]))
-        self.returns = KeyedTable(spark, folder, "returns", schema, list(HOUR_KEY), HOUR_DAYS)
+        self.returns = KeyedTable(spark, folder, "returns", schema, list(HOUR_KEY), HOURS)
         self.returns.create()
 
-    def derive(self, days: Collection[int]) -> None:
-        candles = _as_candles(self.table.read_partitions(days))
+    def derive(self, added: DataFrame) -> None:
+        candles = _as_candles(self.table.read_around(added))
         self.returns.replace_partitions(hourly_relative_returns(candles, self.spec))
 
     def read(self) -> DataFrame:

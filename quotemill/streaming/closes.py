@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import DAY_MS, HOUR_MS
 from quotemill.operators.cleaning import PRICE_KEY
-from quotemill.operators.ticks import TICK, as_tick, is_valid_tick
+from quotemill.operators.ticks import TICK, as_tick
 from quotemill.schemas import DATE, LONG, STRING, struct
 from quotemill.session import run_together
 from quotemill.sources.keyed_table import KeyedTable
@@ -55,7 +55,7 @@ class DailyCloses(TickSummary):
         )
 
     def set_aside(self, batch: DataFrame, new: DataFrame, batch_id: int) -> None:
-        late, invalid = new.where(self._is_late()), batch.where(~is_valid_tick().eqNullSafe(True))
+        late, invalid = new.where(self._is_late()), batch.where(~self.accepts().eqNullSafe(True))
         run_together(
             self.spark,
             lambda: write_batch(late, f"{self.folder}/late_ticks", batch_id),

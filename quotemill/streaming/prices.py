@@ -1,10 +1,13 @@
 """Live daily prices from landed responses, and each asset's latest metrics from raw rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.config import MetricSpec
 from quotemill.functions.numbers import is_positive
+from quotemill.functions.windows import so_far, whole
 from quotemill.operators import ingest
 from quotemill.operators.cleaning import PRICE_KEY, keep_last
 from quotemill.operators.metrics import last_measures
@@ -22,12 +25,13 @@ from quotemill.schemas import (
 )
 from quotemill.session import run_together
 from quotemill.sources.keyed_table import KeyedTable
-from quotemill.sources.partitions import MONTHS, Partitioning, by_bucket
+from quotemill.sources.partitions import Partitioning, by_bucket, by_day
 from quotemill.sources.scratch import checkpoint
 from quotemill.streaming.runner import StreamJob
 from quotemill.streaming.sinks import write_batch
 
 LIVE_SPEC = MetricSpec(horizons=(7, 30), frames=(30,))
+RECENT_DAYS = struct(asset_symbol=STRING, date=DATE, price=DOUBLE, seq=LONG, kept_from=DATE)
 
 
 class PayloadPrices(StreamJob):
@@ -41,7 +45,7 @@ class PayloadPrices(StreamJob):
     arrival_column = "payload_seq"
 
     def __init__(
-        self, spark: SparkSession, folder: str, partitioning: Partitioning = MONTHS
+        self, spark: SparkSession, folder: str, partitioning: Partitioning = by_day("date")
     ) -> None:
         super().__init__(spark, folder)
         key = {"feed": STRING, "provider_symbol": STRING, "date": DATE}
@@ -73,56 +77,82 @@ class LatestMetrics(StreamJob):
     """Keeps each asset's last price, returns and volatility as raw rows and corrections arrive.
 
     No row is too late: it can add, correct or withdraw any past day. The measures need only an
-    asset's last few prices, so twice that many days are kept at hand and a batch's work does not
-    grow with the history. All rows are also archived, for the rare asset that has had most of its
-    recent days withdrawn.
+    asset's last few usable prices, so the table ``recent`` keeps the days of twice that many, and
+    only the assets of a batch are computed again. All rows are also archived. If withdrawals use up
+    an asset's reserve, it is filled again from the archive, once.
     """
 
     input_schema = RAW_PRICES
     arrival_column = "seq"
 
     def __init__(
-        self, spark: SparkSession, folder: str, spec: MetricSpec = LIVE_SPEC, buckets: int = 8
+        self, spark: SparkSession, folder: str, spec: MetricSpec = LIVE_SPEC, buckets: int = 16
     ) -> None:
         super().__init__(spark, folder)
         self.spec = spec
         self.prices_needed = max(*spec.horizons, *spec.frames) + 1
-        self.days_kept = 2 * self.prices_needed
         self.archive = f"{folder}/archive"
+        self.buckets = by_bucket("asset_symbol", buckets)
         measures = doubles(["price", "daily_return", *spec.returns, *spec.volatilities])
         schema = struct(asset_symbol=STRING, date=DATE, **measures)
-        by_asset = by_bucket("asset_symbol", buckets)
-        self.recent = KeyedTable(spark, folder, "recent", DELIVERIES, PRICE_KEY, by_asset).create()
-        self.latest = KeyedTable(spark, folder, "latest", schema, ["asset_symbol"], by_asset)
-        self.latest.create()
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select(DELIVERIES.names).dropna(subset=PRICE_KEY)
+        table = partial(KeyedTable, spark, folder, partitioning=self.buckets)
+        self.recent = table("recent", RECENT_DAYS, PRICE_KEY).create()
+        self.latest = table("latest", schema, ["asset_symbol"]).create()
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
+        new = checkpoint(keep_last(batch.select(DELIVERIES.names)))
+        stored = self.recent.read_around(new).join(new, "asset_symbol", "left_semi")
+        filed = new.select("*", self.buckets.column())
+        days, _ = run_together(
             self.spark,
-            lambda: self.recent.merge(keep_last(batch), self._last_days),
-            lambda: write_batch(batch, self.archive, batch_id),
+            lambda: checkpoint(self._last_days(stored, new)),
+            lambda: write_batch(filed, self.archive, batch_id, self.buckets.name),
         )
-        recent = self.recent.read_around(batch)
-        assets = recent.groupBy("asset_symbol").agg(
-            F.count("*").alias("days"), F.count_if(is_positive("price")).alias("prices")
-        )
-        short = assets.where(f"days = {self.days_kept} AND prices < {self.prices_needed}")
-        if not short.isEmpty():
-            archived = keep_last(self.spark.read.schema(DELIVERIES).parquet(self.archive))
-            older = archived.join(short, "asset_symbol", "left_semi").select(DELIVERIES.names)
-            recent = keep_last(recent.union(older))
+        days = self._with_reserves_refilled(days)
 
-        prices = recent.where(is_positive("price")).drop("seq")
+        prices = days.where(is_positive("price")).select(*PRICE_KEY, "price")
         measures = last_measures(with_returns(prices, self.spec), self.spec)
-        self.latest.replace_partitions(assets.join(measures, "asset_symbol", "left"))
+        assets = days.select("asset_symbol").distinct()
+        run_together(
+            self.spark,
+            lambda: self.recent.merge(days, _replace_assets),
+            lambda: self.latest.upsert(assets.join(measures, "asset_symbol", "left")),
+        )
 
     def read(self) -> DataFrame:
         return self.latest.read().where(F.isnotnull("date"))
 
+    def read_archive(self, assets: DataFrame) -> DataFrame:
+        """All deliveries for some assets, from their buckets alone."""
+        buckets = self.buckets.touched_by(assets)
+        archived = self.buckets.read(self.spark, self.archive, DELIVERIES, buckets)
+        return archived.join(assets, "asset_symbol", "left_semi")
+
     def _last_days(self, stored: DataFrame, new: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy("asset_symbol").orderBy(F.desc("date")))
-        days = keep_last(new.unionByName(stored)).withColumn("age", age)
-        return days.where(F.col("age") <= self.days_kept)
+        """Each asset's days from ``kept_from`` on, which is null while none has been let go."""
+        days = new.unionByName(stored, allowMissingColumns=True).groupBy(*PRICE_KEY).agg(
+            F.max_by("price", "seq").alias("price"),
+            F.max("seq").alias("seq"),
+            F.max("kept_from").alias("kept_from"),
+        )
+        newest_first = Window.partitionBy("asset_symbol").orderBy(F.desc("date"))
+        prices_so_far = F.count_if(is_positive("price")).over(so_far(newest_first))
+        enough_on = F.when(prices_so_far >= 2 * self.prices_needed, F.col("date"))
+        return (
+            days.withColumn("kept_from", F.greatest("kept_from", enough_on))
+            .withColumn("kept_from", F.max("kept_from").over(whole(newest_first)))
+            .where("kept_from IS NULL OR date >= kept_from")
+        )
+
+    def _with_reserves_refilled(self, days: DataFrame) -> DataFrame:
+        trimmed = days.where(F.isnotnull("kept_from")).groupBy("asset_symbol")
+        counted = trimmed.agg(F.count_if(is_positive("price")).alias("prices"))
+        short = counted.where(F.col("prices") < self.prices_needed)
+        if short.isEmpty():
+            return days
+        recovered = self._last_days(days.limit(0), self.read_archive(short))
+        return checkpoint(_replace_assets(days, recovered))
+
+
+def _replace_assets(rows: DataFrame, new: DataFrame) -> DataFrame:
+    return rows.join(new, "asset_symbol", "left_anti").unionByName(new)

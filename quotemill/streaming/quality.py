@@ -3,22 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import month_key
 from quotemill.operators.quality import QUALITY_METRICS, day_counts, quality_counts
-from quotemill.schemas import LONG, RAW_PRICES, struct
+from quotemill.schemas import DATE, LONG, RAW_PRICES, STRING, struct
+from quotemill.session import run_together
 from quotemill.sources.keyed_table import KeyedTable
-from quotemill.sources.partitions import by_bucket
+from quotemill.sources.partitions import Partitioning, by_bucket
+from quotemill.sources.scratch import checkpoint
 from quotemill.streaming.runner import StreamJob
-from quotemill.streaming.sinks import write_batch
+from quotemill.streaming.sinks import fold_batch, write_batch
 
-COUNTERS = struct(**dict.fromkeys(["run_id", "total_rows", *QUALITY_METRICS], LONG))
+COUNTS = ["total_rows", *QUALITY_METRICS]
+COUNTERS = struct(**dict.fromkeys(["run_id", *COUNTS, "batch_id"], LONG))
+KEY = {"run_id": LONG, "date": DATE, "asset_symbol": STRING}
+SEEN_KEYS = struct(**KEY, total_rows=LONG, batch_id=LONG)
 RUN_BUCKETS = by_bucket("run_id", 1024)
+RUN_MONTHS = Partitioning(
+    "run_month", lambda: RUN_BUCKETS.value() * 1_000_000 + F.zeroifnull(month_key("date"))
+)
 
 
 class QualityCounters(StreamJob):
-    """Keeps the quality counts of every run while its rows arrive.
+    """Keeps the quality counts of every run by adding each batch's change to them.
 
-    Duplicates span batches, so each batch's counts per asset and day are filed by run. The totals
-    of the runs that a batch touches are then summed from those files; other runs are not read.
+    Only duplicates depend on earlier batches. The keys seen so far are therefore filed by run and
+    month, and a batch looks its own keys up in just the runs and months that it holds.
     """
 
     input_schema = RAW_PRICES
@@ -30,14 +39,24 @@ class QualityCounters(StreamJob):
         self.counters.create()
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
-        path, keys = f"{self.folder}/day_counts", ["run_id", "date", "asset_symbol"]
-        counts = day_counts(batch, by=["run_id"])
-        write_batch(counts.select("*", RUN_BUCKETS.column()), path, batch_id, RUN_BUCKETS.name)
-
-        filed = RUN_BUCKETS.read(self.spark, path, counts.schema, RUN_BUCKETS.touched_by(batch))
-        sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-        days = filed.groupBy(keys).agg(*sums)
-        self.counters.replace_partitions(quality_counts(days, by=["run_id"]))
+        path, key = f"{self.folder}/seen_keys", F.struct(*KEY).alias("key")
+        days = checkpoint(day_counts(batch, by=["run_id"]))
+        seen = RUN_MONTHS.read(self.spark, path, SEEN_KEYS, RUN_MONTHS.touched_by(days))
+        earlier = seen.where(F.col("batch_id") < batch_id).groupBy(key).agg(
+            F.sum("total_rows").alias("earlier_rows")
+        )
+        known = days.select("*", key).join(earlier, "key", "left")
+        change = quality_counts(known, by=["run_id"], earlier_rows=F.zeroifnull("earlier_rows"))
+        filed = days.select(*KEY, "total_rows", RUN_MONTHS.column())
+        run_together(
+            self.spark,
+            lambda: fold_batch(self.counters, change, batch_id, _add_up),
+            lambda: write_batch(filed, path, batch_id, RUN_MONTHS.name),
+        )
 
     def read(self) -> DataFrame:
-        return self.counters.read()
+        return self.counters.read().drop("batch_id")
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("run_id").agg(*[F.sum(name).alias(name) for name in COUNTS])

@@ -1,12 +1,11 @@
 """The stretches in which each asset's tick feed was alive."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import DAY_MS, HOUR_MS, date_key, time_slot, utc_date
+from quotemill.functions.dates import DAY_MS, HOUR_MS, date_key, nearest_utc_date, time_slot
 from quotemill.functions.windows import before, so_far
+from quotemill.operators.ticks import is_valid_tick
 from quotemill.schemas import BOOLEAN, LONG, STRING, struct
 from quotemill.sources.keyed_table import KeyedTable
 from quotemill.sources.partitions import Partitioning
@@ -14,7 +13,7 @@ from quotemill.streaming.ticks import TickSummary
 
 SPAN = {"asset_symbol": STRING, "first_ms": LONG, "last_ms": LONG, "ticks": LONG}
 SPAN_KEY = ["asset_symbol", "last_ms"]
-SPAN_DAYS = Partitioning("day_key", lambda: date_key(utc_date("last_ms")))
+SPAN_DAYS = Partitioning("day_key", lambda: date_key(nearest_utc_date("last_ms")))
 
 
 class FeedSessions(TickSummary):
@@ -26,7 +25,7 @@ class FeedSessions(TickSummary):
     it ``continues``, so one stored day is enough to go on from.
 
     Ticks are reduced to one span per slot of ``gap_ms`` first, which bounds every window here by
-    the calendar however busy an asset is.
+    the calendar however busy an asset is. Times beyond the calendar belong to its first or last day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = HOUR_MS) -> None:
@@ -39,6 +38,9 @@ class FeedSessions(TickSummary):
         self.sessions = KeyedTable(spark, folder, "sessions", sessions, SPAN_KEY, SPAN_DAYS)
         self.sessions.create()
 
+    def accepts(self) -> Column:
+        return is_valid_tick()
+
     def summarise(self, ticks: DataFrame) -> DataFrame:
         moment = F.col("timestamp_ms")
         alone = ticks.withColumns({"first_ms": moment, "last_ms": moment, "ticks": F.lit(1)})
@@ -47,8 +49,10 @@ class FeedSessions(TickSummary):
     def combine(self, partial: DataFrame) -> DataFrame:
         return _one_span_per_day(self._with_session(partial), F.col("session"))
 
-    def derive(self, days: Collection[int]) -> None:
+    def derive(self, added: DataFrame) -> None:
         """Link the pieces anew, from the day before the batch's first: its sessions may go on."""
+        if not (days := SPAN_DAYS.touched_by(added)):
+            return
         stored = sorted(self.table.partitions())
         start = max(stored.index(min(days)) - 1, 0)
         running = self.sessions.read_partitions(stored[:start][-1:]).where("continues")
@@ -71,13 +75,13 @@ class FeedSessions(TickSummary):
     def _with_session(self, spans: DataFrame) -> DataFrame:
         """Give the same ``session`` number to spans that overlap or lie at most a gap apart."""
         timeline = Window.partitionBy("asset_symbol").orderBy("first_ms")
-        reached = F.max("last_ms").over(before(timeline))
-        marked = spans.withColumn("after_gap", F.col("first_ms") - reached > self.gap_ms)
+        reach = F.try_add(F.max("last_ms").over(before(timeline)), F.lit(self.gap_ms))
+        marked = spans.withColumn("after_gap", F.col("first_ms") > reach)
         return marked.withColumn("session", F.count_if("after_gap").over(so_far(timeline)))
 
 
 def _one_span_per_day(spans: DataFrame, group: Column) -> DataFrame:
-    merged = spans.groupBy("asset_symbol", time_slot("last_ms", DAY_MS), group).agg(
+    merged = spans.groupBy("asset_symbol", SPAN_DAYS.value(), group).agg(
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
         F.sum("ticks").alias("ticks"),

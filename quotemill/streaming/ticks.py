@@ -1,12 +1,12 @@
 """The base of the jobs that summarise the tick stream."""
 
 from abc import abstractmethod
-from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.ticks import is_valid_tick, tick_date
+from quotemill.functions.dates import nearest_utc_date
+from quotemill.operators.ticks import is_dated_tick
 from quotemill.schemas import LONG, PRICE_TICKS, struct
 from quotemill.session import run_together
 from quotemill.sources.keyed_table import KeyedTable
@@ -32,6 +32,10 @@ class TickSummary(StreamJob):
 
     table: KeyedTable
 
+    def accepts(self) -> Column:
+        """Which ticks count; by default the valid ones that have a date."""
+        return is_dated_tick()
+
     @abstractmethod
     def summarise(self, ticks: DataFrame) -> DataFrame:
         """Partial rows of the table from distinct valid ticks."""
@@ -43,23 +47,22 @@ class TickSummary(StreamJob):
     def set_aside(self, batch: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Write side outputs from the whole batch or from its ``new`` ticks; by default none."""
 
-    def derive(self, days: Collection[int]) -> None:
-        """Update what follows from ``table``, given the keys of the days that a batch touched."""
+    def derive(self, added: DataFrame) -> None:
+        """Update what follows from ``table``, given the partial rows that a batch added."""
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         path = f"{self.folder}/seen_ticks"
-        ticks = batch.where(is_valid_tick()).select("*", tick_date())
+        ticks = batch.where(self.accepts()).withColumn("date", nearest_utc_date("timestamp_ms"))
         lowest_by_day = dict(ticks.groupBy(TICK_DAYS.column()).min("tick_seq").collect())
         lowest = min(lowest_by_day.values(), default=0)
         seen = TICK_DAYS.read(self.spark, path, SEEN_TICKS, lowest_by_day.keys())
         earlier = seen.where((F.col("batch_id") < batch_id) & (F.col("tick_seq") >= lowest))
         new = checkpoint(ticks.distinct().join(earlier, "tick_seq", "left_anti"))
-        numbers = new.select("tick_seq", TICK_DAYS.column())
+        added, numbers = self.summarise(new), new.select("tick_seq", TICK_DAYS.column())
         run_together(
             self.spark,
-            lambda: fold_batch(self.table, self.summarise(new), batch_id, self.combine),
+            lambda: fold_batch(self.table, added, batch_id, self.combine),
             lambda: write_batch(numbers, path, batch_id, TICK_DAYS.name),
             lambda: self.set_aside(batch, new, batch_id),
         )
-        if lowest_by_day:
-            self.derive(lowest_by_day.keys())
+        self.derive(added)

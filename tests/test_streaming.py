@@ -1,5 +1,6 @@
 """Streaming jobs under failures and disorder. All rows are made up for the tests."""
 
+import math
 import random
 from datetime import datetime
 
@@ -134,3 +135,92 @@ def test_withdrawing_all_recent_days_falls_back_to_the_archive(spark, tmp_path,
     withdrawals = [(100 + n, day(n), "A", None, "bars", 2) for n in range(4, 40)]
     deliver(job, [*withdrawals, (200, day(0), "GONE", 0.0, "bars", 2)])
     assert rows_of(job.read(), "asset_symbol", "date", "price", "r2d") == [("A", day(3), 4.0, 1.0)]
+
+
+def test_the_archive_is_read_once_for_withdrawals_and_never_for_a_dead_asset(
+    spark, tmp_path, deliver
+):
+    class CountsReads(LatestMetrics):
+        def read_archive(self, assets):
+            reads.append(rows_of(assets, "asset_symbol"))
+            return super().read_archive(assets)
+
+    def rows(seq, symbol, days, price=None):
+        return [(seq + n, day(n), symbol, n + 1.0 if price is None else price, "bars", 1) for n in days]
+
+    reads, spec = [], MetricSpec(horizons=(2,), frames=(5,))
+    job = CountsReads(spark, str(tmp_path / "job"), spec)
+    deliver(job, rows(0, "A", range(40)) + rows(100, "DEAD", range(40)))
+    deliver(job, rows(200, "A", range(20, 40), 0.0) + rows(300, "DEAD", range(40, 90), 0.0))
+    deliver(job, rows(400, "A", [0, 40], 0.0) + rows(500, "DEAD", [90], 0.0))
+    assert reads == [[("A",)]]
+    latest = rows_of(job.read(), "asset_symbol", "price", "r2d")
+    assert latest == [("A", 20, 20 / 18 - 1), ("DEAD", 40, 40 / 38 - 1)]
+
+
+def test_a_late_benchmark_tick_corrects_its_hour_and_leaves_other_files_alone(
+    spark, tmp_path, deliver
+):
+    def benchmark(seq, hours, price):
+        return (seq, "BTC", *tick(seq, hours, price)[2:])
+
+    job = HourlyRelativeReturns(spark, str(tmp_path / "job"))
+    first, second = datetime(2024, 1, 1), datetime(2024, 1, 1, 1)
+    own = [tick(1, 0.5, 12.0), tick(2, 0, 8.0), tick(3, 0.5, 10.0), tick(4, 1, 4.0), tick(5, 1.5, 2.0)]
+    deliver(job, [*own, benchmark(6, 0.5, 3.0)])
+    assert rows_of(job.read()) == [("A", first, 0.25, None, None), ("A", second, -0.5, None, None)]
+
+    untouched = f"job/*/hour_key={NEW_YEAR_MS // HOUR_MS + 1}/*"
+    files = set(tmp_path.glob(untouched))
+    deliver(job, [benchmark(7, 0.1, 2.0), tick(8, 0.2, 5.0), own[0]])
+    assert rows_of(job.read()) == [("A", first, 0.25, 0.5, -0.25), ("A", second, -0.5, None, None)]
+    assert files and set(tmp_path.glob(untouched)) == files
+    assert rows_of(HourlyCandles(spark, job.folder).read()) == [
+        ("A", first, 8.0, 12.0, 5.0, 10.0, 4),
+        ("A", second, 4.0, 4.0, 2.0, 2.0, 2),
+        ("BTC", first, 2.0, 3.0, 2.0, 3.0, 2),
+    ]
+
+
+def test_a_response_rewrites_only_the_days_that_it_holds(spark, tmp_path, deliver):
+    def response(seq, days):
+        body = f'{{"prices":[[{NEW_YEAR_MS + days * 24 * HOUR_MS},{seq}]]}}'
+        return (seq, "ticks", "coin", 200, body, 1, datetime(2024, 1, 3))
+
+    job = PayloadPrices(spark, str(tmp_path / "job"))
+    deliver(job, [response(1, 0), response(2, 1)])
+    files = set((tmp_path / "job/prices/day_key=20240101").iterdir())
+    deliver(job, [response(3, 1)])
+    assert rows_of(job.read(), "date", "price") == [(day(0), 1.0), (day(1), 3.0)]
+    assert set((tmp_path / "job/prices/day_key=20240101").iterdir()) == files
+
+
+def test_counters_grow_by_each_batch_without_reading_other_months(spark, tmp_path, deliver):
+    job = QualityCounters(spark, str(tmp_path / "job"))
+    january = [(day(0), "A", 0.0), (day(0), "A", math.nan), (day(0), "a", 1.0)]
+    first = [*january, (day(40), "A", 1.0), (None, None, None)]
+    deliver(job, [(seq, *row, "bars", 7) for seq, row in enumerate(first)])
+    assert rows_of(job.read()) == [(7, 5, 1, 1, 2, 2, 1)]
+
+    # Deliberately corrupted, so that reading January again would fail.
+    (keys_of_january,) = tmp_path.glob("job/seen_keys/run_month=*202401/*/part-*")
+    keys_of_january.write_text("not Parquet")
+    second = [(day(40), "A", -1.0, "bars", 7), (None, None, 1.0, None, 7), (day(40), "A", 1.0, None, 8)]
+    deliver(job, [(10 + seq, *row) for seq, row in enumerate(second)])
+    assert rows_of(job.read()) == [(7, 7, 2, 2, 2, 6, 2), (8, 1, 0, 0, 0, 0, 0)]
+
+
+def test_ticks_beyond_the_calendar_make_sessions_and_alerts(spark, tmp_path, deliver):
+    midnight = 1_740_000_000_000_000 // (24 * HOUR_MS) * 24 * HOUR_MS
+    moments = [-(2**63), NEW_YEAR_MS, midnight - 1, midnight + 1, 2**63 - 1]
+    rows = [(seq, "A", ms, 2.0**seq, datetime(2024, 1, 1)) for seq, ms in enumerate(moments)]
+    sessions = FeedSessions(spark, str(tmp_path / "sessions"))
+    deliver(sessions, rows[:3])
+    deliver(sessions, rows[2:])
+    spans = [(0, 0, 1), (1, 1, 1), (2, 3, 2), (4, 4, 1)]
+    assert rows_of(sessions.read(), "first_ms", "last_ms", "ticks") == [
+        (moments[first], moments[last], ticks) for first, last, ticks in spans
+    ]
+    alerts = PriceJumpAlerts(spark, str(tmp_path / "alerts"))
+    deliver(alerts, [])
+    assert rows_of(alerts.read(), "tick_seq") == [(1,), (2,), (3,), (4,)]

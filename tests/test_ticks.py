@@ -42,6 +42,17 @@ def test_a_benchmark_quote_holds_for_exactly_an_hour_also_across_midnight(spark)
     ]
 
 
+def test_ticks_beyond_the_calendar_count_wherever_no_date_is_returned(spark):
+    in_microseconds, lowest = 1_740_000_000_000_000, -(2**63)
+    moves = [(lowest, 5.0), (0, 6.0), (in_microseconds, 8.0)]
+    intraday = arrivals(spark, *[("A", *move) for move in moves], ("BTC", in_microseconds, 2.0))
+    delays = ticks.arrival_delays(intraday)
+    assert rows_of(delays, "asset_symbol", "ticks") == [("A", 3), ("BTC", 1)]
+    units = ticks.ticks_in_benchmark_units(intraday)
+    assert rows_of(units, "tick_seq", "price_in_btc") == [(1, None), (2, None), (3, 4.0)]
+    assert rows_of(ticks.realised_volatility(intraday), "date", "slots") == [(EPOCH, 1)]
+
+
 def test_realised_volatility_skips_empty_slots_and_stays_within_the_day(spark):
     slot = 5 * MINUTE_MS
     prices = {0: 50.0, slot - 1: 1.0, slot: 2.0, 9 * slot: 1.0, DAY_MS: 8.0}
