@@ -5,6 +5,8 @@ Spark reduces all returns to one stress level per day. A two-state hidden Markov
 levels and how long each lasts, so that a single loud day does not start a regime.
 """
 
+import warnings
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,7 +22,8 @@ CALM, TURBULENT = "calm", "turbulent"
 
 # A move counts as at most this many usual moves, so that bad prices do not pass for turbulence.
 MAX_USUAL_MOVES = 8.0
-FITTING_STEPS = 40
+MAX_FITTING_STEPS = 1_000
+PROBABILITY_TOLERANCE = 1e-5
 MIN_VARIANCE = 1e-6
 
 
@@ -76,12 +79,18 @@ def _upper_state_probability(levels: np.ndarray) -> np.ndarray:
         return np.zeros(len(levels))
     means = levels.mean() + levels.std() * np.array([-1.0, 1.0])
     variance, switches = max(levels.var(), MIN_VARIANCE), np.array([[0.95, 0.05], [0.05, 0.95]])
-    for _ in range(FITTING_STEPS):
+    weights = np.zeros((len(levels), 2))
+    for _ in range(MAX_FITTING_STEPS):
+        before = weights
         misfit = (levels[:, None] - means) ** 2 / (2 * variance)
         weights, moves = _smooth(np.exp(misfit.min(axis=1, keepdims=True) - misfit), switches)
         means = levels @ weights / weights.sum(axis=0)
         variance = max((weights * (levels[:, None] - means) ** 2).sum() / len(levels), MIN_VARIANCE)
         switches = (moves + 1) / (moves + 1).sum(axis=1, keepdims=True)
+        if np.abs(weights - before).max() < PROBABILITY_TOLERANCE:
+            break
+    else:
+        warnings.warn(f"The regimes did not settle in {MAX_FITTING_STEPS} steps", stacklevel=2)
     return weights[:, means.argmax()]
 
 

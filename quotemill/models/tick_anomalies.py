@@ -1,20 +1,29 @@
 """Scoring ticks for being bad prints.
 
-A tick is compared with the median of the price levels around it. The median follows a lasting jump
-but not a stray print. How far ticks usually lie from that level is learned for each asset and hour
-of the day. Ticks are only aggregated and joined; windows run over five-minute slots.
+A tick is believed if two of the price levels around it back it up, so its expected price is the
+second nearest of them. One or two stray prints then stand out even at the end of a series, while a
+jump that lasts is its own witness. Levels from across an outage do not count. How far ticks usually
+lie from their expected price is learned for each asset and hour of the day. Ticks are only
+aggregated and joined; windows run over five-minute slots.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import HOUR_MS, MINUTE_MS, time_slot
+from quotemill.functions.windows import so_far
 from quotemill.operators.joins import lookup_join
-from quotemill.operators.ticks import is_valid_tick
+from quotemill.operators.ticks import is_dated_tick
 from quotemill.sources.scratch import stage
 
 SLOT_MS = 5 * MINUTE_MS
-NEIGHBOUR_SLOTS = 2
+NEIGHBOUR_SLOTS = 4
+
+# The median of this many ticks survives two bad ones, so their slot counts as two witnesses.
+BUSY_SLOT_TICKS = 5
+
+# A silence is an outage if it exceeds both an hour and this many of the asset's usual gaps.
+OUTAGE_SLOTS, OUTAGE_GAPS = HOUR_MS // SLOT_MS, 5
 
 # The usual distance is this quantile of all distances; normal noise has it at 1.645 deviations.
 USUAL_QUANTILE = 0.9
@@ -33,24 +42,22 @@ def with_expected_price(ticks: DataFrame) -> DataFrame:
     """Each distinct tick with the ``expected_price`` of its asset at its time, if there is one."""
     slotted = ticks.withColumn("slot", time_slot("timestamp_ms", SLOT_MS))
     levels = (
-        slotted.where(is_valid_tick())
+        slotted.where(is_dated_tick())
         .distinct()
         .groupBy("asset_symbol", "slot")
-        .agg(F.percentile_approx("price", 0.5, 100).alias("level"))
+        .agg(F.percentile_approx("price", 0.5, 100).alias("level"), F.count("*").alias("ticks"))
     )
-    around = Window.partitionBy("asset_symbol").orderBy("slot")
-    nearby = F.collect_list("level").over(around.rowsBetween(-NEIGHBOUR_SLOTS, NEIGHBOUR_SLOTS))
-    middle = F.get(F.sort_array("nearby"), F.shiftright(F.array_size("nearby") - 1, 1))
-    expected = levels.withColumn("nearby", nearby).select(
-        "asset_symbol", "slot", middle.alias("expected_price")
+    witnessed = lookup_join(slotted.distinct(), _witnesses(levels), ["asset_symbol", "slot"], "left")
+    by_distance = F.transform(
+        "witnesses", lambda level: F.struct(F.abs(F.log("price") - F.log(level)), level.alias("level"))
     )
-    return lookup_join(slotted.distinct(), expected, ["asset_symbol", "slot"], "left").drop("slot")
+    return witnessed.select(*ticks.columns, F.sort_array(by_distance)[1].level.alias("expected_price"))
 
 
 def learn_deviations(compared: DataFrame) -> DataFrame:
     """Each asset's usual ``deviation`` of the log price from the expected one, by UTC ``hour``."""
     usual = F.percentile_approx("distance", USUAL_QUANTILE, 1_000) / USUAL_DEVIATIONS
-    distances = compared.where(is_valid_tick()).select("asset_symbol", _hour(), _distance())
+    distances = compared.where(is_dated_tick()).select("asset_symbol", _hour(), _distance())
     assets = distances.groupBy("asset_symbol").agg(usual.alias("all_day"))
     hours = distances.groupBy("asset_symbol", "hour").agg(
         usual.alias("own"), F.count("*").alias("n")
@@ -76,11 +83,30 @@ def score_ticks(
     compared = stage(with_expected_price(ticks.select(kept)))
     usual = learn_deviations(compared) if deviations is None else deviations
     judged = lookup_join(compared.select("*", _hour()), usual, ["asset_symbol", "hour"], "left")
-    score = F.when(is_valid_tick(), _distance() / F.coalesce("deviation", F.lit(MAX_DEVIATION)))
+    score = F.when(is_dated_tick(), _distance() / F.coalesce("deviation", F.lit(MAX_DEVIATION)))
     is_bad_print = F.coalesce(score > bad_print_score, F.lit(True)).alias("is_bad_print")
     return judged.select(*kept, "expected_price", score.alias("score"), is_bad_print)
 
 
+def _witnesses(levels: DataFrame) -> DataFrame:
+    """At least two levels for each slot. Its own counts only if it is busy or has too few others."""
+    timeline = Window.partitionBy("asset_symbol").orderBy("slot")
+    usual_gap = F.median("gap").over(Window.partitionBy("asset_symbol"))
+    is_outage = F.col("gap") > F.greatest(F.lit(OUTAGE_SLOTS), OUTAGE_GAPS * usual_gap)
+    stretch = Window.partitionBy("asset_symbol", "stretch").orderBy("slot")
+    is_busy = F.col("ticks") >= BUSY_SLOT_TICKS
+    votes = F.collect_list(F.array_repeat("level", F.when(is_busy, 2).otherwise(1)))
+    sides = stretch.rowsBetween(-NEIGHBOUR_SLOTS, -1), stretch.rowsBetween(1, NEIGHBOUR_SLOTS)
+    own = F.array_repeat("level", F.when(is_busy | (F.size("others") < 2), 2).otherwise(0))
+    return (
+        levels.withColumn("gap", F.col("slot") - F.lag("slot").over(timeline))
+        .withColumn("is_outage", is_outage)
+        .withColumn("stretch", F.count_if("is_outage").over(so_far(timeline)))
+        .withColumn("others", F.flatten(F.concat(*[votes.over(side) for side in sides])))
+        .select("asset_symbol", "slot", F.concat("others", own).alias("witnesses"))
+    )
+
+
 def _hour() -> Column:
     return F.pmod(time_slot("timestamp_ms", HOUR_MS), F.lit(24)).alias("hour")
 

@@ -27,7 +27,7 @@ def latest_valid_returns(metrics: DataFrame, spec: MetricSpec = DEFAULT_SPEC) ->
         )
 
     horizons = F.array(*map(latest, spec.horizons)).alias("horizons")
-    per_asset = metrics.where(_is_rival(spec)).groupBy("asset_symbol").agg(horizons)
+    per_asset = metrics.where(is_rival(spec)).groupBy("asset_symbol").agg(horizons)
     rows = per_asset.select("asset_symbol", F.inline("horizons")).where(F.col("date").isNotNull())
     return rows.select("window", "asset_symbol", "date", "asset_return", "rel_return")
 
@@ -61,7 +61,7 @@ def daily_leaderboard(
     Spark keeps only the top places of each task before it shuffles, so no task holds a whole date.
     """
     own, relative = F.col(spec.return_column(horizon)), spec.relative_column(horizon)
-    candidates = metrics.where(_is_rival(spec) & F.col(relative).isNotNull())
+    candidates = metrics.where(is_rival(spec) & F.col(relative).isNotNull())
     sides = candidates.withColumn("side", F.explode(F.lit(["best", "worst"])))
     extreme_first = F.when(F.col("side") == "best", -own).otherwise(own)
     board = Window.partitionBy("date", "side").orderBy(extreme_first, "asset_symbol")
@@ -79,7 +79,7 @@ def outperformance_streaks(
     Days on which the two cannot be compared neither count nor break a streak.
     """
     history, relative, won = asset_history(), F.col(spec.relative_column(horizon)), F.col("won")
-    compared = metrics.where(_is_rival(spec) & relative.isNotNull()).select(
+    compared = metrics.where(is_rival(spec) & relative.isNotNull()).select(
         "asset_symbol", "date", (relative > 0).alias("won")
     )
     marked = compared.withColumns(
@@ -104,5 +104,5 @@ def outperformance_streaks(
     )
 
 
-def _is_rival(spec: MetricSpec) -> Column:
+def is_rival(spec: MetricSpec) -> Column:
     return ~F.col("asset_symbol").isin(spec.benchmark, BASE_CURRENCY)

@@ -49,8 +49,8 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outperformance_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly odds of beating the benchmark over the next 30 days, beside the outcome."""
-    samples = outperformance.weekly_samples(read_prices(spark, data_dir))
+    """Daily odds of beating the benchmark over the next 30 days, beside the outcome."""
+    samples = outperformance.daily_samples(read_prices(spark, data_dir))
     model_dir = work_folder(spark, "odds-model")
     outperformance.train(samples, TRAINING_CUTOFF, model_dir)
     return outperformance.score(samples.where(F.col("date") >= TRAINING_CUTOFF), model_dir)

@@ -11,7 +11,7 @@ from quotemill.models import outperformance, regimes, risk_profiles, volatility_
 from quotemill.models.tick_anomalies import learn_deviations, score_ticks, with_expected_price
 from quotemill.operators.returns import daily_returns, paired_returns
 from quotemill.queries import models
-from quotemill.queries.inputs_sql import RETURNS
+from quotemill.queries.inputs_sql import PRICES, RETURNS
 from quotemill.queries.performance_sql import PAIRED
 from quotemill.schemas import PRICE_TICKS
 from quotemill.sources.scratch import stage
@@ -100,8 +100,8 @@ def test_the_odds_learn_that_lasting_trends_go_on(spark, tmp_path):
     rng = np.random.default_rng(8)
     trends = np.append(0, rng.normal(0, 0.003, 59))[:, None]
     changes = trends + rng.normal(0, 0.01, (60, 600))
-    samples = outperformance.weekly_samples(prices_from(spark, changes))
-    outperformance.train(samples, CUTOFF, f"{tmp_path}/model")
+    samples = outperformance.daily_samples(prices_from(spark, changes))
+    outperformance.train(samples, CUTOFF, f"{tmp_path}/model", max_training_rows=5_000)
     scores = outperformance.score(samples.where(F.col("date") >= CUTOFF), f"{tmp_path}/model")
 
     quality = outperformance.score_quality(scores).first()
@@ -112,10 +112,20 @@ def test_the_odds_learn_that_lasting_trends_go_on(spark, tmp_path):
         assert row.beat_benchmark == (lead.sum() > 0 if len(lead) == 30 else None)
 
 
-def test_odds_are_probabilities_for_dates_after_the_training(spark, data_dir):
-    scores = models.outperformance_odds(spark, data_dir).collect()
-    assert len({row[:2] for row in scores}) == len(scores)
-    assert all(0 < row.probability < 1 and row.date >= models.TRAINING_CUTOFF for row in scores)
+def test_every_rivals_priced_day_after_the_training_has_odds(spark, data_dir):
+    sql = f"""
+        WITH {PRICES} SELECT asset_symbol, date FROM prices
+        WHERE date >= '{models.TRAINING_CUTOFF}' AND asset_symbol NOT IN ('BTC', 'USD')"""
+    scores = models.outperformance_odds(spark, data_dir).toArrow()
+    assert_same_table(scores.select(["asset_symbol", "date"]), run_sql(data_dir, sql))
+    assert all(0 < probability < 1 for probability in scores["probability"].to_pylist())
+
+
+def test_an_asset_that_is_priced_only_on_mondays_has_samples(spark):
+    mondays = [None if n % 7 else 1 + n for n in range(30)]
+    prices = price_frame(spark, {"BTC": [1] * 30, "USD": [1] * 30, "WEEKLY": mondays})
+    samples = outperformance.daily_samples(prices).dropna(subset=outperformance.FEATURES)
+    assert rows_of(samples, "asset_symbol", "date") == [("WEEKLY", day(n)) for n in range(0, 30, 7)]
 
 
 def test_risk_profiles_are_tight_settled_and_ordered(spark, data_dir):
@@ -188,6 +198,29 @@ def test_bad_prints_are_flagged_by_each_assets_own_scale_and_a_lasting_jump_is_n
     assert {seq for seq, row in scores.items() if row.is_bad_print} == planted | {-1, -2, -3}
 
 
+def test_bad_prints_at_the_end_are_flagged_but_no_lasting_jump_and_no_return_from_an_outage(spark):
+    # Each ending lists the minutes since the tick before, a price, and whether it is a bad print.
+    endings = {
+        "ONE_LOW": [(10, 10, True)],
+        "TWO_LOW": [(10, 10, True)] * 2,
+        "ONE_HIGH": [(10, 1000, True)],
+        "TWO_HIGH": [(10, 1000, True), (0.1, 1000, True)],
+        "JUMP": [(10, 150, False)] * 3,
+        "BUSY_JUMP": [(10, 150, False)] + [(0.1, 150, False)] * 6,
+        "OUTAGE": [(180, 150, False)],
+    }
+    rng, rows, planted = np.random.default_rng(11), [], set()
+    for symbol, ending in endings.items():
+        moment = 0
+        for minutes, price, is_bad in [(10, 100, False)] * 50 + ending:
+            moment += int(minutes * 60_000)
+            if is_bad:
+                planted.add(len(rows))
+            rows.append((len(rows), symbol, moment, rng.normal(price, 0.1), datetime(2024, 1, 1)))
+    flagged = score_ticks(frame(spark, rows, PRICE_TICKS)).where("is_bad_print")
+    assert {row.tick_seq for row in flagged.collect()} == planted
+
+
 def test_new_ticks_are_scored_by_deviations_learned_earlier(spark):
     def ticks(symbol, prices):
         rows = [(n, symbol, n * 1000, p, datetime(2024, 1, 1)) for n, p in enumerate(prices)]
