@@ -1,17 +1,17 @@
 """Assets whose weekly returns are highly correlated: the pairs, and the groups they form.
 
-A search puts each asset into one bucket per band and compares only within a bucket, tile by tile,
-with one matrix product each. Pairs below the threshold never leave the task, and a pair is reported
-by the first band that brings it together. There are two kinds of bucket:
+A search compares assets tile by tile, by matrix products. Pairs below the threshold never leave the
+task. There are two ways to choose the tiles:
 
-* Strips along the market's strongest movement lose no pair, but at worst the comparisons still
-  grow with the square of the assets.
+* Cells around a few centres lose no pair and compare none twice. They skip most pairs of a market
+  that falls into sectors, but at worst the comparisons still grow with the square of the assets.
 * Random-hyperplane hashes (Charikar, "Similarity estimation techniques from rounding algorithms",
   2002) keep buckets small at any size, and miss a pair with a probability of the caller's choice.
+  A pair is reported by the first band of hashes that brings it together.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import as_matrix
+from quotemill.functions.arrays import as_matrix, smallest_connected
+from quotemill.operators.cells import blocks_in_reach, blocks_within, with_cell_tiles
 from quotemill.operators.components import connected_components
 from quotemill.operators.joins import lookup_join
 from quotemill.operators.tiles import TILE, with_tiles
-from quotemill.operators.vectors import common_movements, loading
 from quotemill.sources.scratch import stage
 
 
@@ -46,6 +46,11 @@ class PairSearch:
         if not (0 < self.threshold < 1 and 0 <= self.miss_rate < 1):
             raise ValueError("threshold and miss_rate must lie between 0 and 1")
 
+    @property
+    def reach(self) -> float:
+        """How far apart linked unit vectors can be, with room for rounding."""
+        return math.sqrt(2 * (1 - self.threshold)) + 1e-6
+
 
 EXACT_SEARCH = PairSearch()
 HASHED_SEARCH = PairSearch(miss_rate=0.005)
@@ -55,7 +60,7 @@ def correlated_pairs(vectors: DataFrame, search: PairSearch = HASHED_SEARCH) ->
     """The linked pairs, each once and with its exact ``correlation``."""
 
     def list_pairs(tile: pa.Table) -> pa.Table:
-        one, other, correlation = _linked_rows(tile, search.threshold)
+        one, other, correlation = _linked_rows(tile, search)
         first, second = (tile["asset_symbol"].take(end) for end in np.sort([one, other], axis=0))
         return pa.table({"asset_a": first, "asset_b": second, "correlation": correlation})
 
@@ -71,9 +76,9 @@ def correlated_groups(vectors: DataFrame, search: PairSearch = EXACT_SEARCH) ->
     """
 
     def summarise(tile: pa.Table) -> pa.Table:
-        one, other, _ = _linked_rows(tile, search.threshold)
+        one, other, _ = _linked_rows(tile, search)
         links = np.bincount(np.concatenate([one, other]), minlength=len(tile))
-        peers = tile["asset_symbol"].take(_component_labels(len(tile), one, other))
+        peers = tile["asset_symbol"].take(smallest_connected(len(tile), one, other))
         summary = pa.table({"asset_symbol": tile["asset_symbol"], "peer": peers, "links": links})
         return summary.filter(links > 0)
 
@@ -94,31 +99,32 @@ def correlated_groups(vectors: DataFrame, search: PairSearch = EXACT_SEARCH) ->
     return complete.select("asset_symbol", "group_symbol", "group_size", "links")
 
 
+def count_comparisons(vectors: DataFrame, search: PairSearch = EXACT_SEARCH) -> int:
+    """How many pairs a search would compare, to weigh the exact one against the hashed one."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        pairs = sum(len(left) * len(right) for left, right in _blocks(tile, search))
+        return pa.table({"pairs": [pairs]})
+
+    return _search(vectors, search, count, "pairs long").agg(F.sum("pairs")).first()[0] or 0
+
+
 def _search(
     vectors: DataFrame, search: PairSearch, per_tile: Callable[[pa.Table], pa.Table], columns: str
 ) -> DataFrame:
     """Apply ``per_tile`` to the rows of every tile, sorted by symbol."""
-    with_buckets = _with_hash_buckets if search.miss_rate else _with_strips
-    bucketed = with_buckets(vectors.select("asset_symbol", "vector"), search)
-    placed = bucketed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    tiles = with_tiles(placed, ["band", "bucket"], "asset_symbol", search.part_assets)
-    return tiles.groupBy("band", "bucket", *TILE).applyInArrow(
+    vectors = vectors.select("asset_symbol", "vector")
+    if search.miss_rate:
+        group = ["band", "bucket"]
+        placed = _with_hash_buckets(vectors, search).select("*", F.posexplode("buckets").alias(*group))
+        tiles = with_tiles(placed, group, "asset_symbol", search.part_assets)
+    else:
+        group, tiles = [], with_cell_tiles(vectors, "asset_symbol", search.reach, search.part_assets)
+    return tiles.groupBy(*group, *TILE).applyInArrow(
         lambda tile: per_tile(tile.sort_by("asset_symbol")), columns
     )
 
 
-def _with_strips(vectors: DataFrame, search: PairSearch) -> DataFrame:
-    """Two bands of strips, the second shifted by half a strip.
-
-    Linked unit vectors are at most half a strip apart, and so are their projections. If a border
-    of one band lies between them, none of the other band does.
-    """
-    width = 2 * math.sqrt(2 * (1 - search.threshold)) + 1e-9
-    movements = common_movements(vectors, 1)
-    place = loading(movements[0]) / width if movements else F.lit(0.0)
-    return vectors.withColumn("buckets", F.array(F.floor(place), F.floor(place + 0.5)))
-
-
 def _with_hash_buckets(vectors: DataFrame, search: PairSearch) -> DataFrame:
     """Signatures lengthen with the number of assets, and bands multiply to hold the miss rate."""
     bits = max(1, math.ceil(math.log2(max(vectors.count(), 1) / search.bucket_assets)))
@@ -137,26 +143,27 @@ def _with_hash_buckets(vectors: DataFrame, search: PairSearch) -> DataFrame:
     return stage(vectors.mapInArrow(sign, columns))
 
 
-def _linked_rows(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and correlation of each linked pair that this tile answers for."""
-    rows, part = as_matrix(tile["vector"]), tile["part"].to_numpy()
-    band, low, high = (tile[name][0].as_py() for name in ("band", *TILE))
+def _blocks(tile: pa.Table, search: PairSearch) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    """The rows of a tile that are to be compared with each other."""
+    part, (low, high) = tile["part"].to_numpy(), (tile[name][0].as_py() for name in TILE)
     left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    correlations = rows[left] @ rows[right].T
-    i, j = np.nonzero(correlations >= threshold)
-    one, other = left[i], right[j]
-    ours = (low != high) | (one < other)
-    for earlier in as_matrix(tile["buckets"]).T[:band]:
-        ours &= earlier[one] != earlier[other]
-    return one[ours], other[ours], correlations[i, j][ours].clip(max=1)
-
-
-def _component_labels(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each node, the lowest node that the given edges connect it to."""
-    labels = np.arange(nodes)
-    while (labels[one] != labels[other]).any():
-        ends = labels[one], labels[other]
-        np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
-        while (labels != labels[labels]).any():
-            labels = labels[labels]
-    return labels
+    if low == high:
+        return blocks_within(left)
+    if search.miss_rate:
+        return [(left, right)]
+    return blocks_in_reach(left, right, tile["margin"].to_numpy(), search.reach)
+
+
+def _linked_rows(tile: pa.Table, search: PairSearch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row numbers and correlation of each linked pair that this tile answers for."""
+    rows, found = as_matrix(tile["vector"]), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for left, right in _blocks(tile, search):
+        correlations = rows[left] @ rows[right].T
+        i, j = np.nonzero(correlations >= search.threshold)
+        found.append((left[i], right[j], correlations[i, j]))
+    one, other, correlation = map(np.concatenate, zip(*found))
+    ours = np.ones(len(one), dtype=bool)
+    if search.miss_rate:
+        for earlier in as_matrix(tile["buckets"]).T[: tile["band"][0].as_py()]:
+            ours &= earlier[one] != earlier[other]
+    return one[ours], other[ours], correlation[ours].clip(max=1)

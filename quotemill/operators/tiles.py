@@ -1,5 +1,7 @@
 """Cutting the pairwise work inside a group into pieces of bounded size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +15,23 @@ def with_tiles(rows: DataFrame, group: list[str], member: str, part_rows: int) -
 
     A tile is two parts, ``low_part`` and ``high_part``, or one part twice. Any two members of a
     group face each other in exactly one tile, and no tile holds more than two parts. A group that
-    fits into one part is not copied at all. A tile's work far exceeds its bytes, so the number of
-    partitions is fixed here; Spark would merge them by size.
+    fits into one part is not copied at all.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / part_rows).alias("_parts"))
     sized = lookup_join(rows, sizes.where("_parts > 1"), group, "left").fillna({"_parts": 1})
-    return (
-        sized.withColumn("part", F.pmod(F.xxhash64(member), "_parts"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        .withColumns(dict(zip(TILE, [F.least("part", "_other"), F.greatest("part", "_other")])))
-        .drop("_parts", "_other")
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group, *TILE)
+    facing = sized.withColumn("part", F.pmod(F.xxhash64(member), "_parts")).withColumn(
+        "other_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     )
+    return into_tiles(facing.drop("_parts"), group)
+
+
+def into_tiles(rows: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Shuffle each row to the tile of its ``part`` and an ``other_part``.
+
+    A tile's work far exceeds its bytes, so the number of partitions is fixed here; Spark would
+    merge them by size.
+    """
+    ends = [F.least("part", "other_part"), F.greatest("part", "other_part")]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiled = rows.withColumns(dict(zip(TILE, ends))).drop("other_part")
+    return tiled.repartition(partitions, *group, *TILE)

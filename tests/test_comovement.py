@@ -1,3 +1,4 @@
+import math
 import random
 from dataclasses import replace
 from datetime import date
@@ -5,6 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from quotemill.functions.arrays import smallest_connected
 from quotemill.operators import comovement, vectors
 from quotemill.operators.components import connected_components
 from quotemill.queries import models
@@ -94,6 +96,19 @@ def test_small_tiles_and_many_bands_count_each_link_once(market, miss_rate):
     assert rows_of(comovement.correlated_groups(table, search)) == true_groups(symbols, matrix)
 
 
+def test_the_exact_search_compares_no_pair_twice_and_skips_other_sectors(spark):
+    def share_compared(rows):
+        units = enumerate((rows / np.linalg.norm(rows, axis=1, keepdims=True)).tolist())
+        table = frame(spark, units, "asset_symbol long, vector array<double>")
+        compared = comovement.count_comparisons(table, comovement.PairSearch(part_assets=100))
+        return compared / math.comb(len(rows), 2)
+
+    rng = np.random.default_rng(7)
+    sectors = np.repeat(rng.normal(size=(8, 52)), 50, axis=0)
+    assert share_compared(np.tile(sectors[0], (400, 1))) == 1
+    assert share_compared(sectors + rng.normal(0, 0.4, sectors.shape)) < 0.4
+
+
 def test_long_signatures_still_find_nearly_all_pairs_and_always_the_same(market):
     table, symbols, matrix = market
     search = replace(comovement.HASHED_SEARCH, bucket_assets=4)
@@ -119,3 +134,8 @@ def test_components_follow_a_long_chain_and_a_hub(spark):
     edges = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(200, 300)], (500, 500)]
     roots = dict(rows_of(connected_components(frame(spark, edges, "a long, b long"))))
     assert roots == dict.fromkeys(range(1, 100), 0) | dict.fromkeys([*range(201, 300), 999], 200)
+
+
+def test_a_shuffled_chain_is_one_component_inside_a_task():
+    chain = np.random.default_rng(0).permutation(np.arange(1, 200))
+    assert smallest_connected(200, chain[:-1], chain[1:]).tolist() == [0] + [1] * 199
