@@ -18,31 +18,27 @@ def prices_in_base_currency(
     """Convert each configured asset's prices at its quote currency's latest recent rate.
 
     The currency must itself be quoted in the base currency and have a price at most
-    ``max_age_days`` old; otherwise the rate is null.
+    ``max_age_days`` old; otherwise the rate is null. Prices in the base currency, usually most of
+    them, bypass the join with the rates.
     """
     assets = configured_assets(universe).select("asset_symbol", "currency")
+    quoted = stage(prices.join(assets, "asset_symbol"))
     in_base = F.col("currency") == BASE_CURRENCY
+    domestic, foreign = quoted.where(in_base), quoted.where(~in_base)
     in_use = assets.where(~in_base).select(F.col("currency").alias("asset_symbol")).distinct()
-    currencies = assets.where(in_base).join(in_use, "asset_symbol", "left_semi")
 
     next_date = F.lead("date").over(asset_history())
     valid_until = F.least(F.date_sub(next_date, 1), F.date_add("date", max_age_days))
-    quotes = keep_matching(prices, currencies, "asset_symbol").withColumn("until", valid_until)
+    quotes = keep_matching(domestic, in_use, "asset_symbol").withColumn("until", valid_until)
     rates = quotes.select(
         F.col("asset_symbol").alias("currency"),
         F.explode(F.sequence("date", "until")).alias("date"),
         F.col("price").alias("rate"),
     )
-    quoted = prices.join(assets, "asset_symbol")
-    rate = F.when(in_base, 1.0).otherwise(F.col("rate"))
-    return lookup_join(quoted, stage(rates), ["currency", "date"], "left").select(
-        "asset_symbol",
-        "date",
-        "currency",
-        "price",
-        rate.alias("rate"),
-        (F.col("price") * rate).alias("price_usd"),
-    )
+    converted = lookup_join(foreign, stage(rates), ["currency", "date"], "left")
+    rated = domestic.withColumn("rate", F.lit(1.0)).unionByName(converted)
+    in_usd = (F.col("price") * F.col("rate")).alias("price_usd")
+    return rated.select("asset_symbol", "date", "currency", "price", "rate", in_usd)
 
 
 def resolve_quote_chains(prices: DataFrame, universe: DataFrame) -> DataFrame:
