@@ -50,7 +50,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
-    runs.run_daily(spark, load_config(options.config), options.start, options.end)
+    config = load_config(options.config)
+    runs.run_daily(spark, config, options.start, options.end, run_ids=options.run_ids)
+
+
+def _in_turn(spark: SparkSession, options: argparse.Namespace) -> None:
+    runs.run_in_turn(spark, load_config(options.config), options.run_ids)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,6 +103,12 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--end", **day)
     daily.set_defaults(run=_daily)
 
+    in_turn = commands.add_parser("runs", help="a daily run for each recorded run, in order")
+    in_turn.set_defaults(run=_in_turn)
+
+    for job in (daily, in_turn):
+        job.add_argument("--run-ids", type=int, nargs="+", help="only the responses of these runs")
+
     backfill = commands.add_parser("backfill", help="load a date range again from raw rows")
     backfill.add_argument("--start", required=True, **day)
     backfill.add_argument("--end", required=True, **day)
@@ -106,10 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill.set_defaults(run=_backfill)
 
     history = commands.add_parser("history", help="load all raw rows and their metrics")
-    history.add_argument("--resume", action="store_true", help="prices are in; add missing metrics")
+    history.add_argument("--resume", action="store_true", help="prices are in; mend stale metrics")
     history.set_defaults(run=_history)
 
-    for job in (daily, backfill, history):
+    for job in (daily, in_turn, backfill, history):
         job.add_argument("--config", required=True, help="TOML file with the job's settings")
 
     replay = commands.add_parser("replay", help="rebuild a price table run by run, resumably")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.config import DEFAULT_SPEC, FIAT_CURRENCIES, MetricSpec
+from quotemill.functions.numbers import relative_change
 from quotemill.operators import risk, scenarios
 from quotemill.operators.metrics import latest_date
 from quotemill.operators.performance import window_order
@@ -98,10 +99,19 @@ def _monthly_buying(benchmark: DataFrame, spec: MetricSpec) -> DataFrame:
         f"- ${LUMP_AMOUNT:,.2f} at the first price is now worth **%s**.",
         _number("lump_value", MONEY),
     )
+    monthly_gain = relative_change("dca_value", "invested")
+    lead = F.round(monthly_gain - (F.col("lump_value") / LUMP_AMOUNT - 1), 9)
+    conclusion = (
+        F.when(lead > 0, "- For each dollar paid in, **monthly buying** came out ahead.")
+        .when(lead < 0, "- For each dollar paid in, **the lump sum** came out ahead.")
+        .when(lead == 0, "- For each dollar paid in, both came out the same.")
+        .otherwise("- Without prices, neither can be said to be ahead.")
+    )
     return _lines(
         outcome,
         _line(3, 1, monthly, *_own_figures(spec, "months", "units", "dca_value")),
         _line(3, 2, lump, *_own_figures(spec, "lump_value")),
+        _line(3, 3, conclusion),
     )
 
 

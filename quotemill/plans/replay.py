@@ -2,8 +2,9 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quotemill.functions.numbers import is_positive
 from quotemill.operators.cleaning import PRICE_KEY, keep_last
@@ -15,13 +16,7 @@ from quotemill.sources.scratch import checkpoint
 log = logging.getLogger(__name__)
 
 LOADED_PRICES = struct(
-    asset_symbol=STRING,
-    date=DATE,
-    price=DOUBLE,
-    source=STRING,
-    first_run_id=LONG,
-    last_run_id=LONG,
-    loads=LONG,
+    asset_symbol=STRING, date=DATE, price=DOUBLE, source=STRING, run_ids=ArrayType(LONG)
 )
 
 
@@ -29,7 +24,8 @@ class PriceReplay:
     """A price table as it stands after loading every run in turn, and a ledger of those runs.
 
     Each run is cleaned on its own. So unlike cleaning all rows at once, a bad last row in a later
-    run loads nothing and leaves the earlier run's price in place.
+    run loads nothing and leaves the earlier run's price in place. A stored row lists the runs that
+    loaded it, so a run that is offered late, or a second time, counts as if it had come in turn.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -54,27 +50,26 @@ class PriceReplay:
             loads, waiting = loads + 1, pending.where(F.col("run_id") > batch[-1].run_id)
         return loads
 
+    def read(self) -> DataFrame:
+        """The prices, each with the first and the last run that loaded it, and how many did."""
+        runs = {
+            "first_run_id": F.array_min("run_ids"),
+            "last_run_id": F.array_max("run_ids"),
+            "loads": F.size("run_ids").cast("long"),
+        }
+        return self.prices.read().withColumns(runs).drop("run_ids")
+
 
 def _run_prices(raw: DataFrame) -> DataFrame:
     """What each run would load into an empty table."""
     last = keep_last(raw, [*PRICE_KEY, "run_id"]).where(is_positive("price"))
-    run = F.col("run_id")
-    alone = {"first_run_id": run, "last_run_id": run, "loads": F.lit(1).cast("long")}
-    return last.withColumns(alone).select(LOADED_PRICES.names)
+    return last.withColumn("run_ids", F.array("run_id")).select(LOADED_PRICES.names)
 
 
 def _apply_runs(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    """Fold runs into stored rows. Runs up to a row's ``last_run_id`` are already part of it."""
-    rows = stored.withColumn("applied", F.col("last_run_id")).unionByName(
-        runs, allowMissingColumns=True
-    )
-    applied_until = F.max("applied").over(Window.partitionBy(*PRICE_KEY))
-    repeated = F.isnull("applied") & (F.col("last_run_id") <= applied_until).eqNullSafe(True)
-    counted = rows.withColumn("repeated", repeated).where("NOT repeated")
-    return counted.groupBy(*PRICE_KEY).agg(
-        F.max_by("price", "last_run_id").alias("price"),
-        F.max_by("source", "last_run_id").alias("source"),
-        F.min("first_run_id").alias("first_run_id"),
-        F.max("last_run_id").alias("last_run_id"),
-        F.sum("loads").alias("loads"),
+    last_run = F.array_max("run_ids")
+    return stored.unionByName(runs).groupBy(*PRICE_KEY).agg(
+        F.max_by("price", last_run).alias("price"),
+        F.max_by("source", last_run).alias("source"),
+        F.array_distinct(F.flatten(F.collect_list("run_ids"))).alias("run_ids"),
     )

@@ -22,10 +22,16 @@ def metrics(
     benchmark: str = "BTC",
     horizons: tuple[int, ...] = HORIZONS,
     frames: dict[int, int] = MIN_VALUES_BY_FRAME,
+    apart_by: str | None = None,
 ) -> str:
-    """Every measure of every row of ``prices``, from plain sliding frames."""
+    """Every measure of every row of ``prices``, from plain sliding frames.
+
+    Rows that differ in the column ``apart_by`` are measured as separate tables.
+    """
     tag = benchmark.lower()
-    history = "PARTITION BY own.asset_symbol ORDER BY own.date"
+    series = f"own.{apart_by}, own.asset_symbol" if apart_by else "own.asset_symbol"
+    same_table = f"theirs.{apart_by} = own.{apart_by}" if apart_by else "true"
+    history = f"PARTITION BY {series} ORDER BY own.date"
     lags = [f"price / lag(price, {n}) OVER ({history}) - 1 AS r{n}d" for n in horizons]
     measures = [f"own.r{n}d - theirs.r{n}d AS rel_r{n}d" for n in horizons]
     for n, least in frames.items():
@@ -42,8 +48,8 @@ def metrics(
         FROM {prices} own
     )
     SELECT own.*, theirs.daily_return AS {tag}_return, {", ".join(measures)}
-    FROM lagged own
-    LEFT JOIN lagged theirs ON theirs.date = own.date AND theirs.asset_symbol = '{benchmark}'"""
+    FROM lagged own LEFT JOIN lagged theirs
+        ON theirs.date = own.date AND theirs.asset_symbol = '{benchmark}' AND {same_table}"""
 
 
 PRICES = f"prices AS ({clean_prices()})"

@@ -32,6 +32,14 @@ def full_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.read_metrics(run.days).select(*described, *DEFAULT_SPEC.measures)
 
 
+def load_runs_in_turn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price facts and their measures after each recorded run loaded its own responses."""
+    warehouse = runs.run_in_turn(spark, JobConfig(data_dir, new_storage(spark, "runs")))
+    facts = warehouse.read_prices().join(warehouse.metrics.read(), list(star.FACT_KEY), "left")
+    described = ["asset_symbol", "date", "price", "source", "ingested_at"]
+    return facts.select(*described, *DEFAULT_SPEC.measures)
+
+
 def backfill_range_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric facts after a backfill of the stored warehouse, and which prices it wrote."""
     config = JobConfig(data_dir, new_storage(spark, "backfill"))
@@ -52,10 +60,12 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_price_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price table after every past run was cleaned and loaded in turn."""
-    replay = PriceReplay(spark, work_folder(spark, "replay"))
-    replay.load(read_raw(spark, data_dir))
-    return replay.prices.read()
+    """The price table after every past run was cleaned and loaded in turn, with one restart."""
+    raw, folder = read_raw(spark, data_dir), work_folder(spark, "replay")
+    PriceReplay(spark, folder).load(raw, runs_per_load=1, max_loads=1)
+    resumed = PriceReplay(spark, folder)
+    resumed.load(raw)
+    return resumed.read()
 
 
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from quotemill.queries.ingestion_sql import LANDED
 from quotemill.queries.inputs_sql import MEASURES, METRICS, PRICES, metrics
+from quotemill.queries.quality_sql import RUN_RANGES
 
 DATE_KEY = "strftime(date, '%Y%m%d')::INTEGER AS date_key"
 
@@ -43,6 +44,36 @@ WITH {LANDED}, {LISTED}, last_rows AS (
 )
 SELECT asset_symbol, date, asset_key, price, source, {MEASURES} FROM ({metrics("loaded")})"""
 
+LOAD_RUNS_IN_TURN = f"""
+WITH {LANDED}, {RUN_RANGES}, runs AS (
+    FROM ranges SEMI JOIN feed_payloads USING (run_id) WHERE start_date <= end_date
+), offered AS (
+    SELECT run_id, landed.* FROM landed JOIN feed_payloads USING (payload_seq)
+    UNION ALL
+    SELECT run_id, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE,
+        'USD', 1.0, 'synthetic', NULL, NULL
+    FROM runs
+), loads AS (
+    SELECT run_id, asset_symbol, date, price, source, started_at AS ingested_at
+    FROM offered JOIN runs USING (run_id) SEMI JOIN asset_listings USING (asset_symbol)
+    WHERE date IS NOT NULL
+    QUALIFY price > 0 AND row_number() OVER (
+        PARTITION BY run_id, asset_symbol, date
+        ORDER BY source = 'bars' DESC, payload_seq DESC, pos DESC
+    ) = 1
+), seen_by_run AS (
+    SELECT runs.run_id, asset_symbol, date, arg_max(price, loads.run_id) AS price
+    FROM runs JOIN loads ON loads.run_id <= runs.run_id AND date BETWEEN start_date AND end_date
+    GROUP BY ALL
+), price_facts AS (
+    FROM loads QUALIFY run_id = max(run_id) OVER (PARTITION BY asset_symbol, date)
+), metric_facts AS (
+    FROM ({metrics("seen_by_run", apart_by="run_id")})
+    QUALIFY run_id = max(run_id) OVER (PARTITION BY asset_symbol, date)
+)
+SELECT asset_symbol, date, price_facts.price, source, ingested_at, {MEASURES}
+FROM price_facts LEFT JOIN metric_facts USING (asset_symbol, date)"""
+
 BACKFILL_RANGE_RUN = f"""
 WITH {PRICES}, {ALL_ASSETS}, {DATED_FACTS}, merged AS (
     SELECT * FROM (

@@ -115,21 +115,23 @@ WHERE date > last_date AND date <= (SELECT max(date) FROM prices) GROUP BY ALL
 UNION ALL
 SELECT *, NULL FROM assets WHERE last_date IS NULL"""
 
-RUN_RANGE_COVERAGE = f"""
-WITH {PRICES}, parsed AS (
+RUN_RANGES = """parsed AS (
     SELECT *, TRY_CAST(start_arg AS DATE) AS given_start, TRY_CAST(end_arg AS DATE) AS given_end,
         CASE WHEN coalesce(start_arg, '') = '' OR coalesce(end_arg, '') = '' THEN 'trailing'
             WHEN given_start::VARCHAR = start_arg AND given_end::VARCHAR = end_arg THEN 'explicit'
             ELSE 'invalid' END AS mode
     FROM load_runs
 ), ranges AS (
-    SELECT run_id, mode,
+    SELECT run_id, started_at, mode,
         CASE mode WHEN 'explicit' THEN given_start
             WHEN 'trailing' THEN started_at::DATE - (coalesce(n_days, 365) - 1) END AS start_date,
         CASE mode WHEN 'explicit' THEN given_end
             WHEN 'trailing' THEN started_at::DATE END AS end_date
     FROM parsed
-)
+)"""
+
+RUN_RANGE_COVERAGE = f"""
+WITH {PRICES}, {RUN_RANGES}
 SELECT run_id, mode, start_date, end_date,
     count(price) AS price_rows, count(DISTINCT asset_symbol) AS assets
 FROM ranges LEFT JOIN prices ON date BETWEEN start_date AND end_date GROUP BY ALL"""

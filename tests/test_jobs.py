@@ -101,6 +101,7 @@ def test_the_daily_run_writes_everything_and_can_be_repeated(spark, config, tmp_
         "## 3. Monthly buying against a lump sum",
         "- $100.00 a month for **2** months bought **2.000000** units, worth **$280.00**.",
         "- $1,200.00 at the first price is now worth **$1,680.00**.",
+        "- For each dollar paid in, both came out the same.",
         "## 4. Volatility of Bitcoin and of fiat currencies",
         "- Over 30 days to 2024-02-05: BTC **0.112594**, mean of USD, EUR, GBP **0.000000**.",
         "- More volatile: **Bitcoin**",
@@ -146,6 +147,76 @@ def test_a_stopped_history_load_resumes_without_its_input(spark, config, tmp_pat
     assert_same_rows(resumed.read_metrics().drop("ingested_at"), unbroken.read_metrics())
 
 
+@pytest.mark.parametrize("repriced", ["A", "BTC"])
+def test_a_resumed_load_mends_the_metrics_of_a_used_warehouse(spark, tmp_path, repriced):
+    def config_with(name, rows):
+        raw = [(seq, *row, "bars", 1) for seq, row in enumerate(rows)]
+        listings = [(n, symbol, None, None, None) for n, symbol in enumerate(series)]
+        input_dir = write_tables(tmp_path / name, raw_prices=raw, asset_listings=listings)
+        return JobConfig(input_dir, Storage.under(f"{tmp_path}/used"), metrics=SHORT_SPEC)
+
+    series = dict.fromkeys(["A", "B", "BTC"], [99, 100, 101, 102])
+    runs.run_history_load(spark, config_with("first", price_rows(series)))
+    revision = (day(3), repriced, 202.0)
+    stopped = config_with("news", [revision])
+    runs.load_price_history(runs.open_warehouse(spark, stopped), stopped.input_dir)
+    revised = config_with("revised", [*price_rows(series), revision])
+
+    resumed = runs.run_history_load(spark, revised, resume=True).read_metrics()
+    unbroken = runs.run_history_load(spark, replace(revised, storage=Storage.under(f"{tmp_path}/new")))
+    assert_same_rows(resumed.drop("ingested_at"), unbroken.read_metrics())
+    assert rows_of(resumed.where("daily_return = 1"), "asset_symbol") == [(repriced,)]
+
+
+def test_each_run_takes_its_own_responses_and_an_old_failure_refuses_no_other(spark, tmp_path):
+    def response(seq, run_id, closes, status=200):
+        bars = [{"t": 1_704_067_200_000 + n * 86_400_000, "c": close} for n, close in closes.items()]
+        return (seq, "bars", "A", status, json.dumps({"results": bars}), run_id, started[1])
+
+    started = {run_id: datetime(2024, 1, 3, run_id) for run_id in range(5)}
+    ranges = {
+        0: ("2024-01-01", "2024-01-01", None),
+        1: ("2024-01-01", "2024-01-03", None),
+        2: (None, None, 2),
+        3: ("2024-01-03", "2024-01-01", None),
+    }
+    landed = [
+        response(9, 0, {}, status=500),
+        response(8, 1, {0: 10, 1: 20, 2: 30}),
+        response(7, 2, {1: -1, 2: 40, 5: 50}),
+        response(6, 3, {0: 1}),
+        response(5, 4, {0: 2}),
+    ]
+    input_dir = write_tables(
+        tmp_path / "input",
+        feed_payloads=landed,
+        load_runs=[(run_id, started[run_id], *given) for run_id, given in ranges.items()],
+        asset_universe=[(0, "A", "stock", None, None)],
+        asset_listings=[(0, "A", None, None, None)],
+    )
+    config = JobConfig(input_dir, Storage.under(f"{tmp_path}/store"), strict=True)
+    with pytest.raises(RunRefusedError, match="Run 0"):
+        runs.run_in_turn(spark, config)
+    assert not (tmp_path / "store").exists()
+
+    warehouse = runs.run_in_turn(spark, config, run_ids=[4, 3, 2, 1])
+    assert rows_of(warehouse.read_prices(), "date", "price", "ingested_at") == [
+        (day(0), 10, started[1]),
+        (day(1), 20, started[1]),
+        (day(2), 40, started[2]),
+        (day(5), 50, started[2]),
+    ]
+    measured = rows_of(warehouse.read_metrics(), "date", "daily_return")
+    assert measured == [(day(0), None), (day(1), None), (day(2), 1.0)]
+
+
+def test_a_run_that_is_offered_late_counts_as_if_it_had_come_in_turn(spark, tmp_path):
+    replay = PriceReplay(spark, str(tmp_path))
+    for run in (2, 1):
+        replay.load(frame(spark, [(run, day(0), "A", 10.0 + run, f"from {run}", run)], RAW_PRICES))
+    assert rows_of(replay.read()) == [("A", day(0), 12.0, "from 2", 1, 2, 2)]
+
+
 def test_a_replay_counts_no_run_twice_wherever_it_stops(spark, tmp_path, monkeypatch):
     prices = {1: 10.0, 2: 11.0, 3: 12.0, 4: -1.0}
     rows = [(-run, day(0), "A", price, f"from {run}", run) for run, price in prices.items()]
@@ -158,7 +229,7 @@ def test_a_replay_counts_no_run_twice_wherever_it_stops(spark, tmp_path, monkeyp
     replay = PriceReplay(spark, folder)
     assert replay.load(raw, runs_per_load=2) == 2
     assert replay.load(raw) == 0
-    assert rows_of(replay.prices.read()) == [("A", day(0), 12.0, "from 3", 1, 3, 3)]
+    assert rows_of(replay.read()) == [("A", day(0), 12.0, "from 3", 1, 3, 3)]
 
 
 def test_refreshed_metrics_always_equal_a_full_computation(spark, tmp_path):
@@ -185,6 +256,28 @@ def test_refreshed_metrics_always_equal_a_full_computation(spark, tmp_path):
     assert january[0] == january[-1]
 
 
+def test_a_new_day_reads_only_the_months_that_its_metrics_look_back_to(spark, tmp_path):
+    def raw(rows, first_seq=0):
+        numbered = [(seq, *row, "bars", 1) for seq, row in enumerate(rows, first_seq)]
+        return frame(spark, numbered, RAW_PRICES)
+
+    series = {
+        "BTC": [10 + math.sin(n) for n in range(182)],
+        "WEEKLY": [None if n % 7 else 10 + math.cos(n) for n in range(182)],
+        "STOPPED": [5, 6, 7],
+    }
+    news = [(day(182), "BTC", 12.0), (day(182), "WEEKLY", 9.0), (day(182), "NEW", 1.0)]
+    store = MetricStore(spark, str(tmp_path), SHORT_SPEC)
+    store.apply(raw(price_rows(series)), "history")
+    # Deliberately corrupted, so that reading the first quarter would fail.
+    for file in tmp_path.glob("last_deliveries/month_key=20240[123]/part-*"):
+        file.write_text("not Parquet")
+
+    store.apply(raw(news, first_seq=1_000), "news")
+    expected = build_metrics(clean_prices(raw([*price_rows(series), *news])), SHORT_SPEC)
+    assert_same_rows(store.read("news").drop("change"), expected)
+
+
 def test_the_analysis_prints_the_figures_of_the_queries_behind_it(spark, data_dir):
     def result(sql):
         return run_sql(data_dir, sql).to_pylist()
@@ -222,6 +315,15 @@ def test_the_analysis_says_so_when_no_window_has_data(spark, tmp_path):
     assert lines[-1].startswith(r"- A\* B: n/a")
 
 
+@pytest.mark.parametrize(("middle", "winner"), [(1, "monthly buying"), (4, "the lump sum")])
+def test_the_analysis_concludes_which_way_of_buying_paid_more(spark, tmp_path, middle, winner):
+    metrics = build_metrics(price_frame(spark, {"BTC": [2, middle, 3]}, date(2024, 1, 31)))
+    summary = reporting.write_summary(metrics, str(tmp_path))
+    reporting.write_analysis(metrics, summary, on_latest_date(metrics), str(tmp_path))
+    conclusion = f"- For each dollar paid in, **{winner}** came out ahead."
+    assert conclusion in report_lines(tmp_path / "written_analysis")
+
+
 def test_csv_reports_keep_symbols_exactly(spark, tmp_path):
     symbols = [" padded ", 'with "quotes", and comma', "two\nlines", "back\\slash", "Ξ"]
     reporting.write_gap_report(price_frame(spark, dict.fromkeys(symbols, [1])), str(tmp_path))
