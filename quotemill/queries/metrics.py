@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.config import MetricSpec
-from quotemill.operators import currencies, ewma, metrics, returns, rolling
+from quotemill.operators import corporate_actions, currencies, ewma, metrics, returns, rolling
+from quotemill.operators.cleaning import clean_prices
 from quotemill.operators.revisions import mark_known_at
 from quotemill.plans.refresh import MetricStore
 from quotemill.queries.inputs import date_span, read_prices, read_raw
@@ -107,3 +108,19 @@ def resolve_quote_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every configured asset's latest price in US dollars, through any chain of quotes."""
     universe = read_table(spark, data_dir, "asset_universe")
     return currencies.resolve_quote_chains(read_prices(spark, data_dir), universe)
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price as traded, restated in the units of its asset's last price."""
+    return corporate_actions.split_adjusted_prices(*_traded_prices_and_actions(spark, data_dir))
+
+
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What 1,000 in each asset became, through its splits and with its dividends reinvested."""
+    return corporate_actions.total_returns(*_traded_prices_and_actions(spark, data_dir))
+
+
+def _traded_prices_and_actions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    notices = read_table(spark, data_dir, "corporate_actions")
+    prices = clean_prices(read_table(spark, data_dir, "unadjusted_prices"))
+    return prices, corporate_actions.effective_actions(notices)

@@ -142,3 +142,50 @@ SELECT asset_symbol,
     CASE WHEN reached = 'USD' THEN len(passed)::INTEGER END AS hops,
     CASE WHEN reached = 'USD' THEN value END AS usd_price
 FROM walks QUALIFY row_number() OVER (PARTITION BY asset_symbol ORDER BY len(passed) DESC) = 1"""
+
+TRADED = """traded AS (
+    SELECT asset_symbol, date, arg_max_null(price, seq) AS price FROM unadjusted_prices
+    WHERE asset_symbol IS NOT NULL AND date IS NOT NULL GROUP BY ALL
+), prices AS (
+    SELECT *, lag(date) OVER (PARTITION BY asset_symbol ORDER BY date) AS previous_date,
+        max(date) OVER (PARTITION BY asset_symbol) AS last_date
+    FROM traded WHERE isfinite(price) AND price > 0
+), actions AS (
+    SELECT asset_symbol AS symbol, ex_date,
+        if(isfinite(split_ratio) AND split_ratio > 0, split_ratio, 1) AS ratio,
+        if(isfinite(cash_dividend) AND cash_dividend > 0, cash_dividend, 0) AS dividend
+    FROM corporate_actions
+    QUALIFY row_number() OVER (PARTITION BY asset_symbol, ex_date ORDER BY action_id DESC) = 1
+)"""
+
+SPLIT_ADJUSTED_PRICES = f"""
+WITH {TRADED}, adjusted AS (
+    SELECT asset_symbol, date, price, coalesce(product(ratio), 1) AS split_factor,
+        price / split_factor AS adjusted_price
+    FROM prices
+    LEFT JOIN actions ON symbol = asset_symbol AND ex_date > date AND ex_date <= last_date
+    GROUP BY asset_symbol, date, price
+)
+SELECT *, adjusted_price / lag(adjusted_price) OVER (PARTITION BY asset_symbol ORDER BY date) - 1
+    AS adjusted_return
+FROM adjusted"""
+
+TOTAL_RETURNS = f"""
+WITH {TRADED}, taken AS (
+    SELECT *, product(ratio) OVER (PARTITION BY asset_symbol, date ORDER BY ex_date) AS held
+    FROM prices
+    LEFT JOIN actions ON symbol = asset_symbol AND ex_date > previous_date AND ex_date <= date
+), steps AS (
+    SELECT asset_symbol, date, price, coalesce(product(ratio), 1) AS ratio,
+        coalesce(sum(held * dividend), 0) AS paid
+    FROM taken GROUP BY ALL
+), holdings AS (
+    SELECT *, 1000 / first(price) OVER history * product(ratio + paid / price) OVER history AS units
+    FROM steps WINDOW history AS (PARTITION BY asset_symbol ORDER BY date)
+), valued AS (
+    SELECT asset_symbol, date, price, coalesce(paid * lag(units) OVER history, 0) AS dividend_cash,
+        units, units * price AS value, value / lag(units * price) OVER history - 1 AS total_return
+    FROM holdings WINDOW history AS (PARTITION BY asset_symbol ORDER BY date)
+)
+SELECT own.*, own.total_return - btc.total_return AS rel_total_return
+FROM valued own LEFT JOIN valued btc ON btc.asset_symbol = 'BTC' AND btc.date = own.date"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.config import BENCHMARK, FIAT_CURRENCIES, MetricSpec
-from quotemill.operators import asset_classes, performance, returns, risk
+from quotemill.operators import asset_classes, performance, returns, risk, rotation
 from quotemill.operators.metrics import last_measures, latest_date, on_latest_date
 from quotemill.plans import reporting
 from quotemill.queries.inputs import read_prices
@@ -32,6 +32,11 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.write_analysis(prices, summary, latest, folder)
 
 
+def winner_rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moving each month into the recent best or worst performers would have earned."""
+    return rotation.backtest_rotation(read_prices(spark, data_dir))
+
+
 def latest_valid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's latest return that can be compared with the benchmark's, per horizon."""
     compared = returns.with_relative_returns(read_prices(spark, data_dir))

@@ -143,3 +143,33 @@ WITH {RETURNS}, {CONFIGURED}, days AS (
 )
 SELECT *, 100 * product(1 + index_return) OVER (PARTITION BY kind ORDER BY date) AS index_level
 FROM days"""
+
+WINNER_ROTATION_BACKTEST = f"""
+WITH {PRICES}, closes AS (
+    SELECT asset_symbol, date_trunc('month', date)::DATE AS month, arg_max(price, date) AS close
+    FROM prices GROUP BY ALL
+), held AS (
+    SELECT formed.*, (formed.month + INTERVAL 1 MONTH)::DATE AS holding_month,
+        sold.close / formed.close - 1 AS earned
+    FROM closes formed LEFT JOIN closes sold
+        ON sold.asset_symbol = formed.asset_symbol AND sold.month = formed.month + INTERVAL 1 MONTH
+    WHERE formed.month < (SELECT max(month) FROM closes)
+), ranked AS (
+    SELECT lookback, holding_month, earned,
+        5 * (row_number() OVER (contest ORDER BY held.close / past.close DESC, held.asset_symbol) - 1)
+            // count(*) OVER contest + 1 AS quintile
+    FROM held JOIN closes past USING (asset_symbol)
+    JOIN (VALUES (1), (3), (6), (12)) spans(lookback)
+        ON lookback = date_diff('month', past.month, held.month)
+    WHERE held.asset_symbol NOT IN ('BTC', 'USD')
+    WINDOW contest AS (PARTITION BY lookback, holding_month)
+), quintiles AS (
+    SELECT lookback, holding_month, quintile::INTEGER AS quintile, count(*) AS members,
+        avg(coalesce(earned, 0)) AS mean_return
+    FROM ranked GROUP BY ALL
+)
+SELECT lookback, holding_month AS month, quintile, members, mean_return,
+    mean_return - earned AS rel_return,
+    1000 * product(1 + mean_return) OVER (PARTITION BY lookback, quintile ORDER BY holding_month)
+        AS value
+FROM quintiles LEFT JOIN (FROM held WHERE asset_symbol = 'BTC') USING (holding_month)"""

@@ -57,6 +57,10 @@ INVESTMENT_PLANS = struct(
 )
 LOAD_RUNS = struct(run_id=LONG, started_at=UTC_TIME, start_arg=STRING, end_arg=STRING, n_days=INT)
 TRADING_CALENDAR = struct(date=DATE, kind=STRING)
+UNADJUSTED_PRICES = struct(seq=LONG, date=DATE, asset_symbol=STRING, price=DOUBLE)
+CORPORATE_ACTIONS = struct(
+    action_id=LONG, asset_symbol=STRING, ex_date=DATE, split_ratio=DOUBLE, cash_dividend=DOUBLE
+)
 
 DIM_DATE = struct(date_key=INT, date=DATE, year=INT, month=INT, day=INT, iso_week=INT, quarter=INT)
 DIM_ASSET = struct(
@@ -77,4 +81,6 @@ INPUT_TABLES = {
     "investment_plans": INVESTMENT_PLANS,
     "load_runs": LOAD_RUNS,
     "trading_calendar": TRADING_CALENDAR,
+    "unadjusted_prices": UNADJUSTED_PRICES,
+    "corporate_actions": CORPORATE_ACTIONS,
 }

@@ -57,6 +57,8 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             for kind, closed in [("crypto", ()), ("fx", (5,)), ("stock", (5, 6)), ("index", (5, 6))]
             if day.weekday() not in closed
         ],
+        "unadjusted_prices": [row[:4] for row in _raw_prices(rng, series)],
+        "corporate_actions": _actions(rng, series),
     }
 
 
@@ -199,6 +201,19 @@ def _plans(rng: random.Random, series: dict[str, dict[date, float]]) -> list[tup
     ]
 
 
+def _actions(rng: random.Random, series: dict[str, dict[date, float]]) -> list[tuple]:
+    def value(*usable: float) -> float | None:
+        return rng.choice(BAD_PRICES if rng.random() < 0.5 else usable)
+
+    symbols = [*series, *["THIN", "HALTED"] * 5, "UNPRICED", None]
+    days = [None, *(START + timedelta(days=n) for n in range(-30, 570, 3))]
+    notices = [
+        (action_id, rng.choice(symbols), rng.choice(days), value(2.0, 0.5, 1.1), value(0.01, 0.2))
+        for action_id in range(900)
+    ]
+    return rng.sample(notices, len(notices))
+
+
 def _runs() -> list[tuple]:
     arguments = [
         ("2024-01-01", "2024-02-29", 5),

@@ -27,8 +27,11 @@ LAZY_QUERIES = [
     "money_weighted_return",
     "portfolio_month_end_value",
     "run_range_coverage",
+    "split_adjusted_prices",
     "ticks_in_benchmark_units",
+    "total_returns",
     "trailing_year_value",
+    "winner_rotation_backtest",
 ]
 
 
@@ -56,17 +59,25 @@ def test_plans_have_no_cross_join_no_python_and_no_global_window(plan_of, name):
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
-def test_all_metrics_share_one_sort_and_the_benchmark_is_broadcast(plan_of):
+def test_all_metrics_share_one_sort_and_the_benchmark_is_broadcast_once(plan_of):
     plan = plan_of("metrics_vs_other_benchmark")
-    own, *benchmark = plan.split("BroadcastExchange")
+    own, benchmark = plan.split("BroadcastExchange")
     assert (own.count("Exchange hashpartitioning"), own.count("Sort [")) == (2, 1)
-    assert benchmark and all("EqualTo(asset_symbol,EUR)" in branch for branch in benchmark)
+    assert "EqualTo(asset_symbol,EUR)" in benchmark
     assert "source" not in plan and "partial_max_by" in own
 
 
 def test_a_body_is_parsed_with_each_schema_at_most_once(plan_of):
     for name in ("ingest_bars", "ingest_ticks", "strict_run_gate"):
-        assert plan_of(name).count("from_json(") == 2
+        assert plan_of(name).count("from_json(StructField(items,") == 2
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_lookups_too_large_to_broadcast_do_not_compute_their_input_again(plan_of):
+    converted = plan_of("prices_in_base_currency")
+    assert (converted.count("FileScan"), converted.count("Exchange hashpartitioning")) == (3, 2)
+    assert "raw_prices" not in converted
+    assert plan_of("ticks_in_benchmark_units").count("FileScan") == 3
 
 
 def test_filters_and_limits_act_before_the_shuffle(plan_of):
@@ -95,9 +106,10 @@ def test_a_salted_join_refuses_keys_that_would_hash_differently(skewed):
         salted_join(skewed, skewed.select(F.col("key").cast("int")), ["key"])
 
 
-def test_a_lookup_is_salted_only_if_it_is_too_large_to_broadcast(spark, skewed, capsys):
-    for size, salted in [(10, False), (10**9, True)]:
-        lookup_join(skewed, spark.range(size).toDF("key"), ["key"], "left").explain()
+def test_a_lookup_is_salted_only_if_it_is_large_and_a_key_is_hot(spark, skewed, capsys):
+    for size, hot_from, salted in [(10, 250, False), (10**9, 250, True), (10**9, 9000, False)]:
+        lookup = spark.range(size).toDF("key")
+        lookup_join(skewed, lookup, ["key"], "left", rows_per_salt=hot_from).explain()
         assert ("_salt" in capsys.readouterr().out) == salted
 
 
