@@ -47,11 +47,14 @@ def with_expected_price(ticks: DataFrame) -> DataFrame:
         .groupBy("asset_symbol", "slot")
         .agg(F.percentile_approx("price", 0.5, 100).alias("level"), F.count("*").alias("ticks"))
     )
-    witnessed = lookup_join(slotted.distinct(), _witnesses(levels), ["asset_symbol", "slot"], "left")
-    by_distance = F.transform(
-        "witnesses", lambda level: F.struct(F.abs(F.log("price") - F.log(level)), level.alias("level"))
-    )
-    return witnessed.select(*ticks.columns, F.sort_array(by_distance)[1].level.alias("expected_price"))
+    keys = ["asset_symbol", "slot"]
+    witnessed = lookup_join(slotted.distinct(), _witnesses(levels), keys, "left")
+
+    def with_distance(level: Column) -> Column:
+        return F.struct(F.abs(F.log("price") - F.log(level)), level.alias("level"))
+
+    second_nearest = F.sort_array(F.transform("witnesses", with_distance))[1]
+    return witnessed.select(*ticks.columns, second_nearest["level"].alias("expected_price"))
 
 
 def learn_deviations(compared: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def score_ticks(
 
 
 def _witnesses(levels: DataFrame) -> DataFrame:
-    """At least two levels for each slot. Its own counts only if it is busy or has too few others."""
+    """At least two levels for each slot. Its own counts only if it is busy or lacks others."""
     timeline = Window.partitionBy("asset_symbol").orderBy("slot")
     usual_gap = F.median("gap").over(Window.partitionBy("asset_symbol"))
     is_outage = F.col("gap") > F.greatest(F.lit(OUTAGE_SLOTS), OUTAGE_GAPS * usual_gap)

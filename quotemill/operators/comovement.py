@@ -115,11 +115,12 @@ def _search(
     """Apply ``per_tile`` to the rows of every tile, sorted by symbol."""
     vectors = vectors.select("asset_symbol", "vector")
     if search.miss_rate:
-        group = ["band", "bucket"]
-        placed = _with_hash_buckets(vectors, search).select("*", F.posexplode("buckets").alias(*group))
+        group, hashed = ["band", "bucket"], _with_hash_buckets(vectors, search)
+        placed = hashed.select("*", F.posexplode("buckets").alias(*group))
         tiles = with_tiles(placed, group, "asset_symbol", search.part_assets)
     else:
-        group, tiles = [], with_cell_tiles(vectors, "asset_symbol", search.reach, search.part_assets)
+        group = []
+        tiles = with_cell_tiles(vectors, "asset_symbol", search.reach, search.part_assets)
     return tiles.groupBy(*group, *TILE).applyInArrow(
         lambda tile: per_tile(tile.sort_by("asset_symbol")), columns
     )

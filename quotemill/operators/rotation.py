@@ -56,7 +56,7 @@ def backtest_rotation(
 
 
 def _holding_months(prices: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
-    """For the ``month`` after each close: the asset's past ``records`` and what it then ``earned``."""
+    """For the ``month`` after each close: the asset's ``records``, and what it ``earned``."""
     history = Window.partitionBy("asset_symbol").orderBy("number")
 
     def close_after(months: int) -> Column:

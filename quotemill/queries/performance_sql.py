@@ -156,8 +156,8 @@ WITH {PRICES}, closes AS (
     WHERE formed.month < (SELECT max(month) FROM closes)
 ), ranked AS (
     SELECT lookback, holding_month, earned,
-        5 * (row_number() OVER (contest ORDER BY held.close / past.close DESC, held.asset_symbol) - 1)
-            // count(*) OVER contest + 1 AS quintile
+        row_number() OVER (contest ORDER BY held.close / past.close DESC, asset_symbol) AS place,
+        5 * (place - 1) // count(*) OVER contest + 1 AS quintile
     FROM held JOIN closes past USING (asset_symbol)
     JOIN (VALUES (1), (3), (6), (12)) spans(lookback)
         ON lookback = date_diff('month', past.month, held.month)

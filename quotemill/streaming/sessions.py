@@ -25,7 +25,8 @@ class FeedSessions(TickSummary):
     it ``continues``, so one stored day is enough to go on from.
 
     Ticks are reduced to one span per slot of ``gap_ms`` first, which bounds every window here by
-    the calendar however busy an asset is. Times beyond the calendar belong to its first or last day.
+    the calendar however busy an asset is. Times beyond the calendar belong to its first or last
+    day.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_ms: int = HOUR_MS) -> None:

@@ -163,14 +163,15 @@ def test_a_resumed_load_mends_the_metrics_of_a_used_warehouse(spark, tmp_path, r
     revised = config_with("revised", [*price_rows(series), revision])
 
     resumed = runs.run_history_load(spark, revised, resume=True).read_metrics()
-    unbroken = runs.run_history_load(spark, replace(revised, storage=Storage.under(f"{tmp_path}/new")))
+    elsewhere = replace(revised, storage=Storage.under(f"{tmp_path}/new"))
+    unbroken = runs.run_history_load(spark, elsewhere)
     assert_same_rows(resumed.drop("ingested_at"), unbroken.read_metrics())
     assert rows_of(resumed.where("daily_return = 1"), "asset_symbol") == [(repriced,)]
 
 
 def test_each_run_takes_its_own_responses_and_an_old_failure_refuses_no_other(spark, tmp_path):
     def response(seq, run_id, closes, status=200):
-        bars = [{"t": 1_704_067_200_000 + n * 86_400_000, "c": close} for n, close in closes.items()]
+        bars = [{"t": 1_704_067_200_000 + n * 86_400_000, "c": c} for n, c in closes.items()]
         return (seq, "bars", "A", status, json.dumps({"results": bars}), run_id, started[1])
 
     started = {run_id: datetime(2024, 1, 3, run_id) for run_id in range(5)}

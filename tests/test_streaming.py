@@ -145,8 +145,8 @@ def test_the_archive_is_read_once_for_withdrawals_and_never_for_a_dead_asset(
             reads.append(rows_of(assets, "asset_symbol"))
             return super().read_archive(assets)
 
-    def rows(seq, symbol, days, price=None):
-        return [(seq + n, day(n), symbol, n + 1.0 if price is None else price, "bars", 1) for n in days]
+    def rows(seq, symbol, days, scale=1.0):
+        return [(seq + n, day(n), symbol, scale * (n + 1), "bars", 1) for n in days]
 
     reads, spec = [], MetricSpec(horizons=(2,), frames=(5,))
     job = CountsReads(spark, str(tmp_path / "job"), spec)
@@ -166,7 +166,8 @@ def test_a_late_benchmark_tick_corrects_its_hour_and_leaves_other_files_alone(
 
     job = HourlyRelativeReturns(spark, str(tmp_path / "job"))
     first, second = datetime(2024, 1, 1), datetime(2024, 1, 1, 1)
-    own = [tick(1, 0.5, 12.0), tick(2, 0, 8.0), tick(3, 0.5, 10.0), tick(4, 1, 4.0), tick(5, 1.5, 2.0)]
+    moves = [(0.5, 12.0), (0, 8.0), (0.5, 10.0), (1, 4.0), (1.5, 2.0)]
+    own = [tick(seq, *move) for seq, move in enumerate(moves)]
     deliver(job, [*own, benchmark(6, 0.5, 3.0)])
     assert rows_of(job.read()) == [("A", first, 0.25, None, None), ("A", second, -0.5, None, None)]
 
@@ -205,8 +206,8 @@ def test_counters_grow_by_each_batch_without_reading_other_months(spark, tmp_pat
     # Deliberately corrupted, so that reading January again would fail.
     (keys_of_january,) = tmp_path.glob("job/seen_keys/run_month=*202401/*/part-*")
     keys_of_january.write_text("not Parquet")
-    second = [(day(40), "A", -1.0, "bars", 7), (None, None, 1.0, None, 7), (day(40), "A", 1.0, None, 8)]
-    deliver(job, [(10 + seq, *row) for seq, row in enumerate(second)])
+    second = [(day(40), "A", -1.0, 7), (None, None, 1.0, 7), (day(40), "A", 1.0, 8)]
+    deliver(job, [(10 + seq, *row, "bars", run) for seq, (*row, run) in enumerate(second)])
     assert rows_of(job.read()) == [(7, 7, 2, 2, 2, 6, 2), (8, 1, 0, 0, 0, 0, 0)]
 
 
