@@ -29,7 +29,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the nearest labelled examples vote toxic. A null or empty text has no such votes."""
+    """Drop what the nearest labelled examples vote toxic. A null or empty text gets no votes."""
     return _keep(docs, recipe.toxicity_model(spark, sf_dir), ~recipe.TOXICITY.is_predicted())
 
 
@@ -50,7 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack every row, repeats included: a row per sequence, with its ids and pieces."""
+    """Tokenise and pack every row, repeats and null texts included, into a row per sequence."""
     return pack_documents(docs, recipe.VOCABULARY)
 
 
