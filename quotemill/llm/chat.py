@@ -1,8 +1,8 @@
 """Formatting conversations as training text with a loss mask, by assembling bytes column-wise.
 
-A turn is ``<|im_start|>``, its role, a newline, its text, ``<|im_end|>`` and a newline. Inside roles
-and texts, a backslash is put behind every ``<`` that precedes a bar or a backslash. No control
-string ``<|...|>`` survives that, and removing those backslashes restores the original.
+A turn is ``<|im_start|>``, its role, a newline, its text, ``<|im_end|>`` and a newline. Inside
+roles and texts, a backslash is put behind every ``<`` that precedes a bar or a backslash. No
+control string ``<|...|>`` survives that, and removing those backslashes restores the original.
 """
 
 import hashlib

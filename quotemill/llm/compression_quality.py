@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -64,8 +65,8 @@ class Dictionaries:
             text = memoryview(rows.row(index))
             count = -(-len(text) // self.spec.window_bytes)
             cuts = [len(text) * part // count for part in range(count + 1)]
-            windows = (text[start:end] for start, end in zip(cuts, cuts[1:]))
-            saved[index] = sum(len(bad.compress(part)) - len(good.compress(part)) for part in windows)
+            for window in (text[start:end] for start, end in pairwise(cuts)):
+                saved[index] += len(bad.compress(window)) - len(good.compress(window))
         return {"saved": saved}
 
 
@@ -126,11 +127,8 @@ def _draw_passages(examples: DataFrame, spec: CompressionSpec) -> list[Row]:
         .select(F.xxhash64("passage").alias("draw"), "fold", "label", "passage")
         .distinct()
     )
-    drawn = [
-        passages.where(F.col("label") == label).orderBy("draw", "fold").take(spec.passages_per_class)
-        for label in LABELS
-    ]
-    return drawn[0] + drawn[1]
+    bad, good = (passages.where(F.col("label") == y).orderBy("draw", "fold") for y in LABELS)
+    return bad.take(spec.passages_per_class) + good.take(spec.passages_per_class)
 
 
 def _train_dictionary(samples: list[bytes], spec: CompressionSpec) -> bytes:

@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams.
 
-Equal sets are collapsed first. Chosen paths then gather the distinct sets into groups of candidates,
-moving only ids and sketches. Just the texts in such groups are read again and compared exactly.
+Equal sets are collapsed first. Chosen paths then gather the distinct sets into groups of
+candidates, moving only ids and sketches. Just the texts in such groups are read again and compared
+exactly.
 """
 
 from dataclasses import dataclass
@@ -65,7 +66,8 @@ def _classes(texts: DataFrame, spec: JoinSpec) -> DataFrame:
     distinct = join_ids(embedded, copies.where("doc_id != set_id"), "doc_id", "left_anti")
 
     members = _members(texts, connected_components(candidate_links(distinct, spec.paths)), copies)
-    shingles = measure_text("text", partial(_shingle, width=spec.shingle_words), "shingles array<long>")
+    shingle = partial(_shingle, width=spec.shingle_words)
+    shingles = measure_text("text", shingle, "shingles array<long>")
     shingled = stage(members.withColumns(shingles).drop("text"))
     links = stage(count_links(shingled, spec.paths.threshold, spec.block_rows))
 
@@ -84,8 +86,10 @@ def _classes(texts: DataFrame, spec: JoinSpec) -> DataFrame:
 
 def _copies(embedded: DataFrame) -> DataFrame:
     """For documents that share their set: the smallest id that has it, and how many do."""
-    sets = embedded.groupBy(DIGEST).agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
     digests = embedded.select("doc_id", *DIGEST)
+    sets = digests.groupBy(DIGEST).agg(
+        F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
+    )
     shared = lookup_join(digests, stage(sets.where("copies > 1")), DIGEST, spread_by="doc_id")
     return stage(shared.drop(*DIGEST))
 
@@ -100,8 +104,8 @@ def _members(texts: DataFrame, components: DataFrame, copies: DataFrame) -> Data
 
 def _fingerprint(texts: pa.Array, width: int) -> dict[str, object]:
     sets = shingle_sets(texts, width)
-    halves = [np.add.reduceat(part, sets.offsets[:-1]) for part in (sets.values, scramble(sets.values))]
-    return {**{name: half.view(np.int64) for name, half in zip(DIGEST, halves)}, **embed(sets)}
+    sums = np.add.reduceat([sets.values, scramble(sets.values)], sets.offsets[:-1], axis=1)
+    return dict(zip(DIGEST, sums.view(np.int64))) | embed(sets)
 
 
 def _shingle(texts: pa.Array, width: int) -> dict[str, pa.Array]:

@@ -76,11 +76,9 @@ def sample_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> Sampl
     )
     known = stage(agreed.join(docs.select("doc_id").distinct(), "doc_id").select("doc_id", "label"))
     counts = dict(known.groupBy("label").count().collect())
-    drawn = [
-        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        for label in LABELS
-    ]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    shuffled = [known.where(F.col("label") == y).orderBy(F.xxhash64("doc_id")) for y in LABELS]
+    drawn = shuffled[0].limit(per_class).union(shuffled[1].limit(per_class))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     rows = chosen.groupBy("doc_id", "label").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     return Sample(stage(rows), (counts.get(0, 0), counts.get(1, 0)))
 

@@ -36,6 +36,7 @@ class MixSpec:
 class Mix:
     """The tables that describe a mix.
 
+    - ``documents``: the input, with one row per id.
     - ``sizes``: ``doc_id``, ``source_key`` and ``size``, the words of every document.
     - ``targets``: ``source``, ``source_key``, ``source_size`` and ``target`` of every source.
     - ``segments``: the mix itself. In pass ``epoch``, ``words`` words from word ``start`` of

@@ -24,7 +24,7 @@ ROUNDING = 1e-5
 
 @dataclass(frozen=True)
 class SearchSpec:
-    """A task holds two blocks of about ``block_numbers`` components, and multiplies them in tiles."""
+    """A task holds two blocks of about ``block_numbers`` components, multiplied in tiles."""
 
     k: int = 5
     block_numbers: int = 1 << 20

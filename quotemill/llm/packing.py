@@ -82,10 +82,11 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenise ``doc_id`` and ``text`` rows and pack them, without a shuffle: a row per sequence.
 
-    ``token_ids`` holds the sequence as little-endian unsigned 32-bit ids, without padding, and
-    ``pieces`` tells where each came from. Only a document longer than a sequence is cut, into full
-    pieces and a rest. A null or empty text is the end id alone. Every row is packed, repeated rows
-    and rows without an id too, and other columns are ignored.
+    ``token_ids`` holds the sequence as little-endian unsigned 32-bit ids, without padding.
+    ``doc_ids`` lists its documents, and ``pieces`` tells which part of each lies where. Only a
+    document longer than a sequence is cut, into full pieces and a rest. A null or empty text is the
+    end id alone. Every row is packed, repeated rows and rows without an id too, and other columns
+    are ignored.
 
     Each task packs its rows in the order they come, so pass a stored table: a task that is run
     again then makes the same sequences. Partitions too small to fill the look-ahead are merged,
@@ -104,7 +105,7 @@ def pack_documents(
 
     merged = docs.coalesce(max(1, docs.count() // spec.look_ahead))
     rows = merged.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("task"))
-    return rows.mapInArrow(pack, SEQUENCES)
+    return rows.mapInArrow(pack, SEQUENCES).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each page's record holds, after all pages are written to a WARC archive and read back."""
+    """What each page's record holds, after all are written as a WARC archive and read back."""
     pages = read_corpus_table(spark, data_dir, "pages")
     records = read_records(write_archive(pages, work_folder(spark, "archive")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

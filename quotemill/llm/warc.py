@@ -1,8 +1,8 @@
 """WARC archives with an index, from which chosen records are fetched by byte range.
 
 An archive is a folder: ``records`` holds the ``.warc.gz`` files, ``index`` a Parquet row for each
-record, and ``crawl`` the archive's id and date. Tasks reach the files through PyArrow, so the folder
-may be a shared mount or lie in HDFS, S3 or another store that PyArrow opens.
+record, and ``crawl`` the archive's id and date. Tasks reach the files through PyArrow, so the
+folder may be a shared mount or lie in HDFS, S3 or another store that PyArrow opens.
 """
 
 import uuid

@@ -30,7 +30,7 @@ def turns():
 
 def in_order(turns):
     conversations = {}
-    filled = [(turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in turns]
+    filled = [(n is None, n or 0, role or "", text or "", conv) for conv, n, role, text in turns]
     for *_, role, text, conv_id in sorted(filled, key=lambda row: row[:4]):
         conversations.setdefault(conv_id, []).append((role, text))
     return conversations
@@ -52,7 +52,7 @@ def test_turns_come_back_exactly_and_none_can_be_forged(spark, turns, turns_per_
     parts = formatted.withColumn("turns", chat.read_turns(F.col("text"))).orderBy("part").collect()
     for conv_id, expected in in_order(turns).items():
         own = [part for part in parts if part.conv_id == conv_id]
-        assert [(part.part, part.n_parts) for part in own] == [(n, len(own)) for n in range(len(own))]
+        assert all((part.part, part.n_parts) == (n, len(own)) for n, part in enumerate(own))
         assert [tuple(turn) for part in own for turn in part.turns] == expected
         assert "".join(part.text for part in own).count("<|") == 2 * len(expected)
     assert max(len(part.turns) for part in parts) <= turns_per_part
@@ -73,7 +73,7 @@ def test_digests_do_not_depend_on_how_a_conversation_is_cut(spark, turns, turns_
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_huge_conversation_is_formatted_by_many_tasks(spark):
-    rows = spark.range(5_000).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
+    rows = frame(spark, [(1, turn, "user", "a") for turn in range(5_000)], TURNS)
     tasks = chat.format_conversations(rows).select(F.spark_partition_id()).distinct()
     assert tasks.count() > 1
 

@@ -92,12 +92,16 @@ def test_no_examples_give_even_odds_and_one_label_gives_that_label(spark, traine
 
 @pytest.mark.parametrize(
     ("query", "task", "min_accuracy"),
-    [(queries.quality_scores, recipe.QUALITY, 0.95), (queries.toxicity_scores, recipe.TOXICITY, 0.93)],
+    [
+        (queries.quality_scores, recipe.QUALITY, 0.95),
+        (queries.toxicity_scores, recipe.TOXICITY, 0.93),
+    ],
 )
 def test_held_out_accuracy_on_the_given_documents(spark, corpus_dir, query, task, min_accuracy):
     scored = query(spark, corpus_dir).drop("evidence").toPandas()
     docs, learned_from = task.training_data(spark, corpus_dir)
-    held_out = scored[scored.held_out].merge(spark.read.parquet(f"{corpus_dir}/labels.parquet").toPandas())
+    labels = spark.read.parquet(f"{corpus_dir}/labels.parquet").toPandas()
+    held_out = scored[scored.held_out].merge(labels)
     assert len(scored) == scored.doc_id.nunique() == docs.count()
     assert not set(held_out.doc_id) & {row.doc_id for row in learned_from.collect()}
     assert (held_out.predicted == held_out[task.label]).mean() >= min_accuracy

@@ -30,5 +30,6 @@ def test_slices_cover_all_rows_and_exceed_the_limit_by_one_row_at_most(weights):
 
 def test_a_group_that_spans_batches_comes_out_whole():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 2], [2], [2, 3, 4], [4])]
-    recut = [(rows["key"].to_pylist(), cuts.tolist()) for rows, cuts in whole_groups(batches, ["key"])]
+    groups = whole_groups(batches, ["key"])
+    recut = [(rows["key"].to_pylist(), cuts.tolist()) for rows, cuts in groups]
     assert recut == [([1], [0, 1]), ([2, 2, 2, 3], [0, 3, 4]), ([4, 4], [0, 2])]

@@ -36,9 +36,11 @@ def true_targets(docs):
 def assert_meets_targets(usage, docs):
     sizes, targets = true_targets(docs)
     rows, taken = usage.collect(), Counter()
-    assert sorted(row[:2] for row in rows) == sorted((n, len(words_of(text))) for n, _, text in docs)
+    expected = sorted((doc_id, len(words_of(text))) for doc_id, _, text in docs)
+    assert sorted(row[:2] for row in rows) == expected
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = row.target / (row.source_size or 1)
         assert math.floor(epochs) * row.size <= row.taken <= math.ceil(epochs) * row.size
         taken[row.source] += row.taken

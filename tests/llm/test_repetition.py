@@ -20,7 +20,8 @@ def repeated_words(words, n):
 
 def plain_counts(text):
     words, lines = words_of(text), (text or "").split("\n")
-    repeats = [words_of(line) for n, line in enumerate(lines) if words_of(line) and line in lines[:n]]
+    seen_before = [words_of(line) for n, line in enumerate(lines) if line in lines[:n]]
+    repeats = list(filter(None, seen_before))
     return {
         "n_words": len(words),
         "word_chars": len("".join(words)),

@@ -49,7 +49,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
         "http://net/": ("net", "/", "net/", "block"),
         "http://planet/": ("planet", "/", None, "allow"),
         "http://u@a.net:80/": ("u@a.net:80", "/", None, "allow"),
-        "://example.com/de/\n://b.org/fr/": ("example.com", "/de/\n://b.org/fr/", "example.com/de/", "block"),
+        "://example.com/de/\n://b": ("example.com", "/de/\n://b", "example.com/de/", "block"),
         "ftp://É.ORG/fr/#": ("É.org", "/fr/", "org/fr/", "allow"),
         "http://a.org/" + "é" * 50_000: ("a.org", "/" + "é" * 50_000, None, "allow"),
     }
@@ -61,7 +61,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
 
 def test_a_rule_outranks_the_model_and_blocking_wins_a_tie(spark):
     pages = frame(spark, [(f"http://{host}.test/",) for host in "abcc"], "url string")
-    clashing = pages.withColumns(dict.fromkeys(["host", "verdict", "block_probability"], F.lit("mine")))
+    names = ["host", "verdict", "block_probability"]
+    clashing = pages.withColumns(dict.fromkeys(names, F.lit("mine")))
     rules = [UrlRule("allow", "a.test"), UrlRule("allow", "b.test"), UrlRule("block", "b.test")]
     verdicts = rows_of(judge_urls(clashing, rules, constant_model(1.0)), "host", "verdict")
     assert [verdict for _, verdict in verdicts] == ["allow", "block", "block", "block"]
