@@ -1,33 +1,36 @@
 """Finding the sets that may be similar, by splitting them along randomly chosen paths.
 
 The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join"
-(2018). A set is embedded as its MinHash tokens. A bucket samples one over the threshold of the token
-positions on average, and its sets go on to one child for each, by the token they hold there. A pair
-at the threshold thus meets again in one child on average, while less similar pairs soon part.
+(2018). A set is embedded as its MinHash tokens. A bucket samples one over the threshold of the
+token positions on average, and its sets go on to one child for each, by the token they hold there.
+A pair at the threshold thus meets again in one child on average, while less similar pairs soon
+part.
+
+Spark splits the buckets until each fits into a task, and the task takes the recursion from there.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import count
+from functools import cached_property, partial, reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.columnar import Ragged, as_binary, as_bytes, owners, scramble, whole_groups
-from quotemill.llm.forests import smallest_connected
-from quotemill.llm.frames import spread
+from quotemill.functions.arrays import as_matrix, smallest_connected
+from quotemill.llm.columnar import Ragged, offsets_of, owners, scramble, whole_groups
+from quotemill.llm.frames import join_ids, spread
 from quotemill.llm.shingles import min_hashes
 from quotemill.operators.joins import lookup_join
 from quotemill.sources.scratch import stage
 
 TOKENS = 128
 BITS = 64
-EMBEDDING = "tokens array<int>, sketch binary, bits long"
-EXPECTED_DEPTH = 4
+EMBEDDING = "tokens array<int>, bits long"
+PLANNED_DEPTH = 4
 SKETCH_SHARE_OF_MISSES = 0.1
 COIN_SIDES = 1 << 20
 
@@ -36,12 +39,14 @@ COIN_SIDES = 1 << 20
 class PathSpec:
     """A pair at ``threshold`` is found with probability ``recall``, a closer one more surely.
 
-    Buckets of at most ``bucket_rows`` sets are searched by brute force.
+    A task takes buckets of at most ``task_rows`` sets, and searches those of at most
+    ``bucket_rows`` by brute force.
     """
 
     threshold: float = 0.8
     recall: float = 0.9999
     bucket_rows: int = 512
+    task_rows: int = 32_768
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -55,14 +60,14 @@ class PathSpec:
         odds = [math.comb(TOKENS, n) * hit**n * miss ** (TOKENS - n) for n in range(TOKENS + 1)]
         return np.array(odds)
 
-    @property
+    @cached_property
     def min_agreement(self) -> int:
         """How many tokens must agree for a pair to be checked exactly."""
         allowed = SKETCH_SHARE_OF_MISSES * (1 - self.recall)
         return int(np.searchsorted(np.cumsum(self.agreement_odds), allowed, side="right"))
 
     def parting_odds(self, depth: int) -> np.ndarray:
-        """By tokens in agreement, the probability that a run parts a pair within ``depth`` splits."""
+        """By tokens in agreement, how likely a run parts a pair within ``depth`` splits."""
         shared = np.arange(TOKENS + 1) / TOKENS
         extra, children = math.modf(1 / self.threshold)
         parted = np.zeros(TOKENS + 1)
@@ -73,58 +78,64 @@ class PathSpec:
         return parted
 
     def runs_needed(self, missed: np.ndarray, depth: int) -> int:
-        """The further runs of this depth that bring the ``missed`` pairs down to the target."""
+        """The further runs of this depth that bring ``missed`` down to half of what is allowed."""
         parted = self.parting_odds(depth)
-        return next(runs for runs in count() if missed @ parted**runs <= 1 - self.recall)
+        return next(runs for runs in count() if missed @ parted**runs <= (1 - self.recall) / 2)
 
 
 def embed(sets: Ragged) -> dict[str, object]:
-    """The ``EMBEDDING`` columns: all tokens, a byte of each, and a bit of the first ``BITS``."""
-    tokens = min_hashes(sets, TOKENS)
-    sketches = scramble(tokens.astype(np.uint64)).astype(np.uint8)
+    """The ``EMBEDDING`` columns: all tokens, and one bit of each of the first ``BITS``."""
+    tokens = min_hashes(sets, TOKENS).view(np.int32)
     offsets = np.arange(len(tokens) + 1, dtype=np.int32) * TOKENS
     return {
-        "tokens": pa.ListArray.from_arrays(offsets, tokens.view(np.int32).ravel()),
-        "sketch": as_binary(Ragged(sketches.ravel(), offsets)),
-        "bits": np.packbits(sketches[:, :BITS] & 1, axis=1).view(np.int64).ravel(),
+        "tokens": pa.ListArray.from_arrays(offsets, tokens.ravel()),
+        "bits": np.packbits(_sketches(tokens[:, :BITS]) & 1, axis=1).view(np.int64).ravel(),
     }
 
 
 def candidate_links(sets: DataFrame, spec: PathSpec) -> DataFrame:
-    """``node`` and ``root`` links that connect similar sets, from ``doc_id`` and ``EMBEDDING`` rows.
+    """``doc_id`` and ``root`` links that connect similar sets, from rows with an ``EMBEDDING``.
 
-    The links form stars, never all pairs of a bucket. Runs are made side by side, and are repeated
-    until the depths that they reached imply the target recall.
+    The links form stars, never all pairs of a bucket. The first runs, made side by side, are enough
+    for pairs whose buckets end within ``PLANNED_DEPTH`` splits. The sets that went deeper get more
+    runs of their own, until the depths reached imply the target recall for them too.
     """
-    missed, depth, done, links = spec.agreement_odds, EXPECTED_DEPTH, 0, []
+    missed, depth, done, found = spec.agreement_odds, PLANNED_DEPTH, 0, []
     while runs := spec.runs_needed(missed, depth):
-        found, depth = _descend(sets, range(done, done + runs), spec)
+        if len(found) == 1:
+            deep = found[0].where(F.col("depth") > PLANNED_DEPTH).select("doc_id")
+            sets = stage(join_ids(sets, deep, "doc_id", "left_semi"))
+        found.append(stage(_search(sets, range(done, done + runs), spec)))
+        depth = max(PLANNED_DEPTH, found[-1].agg(F.max("depth")).first()[0] or 0)
         missed = missed * spec.parting_odds(depth) ** runs
         done += runs
-        links += found
-    return reduce(DataFrame.union, links)
+    return reduce(DataFrame.union, found).select("doc_id", "root")
 
 
-def _descend(sets: DataFrame, runs: range, spec: PathSpec) -> tuple[list[DataFrame], int]:
-    """Split until every bucket is small or dense. Returns the links and the depth reached.
+def _search(sets: DataFrame, runs: range, spec: PathSpec) -> DataFrame:
+    """``doc_id``, a ``root`` to link it to, and a ``depth`` to which its buckets were split.
 
     Splitting cannot shrink a bucket of near copies, so a dense one is linked as a whole.
     """
     roots = F.array(*[F.xxhash64(F.lit(spec.seed), F.lit(run)) for run in runs])
-    started = sets.withColumn("path", F.explode(roots))
-    nodes = stage(started.select("doc_id", F.explode(_children(spec)).alias("path")))
-    small, links = [], []
+    parents = sets.withColumn("path", F.explode(roots)).withColumn("children", _children(spec))
+    fitting, found = [], []
     for depth in count(1):
-        crowded = stage(nodes.groupBy("path").count().where(F.col("count") > spec.bucket_rows))
+        level = F.lit(depth).alias("depth")
+        nodes = stage(parents.select("doc_id", F.explode("children").alias("path"), level))
+        crowded = stage(nodes.groupBy("path").count().where(F.col("count") > spec.task_rows))
         if crowded.isEmpty():
-            return [*links, _brute_force(reduce(DataFrame.union, small, nodes), sets, spec)], depth
-        placed = lookup_join(nodes, crowded, ["path"], "left", spread_by="doc_id")
-        small.append(placed.where("count IS NULL").select("doc_id", "path"))
+            break
+        placed = stage(lookup_join(nodes, crowded, ["path"], "left", spread_by="doc_id"))
+        fitting.append(placed.where("count IS NULL").select(nodes.columns))
         embedded = placed.where("count IS NOT NULL").join(sets, "doc_id")
-        members = stage(embedded.select("doc_id", "path", "bits", _children(spec).alias("children")))
+        members = stage(embedded.withColumn("children", _children(spec)).drop("tokens", "count"))
         judged = lookup_join(members, stage(_density(members, spec)), ["path"], spread_by="doc_id")
-        links.append(judged.where("dense").select(F.col("doc_id").alias("node"), "root"))
-        nodes = stage(judged.where("NOT dense").select("doc_id", F.explode("children").alias("path")))
+        parents = judged.where("NOT dense")
+        found.append(judged.where("dense").select("doc_id", "root", "depth"))
+        found.append(parents.select("doc_id", "doc_id", F.col("depth") + 1))
+    in_tasks = _search_in_tasks(reduce(DataFrame.union, fitting, nodes), sets, spec)
+    return reduce(DataFrame.union, found, in_tasks)
 
 
 def _children(spec: PathSpec) -> Column:
@@ -150,26 +161,85 @@ def _density(members: DataFrame, spec: PathSpec) -> DataFrame:
     return members.groupBy("path").agg(dense.alias("dense"), F.min("doc_id").alias("root"))
 
 
-def _brute_force(nodes: DataFrame, sets: DataFrame, spec: PathSpec) -> DataFrame:
-    """Compare the sketches inside small buckets. A bucket that several paths lead to counts once."""
-    buckets = nodes.groupBy("path").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
-    distinct = buckets.where(F.size("ids") > 1).groupBy("ids").agg(F.min("path").alias("path"))
-    members = distinct.select("path", F.explode("ids").alias("doc_id"))
-    sketched = spread(members.join(sets.select("doc_id", "sketch"), "doc_id"), "path")
-    link = partial(_link_sketches, min_agreement=spec.min_agreement)
-    return sketched.sortWithinPartitions("path", "doc_id").mapInArrow(link, "node long, root long")
-
-
-def _link_sketches(batches: Iterator[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:
-    for batch, offsets in whole_groups(batches, ["path"]):
-        sketches = as_bytes(batch["sketch"]).values.reshape(-1, TOKENS)
-        bucket_end = offsets[1:][owners(offsets)]
-        rows, left, right = np.arange(len(batch)), [], []
-        for gap in range(1, np.diff(offsets).max()):
-            rows = rows[rows + gap < bucket_end[rows]]
-            equal = (sketches[rows] == sketches[rows + gap]).view(np.uint64)
-            left.append(rows[np.bitwise_count(equal).sum(axis=1) >= min_agreement])
-            right.append(left[-1] + gap)
-        ids = batch["doc_id"].to_numpy()
-        roots = ids[smallest_connected(len(ids), np.concatenate(left), np.concatenate(right))]
-        yield pa.record_batch({"node": ids[ids != roots], "root": roots[ids != roots]})
+def _search_in_tasks(nodes: DataFrame, sets: DataFrame, spec: PathSpec) -> DataFrame:
+    """Hand each bucket to a task. A small one that several paths lead to is searched once."""
+    ids = F.sort_array(F.collect_list("doc_id"))
+    buckets = nodes.groupBy("path", "depth").agg(ids.alias("ids"))
+    own_splits = F.when(F.size("ids") > spec.bucket_rows, F.col("path"))
+    distinct = buckets.where(F.size("ids") > 1).groupBy("ids", "depth", own_splits)
+    members = distinct.agg(F.min("path").alias("bucket")).select(
+        "bucket", "depth", F.explode("ids").alias("doc_id")
+    )
+    embedded = spread(members.join(sets.select("doc_id", "tokens"), "doc_id"), "bucket")
+    return embedded.sortWithinPartitions("bucket", "doc_id").mapInArrow(
+        partial(_search_buckets, spec=spec), "doc_id long, root long, depth int"
+    )
+
+
+def _search_buckets(batches: Iterator[pa.RecordBatch], spec: PathSpec) -> Iterator[pa.RecordBatch]:
+    for batch, offsets in whole_groups(batches, ["bucket"]):
+        ids, paths, depths = (batch[name].to_numpy() for name in ("doc_id", "bucket", "depth"))
+        recursion = _Recursion(as_matrix(batch["tokens"]), depths.copy(), spec)
+        for start, end in pairwise(offsets):
+            recursion.descend(np.arange(start, end), abs(int(paths[start])), depths[start])
+        roots = ids[smallest_connected(len(ids), *recursion.linked_rows())]
+        found = pa.record_batch({"doc_id": ids, "root": roots, "depth": recursion.depths})
+        yield found.filter((ids != roots) | (recursion.depths > PLANNED_DEPTH))
+
+
+class _Recursion:
+    """Splits buckets of rows of ``tokens`` down to small or dense ones, noting each row's depth."""
+
+    def __init__(self, tokens: np.ndarray, depths: np.ndarray, spec: PathSpec) -> None:
+        self.depths = depths
+        self._tokens = tokens
+        self._sketches = _sketches(tokens)
+        self._spec = spec
+        self._small = [np.empty(0, np.int64)]
+        self._dense: list[np.ndarray] = []
+
+    def descend(self, rows: np.ndarray, path: int, depth: int) -> None:
+        if len(rows) <= self._spec.bucket_rows:
+            self._small.append(rows)
+        elif self._is_dense(rows):
+            self._dense.append(rows)
+        else:
+            self.depths[rows] = np.maximum(self.depths[rows], depth + 1)
+            draw = np.random.default_rng(path)
+            branches = int(1 / self._spec.threshold + draw.random())
+            for position in draw.integers(TOKENS, size=branches):
+                for child in _sharing(rows, self._tokens[rows, position]):
+                    self.descend(child, draw.integers(1 << 62), depth + 1)
+
+    def linked_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        """A chain through each dense bucket, and the pairs of small ones whose sketches agree."""
+        left = [rows[:-1] for rows in [self._small[0], *self._dense]]
+        right = [rows[1:] for rows in [self._small[0], *self._dense]]
+        sizes = np.array([len(rows) for rows in self._small])
+        rows, offsets = np.concatenate(self._small), offsets_of(sizes)
+        sketches, bucket_end = self._sketches[rows], offsets[1:][owners(offsets)]
+        places = np.arange(len(rows))
+        for gap in range(1, sizes.max()):
+            places = places[places + gap < bucket_end[places]]
+            equal = (sketches[places] == sketches[places + gap]).view(np.uint64)
+            agreeing = places[np.bitwise_count(equal).sum(axis=1) >= self._spec.min_agreement]
+            left.append(rows[agreeing])
+            right.append(rows[agreeing + gap])
+        return np.concatenate(left), np.concatenate(right)
+
+    def _is_dense(self, rows: np.ndarray) -> bool:
+        biases = 2 * (self._sketches[rows] & 1).mean(axis=0) - 1
+        return biases @ biases >= self._spec.min_agreement
+
+
+def _sharing(rows: np.ndarray, tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """The groups of two or more rows that hold the same token."""
+    order = np.argsort(tokens, kind="stable")
+    _, starts, sizes = np.unique(tokens[order], return_index=True, return_counts=True)
+    for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
+        yield rows[order[start : start + size]]
+
+
+def _sketches(tokens: np.ndarray) -> np.ndarray:
+    """A byte for each token, which is four times quicker to compare."""
+    return scramble(tokens.astype(np.uint64)).astype(np.uint8)

@@ -1,9 +1,9 @@
 """The exact Jaccard links inside groups of candidates, counted in tiles that emit no pairs.
 
-Sets ``A`` and ``B`` reach the threshold ``t`` when they differ in at most ``(1 - t) / (1 + t)`` times
-``|A| + |B|`` shingles. That distance is the same between their differences from any third set. A
-large group is therefore reduced to differences from its core, the shingles that most members hold.
-Members within their own half of the allowance are all linked to each other by the triangle
+Sets ``A`` and ``B`` reach the threshold ``t`` when they differ in at most ``(1 - t) / (1 + t)``
+times ``|A| + |B|`` shingles. That distance is the same between their differences from any third
+set. A large group is therefore reduced to differences from its core, the shingles that most members
+hold. Members within their own half of the allowance are all linked to each other by the triangle
 inequality, so a mass of near copies is counted without being compared.
 """
 
@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import smallest_connected
 from quotemill.llm.columnar import Ragged, offsets_of, owners, whole_groups
-from quotemill.llm.forests import smallest_connected
 from quotemill.llm.frames import each_below, spread
 from quotemill.operators.joins import lookup_join
 from quotemill.sources.scratch import stage
@@ -64,11 +64,11 @@ def _reduce_to_differences(members: DataFrame, allowance: Fraction) -> DataFrame
     cores = stage(usual.groupBy("group").agg(F.collect_list("shingle").alias("core")))
     core = F.coalesce("core", F.array())
     difference = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
-    distance = F.size("shingles").cast("long")
+    distance, allowed = F.size("shingles").cast("long"), F.col("size") * allowance.numerator
     return (
         lookup_join(members, cores, ["group"], "left", spread_by="doc_id")
         .select("group", "doc_id", "copies", "size", difference.alias("shingles"))
-        .withColumn("close", distance * allowance.denominator <= F.col("size") * allowance.numerator)
+        .withColumn("close", distance * allowance.denominator <= allowed)
     )
 
 
@@ -82,11 +82,12 @@ def _split_around_core(members: DataFrame, block_rows: int) -> tuple[DataFrame,
         F.min(F.when(close, F.col("doc_id"))).alias("root"),
     )
     placed = lookup_join(members, stage(layout), ["group"], spread_by="doc_id")
-    draw, far_blocks, close_blocks = F.xxhash64("doc_id"), F.col("far_blocks"), F.col("close_blocks")
-    block = F.when(close, far_blocks + F.pmod(draw, close_blocks)).otherwise(F.pmod(draw, far_blocks))
+    far_blocks, close_blocks = F.col("far_blocks"), F.col("close_blocks")
+    far_block = F.pmod(F.xxhash64("doc_id"), far_blocks)
+    close_block = far_blocks + F.pmod(F.xxhash64("doc_id"), close_blocks)
     tiles = (
         placed.where(far_blocks > 0)
-        .withColumn("block", block)
+        .withColumn("block", F.when(close, close_block).otherwise(far_block))
         .withColumn("other", each_below(far_blocks + F.when(close, 0).otherwise(close_blocks)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
@@ -125,7 +126,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], allowance: Fraction) -> Itera
 
 
 def _distances(sets: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sizes of the symmetric differences, by multiplying 0/1 matrices of the shared shingles."""
+    """The sizes of the symmetric differences, from products of 0/1 matrices of shingles."""
     _, kinds, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     is_shared = holders > 1
     shared = is_shared[kinds]
