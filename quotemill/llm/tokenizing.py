@@ -1,22 +1,22 @@
 """Token ids for columns of text, from a ``tokenizers`` vocabulary file."""
 
 import os
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quotemill.llm.columnar import Ragged, as_binary, as_bytes, offsets_of
+from quotemill.llm.columnar import Ragged, as_binary, as_bytes, hash_spans, offsets_of
 
 TOKEN = np.dtype("<u4")
 WORDS_PER_CALL = 512
 MEMO_BYTES = 128 << 20
-MEMO_ENTRY_BYTES = 120
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,60 @@ class Vocabulary:
     drops_white_space: bool = False
 
 
+class Shelf:
+    """Byte strings by number. It starts with an empty one, and grows without moving the others."""
+
+    def __init__(self) -> None:
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, items: pa.Array) -> None:
+        values, offsets = as_bytes(items)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).tobytes())
+        self._data += values.data
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        items = pa.Array.from_buffers(pa.large_binary(), len(self._offsets) - 1, buffers)
+        return items.take(numbers)
+
+
+class WordMemo:
+    """The token ids of the words seen so far, found by hash and confirmed by their bytes."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = Shelf(), Shelf()
+        # The empty word stands under the highest hash, so that every search ends at an entry.
+        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self._numbers = np.zeros(1, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._numbers))
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``words``. Those that are new go through ``encode`` and are kept."""
+        data, offsets = as_bytes(words)
+        hashes = hash_spans(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        words, hashes = words.take(order), hashes[order]
+        places = np.searchsorted(self._hashes, hashes)
+        numbers = self._numbers[places]
+        new = np.flatnonzero(pc.not_equal(self._words.take(numbers), words.cast(pa.large_binary())))
+
+        numbers[new] = len(self._numbers) + np.arange(len(new))
+        for start in range(0, len(new), WORDS_PER_CALL):
+            chunk = words.take(new[start : start + WORDS_PER_CALL])
+            self._ids.extend(encode(chunk))
+            self._words.extend(chunk)
+        self._hashes = np.insert(self._hashes, places[new], hashes[new])
+        self._numbers = np.insert(self._numbers, places[new], numbers[new])
+        return self._ids.take(numbers[np.argsort(order)])
+
+
 class Encoder:
     """Encodes texts inside tasks. The file is read where the job starts, and broadcast."""
 
@@ -40,9 +94,7 @@ class Encoder:
         path = Path(os.environ.get("TOKENIZER_DIR", ""), vocabulary.file)
         self.vocabulary = vocabulary
         # A Python worker keeps a broadcast value between tasks, and with it what is cached inside.
-        self._cache: Broadcast = spark.sparkContext.broadcast(
-            {"definition": path.read_text(encoding="utf-8"), "memo": {}, "memo_bytes": 0}
-        )
+        self._cache = spark.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text, followed by the end id. A null text counts as empty."""
@@ -73,24 +125,18 @@ class Encoder:
     def _encode_by_words(self, texts: pa.Array) -> Ragged:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        memo = self._memo_with(distinct)
-        ids = as_bytes(pa.array([memo[word] for word in distinct], pa.binary()).take(words.indices))
+        cache = self._cache.value
+        if "memo" not in cache or cache["memo"].nbytes > MEMO_BYTES:
+            cache["memo"] = WordMemo()
+        of_distinct = cache["memo"].ids_of(words.dictionary, self._encode_words)
+        ids = as_bytes(of_distinct.take(words.indices))
         offsets = ids.offsets[split.offsets.to_numpy()] // TOKEN.itemsize
         return Ragged(ids.values.view(TOKEN), offsets)
 
-    def _memo_with(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of recent words, these among them. A full memo starts again."""
-        cache = self._cache.value
-        if cache["memo_bytes"] > MEMO_BYTES:
-            cache.update(memo={}, memo_bytes=0)
-        memo = cache["memo"]
-        new = [word for word in words if word not in memo]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            chunk = new[start : start + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(chunk))
-            ids = as_binary(Ragged(np.array(encoded.ids, TOKEN), offsets_of(lengths)))
-            memo.update(zip(chunk, ids.to_numpy(zero_copy_only=False)))
-            cache["memo_bytes"] += ids.nbytes + sum(map(len, chunk)) + MEMO_ENTRY_BYTES * len(chunk)
-        return memo
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """One text of many words is encoded much faster than the words one by one."""
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        encoded = self._tokenizer.encode(text, add_special_tokens=False)
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        firsts = np.searchsorted([start for start, _ in encoded.offsets], word_starts)
+        return as_binary(Ragged(np.array(encoded.ids, TOKEN), firsts))
