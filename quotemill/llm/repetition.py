@@ -30,13 +30,17 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 @dataclass(frozen=True)
 class RepetitionRules:
-    """What a text must meet to be kept. Shares are of the characters in its words."""
+    """What a text must meet to be kept. Shares are of the characters in its words.
+
+    The limits for lines and for five words or more follow Rae et al., "Scaling language models"
+    (2021). Those for n-grams are doubled, because the first occurrence counts here as well.
+    """
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
-    max_line_share: float = 0.3
+    max_line_share: float = 0.2
     max_ngram_shares: Mapping[int, float] = field(
-        default_factory=lambda: {2: 0.7, 5: 0.5, 7: 0.45, 10: 0.4}
+        default_factory=lambda: {3: 0.5, 5: 0.3, 7: 0.26, 10: 0.2}
     )
 
 

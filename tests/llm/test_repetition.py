@@ -29,7 +29,7 @@ def plain_counts(text):
         "n_dup_lines": len(repeats),
         "dup_line_chars": len("".join(sum(repeats, []))),
         "n_repeat_words": len(repeated_words(words, 3)),
-        **{f"dup_{n}gram_chars": len("".join(repeated_words(words, n))) for n in (2, 5, 7, 10)},
+        **{f"dup_{n}gram_chars": len("".join(repeated_words(words, n))) for n in (3, 5, 7, 10)},
     }
 
 
