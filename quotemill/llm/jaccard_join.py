@@ -63,7 +63,8 @@ def _classes(texts: DataFrame, spec: JoinSpec) -> DataFrame:
     fingerprint = measure_text("text", partial(_fingerprint, width=spec.shingle_words), declared)
     embedded = stage(texts.withColumns(fingerprint).drop("text"))
     copies = _copies(embedded)
-    distinct = join_ids(embedded, copies.where("doc_id != set_id"), "doc_id", "left_anti")
+    surplus = copies.where("doc_id != set_id")
+    distinct = join_ids(embedded.drop(*DIGEST), surplus, "doc_id", "left_anti")
 
     members = _members(texts, connected_components(candidate_links(distinct, spec.paths)), copies)
     shingle = partial(_shingle, width=spec.shingle_words)
