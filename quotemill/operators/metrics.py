@@ -1,5 +1,7 @@
 """The metrics table, for every day or for each asset's last day alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +32,14 @@ def build_metrics(prices: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFra
     )
 
 
-def last_measures(returns: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
+def last_measures(
+    returns: DataFrame, spec: MetricSpec = DEFAULT_SPEC, also: Sequence[Column] = ()
+) -> DataFrame:
     """Each asset's last row, with the volatility that ``build_metrics`` would give it.
 
     If the benchmark's daily return is among the columns, the correlations are added too. Only the
-    last frames are aggregated, which is far cheaper than rolling through the history.
+    last frames are aggregated, which is far cheaper than rolling through the history. ``also``
+    holds further aggregates over an asset's rows, to compute in the same pass.
     """
     history = asset_history()
     rows_after = F.count("*").over(whole(history)) - F.row_number().over(history)
@@ -53,7 +58,7 @@ def last_measures(returns: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFr
             for n, name in zip(spec.frames, spec.correlations)
         ]
     numbered = returns.withColumn("_rows_after", rows_after)
-    return numbered.groupBy("asset_symbol").agg(*last, *statistics)
+    return numbered.groupBy("asset_symbol").agg(*last, *statistics, *also)
 
 
 def latest_date(rows: DataFrame) -> Column:

@@ -10,11 +10,8 @@ from quotemill.config import BASE_CURRENCY, DEFAULT_SPEC, MetricSpec
 from quotemill.functions.windows import asset_history, so_far
 
 
-def latest_valid_returns(metrics: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per horizon and rival, the latest return that can be compared with the benchmark's.
-
-    One asset's dates may differ between horizons, and rivals' dates from each other.
-    """
+def latest_comparisons(spec: MetricSpec = DEFAULT_SPEC) -> Column:
+    """An aggregate over one asset's rows: per horizon, its latest return that has a comparison."""
 
     def latest(horizon: int) -> Column:
         relative = F.col(spec.relative_column(horizon))
@@ -26,9 +23,19 @@ def latest_valid_returns(metrics: DataFrame, spec: MetricSpec = DEFAULT_SPEC) ->
             F.max_by(relative, valid_date).alias("rel_return"),
         )
 
-    horizons = F.array(*map(latest, spec.horizons)).alias("horizons")
-    per_asset = metrics.where(is_rival(spec)).groupBy("asset_symbol").agg(horizons)
-    rows = per_asset.select("asset_symbol", F.inline("horizons")).where(F.col("date").isNotNull())
+    return F.array(*map(latest, spec.horizons)).alias("comparisons")
+
+
+def latest_valid_returns(metrics: DataFrame, spec: MetricSpec = DEFAULT_SPEC) -> DataFrame:
+    """Per horizon and rival, the latest return that can be compared with the benchmark's.
+
+    One asset's dates may differ between horizons, and rivals' dates from each other. Rows that
+    already are one per asset, with its ``latest_comparisons``, are spared the aggregate.
+    """
+    rivals = metrics.where(is_rival(spec))
+    if "comparisons" not in rivals.columns:
+        rivals = rivals.groupBy("asset_symbol").agg(latest_comparisons(spec))
+    rows = rivals.select("asset_symbol", F.inline("comparisons")).where(F.col("date").isNotNull())
     return rows.select("window", "asset_symbol", "date", "asset_return", "rel_return")
 
 

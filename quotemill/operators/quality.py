@@ -59,12 +59,13 @@ def non_positive_prices(raw: DataFrame) -> DataFrame:
     return flagged.fillna({"loses_day": False})
 
 
-def day_counts(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """What each asset and day contributes to the quality counts. Batches of these add up."""
+def day_counts(raw: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """What each asset and day contributes to the quality counts, and the aggregates ``also``."""
     return raw.groupBy(*by, "date", "asset_symbol").agg(
         F.count("*").alias("total_rows"),
         F.count_if(_is_missing(raw, "price")).alias("null_price"),
         F.count_if(F.col("price") <= 0).alias("non_positive_prices"),
+        *also,
     )
 
 
@@ -90,7 +91,11 @@ def quality_counts(
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """The five metrics as rows, in report order. Both rows of a repeated pair count."""
-    return quality_counts(day_counts(raw)).unpivot([], list(QUALITY_METRICS), "metric", "value")
+    return report_of_counts(day_counts(raw))
+
+
+def report_of_counts(days: DataFrame) -> DataFrame:
+    return quality_counts(days).unpivot([], list(QUALITY_METRICS), "metric", "value")
 
 
 def missing_days(rows: DataFrame, group: str = "asset_symbol", day: str = "date") -> DataFrame:

@@ -9,8 +9,8 @@ from quotemill.sources.files import write_csv_report, write_text_report
 from quotemill.sources.scratch import checkpoint
 
 
-def write_quality_report(raw: DataFrame, folder: str) -> DataFrame:
-    return write_csv_report(quality.quality_report(raw), folder, "data_quality_report")
+def write_quality_report(report: DataFrame, folder: str) -> DataFrame:
+    return write_csv_report(report, folder, "data_quality_report")
 
 
 def write_gap_report(raw: DataFrame, folder: str) -> DataFrame:

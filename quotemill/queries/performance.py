@@ -8,8 +8,7 @@ from quotemill.operators import asset_classes, performance, returns, risk, rotat
 from quotemill.operators.metrics import last_measures, latest_date, on_latest_date
 from quotemill.plans import reporting
 from quotemill.queries.inputs import read_prices
-from quotemill.session import run_together
-from quotemill.sources.scratch import checkpoint, stage, work_folder
+from quotemill.sources.scratch import checkpoint, work_folder
 from quotemill.sources.tables import read_table
 
 MONTH_SPEC = MetricSpec(horizons=(30,), frames=(30,))
@@ -23,13 +22,11 @@ def best_worst_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Markdown analysis; returns each figure that it prints."""
-    prices, folder = stage(read_prices(spark, data_dir)), work_folder(spark, "reports")
-    summary, latest = run_together(
-        spark,
-        lambda: reporting.write_summary(returns.with_relative_returns(prices), folder),
-        lambda: _latest_risk(returns.with_benchmark_return(returns.with_daily_return(prices))),
-    )
-    return reporting.write_analysis(prices, summary, latest, folder)
+    prices, folder = read_prices(spark, data_dir), work_folder(spark, "reports")
+    compared = returns.with_compared_returns(prices)
+    assets = checkpoint(last_measures(compared, also=[performance.latest_comparisons()]))
+    summary = reporting.write_summary(assets, folder)
+    return reporting.write_analysis(prices, summary, on_latest_date(assets), folder)
 
 
 def winner_rotation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ KNOWN_AT = date(2024, 7, 1)
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data quality report: nulls, duplicates and non-positive prices before cleaning."""
-    return reporting.write_quality_report(read_raw(spark, data_dir), work_folder(spark, "reports"))
+    report = quality.quality_report(read_raw(spark, data_dir))
+    return reporting.write_quality_report(report, work_folder(spark, "reports"))
 
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
