@@ -1,7 +1,7 @@
 """Toxicity by the votes of the nearest labelled examples under exact TF-IDF cosine.
 
 A few words make a text toxic, and among all its words they hardly move a cosine. The vectors
-therefore span only the terms whose presence depends significantly on the label.
+therefore span only the terms whose presence depends on the label, both surely and strongly.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.block_max import BlockMaxIndex
@@ -26,6 +26,8 @@ DISTANCE_FLOOR = 0.1
 DOUBT = 1.0
 COPY_BANDS, COPY_BAND_HASHES, COPY_SHINGLE_WORDS = 6, 2, 5
 
+Counts = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class NeighbourSpec:
@@ -33,16 +35,46 @@ class NeighbourSpec:
 
     The index holds at most ``examples_per_class`` labelled documents of each label over at most
     ``max_terms`` terms, which bounds what is collected and sent to the tasks. A term needs a G
-    statistic of ``min_association`` with the label; chance gives 20 once in 130,000 terms.
+    statistic of ``min_association`` with the label; chance gives 20 once in 130,000 terms. A large
+    sample makes slight leanings of common words that sure, so a term must also be ``min_lift``
+    times as frequent under one label as under the other.
     """
 
     examples_per_class: int = 8_000
     max_terms: int = 4_096
     min_association: float = 20.0
+    min_lift: float = 2.0
     neighbours: int = 15
     folds: int = 5
 
 
+@dataclass(frozen=True)
+class Presence:
+    """In how many toxic examples and in how many of any label terms occur, and out of how many."""
+
+    toxic: Counts
+    texts: Counts
+    all_toxic: Counts
+    all_texts: Counts
+
+    def g_statistic(self, log: Callable[[Counts], Counts]) -> Counts:
+        """The likelihood-ratio statistic against a term being independent of the label."""
+
+        def weigh(*counts: Counts) -> Counts:
+            return sum(count * log(count + 1e-12) for count in counts)
+
+        others, other_toxic = self.all_texts - self.texts, self.all_toxic - self.toxic
+        cells = weigh(self.toxic, self.texts - self.toxic, other_toxic, others - other_toxic)
+        margins = weigh(self.texts, others, self.all_toxic, self.all_texts - self.all_toxic)
+        return 2 * (cells - margins + weigh(self.all_texts))
+
+    def leans(self, lift: float) -> Counts:
+        """Whether a term's share of one label's examples is ``lift`` times that of the other's."""
+        toxic = self.toxic * (self.all_texts - self.all_toxic)
+        clean = (self.texts - self.toxic) * self.all_toxic
+        return (toxic >= lift * clean) | (clean >= lift * toxic)
+
+
 @dataclass(frozen=True)
 class Voters:
     """Indexed examples with their ids and labels. ``idf`` is zero for the terms left out."""
@@ -102,7 +134,8 @@ def train_toxicity_model(
     """Learn from the ``docs`` whose ``doc_id`` has a ``label``: 1 for toxic text and 0 for clean.
 
     Document frequencies are counted over all ``docs``. The calibration sees each example through
-    terms and neighbours that were chosen without its fold. Without examples every score is one half.
+    terms and neighbours that were chosen without its fold. Without examples every score is one
+    half.
     """
     sample = sample_examples(docs, labels, spec.examples_per_class)
     examples = _without_near_copies(sample.rows)
@@ -117,8 +150,9 @@ def train_toxicity_model(
         own = counts.where(included[counts.rows])
         toxic = np.bincount(own.terms, label[own.rows], len(vocabulary))
         texts = np.bincount(own.terms, minlength=len(vocabulary))
-        association = _g_statistic(toxic, texts, label[included].sum(), included.sum(), np.log)
-        chosen_idf = np.where(association >= spec.min_association, idf, 0.0)
+        presence = Presence(toxic, texts, label[included].sum(), included.sum())
+        is_sure = presence.g_statistic(np.log) >= spec.min_association
+        chosen_idf = np.where(is_sure & presence.leans(spec.min_lift), idf, 0.0)
         index = BlockMaxIndex(*own.unit_tf_idf(chosen_idf))
         return Voters(index, chosen_idf, doc_ids, label, spec.neighbours)
 
@@ -130,7 +164,7 @@ def train_toxicity_model(
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """One example of each family of near copies, whose every word would else seem to tell its label.
+    """One example per family of near copies, all of whose words would seem to tell its label.
 
     An example stays if it is the first of its label in each of its MinHash bands.
     """
@@ -157,28 +191,18 @@ def _candidate_terms(
             distinct, terms = np.unique(hashes, return_inverse=True)
             present = tally(rows, terms, len(distinct))
             toxic = present.terms[part["label"].to_numpy()[present.rows] == 1]
-            counted = (np.bincount(held, minlength=len(distinct)) for held in (toxic, present.terms))
+            counted = np.bincount(toxic, minlength=len(distinct)), np.bincount(present.terms)
             yield pa.record_batch([distinct, *counted], ["term", "toxic", "texts"])
 
     partial = examples.mapInArrow(count_texts, "term long, toxic long, texts long")
-    totals = F.sum("toxic"), F.sum("texts"), F.lit(all_toxic), F.lit(all_texts)
-    rated = partial.groupBy("term").agg(_g_statistic(*totals, F.log).alias("association"))
+    presence = Presence(F.sum("toxic"), F.sum("texts"), F.lit(all_toxic), F.lit(all_texts))
+    association = F.when(presence.leans(spec.min_lift), presence.g_statistic(F.log))
+    rated = partial.groupBy("term").agg(association.alias("association"))
     promising = rated.where(F.col("association") >= spec.min_association / 2)
     best = promising.orderBy(F.desc("association"), "term").take(spec.max_terms)
     return np.array(sorted(row.term for row in best), dtype=np.int64)
 
 
-def _g_statistic(toxic, texts, all_toxic, all_texts, log: Callable):
-    """How strongly a term goes with the label, for columns or for arrays of text counts."""
-
-    def spread(*counts):
-        return sum(count * log(count + 1e-12) for count in counts)
-
-    others, other_toxic = all_texts - texts, all_toxic - toxic
-    cells = spread(toxic, texts - toxic, other_toxic, others - other_toxic, all_texts)
-    return 2 * (cells - spread(texts, others, all_toxic, all_texts - all_toxic))
-
-
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.zeros(len(vocabulary), dtype=np.int64)

@@ -12,7 +12,7 @@ from quotemill.llm.block_max import BlockMaxIndex
 from quotemill.llm.compression_quality import train_quality_model
 from quotemill.llm.labelled import Calibration, sample_examples
 from quotemill.llm.terms import count_terms, term_occurrences
-from quotemill.llm.toxicity import train_toxicity_model
+from quotemill.llm.toxicity import Presence, train_toxicity_model
 from tests.llm.support import LABELS, ODD_TEXTS, TEXTS, edited, junk, prose, with_insults
 from tests.support import frame, rows_of
 
@@ -123,6 +123,13 @@ def test_calibration_recovers_known_odds_from_a_balanced_sample():
     assert (fitted.slope, fitted.intercept) == pytest.approx((2, -2 - np.log(9)), abs=0.1)
 
 
+def test_a_slight_leaning_of_a_common_term_is_sure_but_not_strong():
+    toxic, clean = np.array([7_800, 40, 2, 0]), np.array([7_500, 0, 0, 40])
+    presence = Presence(toxic, toxic + clean, all_toxic=8_000, all_texts=16_000)
+    assert (presence.g_statistic(np.log) >= 20).tolist() == [True, True, False, True]
+    assert presence.leans(2).tolist() == [False, True, True, True]
+
+
 def test_terms_are_lower_cased_words_and_their_beginnings():
     vocabulary = np.unique(term_occurrences(pa.array(["über plain"]))[1])
     counts = count_terms(pa.array(["ÜBER—plain, plain", None, "plaid plai"]), vocabulary)
