@@ -86,7 +86,7 @@ def pack_documents(
     ``doc_ids`` lists its documents, and ``pieces`` tells which part of each lies where. Only a
     document longer than a sequence is cut, into full pieces and a rest. A null or empty text is the
     end id alone. Every row is packed, repeated rows and rows without an id too, and other columns
-    are ignored.
+    are ignored. Bytes that are not UTF-8 become replacement characters.
 
     Each task packs its rows in the order they come, so pass a stored table: a task that is run
     again then makes the same sequences. Partitions too small to fill the look-ahead are merged,
@@ -104,7 +104,11 @@ def pack_documents(
             yield from _pack(pieces, spec, first["task"][0].as_py() << SEQUENCE_BITS)
 
     merged = docs.coalesce(max(1, docs.count() // spec.look_ahead))
-    rows = merged.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("task"))
+    rows = merged.select(
+        F.col("doc_id").cast("long"),
+        F.make_valid_utf8("text").alias("text"),
+        F.spark_partition_id().alias("task"),
+    )
     return rows.mapInArrow(pack, SEQUENCES).withColumn("doc_ids", F.col("pieces.doc_id"))
 
 

@@ -120,7 +120,7 @@ class ToxicityModel:
         score of a clean vote. Equally near examples go by id. Input columns with these names are
         replaced.
         """
-        voted = measure_text(text, self._vote, VOTES)
+        voted = measure_text(F.make_valid_utf8(text), self._vote, VOTES)
         score = self.calibration.probability(voted["vote"])
         return docs.withColumns({"score": score, "evidence": voted["evidence"]})
 
@@ -137,6 +137,7 @@ def train_toxicity_model(
     terms and neighbours that were chosen without its fold. Without examples every score is one
     half.
     """
+    docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     sample = sample_examples(docs, labels, spec.examples_per_class)
     examples = _without_near_copies(sample.rows)
     listed = examples.select("doc_id", "label", fold_of("text", spec.folds)).toArrow()

@@ -78,7 +78,7 @@ def write_archive(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = one_row_per_id(pages, "page_id", "html", "url").select(
         F.col("page_id").cast("long"),
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         payload.alias("payload"),
         F.sha1(payload).alias("payload_digest"),
     )
