@@ -1,10 +1,15 @@
 """The exact Jaccard links inside groups of candidates, counted in tiles that emit no pairs.
 
 Sets ``A`` and ``B`` reach the threshold ``t`` when they differ in at most ``(1 - t) / (1 + t)``
-times ``|A| + |B|`` shingles. That distance is the same between their differences from any third
-set. A large group is therefore reduced to differences from its core, the shingles that most members
-hold. Members within their own half of the allowance are all linked to each other by the triangle
-inequality, so a mass of near copies is counted without being compared.
+times ``|A| + |B|`` shingles, so each brings an allowance of its own. That distance is the same
+between their differences from any third set. A large group is therefore reduced to differences from
+its core, the shingles that most members hold, and two kinds of member need no comparison with their
+like:
+
+* ``CLOSE`` ones lie within their allowance of the core, so all of them are linked. That counts a
+  mass of near copies in linear time.
+* ``APART`` ones hold more shingles that no other member has than they are allowed, so no two of
+  them are linked. That clears a mass of texts that only share a long passage.
 """
 
 from collections.abc import Iterator
@@ -14,15 +19,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import smallest_connected
+from quotemill.functions.windows import before, whole
 from quotemill.llm.columnar import Ragged, offsets_of, owners, whole_groups
 from quotemill.llm.frames import each_below, spread
 from quotemill.operators.joins import lookup_join
 from quotemill.sources.scratch import stage
 
+CLOSE, APART, UNDECIDED = range(3)
 TILE = ["group", "low_block", "high_block"]
 MEMBER = ["block", "doc_id", "copies", "size", "shingles"]
 SHINGLES_PER_ROW = 1_024
@@ -48,52 +55,67 @@ def count_links(members: DataFrame, threshold: float, block_rows: int) -> DataFr
     if large_groups.isEmpty():
         return _compare(tiles, allowance)
     reduced = stage(_reduce_to_differences(marked.where("members IS NOT NULL"), allowance))
-    more_tiles, close_links = _split_around_core(reduced, block_rows)
+    more_tiles, close_links = _split_by_kind(reduced, block_rows)
     return _compare(tiles.union(more_tiles), allowance).union(close_links)
 
 
-def _blocks(block_rows: int, counted: Column | bool = True) -> Column:
-    rows = F.when(F.lit(counted), F.ceil((F.size("shingles") + 1) / SHINGLES_PER_ROW))
-    return F.ceil(F.zeroifnull(F.sum(rows)) / block_rows).alias("blocks")
+def _blocks(block_rows: int) -> Column:
+    rows = F.ceil((F.size("shingles") + 1) / SHINGLES_PER_ROW)
+    return F.ceil(F.sum(rows) / block_rows).alias("blocks")
 
 
 def _reduce_to_differences(members: DataFrame, allowance: Fraction) -> DataFrame:
-    """Replace shingles by their difference from the core, at most twice an average member."""
-    held = members.select("group", "members", F.explode("shingles").alias("shingle"))
-    usual = held.groupBy("group", "members", "shingle").count().where("2 * count > members")
-    cores = stage(usual.groupBy("group").agg(F.collect_list("shingle").alias("core")))
+    """Add each member's ``kind``, and replace its shingles by their difference from the core.
+
+    A core is at most twice as long as its group's average member.
+    """
+    held = members.select("group", "members", "doc_id", F.explode("shingles").alias("shingle"))
+    counted = held.groupBy("group", "members", "shingle").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")
+    )
+    telling = stage(counted.where("holders = 1 OR 2 * holders > members"))
+    lone = telling.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("lone"))
+    usual = telling.where("holders > 1").groupBy("group")
+    cores = stage(usual.agg(F.collect_list("shingle").alias("core")))
+
+    def is_allowed(shingles: Column) -> Column:
+        return shingles.cast("long") * allowance.denominator <= F.col("size") * allowance.numerator
+
     core = F.coalesce("core", F.array())
     difference = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
-    distance, allowed = F.size("shingles").cast("long"), F.col("size") * allowance.numerator
-    return (
-        lookup_join(members, cores, ["group"], "left", spread_by="doc_id")
-        .select("group", "doc_id", "copies", "size", difference.alias("shingles"))
-        .withColumn("close", distance * allowance.denominator <= allowed)
+    kind = F.when(is_allowed(F.size("shingles")), CLOSE).when(~is_allowed(F.col("lone")), APART)
+    reduced = lookup_join(members, cores, ["group"], "left", spread_by="doc_id").select(
+        "group", "doc_id", "copies", "size", difference.alias("shingles")
     )
+    return reduced.join(lone, "doc_id", "left").withColumn("kind", kind.otherwise(UNDECIDED))
 
 
-def _split_around_core(members: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Tiles in which each far member faces every other member once, and the links of close ones."""
-    close = F.col("close")
-    layout = members.groupBy("group").agg(
-        _blocks(block_rows, ~close).alias("far_blocks"),
-        _blocks(block_rows, close).alias("close_blocks"),
-        F.sum(F.when(close, F.col("copies"))).alias("close_copies"),
-        F.min(F.when(close, F.col("doc_id"))).alias("root"),
+def _split_by_kind(members: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Tiles in which each pair that must be compared meets once, and the links of close members."""
+    kinds = members.groupBy("group", "kind").agg(
+        _blocks(block_rows), F.sum("copies").alias("all_copies"), F.min("doc_id").alias("root")
+    )
+    in_group = Window.partitionBy("group").orderBy("kind")
+    skipped = F.when(F.col("kind") == UNDECIDED, 0).otherwise(F.col("blocks"))
+    layout = kinds.withColumns(
+        {
+            "first_block": F.zeroifnull(F.sum("blocks").over(before(in_group))),
+            "faced_blocks": F.sum("blocks").over(whole(in_group)) - skipped,
+        }
     )
-    placed = lookup_join(members, stage(layout), ["group"], spread_by="doc_id")
-    far_blocks, close_blocks = F.col("far_blocks"), F.col("close_blocks")
-    far_block = F.pmod(F.xxhash64("doc_id"), far_blocks)
-    close_block = far_blocks + F.pmod(F.xxhash64("doc_id"), close_blocks)
+    placed = lookup_join(members, stage(layout), ["group", "kind"], spread_by="doc_id")
+    first_block, faced = F.col("first_block"), F.col("faced")
+    other = F.when(faced < first_block, faced).otherwise(faced + skipped)
     tiles = (
-        placed.where(far_blocks > 0)
-        .withColumn("block", F.when(close, close_block).otherwise(far_block))
-        .withColumn("other", each_below(far_blocks + F.when(close, 0).otherwise(close_blocks)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
+        placed.where("faced_blocks > 0")
+        .withColumn("block", first_block + F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("faced", each_below("faced_blocks"))
+        .withColumn("low_block", F.least("block", other))
+        .withColumn("high_block", F.greatest("block", other))
     )
-    links = (F.col("close_copies") - F.col("copies")).alias("links")
-    return tiles.select(*TILE, *MEMBER), placed.where(close).select("doc_id", "root", links)
+    links = (F.col("all_copies") - F.col("copies")).alias("links")
+    close = placed.where(F.col("kind") == CLOSE)
+    return tiles.select(*TILE, *MEMBER), close.select("doc_id", "root", links)
 
 
 def _compare(tiles: DataFrame, allowance: Fraction) -> DataFrame:

@@ -46,7 +46,7 @@ def texts():
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 3))
     near = [edited(rng, original, rng.choice([1, 1, 2, 4, 6, 9])) for _ in range(120)]
-    sharing = [f"{passage} {prose(rng, 50)}" for _ in range(60)]
+    sharing = [f"{passage} {prose(rng, rng.choice([3, 6, 8, 10, 50, 50]))}" for _ in range(90)]
     # 100 shingles beside 80 of them are exactly at the threshold, and beside 79 just under it.
     edge = [numbered(f"e{n}_", 0, end) for n in range(40) for end in (104, 84 - n % 2)]
     rows = [*ODD_TEXTS, " one ", "ONE", *[original] * 50, *near, *near[:9], *chain, *sharing, *edge]
@@ -95,7 +95,8 @@ def test_another_threshold_and_shingle_width(spark, texts):
     assert rows_of(found) == true_classes(texts[:150], Fraction(35, 100), 3)
 
 
-def test_close_members_of_a_large_group_are_counted_without_a_comparison(spark, monkeypatch):
+@pytest.mark.parametrize(("own", "linked"), [(12, True), (13, False)])
+def test_a_mass_around_one_passage_is_settled_without_a_comparison(spark, monkeypatch, own, linked):
     compare, compared = exact_links._compare, []
 
     def record(tiles, allowance):
@@ -103,10 +104,10 @@ def test_close_members_of_a_large_group_are_counted_without_a_comparison(spark,
         return compare(tiles, allowance)
 
     monkeypatch.setattr(exact_links, "_compare", record)
-    rows = [(0, n, 1, [*range(100), 1_000 + n]) for n in range(200)]
+    rows = [(0, n, 1, [*range(-100, 0), *range(own * n, own * (n + 1))]) for n in range(200)]
     members = frame(spark, rows, "group long, doc_id long, copies long, shingles array<long>")
     links = exact_links.count_links(members, threshold=0.8, block_rows=16)
-    assert rows_of(links) == [(n, 0, 199) for n in range(200)] and compared == [0]
+    assert rows_of(links) == [(n, 0, 199) for n in range(200) if linked] and compared == [0]
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
