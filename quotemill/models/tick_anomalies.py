@@ -100,7 +100,9 @@ def _witnesses(levels: DataFrame) -> DataFrame:
     is_busy = F.col("ticks") >= BUSY_SLOT_TICKS
     votes = F.collect_list(F.array_repeat("level", F.when(is_busy, 2).otherwise(1)))
     sides = stretch.rowsBetween(-NEIGHBOUR_SLOTS, -1), stretch.rowsBetween(1, NEIGHBOUR_SLOTS)
-    own = F.array_repeat("level", F.when(is_busy | (F.size("others") < 2), 2).otherwise(0))
+    others = F.size("others")
+    own_votes = F.when(is_busy | (others < 2), 2).when(others < NEIGHBOUR_SLOTS, 1).otherwise(0)
+    own = F.array_repeat("level", own_votes)
     return (
         levels.withColumn("gap", F.col("slot") - F.lag("slot").over(timeline))
         .withColumn("is_outage", is_outage)

@@ -208,6 +208,7 @@ def test_bad_prints_at_the_end_are_flagged_but_no_lasting_jump_and_no_return_fro
         "JUMP": [(10, 150, False)] * 3,
         "BUSY_JUMP": [(10, 150, False)] + [(0.1, 150, False)] * 6,
         "OUTAGE": [(180, 150, False)],
+        "SHORT_STRETCH": [(180, 150, False), (10, 15, True), (10, 150, False)],
     }
     rng, rows, planted = np.random.default_rng(11), [], set()
     for symbol, ending in endings.items():
