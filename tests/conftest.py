@@ -1,3 +1,4 @@
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -7,6 +8,8 @@ from quotemill import build_session
 from tests import odd_tables
 from tests.support import given_tables, write_tables
 
+JAVA_OPTIONS = "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
@@ -35,6 +38,10 @@ def spark(
             "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # On tiny tables, most time goes into checksum files, listings and starting chmod.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS if sys.platform == "linux" else "",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             **dict(setting.split("=", 1) for setting in pytestconfig.getoption("--spark")),
