@@ -12,6 +12,7 @@ from quotemill.llm.columnar import text_slices
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_IDS = 1_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Measure = Callable[[pa.Array], Mapping[str, object]]
 
@@ -20,11 +21,21 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Hand Python a few megabytes at a time, unless the session sets a size of its own.
+
+    A batch of texts is held several times over outside the heap, and large ones are no faster.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "4m")
+
+
 def measure_text(text: Column | str, measure: Measure, columns: str) -> dict[str, Column]:
     """The declared ``columns`` by name, as ``measure`` computes them from runs of whole texts.
 
     Only the text goes to Python, and only once however many of the columns are used.
     """
+    send_small_batches(SparkSession.active())
     schema = StructType.fromDDL(columns)
     row_type = to_arrow_type(schema)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.columnar import Ragged, as_binary, as_bytes, ranges, text_slices
+from quotemill.llm.frames import send_small_batches
 from quotemill.llm.tokenizing import TOKEN, Encoder, Vocabulary
 
 PIECE_FIELDS = ["doc_id", "piece", "start", "length", "offset"]
@@ -92,6 +93,7 @@ def pack_documents(
     again then makes the same sequences. Partitions too small to fill the look-ahead are merged,
     because each ends with some partly filled sequences.
     """
+    send_small_batches(docs.sparkSession)
     encoder = Encoder(docs.sparkSession, vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

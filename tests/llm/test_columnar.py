@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm.columnar import as_bytes, hash_spans, slices, whole_groups
+from quotemill.llm.frames import BATCH_BYTES_SETTING, send_small_batches
 
 
 @settings(deadline=None)
@@ -33,3 +34,12 @@ def test_a_group_that_spans_batches_comes_out_whole():
     groups = whole_groups(batches, ["key"])
     recut = [(rows["key"].to_pylist(), cuts.tolist()) for rows, cuts in groups]
     assert recut == [([1], [0, 1]), ([2, 2, 2, 3], [0, 3, 4]), ([4, 4], [0, 2])]
+
+
+def test_batches_are_made_small_only_if_the_session_names_no_size(spark):
+    spark.conf.set(BATCH_BYTES_SETTING, "32m")
+    send_small_batches(spark)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    send_small_batches(spark)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "4m"
