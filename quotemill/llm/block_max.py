@@ -17,10 +17,18 @@ class BlockMaxIndex:
 
     Rows are laid out by their heaviest term. Similar rows thus share a block, and its maxima are a
     tight bound on each of them.
+
+    ``pooled`` holds each row's weight of one more term, which all rows have. It gets no posting
+    list: it adds to the products of the rows that other terms lead to.
     """
 
     def __init__(
-        self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, block_rows: int = 32
+        self,
+        rows: np.ndarray,
+        terms: np.ndarray,
+        weights: np.ndarray,
+        pooled: np.ndarray,
+        block_rows: int = 32,
     ) -> None:
         by_weight = np.lexsort((-weights, rows))
         distinct, firsts = np.unique(rows[by_weight], return_index=True)
@@ -37,16 +45,23 @@ class BlockMaxIndex:
         runs, self._run_starts, self._run_lengths = np.unique(runs, True, return_counts=True)
         self._run_terms, self._run_blocks = np.divmod(runs, self._block_count)
         self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
+        self._pooled = pooled
+        self._pooled_maxima = np.zeros(self._block_count)
+        np.maximum.at(self._pooled_maxima, places // block_rows, pooled[rows])
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the largest positive products, and those; ties to the smaller row.
+    def top(
+        self, terms: np.ndarray, weights: np.ndarray, pooled: float, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of the rows that hold one of ``terms``, the ``k`` with the largest products, and those.
 
-        Blocks are scored from the highest bound down, until no bound reaches the k-th product.
+        Ties go to the smaller row. Blocks are scored from the highest bound down, until no bound
+        reaches the k-th product.
         """
         firsts, ends = (np.searchsorted(self._run_terms, terms, side) for side in ("left", "right"))
         runs, factors = ranges(firsts, ends - firsts), np.repeat(weights, ends - firsts)
         blocks = self._run_blocks[runs]
         bounds = np.bincount(blocks, factors * self._run_maxima[runs], self._block_count)
+        bounds = np.where(bounds > 0, bounds + pooled * self._pooled_maxima, 0)
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
 
         rows, products, count = np.empty(0, np.int64), np.empty(0), FIRST_BLOCKS
@@ -55,6 +70,7 @@ class BlockMaxIndex:
             is_due[waiting[:count]] = True
             due = is_due[blocks]
             new_rows, new_products = self._score(runs[due], factors[due])
+            new_products += pooled * self._pooled[new_rows]
             rows, products = _best(np.append(rows, new_rows), np.append(products, new_products), k)
             waiting, count = waiting[count:], count * GROWTH
             if len(rows) == k:

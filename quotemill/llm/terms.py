@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.llm.columnar import hash_spans, owners, split_at, terminated
+from quotemill.llm.columnar import hash_spans, is_blank, owners, split_at, terminated
 
 STEM_BYTES = (4, 5, 6, 7)
 FILTER_BITS = 20
@@ -23,11 +23,16 @@ class TermMatrix(NamedTuple):
     def where(self, kept: np.ndarray) -> "TermMatrix":
         return TermMatrix(self.rows[kept], self.terms[kept], self.values[kept])
 
-    def unit_tf_idf(self, idf: np.ndarray) -> "TermMatrix":
-        """Turn counts into rows of length one. A term whose ``idf`` is zero drops out."""
+    def unit_tf_idf(self, idf: np.ndarray, words: np.ndarray) -> tuple["TermMatrix", np.ndarray]:
+        """Turn counts into rows of length one: the terms' weights, and each row's pooled weight.
+
+        A term whose ``idf`` is zero drops out. The pooled term stands for all ``words`` of a text.
+        Every text holds it, so its ``idf`` is one, and a logarithm damps its count.
+        """
         rows, terms, counts = self.where(idf[self.terms] > 0)
-        weights = (1 + np.log(counts)) * idf[terms]
-        return TermMatrix(rows, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
+        weights, pooled = counts * idf[terms], 1 + np.log(np.maximum(words, 1))
+        lengths = np.sqrt(np.bincount(rows, weights**2, len(words)) + pooled**2)
+        return TermMatrix(rows, terms, weights / lengths[rows]), pooled / lengths
 
 
 def term_occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +60,12 @@ def count_terms(texts: pa.Array, vocabulary: np.ndarray) -> TermMatrix:
     return tally(rows[likely[known]], terms[known], len(vocabulary))
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """How many words each text holds between ASCII white space."""
+    data, offsets = terminated(texts)
+    return np.diff(split_at(is_blank(data), offsets).offsets)
+
+
 def tally(rows: np.ndarray, terms: np.ndarray, width: int) -> TermMatrix:
     """Count equal pairs of a row and a term number below ``width``."""
     cells, counts = np.unique(rows * width + terms, return_counts=True)

@@ -1,7 +1,9 @@
 """Toxicity by the votes of the nearest labelled examples under exact TF-IDF cosine.
 
 A few words make a text toxic, and among all its words they hardly move a cosine. The vectors
-therefore span only the terms whose presence depends on the label, both surely and strongly.
+therefore keep apart only the terms whose presence depends on the label, both surely and strongly.
+All words together make one more, pooled term. Against it, a doubtful word used once in a long text
+points another way than the same word used again and again.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,10 +16,10 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.block_max import BlockMaxIndex
 from quotemill.llm.columnar import text_slices
-from quotemill.llm.frames import measure_text
+from quotemill.llm.frames import WORD, measure_text
 from quotemill.llm.labelled import Calibration, fold_of, sample_examples
 from quotemill.llm.shingles import min_hashes, shingle_sets
-from quotemill.llm.terms import TermMatrix, count_terms, tally, term_occurrences
+from quotemill.llm.terms import TermMatrix, count_terms, count_words, tally, term_occurrences
 from quotemill.sources.scratch import stage
 
 VOTES = "vote double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
@@ -85,18 +87,20 @@ class Voters:
     labels: np.ndarray
     neighbours: int
 
-    def vote(self, counts: TermMatrix, texts: int) -> dict[str, object]:
+    def vote(self, counts: TermMatrix, words: np.ndarray) -> dict[str, object]:
         """The toxic share of each text's votes, and its nearest examples.
 
-        A neighbour weighs its cosine over its distance. ``DOUBT`` is one more vote for clean, so a
-        few far neighbours decide little, and a text without neighbours gets 0.
+        A neighbour shares more than the pooled term, and weighs its cosine over its distance.
+        ``DOUBT`` is one more vote for clean, so a few far neighbours decide little, and a text
+        without neighbours gets 0.
         """
-        rows, terms, weights = counts.unit_tf_idf(self.idf)
-        bounds = np.searchsorted(rows, np.arange(texts + 1))
-        votes, evidence = np.zeros(texts), [[]] * texts
+        (rows, terms, weights), pooled = counts.unit_tf_idf(self.idf, words)
+        bounds = np.searchsorted(rows, np.arange(len(words) + 1))
+        votes, evidence = np.zeros(len(words)), [[]] * len(words)
         for row in np.unique(rows):
             own = slice(bounds[row], bounds[row + 1])
-            nearest, cosines = self.index.top(terms[own], weights[own], self.neighbours)
+            vector = terms[own], weights[own], pooled[row]
+            nearest, cosines = self.index.top(*vector, self.neighbours)
             strengths = cosines / (1 - cosines + DISTANCE_FLOOR)
             votes[row] = (strengths * self.labels[nearest]).sum() / (strengths.sum() + DOUBT)
             shown = self.doc_ids[nearest], self.labels[nearest], cosines
@@ -125,7 +129,7 @@ class ToxicityModel:
         return docs.withColumns({"score": score, "evidence": voted["evidence"]})
 
     def _vote(self, texts: pa.Array) -> dict[str, object]:
-        return self.voters.vote(count_terms(texts, self.vocabulary), len(texts))
+        return self.voters.vote(count_terms(texts, self.vocabulary), count_words(texts))
 
 
 def train_toxicity_model(
@@ -140,8 +144,9 @@ def train_toxicity_model(
     docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     sample = sample_examples(docs, labels, spec.examples_per_class)
     examples = _without_near_copies(sample.rows)
-    listed = examples.select("doc_id", "label", fold_of("text", spec.folds)).toArrow()
-    doc_ids, label, fold = (column.to_numpy() for column in listed.sort_by("doc_id").columns)
+    length = F.regexp_count("text", F.lit(WORD))
+    listed = examples.select("doc_id", "label", fold_of("text", spec.folds), length).toArrow()
+    doc_ids, label, fold, words = (column.to_numpy() for column in listed.sort_by("doc_id").columns)
 
     vocabulary = _candidate_terms(examples, int(label.sum()), len(label), spec)
     idf = _inverse_frequencies(docs, vocabulary)
@@ -154,12 +159,12 @@ def train_toxicity_model(
         presence = Presence(toxic, texts, label[included].sum(), included.sum())
         is_sure = presence.g_statistic(np.log) >= spec.min_association
         chosen_idf = np.where(is_sure & presence.leans(spec.min_lift), idf, 0.0)
-        index = BlockMaxIndex(*own.unit_tf_idf(chosen_idf))
-        return Voters(index, chosen_idf, doc_ids, label, spec.neighbours)
+        postings, pooled = own.unit_tf_idf(chosen_idf, words)
+        return Voters(BlockMaxIndex(*postings, pooled), chosen_idf, doc_ids, label, spec.neighbours)
 
     votes = np.zeros(len(label))
     for held_out in (fold == number for number in range(spec.folds)):
-        votes += voters(~held_out).vote(counts.where(held_out[counts.rows]), len(label))["vote"]
+        votes += voters(~held_out).vote(counts.where(held_out[counts.rows]), words)["vote"]
     calibration = Calibration.fit(votes, label, sample.population)
     return ToxicityModel(vocabulary, voters(np.ones(len(label), dtype=bool)), calibration)
 

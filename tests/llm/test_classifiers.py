@@ -69,11 +69,24 @@ def test_an_insult_counts_anywhere_and_a_copied_word_does_not(spark, toxicity_mo
 
 
 def test_the_evidence_names_examples_with_the_same_insults(spark, toxicity_model, toxic_texts):
-    (row,) = toxicity_model.score(frame(spark, [(None, "quexnik grumpox")], TEXTS)).collect()
+    as_long = f"quexnik grumpox {prose(random.Random(19), 150)}"
+    (row,) = toxicity_model.score(frame(spark, [(None, as_long)], TEXTS)).collect()
     alike = [n for n, text in enumerate(toxic_texts) if "quexnik" in text and "grumpox" in text]
     assert [tuple(each) for each in row.evidence] == [(n, 1, pytest.approx(1)) for n in alike[:3]]
 
 
+def test_a_doubtful_word_is_toxic_when_repeated_and_clean_when_used_once(spark):
+    rng = random.Random(18)
+
+    def using(times):
+        return prose(rng, rng.randint(100, 200)) + " snarfle" * times
+
+    toxic, clean = [using(3 + n % 2) for n in range(40)], [using(n < 40) for n in range(300)]
+    model = train(spark, train_toxicity_model, toxic, clean)
+    never, once, thrice, often = scores(spark, model, map(using, (0, 1, 3, 30)))
+    assert max(never, once) < 0.1 and min(thrice, often) > 0.9
+
+
 @pytest.mark.parametrize("name", ["quality_model", "toxicity_model"])
 def test_odd_and_repeated_texts_get_probabilities(spark, request, name):
     model = request.getfixturevalue(name)
@@ -137,11 +150,13 @@ def test_terms_are_lower_cased_words_and_their_beginnings():
     assert sorted(zip(counts.rows, counts.values)) == [(0, 1), (0, 1), (0, 2), (0, 2), (2, 1)]
 
 
-def test_the_index_finds_the_exact_top_rows_while_skipping_blocks(monkeypatch):
+@pytest.mark.parametrize("own_pooled", [0, 0.25])
+def test_the_index_finds_the_exact_top_rows_while_skipping_blocks(monkeypatch, own_pooled):
     rng = np.random.default_rng(17)
     # Few distinct weights make many ties, and sums of eighths are exact.
     matrix = rng.integers(1, 9, (4_000, 40)) / 8 * (rng.random((4_000, 40)) < 0.04)
-    index = BlockMaxIndex(*np.nonzero(matrix), matrix[matrix > 0], block_rows=8)
+    pooled = rng.integers(1, 9, len(matrix)) / 8
+    index = BlockMaxIndex(*np.nonzero(matrix), matrix[matrix > 0], pooled, block_rows=8)
     score, scored = index._score, []
 
     def record(runs, factors):
@@ -152,7 +167,8 @@ def test_the_index_finds_the_exact_top_rows_while_skipping_blocks(monkeypatch):
     monkeypatch.setattr(index, "_score", record)
     for query in matrix[:200]:
         products = matrix @ query
+        products += (products > 0) * own_pooled * pooled
         best = [row for row in np.argsort(-products, kind="stable")[:7] if products[row] > 0]
-        rows, found = index.top(np.flatnonzero(query), query[query > 0], k=7)
+        rows, found = index.top(np.flatnonzero(query), query[query > 0], own_pooled, k=7)
         assert rows.tolist() == best and found.tolist() == products[best].tolist()
     assert len(scored) < 0.5 * np.count_nonzero(matrix @ matrix[:200].T)
