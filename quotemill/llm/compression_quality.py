@@ -34,9 +34,9 @@ class CompressionSpec:
     passages_per_class: int = 4_000
     passage_bytes: int = 1_024
     dictionary_bytes: int = 64 << 10
-    window_bytes: int = 2_048
+    window_bytes: int = 512
     level: int = 3
-    prior_bytes: int = 128
+    prior_bytes: int = 256
     folds: int = 5
 
 
