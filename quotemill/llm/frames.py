@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from quotemill.llm.columnar import text_slices
+from quotemill.sources.scratch import checkpoint, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_IDS = 1_000_000
@@ -55,13 +56,20 @@ def measure_text(text: Column | str, measure: Measure, columns: str) -> dict[str
 def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """The rows that have an id. Of rows that share one, that with the greatest ``content`` stays.
 
-    The ids alone are read first, so a table without repeats is not shuffled.
+    A hash of the whole row breaks ties, so reruns agree. The ids alone are read first, and only the
+    rows of repeated ones are shuffled: one stray copy does not move a whole corpus.
     """
     identified = rows.where(F.col(id_column).isNotNull())
-    by_id = identified.groupBy(F.col(id_column).alias("id"))
-    if by_id.count().where("count > 1").isEmpty():
+    keyed = identified.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    repeated = keyed.groupBy("id").count().where("count > 1").select("id")
+    if repeated.isEmpty():
         return identified
-    return by_id.agg(F.max_by(F.struct("*"), F.struct(*content)).alias("row")).select("row.*")
+    repeated, row = stage(repeated), F.col("row")
+    order = F.struct(*[row[name] for name in content], F.xxhash64(row.cast("string")))
+    rivals = join_ids(keyed, repeated, "id", "left_semi")
+    chosen = checkpoint(rivals.groupBy("id").agg(F.max_by(row, order).alias("row")))
+    single = join_ids(keyed, repeated, "id", "left_anti")
+    return single.select("row.*").union(chosen.select("row.*"))
 
 
 def join_ids(rows: DataFrame, ids: DataFrame, id_column: str, how: str = "inner") -> DataFrame:
