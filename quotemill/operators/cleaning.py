@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from quotemill.functions.numbers import is_positive
+from quotemill.functions.numbers import as_column, is_positive
 
 PRICE_KEY = ("asset_symbol", "date")
+MAX_NUMBERED_SOURCES = 64
 
 
 def keep_last(
@@ -31,3 +33,24 @@ def clean_prices(raw: DataFrame, order: Column | str = "seq") -> DataFrame:
     A bad last row thus withdraws the whole day: the provider's latest word on it was not a price.
     """
     return keep_last(raw, PRICE_KEY, order).where(is_positive("price"))
+
+
+def clean_sourced_prices(
+    raw: DataFrame, order: Column | str = "seq", max_sources: int = MAX_NUMBERED_SOURCES
+) -> DataFrame:
+    """The key, ``price`` and ``source`` of the rows that ``clean_prices`` keeps.
+
+    An aggregate that carries a string sorts all rows, before the shuffle and again after it. Up to
+    ``max_sources`` names are therefore carried as numbers, which lets Spark use a hash table
+    provided that ``order`` is a number too.
+    """
+    rows = raw.select(*PRICE_KEY, "price", "source", as_column(order).alias("seq"))
+    names = []
+    if isinstance(rows.schema["seq"].dataType, NumericType):
+        sources = rows.select("source").dropna().distinct()
+        names = [name for (name,) in sources.take(max_sources + 1)]
+    if not 0 < len(names) <= max_sources:
+        return clean_prices(rows).drop("seq")
+    listed, source = F.lit(names), F.col("source")
+    numbered = rows.withColumn("source", F.array_position(listed, source).cast("int"))
+    return clean_prices(numbered).withColumn("source", F.get(listed, source - 1)).drop("seq")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from quotemill.operators import calendars, coverage, quality, revisions
-from quotemill.operators.cleaning import clean_prices
+from quotemill.operators.cleaning import clean_prices, clean_sourced_prices
 from quotemill.schemas import ASSET_UNIVERSE, RAW_PRICES, TRADING_CALENDAR
 from tests.support import assert_same_rows, day, frame, price_frame, rows_of
 
@@ -109,3 +109,14 @@ def test_active_asset_estimates_stay_close_to_the_true_counts(spark):
     for n, (_, *counts) in zip(sorted(offsets), estimates):
         spans = [[s for m, s in delivered.items() if n - days < m <= n] for days in (1, 30, 365)]
         assert counts == pytest.approx([len(set().union(*span)) for span in spans], rel=0.03)
+
+
+@pytest.mark.parametrize("max_sources", [2, 3])
+def test_the_last_source_is_the_same_by_name_and_by_number(spark, capsys, max_sources):
+    sources = [(0, "bars"), (0, "ticks"), (1, "ticks"), (1, None), (2, None), (2, ""), (3, "bars")]
+    rows = [(seq, day(n), "A", 6.0 - seq, source, 1) for seq, (n, source) in enumerate(sources)]
+    clean = clean_sourced_prices(frame(spark, rows, RAW_PRICES), max_sources=max_sources)
+    clean.explain()
+    assert ("SortAggregate" in capsys.readouterr().out) == (max_sources == 2)
+    kept = rows_of(clean, "date", "price", "source")
+    assert kept == [(day(0), 5, "ticks"), (day(1), 3, None), (day(2), 1, "")]
