@@ -5,6 +5,7 @@ With ``v`` the mean squared return, the variance starts at ``v`` and after each
 steps through the days once for many assets and candidate parameters together.
 """
 
+import warnings
 from collections.abc import Iterator
 from itertools import product
 
@@ -22,7 +23,8 @@ FITS = struct(asset_symbol=STRING, returns=LONG, **doubles(FITTED))
 
 MAX_PERSISTENCE = 0.999
 GRID_STEP = 0.05
-REFINEMENTS = 12
+STEP_TOLERANCE = 1e-5
+MAX_MOVES = 500
 ASSETS_PER_STEP = 128
 
 GRID = GRID_STEP * np.array([(a, b) for a in range(20) for b in range(20 - a)])
@@ -48,35 +50,49 @@ def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit(assets: pa.RecordBatch) -> pa.RecordBatch:
-    """Take the best point of a grid, then walk uphill, halving the step where no move helps."""
+    """Take the best point of a grid, then walk uphill, halving the step where no move helps.
+
+    An asset has settled once its step is under the tolerance, and costs nothing from then on.
+    """
     lengths = assets["returns"].to_numpy()
     live = np.arange(lengths.max()) < lengths[:, None]
     squares = np.zeros(live.shape)
     squares[live] = pc.list_flatten(assets["series"]).to_numpy() ** 2
 
-    each = np.arange(len(assets))
+    walking = np.arange(len(assets))
+    best, likelihood, variance = np.empty((len(assets), 2)), *np.empty((2, len(assets)))
     candidates = np.broadcast_to(GRID, (len(assets), *GRID.shape))
     step = np.full(len(assets), GRID_STEP / 2)
-    for _ in range(REFINEMENTS + 1):
-        likelihood, variance = _likelihood(squares, live, candidates)
-        chosen = likelihood.argmax(axis=1)
-        best = candidates[each, chosen]
-        step = np.where(chosen == 0, step / 2, step)
-        moved = np.maximum(best[:, None] + step[:, None, None] * MOVES, 0)
-        allowed = moved.sum(axis=2, keepdims=True) <= MAX_PERSISTENCE
-        candidates = np.where(allowed, moved, best[:, None])
+    for _ in range(MAX_MOVES):
+        likelihoods, variances = _likelihood(squares[walking], live[walking], candidates)
+        chosen = likelihoods.argmax(axis=1)
+        for kept, tried in [(best, candidates), (likelihood, likelihoods), (variance, variances)]:
+            kept[walking] = tried[np.arange(len(walking)), chosen]
+        step[walking[chosen == 0]] /= 2
+        walking = np.flatnonzero(step >= STEP_TOLERANCE)
+        if not len(walking):
+            break
+        candidates = _around(best[walking], step[walking])
+    else:
+        warnings.warn(f"{len(walking)} fits did not settle in {MAX_MOVES} moves", stacklevel=2)
     return pa.record_batch(
         {
             "asset_symbol": assets["asset_symbol"],
             "returns": lengths,
             "a": best[:, 0],
             "b": best[:, 1],
-            "log_likelihood": likelihood[each, chosen],
-            "next_vol": np.sqrt(variance[each, chosen]),
+            "log_likelihood": likelihood,
+            "next_vol": np.sqrt(variance),
         }
     )
 
 
+def _around(points: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Each point, and its neighbours a step away. One that is not allowed stays on the point."""
+    moved = np.maximum(points[:, None] + steps[:, None, None] * MOVES, 0)
+    return np.where(moved.sum(axis=2, keepdims=True) <= MAX_PERSISTENCE, moved, points[:, None])
+
+
 def _likelihood(
     squares: np.ndarray, live: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,6 @@
 """Risk profiles: k-means clusters of assets by volatility and benchmark correlation."""
 
+import warnings
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -16,6 +17,7 @@ PROFILES = struct(
     **doubles(["log_volatility", "correlation", "volatility_scale", "correlation_scale"]),
 )
 SEEDS = (1, 2, 3)
+MAX_STEPS = 200
 
 
 def train(assets: DataFrame, model_dir: str, profiles: int = 5) -> None:
@@ -53,6 +55,9 @@ def assign(assets: DataFrame, model_dir: str) -> DataFrame:
 def _cluster(points: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return points.withColumn("prediction", F.lit(0))
-    starts = [KMeans(k=clusters, seed=seed, initSteps=4, maxIter=200, tol=1e-4) for seed in SEEDS]
+    starts = [KMeans(k=clusters, seed=seed, initSteps=4, maxIter=MAX_STEPS) for seed in SEEDS]
     models = run_together(points.sparkSession, *[partial(start.fit, points) for start in starts])
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= MAX_STEPS:
+        warnings.warn(f"The profiles did not settle in {MAX_STEPS} steps", stacklevel=2)
+    return tightest.transform(points)
