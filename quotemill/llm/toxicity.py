@@ -4,10 +4,16 @@ A few words make a text toxic, and among all its words they hardly move a cosine
 therefore keep apart only the terms whose presence depends on the label, both surely and strongly.
 All words together make one more, pooled term. Against it, a doubtful word used once in a long text
 points another way than the same word used again and again.
+
+A language with few toxic examples has no sure terms. Every text that the sure terms do not find
+toxic is therefore searched again with all terms that lean toxic, each shrunk by how unsure it is.
 """
 
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +32,10 @@ VOTES = "vote double, evidence array<struct<doc_id: long, label: int, cosine: do
 EVIDENCE_ROWS = 3
 DISTANCE_FLOOR = 0.1
 DOUBT = 1.0
+MAJORITY = 0.5
+# A weak term has its full weight from this share of a sure term's G statistic on.
+TRUSTED_SHARE = 0.5
+SHRINKAGE_POWER = 3
 COPY_BANDS, COPY_BAND_HASHES, COPY_SHINGLE_WORDS = 6, 2, 5
 
 Counts = Column | np.ndarray
@@ -35,11 +45,11 @@ Counts = Column | np.ndarray
 class NeighbourSpec:
     """How the examples are chosen and consulted.
 
-    The index holds at most ``examples_per_class`` labelled documents of each label over at most
-    ``max_terms`` terms, which bounds what is collected and sent to the tasks. A term needs a G
-    statistic of ``min_association`` with the label; chance gives 20 once in 130,000 terms. A large
-    sample makes slight leanings of common words that sure, so a term must also be ``min_lift``
-    times as frequent under one label as under the other.
+    The index holds at most ``examples_per_class`` labelled documents of each label, over all terms
+    that lean toxic and at most ``max_terms`` others. A term is sure at a G statistic of
+    ``min_association`` with the label; chance gives 20 once in 130,000 terms. A large sample makes
+    slight leanings of common words that sure, so a term leans only if it is ``min_lift`` times as
+    frequent under one label as under the other.
     """
 
     examples_per_class: int = 8_000
@@ -72,27 +82,38 @@ class Presence:
 
     def leans(self, lift: float) -> Counts:
         """Whether a term's share of one label's examples is ``lift`` times that of the other's."""
-        toxic = self.toxic * (self.all_texts - self.all_toxic)
-        clean = (self.texts - self.toxic) * self.all_toxic
+        toxic, clean = self._shares()
         return (toxic >= lift * clean) | (clean >= lift * toxic)
 
+    def leans_toxic(self, lift: float) -> Counts:
+        toxic, clean = self._shares()
+        return (toxic >= lift * clean) & (toxic > 0)
+
+    def _shares(self) -> tuple[Counts, Counts]:
+        """A term's shares of the toxic and of the clean examples, over a common denominator."""
+        all_clean = self.all_texts - self.all_toxic
+        return self.toxic * all_clean, (self.texts - self.toxic) * self.all_toxic
+
 
 @dataclass(frozen=True)
 class Voters:
-    """Indexed examples with their ids and labels. ``idf`` is zero for the terms left out."""
+    """Indexed examples with their ids and labels. ``idf`` is zero for the terms left out.
+
+    ``plain`` maps the rows that may be neighbours by the pooled term alone to their weight of it.
+    """
 
     index: BlockMaxIndex
     idf: np.ndarray
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
+    plain: dict[int, float]
 
     def vote(self, counts: TermMatrix, words: np.ndarray) -> dict[str, object]:
         """The toxic share of each text's votes, and its nearest examples.
 
-        A neighbour shares more than the pooled term, and weighs its cosine over its distance.
-        ``DOUBT`` is one more vote for clean, so a few far neighbours decide little, and a text
-        without neighbours gets 0.
+        A neighbour weighs its cosine over its distance. ``DOUBT`` is one more vote for clean, so a
+        few far neighbours decide little. A text with only the pooled term gets 0.
         """
         (rows, terms, weights), pooled = counts.unit_tf_idf(self.idf, words)
         bounds = np.searchsorted(rows, np.arange(len(words) + 1))
@@ -100,20 +121,45 @@ class Voters:
         for row in np.unique(rows):
             own = slice(bounds[row], bounds[row + 1])
             vector = terms[own], weights[own], pooled[row]
-            nearest, cosines = self.index.top(*vector, self.neighbours)
+            nearest, cosines = self._nearest(*vector)
             strengths = cosines / (1 - cosines + DISTANCE_FLOOR)
             votes[row] = (strengths * self.labels[nearest]).sum() / (strengths.sum() + DOUBT)
             shown = self.doc_ids[nearest], self.labels[nearest], cosines
             evidence[row] = list(zip(*(column[:EVIDENCE_ROWS].tolist() for column in shown)))
         return {"vote": votes, "evidence": evidence}
 
+    def _nearest(
+        self, terms: np.ndarray, weights: np.ndarray, pooled: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        rows, products = self.index.top(terms, weights, pooled, self.neighbours)
+        cosines = {row: pooled * weight for row, weight in self.plain.items()}
+        cosines.update(zip(rows.tolist(), products.tolist()))
+        best = sorted(cosines, key=lambda row: (-cosines[row], row))[: self.neighbours]
+        return np.array(best, dtype=np.int64), np.array([cosines[row] for row in best])
+
+
+@dataclass(frozen=True)
+class Jury:
+    """The examples under the sure terms alone, and under those and all that lean toxic."""
+
+    sure: Voters
+    leaning: Voters
+
+    def vote(self, counts: TermMatrix, words: np.ndarray) -> dict[str, object]:
+        """The vote of the sure terms if it is a toxic majority, and else the higher of the two."""
+        first = self.sure.vote(counts, words)
+        second = self.leaning.vote(counts.where(first["vote"][counts.rows] <= MAJORITY), words)
+        choices = zip(second["vote"] > first["vote"], first["evidence"], second["evidence"])
+        evidence = [leaning if higher else sure or leaning for higher, sure, leaning in choices]
+        return {"vote": np.maximum(first["vote"], second["vote"]), "evidence": evidence}
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The sorted term hashes, the examples that vote, and the calibration of their vote."""
 
     vocabulary: np.ndarray
-    voters: Voters
+    voters: Jury
     calibration: Calibration
 
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -139,7 +185,7 @@ def train_toxicity_model(
 
     Document frequencies are counted over all ``docs``. The calibration sees each example through
     terms and neighbours that were chosen without its fold. Without examples every score is one
-    half.
+    half. A warning tells if the examples give no sure term, or no telling term at all.
     """
     docs = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     sample = sample_examples(docs, labels, spec.examples_per_class)
@@ -148,25 +194,40 @@ def train_toxicity_model(
     listed = examples.select("doc_id", "label", fold_of("text", spec.folds), length).toArrow()
     doc_ids, label, fold, words = (column.to_numpy() for column in listed.sort_by("doc_id").columns)
 
-    vocabulary = _candidate_terms(examples, int(label.sum()), len(label), spec)
+    vocabulary = _candidate_terms(examples, label, fold, spec)
     idf = _inverse_frequencies(docs, vocabulary)
     counts = _example_counts(examples, doc_ids, vocabulary)
 
-    def voters(included: np.ndarray) -> Voters:
+    def voters(own: TermMatrix, weights: np.ndarray, by_pooled: np.ndarray) -> Voters:
+        postings, pooled = own.unit_tf_idf(weights, words)
+        index = BlockMaxIndex(*postings, pooled)
+        # Of the rows that share no other term with a text, none can be nearer than these.
+        plain = by_pooled[np.argsort(-pooled[by_pooled], kind="stable")[: spec.neighbours]]
+        weight_of = dict(zip(plain.tolist(), pooled[plain].tolist()))
+        return Voters(index, weights, doc_ids, label, spec.neighbours, weight_of)
+
+    def jury(included: np.ndarray) -> Jury:
         own = counts.where(included[counts.rows])
         toxic = np.bincount(own.terms, label[own.rows], len(vocabulary))
         texts = np.bincount(own.terms, minlength=len(vocabulary))
         presence = Presence(toxic, texts, label[included].sum(), included.sum())
-        is_sure = presence.g_statistic(np.log) >= spec.min_association
-        chosen_idf = np.where(is_sure & presence.leans(spec.min_lift), idf, 0.0)
-        postings, pooled = own.unit_tf_idf(chosen_idf, words)
-        return Voters(BlockMaxIndex(*postings, pooled), chosen_idf, doc_ids, label, spec.neighbours)
+        association = presence.g_statistic(np.log)
+        is_sure = (association >= spec.min_association) & presence.leans(spec.min_lift)
+        shrunk = np.clip(association / (TRUSTED_SHARE * spec.min_association), 0, 1)
+        trust = np.where(is_sure, 1, presence.leans_toxic(spec.min_lift) * shrunk**SHRINKAGE_POWER)
+        # A weak term's holders may be toxic by chance, so all examples compete with them.
+        everyone = np.flatnonzero(included)
+        return Jury(voters(own, idf * is_sure, everyone[:0]), voters(own, idf * trust, everyone))
 
     votes = np.zeros(len(label))
     for held_out in (fold == number for number in range(spec.folds)):
-        votes += voters(~held_out).vote(counts.where(held_out[counts.rows]), words)["vote"]
-    calibration = Calibration.fit(votes, label, sample.population)
-    return ToxicityModel(vocabulary, voters(np.ones(len(label), dtype=bool)), calibration)
+        votes += jury(~held_out).vote(counts.where(held_out[counts.rows]), words)["vote"]
+    whole = jury(np.ones(len(label), dtype=bool))
+    if not whole.leaning.idf.any():
+        warnings.warn("The toxicity index is empty, so all texts score alike", stacklevel=2)
+    elif not whole.sure.idf.any():
+        warnings.warn("The toxicity index of sure terms is empty: label more texts", stacklevel=2)
+    return ToxicityModel(vocabulary, whole, Calibration.fit(votes, label, sample.population))
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
@@ -187,7 +248,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _candidate_terms(
-    examples: DataFrame, all_toxic: int, all_texts: int, spec: NeighbourSpec
+    examples: DataFrame, label: np.ndarray, fold: np.ndarray, spec: NeighbourSpec
 ) -> np.ndarray:
     """The sorted hashes of the terms that the whole sample or one of its folds may choose."""
 
@@ -196,17 +257,28 @@ def _candidate_terms(
             rows, hashes = term_occurrences(part["text"])
             distinct, terms = np.unique(hashes, return_inverse=True)
             present = tally(rows, terms, len(distinct))
-            toxic = present.terms[part["label"].to_numpy()[present.rows] == 1]
-            counted = np.bincount(toxic, minlength=len(distinct)), np.bincount(present.terms)
-            yield pa.record_batch([distinct, *counted], ["term", "toxic", "texts"])
-
-    partial = examples.mapInArrow(count_texts, "term long, toxic long, texts long")
-    presence = Presence(F.sum("toxic"), F.sum("texts"), F.lit(all_toxic), F.lit(all_texts))
-    association = F.when(presence.leans(spec.min_lift), presence.g_statistic(F.log))
-    rated = partial.groupBy("term").agg(association.alias("association"))
+            cells = present.terms * spec.folds + part["fold"].to_numpy()[present.rows]
+            texts = np.bincount(cells)
+            is_toxic = part["label"].to_numpy()[present.rows] == 1
+            toxic, seen = np.bincount(cells[is_toxic], minlength=len(texts)), np.flatnonzero(texts)
+            counted = distinct[seen // spec.folds], seen % spec.folds, toxic[seen], texts[seen]
+            yield pa.record_batch(list(counted), ["term", "fold", "toxic", "texts"])
+
+    def without_fold(number: int) -> Presence:
+        is_kept, kept = F.col("fold") != number, label[fold != number]
+        sums = (F.sum(F.when(is_kept, F.col(name)).otherwise(0)) for name in ("toxic", "texts"))
+        return Presence(*sums, F.lit(int(kept.sum())), F.lit(len(kept)))
+
+    folded = examples.withColumn("fold", fold_of("text", spec.folds))
+    partial = folded.mapInArrow(count_texts, "term long, fold long, toxic long, texts long")
+    # No fold has the last number, so the last view is of the whole sample.
+    views = [without_fold(number) for number in range(spec.folds + 1)]
+    association = F.when(views[-1].leans(spec.min_lift), views[-1].g_statistic(F.log))
+    leaning = reduce(or_, (view.leans_toxic(spec.min_lift) for view in views))
+    rated = partial.groupBy("term").agg(association.alias("association"), leaning.alias("leaning"))
     promising = rated.where(F.col("association") >= spec.min_association / 2)
-    best = promising.orderBy(F.desc("association"), "term").take(spec.max_terms)
-    return np.array(sorted(row.term for row in best), dtype=np.int64)
+    best = promising.orderBy(F.desc("association"), "term").limit(spec.max_terms)
+    return np.unique(best.union(rated.where("leaning")).select("term").toArrow()["term"].to_numpy())
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:

@@ -87,6 +87,30 @@ def test_a_doubtful_word_is_toxic_when_repeated_and_clean_when_used_once(spark):
     assert max(never, once) < 0.1 and min(thrice, often) > 0.9
 
 
+def test_a_language_with_few_toxic_examples_is_searched_too(spark, toxic_texts):
+    rng = random.Random(20)
+
+    def foreign(insults):
+        return prose(rng, 100).translate(str.maketrans("aeiou", "äéïøü")) + " þwarg" * insults
+
+    few = [foreign(3) for _ in range(4)]
+    clean = [*(prose(rng, 150) for _ in range(300)), *(foreign(0) for _ in range(30))]
+    assert Presence(4, 4, all_toxic=44, all_texts=374).g_statistic(np.log) < 20
+    model = train(spark, train_toxicity_model, [*few, *toxic_texts[:40]], clean)
+    assert min(scores(spark, model, [*few, foreign(3), foreign(5)])) > 0.7
+    assert max(scores(spark, model, [foreign(0) for _ in range(20)])) < 0.5
+    (row,) = model.score(frame(spark, [(None, foreign(3))], TEXTS)).collect()
+    assert len(row.evidence) == 3 and all(each.doc_id < len(few) for each in row.evidence)
+
+
+@pytest.mark.parametrize(
+    ("toxic", "message"), [("a text", "index is empty"), ("a zorblat", "sure terms is empty")]
+)
+def test_an_empty_index_is_reported(spark, toxic, message):
+    with pytest.warns(UserWarning, match=message):
+        train(spark, train_toxicity_model, [toxic], ["a text"])
+
+
 @pytest.mark.parametrize("name", ["quality_model", "toxicity_model"])
 def test_odd_and_repeated_texts_get_probabilities(spark, request, name):
     model = request.getfixturevalue(name)
