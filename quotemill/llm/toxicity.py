@@ -45,15 +45,14 @@ Counts = Column | np.ndarray
 class NeighbourSpec:
     """How the examples are chosen and consulted.
 
-    The index holds at most ``examples_per_class`` labelled documents of each label, over all terms
-    that lean toxic and at most ``max_terms`` others. A term is sure at a G statistic of
-    ``min_association`` with the label; chance gives 20 once in 130,000 terms. A large sample makes
-    slight leanings of common words that sure, so a term leans only if it is ``min_lift`` times as
-    frequent under one label as under the other.
+    The index holds at most ``examples_per_class`` labelled documents of each label, with all their
+    telling terms, which bounds what is collected and sent to the tasks. A term is sure at a G
+    statistic of ``min_association`` with the label; chance gives 20 once in 130,000 terms. A large
+    sample makes slight leanings of common words that sure, so a term leans only if it is
+    ``min_lift`` times as frequent under one label as under the other.
     """
 
     examples_per_class: int = 8_000
-    max_terms: int = 4_096
     min_association: float = 20.0
     min_lift: float = 2.0
     neighbours: int = 15
@@ -269,16 +268,16 @@ def _candidate_terms(
         sums = (F.sum(F.when(is_kept, F.col(name)).otherwise(0)) for name in ("toxic", "texts"))
         return Presence(*sums, F.lit(int(kept.sum())), F.lit(len(kept)))
 
+    def tells(view: Presence) -> Column:
+        is_sure = view.leans(spec.min_lift) & (view.g_statistic(F.log) >= spec.min_association)
+        return view.leans_toxic(spec.min_lift) | is_sure
+
     folded = examples.withColumn("fold", fold_of("text", spec.folds))
     partial = folded.mapInArrow(count_texts, "term long, fold long, toxic long, texts long")
     # No fold has the last number, so the last view is of the whole sample.
     views = [without_fold(number) for number in range(spec.folds + 1)]
-    association = F.when(views[-1].leans(spec.min_lift), views[-1].g_statistic(F.log))
-    leaning = reduce(or_, (view.leans_toxic(spec.min_lift) for view in views))
-    rated = partial.groupBy("term").agg(association.alias("association"), leaning.alias("leaning"))
-    promising = rated.where(F.col("association") >= spec.min_association / 2)
-    best = promising.orderBy(F.desc("association"), "term").limit(spec.max_terms)
-    return np.unique(best.union(rated.where("leaning")).select("term").toArrow()["term"].to_numpy())
+    rated = partial.groupBy("term").agg(reduce(or_, map(tells, views)).alias("tells"))
+    return np.sort(rated.where("tells").select("term").toArrow()["term"].to_numpy())
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:

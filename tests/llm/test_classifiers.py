@@ -111,6 +111,17 @@ def test_an_empty_index_is_reported(spark, toxic, message):
         train(spark, train_toxicity_model, [toxic], ["a text"])
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    rng = random.Random(21)
+    polite = [f"p{number}" for number in range(5_000)]
+    clean = [" ".join(rng.sample(polite, len(polite))) for _ in range(30)]
+    toxic = [prose(rng, 20) + " zorblat" * (number < 20) for number in range(30)]
+    model = train(spark, train_toxicity_model, toxic, clean)
+    _, telling = term_occurrences(pa.array([*polite, "zorblat"]))
+    assert np.isin(telling, model.vocabulary).all()
+    assert min(scores(spark, model, ["zorblat"])) > 0.7
+
+
 @pytest.mark.parametrize("name", ["quality_model", "toxicity_model"])
 def test_odd_and_repeated_texts_get_probabilities(spark, request, name):
     model = request.getfixturevalue(name)
