@@ -37,6 +37,7 @@ MAJORITY = 0.5
 TRUSTED_SHARE = 0.5
 SHRINKAGE_POWER = 3
 COPY_BANDS, COPY_BAND_HASHES, COPY_SHINGLE_WORDS = 6, 2, 5
+COPY_SIMILARITY = 0.8
 
 Counts = Column | np.ndarray
 
@@ -232,18 +233,35 @@ def train_toxicity_model(
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     """One example per family of near copies, all of whose words would seem to tell its label.
 
-    An example stays if it is the first of its label in each of its MinHash bands.
+    Each example is compared with the first of its label in each of its MinHash bands. It goes only
+    if the exact Jaccard similarity of their shingles reaches ``COPY_SIMILARITY``.
     """
 
     def band_keys(texts: pa.Array) -> dict[str, list]:
         sets = shingle_sets(texts, COPY_SHINGLE_WORDS)
         return {"keys": min_hashes(sets, COPY_BANDS * COPY_BAND_HASHES).view(np.int64).tolist()}
 
+    @F.arrow_udf("double")
+    def similarity(texts: pa.Array, others: pa.Array) -> pa.Array:
+        found = []
+        for row in range(len(texts)):
+            pair = pa.concat_arrays([texts[row : row + 1], others[row : row + 1]])
+            sets = shingle_sets(pair, COPY_SHINGLE_WORDS)
+            shared = len(np.intersect1d(sets.row(0), sets.row(1), assume_unique=True))
+            found.append(shared / (len(sets.values) - shared))
+        return pa.array(found, pa.float64())
+
     keys = measure_text("text", band_keys, "keys array<long>")["keys"]
-    bands = examples.select("doc_id", "label", F.posexplode(keys).alias("band", "key"))
-    firsts = bands.groupBy("label", "band", "key").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == COPY_BANDS)
-    return examples.join(F.broadcast(stage(originals)), "doc_id", "left_semi")
+    bands = stage(examples.select("doc_id", "label", F.posexplode(keys).alias("band", "key")))
+    firsts = bands.groupBy("label", "band", "key").agg(F.min("doc_id").alias("first"))
+    matches = bands.join(F.broadcast(firsts), ["label", "band", "key"]).where("doc_id != first")
+    pairs = matches.select("first", F.col("doc_id").alias("later")).distinct()
+    members = pairs.withColumn("doc_id", F.explode(F.array("first", "later")))
+    texts = examples.join(F.broadcast(members), "doc_id").groupBy("first", "later")
+    both = texts.agg(F.collect_list("text").alias("texts"))
+    confirmed = both.where(similarity(F.col("texts")[0], F.col("texts")[1]) >= COPY_SIMILARITY)
+    copies = stage(confirmed.select(F.col("later").alias("doc_id")))
+    return examples.join(F.broadcast(copies), "doc_id", "left_anti")
 
 
 def _candidate_terms(

@@ -12,7 +12,7 @@ from quotemill.llm.block_max import BlockMaxIndex
 from quotemill.llm.compression_quality import train_quality_model
 from quotemill.llm.labelled import Calibration, sample_examples
 from quotemill.llm.terms import count_terms, term_occurrences
-from quotemill.llm.toxicity import Presence, train_toxicity_model
+from quotemill.llm.toxicity import Presence, _without_near_copies, train_toxicity_model
 from tests.llm.support import LABELS, ODD_TEXTS, TEXTS, edited, junk, prose, with_insults
 from tests.support import frame, rows_of
 
@@ -122,6 +122,16 @@ def test_every_telling_term_is_kept_however_many_there_are(spark):
     assert min(scores(spark, model, ["zorblat"])) > 0.7
 
 
+def test_examples_that_share_a_passage_stay_and_near_copies_go(spark):
+    rng = random.Random(22)
+    passage = prose(rng, 200)
+    texts = [f"{passage} {prose(rng, 80)}" for _ in range(30)]
+    rows = enumerate([*texts, texts[0], edited(rng, texts[0], 1), texts[0]])
+    examples = frame(spark, rows, TEXTS).withColumn("label", (F.col("doc_id") < 32).cast("int"))
+    kept = _without_near_copies(examples).collect()
+    assert sorted(row.doc_id for row in kept) == [*range(30), 32]
+
+
 @pytest.mark.parametrize("name", ["quality_model", "toxicity_model"])
 def test_odd_and_repeated_texts_get_probabilities(spark, request, name):
     model = request.getfixturevalue(name)
