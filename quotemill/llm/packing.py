@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.columnar import Ragged, as_binary, as_bytes, ranges, text_slices
-from quotemill.llm.frames import send_small_batches
+from quotemill.llm.frames import quotient, send_small_batches
 from quotemill.llm.tokenizing import TOKEN, Encoder, Vocabulary
 
 PIECE_FIELDS = ["doc_id", "piece", "start", "length", "offset"]
@@ -20,6 +20,7 @@ SEQUENCES = (
 )
 ENCODE_BYTES = 2 << 20
 SEQUENCE_BITS = 36
+TEXT_BYTES_PER_TOKEN = 4
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class OpenBins:
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, spec: PackingSpec = PackingSpec()
 ) -> DataFrame:
-    """Tokenise ``doc_id`` and ``text`` rows and pack them, without a shuffle: a row per sequence.
+    """Tokenise ``doc_id`` and ``text`` rows and pack them: a row per sequence.
 
     ``token_ids`` holds the sequence as little-endian unsigned 32-bit ids, without padding.
     ``doc_ids`` lists its documents, and ``pieces`` tells which part of each lies where. Only a
@@ -91,7 +92,8 @@ def pack_documents(
 
     Each task packs its rows in the order they come, so pass a stored table: a task that is run
     again then makes the same sequences. Partitions too small to fill the look-ahead are merged,
-    because each ends with some partly filled sequences.
+    because each ends with some partly filled sequences. Rows are shuffled only if they are long
+    and lie in so few partitions that half of the cores would idle.
     """
     send_small_batches(docs.sparkSession)
     encoder = Encoder(docs.sparkSession, vocabulary)
@@ -105,8 +107,7 @@ def pack_documents(
             )
             yield from _pack(pieces, spec, first["task"][0].as_py() << SEQUENCE_BITS)
 
-    merged = docs.coalesce(max(1, docs.count() // spec.look_ahead))
-    rows = merged.select(
+    rows = _in_tasks(docs.select("doc_id", "text"), spec).select(
         F.col("doc_id").cast("long"),
         F.make_valid_utf8("text").alias("text"),
         F.spark_partition_id().alias("task"),
@@ -121,6 +122,22 @@ def unpack_pieces(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("token_ids", F.substring("token_ids", first, size))
 
 
+def _in_tasks(docs: DataFrame, spec: PackingSpec) -> DataFrame:
+    """At most one partition per look-ahead of pieces, as estimated from the bytes of the texts."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    estimate = 1 + quotient(size, TEXT_BYTES_PER_TOKEN * spec.capacity)
+    sized = docs.select(F.spark_partition_id().alias("part"), estimate.alias("pieces"))
+    parts = sized.groupBy("part").agg(F.count("*").alias("rows"), F.sum("pieces").alias("pieces"))
+    filled = parts.collect()
+    rows, pieces = sum(part.rows for part in filled), sum(part.pieces for part in filled)
+    tasks = max(1, pieces // spec.look_ahead)
+    at_once = min(tasks, rows, docs.sparkSession.sparkContext.defaultParallelism)
+    if pieces > 2 * rows and at_once >= 2 * len(filled):
+        # Shuffled rows arrive in any order, and a task that is run again must see the same one.
+        return docs.repartition(at_once).sortWithinPartitions("doc_id", "text")
+    return docs.coalesce(tasks)
+
+
 def _cut(docs: pa.RecordBatch, encoder: Encoder, capacity: int) -> pa.RecordBatch:
     ids = encoder.encode(docs["text"])
     counts = -(-np.diff(ids.offsets) // capacity)

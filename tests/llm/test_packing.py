@@ -83,6 +83,21 @@ def test_sequences_hold_exactly_the_documents_ids(spark, vocabulary, look_ahead)
     assert max(sequence_lengths((row.sequence_id, row.offset, row.length) for row in pieces)) == 64
 
 
+@pytest.mark.parametrize(
+    ("words", "partitions", "is_spread"), [(1_000, 6, True), (1_000, 1, True), (5, 6, False)]
+)
+def test_a_few_long_documents_are_spread_and_short_ones_merged(spark, words, partitions, is_spread):
+    rng = random.Random(5)
+    docs = [(doc_id, prose(rng, words)) for doc_id in range(12)]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(docs, partitions), TEXTS)
+    packed = pack_documents(table, VOCABULARY, PackingSpec(64, 4, 64))
+    pieces = unpack_pieces(packed).withColumn("task", F.spark_partition_id()).collect()
+    assert (len({row.task for row in pieces}) > 1) == is_spread
+    found = sorted((*row[:4], bytes(row.token_ids)) for row in pieces)
+    assert found == true_pieces(docs, VOCABULARY, 64)
+    assert max(sequence_lengths((row.sequence_id, row.offset, row.length) for row in pieces)) <= 64
+
+
 @pytest.fixture(scope="module")
 def encoder(spark):
     return Encoder(spark, VOCABULARY)
