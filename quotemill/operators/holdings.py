@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.risk import MIN_PAIRS
@@ -24,7 +24,7 @@ def co_held_pairs(plans: DataFrame, part_holdings: int = PART_HOLDINGS) -> DataF
     """Each two symbols that share a portfolio, with the number of ``portfolios`` that hold both.
 
     These pairs are the answer itself, so none is left out. A large portfolio is cut into tiles,
-    which spreads its pairs over many tasks.
+    which spreads its pairs over many tasks. ``tile`` names one of those in which the two meet.
     """
     holdings = plans.select("portfolio_id", "asset_symbol").dropna().distinct()
     tiled = with_tiles(holdings, ["portfolio_id"], "asset_symbol", part_holdings)
@@ -36,7 +36,7 @@ def co_held_pairs(plans: DataFrame, part_holdings: int = PART_HOLDINGS) -> DataF
     pairs = low.join(high, tile).where("low_part != high_part OR one < other")
     return pairs.groupBy(
         F.least("one", "other").alias("asset_a"), F.greatest("one", "other").alias("asset_b")
-    ).agg(F.count("*").alias("portfolios"))
+    ).agg(F.count("*").alias("portfolios"), F.min(F.xxhash64(*tile)).alias("tile"))
 
 
 def with_pair_correlation(
@@ -47,36 +47,49 @@ def with_pair_correlation(
 ) -> DataFrame:
     """Add ``common_days`` and the ``correlation`` of daily returns to ``asset_a`` and ``asset_b``.
 
-    A join on the date would shuffle a row per pair and day. Instead assets are hashed into blocks,
-    and the pairs between two blocks go to one task with one copy of each series they need. A task
-    thus holds two blocks at most, even for an asset that is paired with all others.
+    A join on the date would shuffle a row per pair and day. Instead the pairs go to tasks in
+    ``pair_batches``, each with one copy of the series it needs. A column ``tile`` is used up.
     """
-    pairs = stage(pairs)
-    members = F.explode(F.array("asset_a", "asset_b")).alias("asset_symbol")
-    paired = stage(pairs.select(members).distinct())
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(paired.count() / block_assets), math.isqrt(4 * cores))
-
-    def block(symbol: str) -> Column:
-        return F.pmod(F.xxhash64(symbol), F.lit(blocks))
+    pairs = stage(pair_batches(stage(pairs), block_assets))
+    wanted = stage(_members(pairs))
 
     def correlate(listed: pa.Table, series: pa.Table) -> pa.Table:
         days, correlation = _correlations(listed, series, min_days)
         counted = listed.drop_columns("tile").append_column("common_days", pa.array(days))
         return counted.append_column("correlation", pa.array(correlation, from_pandas=True))
 
-    ends = block("asset_a"), block("asset_b")
-    tile = (F.least(*ends) * blocks + F.greatest(*ends)).alias("tile")
     history = F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))
-    histories = returns.join(paired, "asset_symbol", "left_semi").groupBy("asset_symbol").agg(
+    histories = returns.join(wanted, "asset_symbol", "left_semi").groupBy("asset_symbol").agg(
         history["day"].alias("days"), history["daily_return"].alias("returns")
     )
-    needed = pairs.select(tile, members).distinct().join(histories, "asset_symbol")
-    tiles = pairs.select("*", tile).groupBy("tile").cogroup(needed.groupBy("tile"))
-    columns = f"{pairs.schema.toDDL()}, common_days long, correlation double"
+    needed = wanted.join(histories, "asset_symbol")
+    tiles = pairs.groupBy("tile").cogroup(needed.groupBy("tile"))
+    columns = f"{pairs.drop('tile').schema.toDDL()}, common_days long, correlation double"
     return tiles.applyInArrow(correlate, columns)
 
 
+def pair_batches(pairs: DataFrame, block_assets: int = BLOCK_ASSETS) -> DataFrame:
+    """Merge the pairs' tiles into larger ones that need about two blocks of series each.
+
+    The pairs of a portfolio stay together, so a series is copied once per holding at most, however
+    many assets there are; in a portfolio of several parts, once per part. Pairs without a ``tile``
+    get that of the two blocks which their assets hash into.
+    """
+    if "tile" not in pairs.columns:
+        assets = _members(pairs.withColumn("tile", F.lit(0))).count()
+        blocks = F.lit(assets // block_assets + 1)
+        ends = [F.pmod(F.xxhash64(end), blocks) for end in ("asset_a", "asset_b")]
+        pairs = pairs.withColumn("tile", F.xxhash64(F.least(*ends), F.greatest(*ends)))
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    batches = max(math.ceil(_members(pairs).count() / (2 * block_assets)), cores)
+    return pairs.withColumn("tile", F.pmod("tile", F.lit(batches)))
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    symbol = F.explode(F.array("asset_a", "asset_b")).alias("asset_symbol")
+    return pairs.select("tile", symbol).distinct()
+
+
 def _correlations(
     pairs: pa.Table, series: pa.Table, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -101,6 +101,22 @@ def test_tiles_give_each_pair_of_holdings_once_with_its_exact_correlation(spark)
         assert measured == pytest.approx(expected)
 
 
+def test_a_series_is_copied_at_most_once_per_holding(spark):
+    held = [(portfolio, f"S{portfolio}-{n}") for portfolio in range(30) for n in range(8)]
+    plans = frame(spark, held, "portfolio_id long, asset_symbol string")
+    batched = holdings.pair_batches(holdings.co_held_pairs(plans), block_assets=8).collect()
+    copies = {(pair.tile, symbol) for pair in batched for symbol in (pair.asset_a, pair.asset_b)}
+    assert (len(batched), len(copies)) == (30 * 28, len(held))
+    assert len({pair.tile for pair in batched}) > 5
+
+
+def test_pairs_from_no_portfolio_are_correlated_too(spark):
+    pairs = frame(spark, [("A", "B")], "asset_a string, asset_b string")
+    daily = daily_returns(price_frame(spark, {"A": [1, 2, 3, 9], "B": [2, 4, 6, 18]}))
+    found = rows_of(holdings.with_pair_correlation(pairs, daily, min_days=3))
+    assert found == [("A", "B", 3, pytest.approx(1))]
+
+
 def test_quote_chains_of_any_length_resolve_and_cycles_end(spark):
     chain = {f"C{n}": f"C{n - 1}" if n else None for n in range(40)}
     links = chain | {"X": "Y", "Y": "Z", "Z": "X", "TAIL": "X", "LOST": "usd", "BLANK": "C3"}
