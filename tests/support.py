@@ -83,6 +83,11 @@ def by_key(result: DataFrame, key: str = "asset_symbol") -> dict:
     return keyed
 
 
+def file_writers(folder: Path | str) -> set[str]:
+    """The numbers of the tasks that wrote the Parquet files below ``folder``."""
+    return {file.name.split("-")[1] for file in Path(folder).rglob("part-*.parquet")}
+
+
 def report_lines(folder: Path | str) -> list[str]:
     parts = sorted(Path(folder).glob("part-*"))
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]
