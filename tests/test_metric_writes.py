@@ -1,11 +1,14 @@
 """Metrics are stored by the tasks that compute them, and those tasks are of bounded size."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotemill.config import DEFAULT_SPEC
 from quotemill.operators import metrics
 from quotemill.plans.refresh import MetricStore
+from quotemill.plans.warehouse import Warehouse
 from quotemill.schemas import RAW_PRICES
-from tests.support import file_writers, frame, price_rows
+from tests.support import day, file_writers, frame, price_rows
 
 SYMBOLS = ["BTC", *(f"S{n}" for n in range(39))]
 PRICE_ROWS = price_rows(dict.fromkeys(SYMBOLS, [1, 2, 3]))
@@ -23,3 +26,12 @@ def test_a_refresh_stores_metrics_from_the_tasks_that_compute_them(spark, tmp_pa
     store.apply(frame(spark, RAW_ROWS, RAW_PRICES), "history")
     assert store.read("history").count() == len(RAW_ROWS)
     assert len(file_writers(store.metrics.path)) == 5
+
+
+@pytest.mark.parametrize(("grain", "writers"), [("month", 4), ("day", 1)])
+def test_metric_facts_are_shuffled_only_for_daily_partitions(spark, tmp_path, grain, writers):
+    values = dict.fromkeys(DEFAULT_SPEC.measures, F.lit(0.5)) | {"date": F.lit(day(0))}
+    warehouse = Warehouse(spark, str(tmp_path), grain=grain).create()
+    warehouse.load_metrics(spark.range(8, numPartitions=4).toDF("asset_key").withColumns(values))
+    assert warehouse.metrics.read().count() == 8
+    assert len(file_writers(warehouse.metrics.path)) == writers
