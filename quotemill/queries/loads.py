@@ -10,7 +10,7 @@ from quotemill.functions.dates import utc_literal
 from quotemill.functions.numbers import nan_to_null
 from quotemill.operators import star
 from quotemill.operators.cleaning import clean_prices
-from quotemill.operators.metrics import build_metrics
+from quotemill.operators.metrics import build_metrics, spread_assets
 from quotemill.plans import runs
 from quotemill.plans.replay import PriceReplay
 from quotemill.plans.warehouse import Warehouse
@@ -82,8 +82,8 @@ def upsert_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.assets.add_missing(assets)
     prices = stage(read_prices(spark, data_dir).join(assets, "asset_symbol", "left_semi"))
     warehouse.add_dates(prices)
-    warehouse.load_metrics(build_metrics(prices))
-    warehouse.load_metrics(build_metrics(prices.where(RERUN_RANGE.contains())))
+    for load in (prices, prices.where(RERUN_RANGE.contains())):
+        warehouse.load_metrics(build_metrics(spread_assets(load, load.count())))
     return warehouse.metrics.read()
 
 

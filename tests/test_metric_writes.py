@@ -1,5 +1,7 @@
 """Metrics are stored by the tasks that compute them, and those tasks are of bounded size."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,12 +9,14 @@ from quotemill.config import DEFAULT_SPEC
 from quotemill.operators import metrics
 from quotemill.plans.refresh import MetricStore
 from quotemill.plans.warehouse import Warehouse
+from quotemill.queries import loads
 from quotemill.schemas import RAW_PRICES
-from tests.support import day, file_writers, frame, price_rows
+from tests.support import day, file_writers, frame, price_rows, write_tables
 
 SYMBOLS = ["BTC", *(f"S{n}" for n in range(39))]
 PRICE_ROWS = price_rows(dict.fromkeys(SYMBOLS, [1, 2, 3]))
 RAW_ROWS = [(seq, *row, "bars", 1) for seq, row in enumerate(PRICE_ROWS)]
+ASSETS = [(key, symbol, symbol, "stock", "USD") for key, symbol in enumerate(SYMBOLS, 1)]
 
 
 @pytest.fixture
@@ -35,3 +39,11 @@ def test_metric_facts_are_shuffled_only_for_daily_partitions(spark, tmp_path, gr
     warehouse.load_metrics(spark.range(8, numPartitions=4).toDF("asset_key").withColumns(values))
     assert warehouse.metrics.read().count() == 8
     assert len(file_writers(warehouse.metrics.path)) == writers
+
+
+@pytest.mark.usefixtures("five_tasks", "no_broadcast")
+def test_resolving_asset_keys_leaves_the_metrics_in_their_tasks(spark, tmp_path):
+    tables = write_tables(tmp_path, raw_prices=RAW_ROWS, stored_assets=ASSETS)
+    facts = loads.upsert_metrics(spark, tables)
+    assert facts.count() == len(RAW_ROWS)
+    assert len({Path(file).name.split("-")[1] for file in facts.inputFiles()}) == 5
