@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.config import DEFAULT_SPEC
+from quotemill.config import DEFAULT_SPEC, JobConfig, Storage
 from quotemill.operators import metrics
+from quotemill.plans import runs
 from quotemill.plans.refresh import MetricStore
 from quotemill.plans.warehouse import Warehouse
 from quotemill.queries import loads
@@ -47,3 +48,14 @@ def test_resolving_asset_keys_leaves_the_metrics_in_their_tasks(spark, tmp_path)
     facts = loads.upsert_metrics(spark, tables)
     assert facts.count() == len(RAW_ROWS)
     assert len({Path(file).name.split("-")[1] for file in facts.inputFiles()}) == 5
+
+
+@pytest.mark.usefixtures("five_tasks")
+def test_a_resumed_load_stores_compressed_metrics_from_bounded_tasks(spark, tmp_path):
+    tables = write_tables(tmp_path / "in", raw_prices=RAW_ROWS, asset_listings=ASSETS)
+    config = JobConfig(tables, Storage.under(str(tmp_path / "out")))
+    runs.load_price_history(runs.open_warehouse(spark, config), tables)
+    facts = runs.run_history_load(spark, config, resume=True).metrics
+    assert facts.read().count() == len(RAW_ROWS)
+    assert len(file_writers(facts.path)) == 5
+    assert all(file.endswith(".zstd.parquet") for file in facts.read().inputFiles())

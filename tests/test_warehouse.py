@@ -100,6 +100,21 @@ def test_repeated_keys_are_reported(warehouse):
         warehouse.verify_keys()
 
 
+def test_repeated_facts_are_found_among_neighbouring_and_odd_date_keys(spark):
+    keys = [*range(20240101, 20240232), -1, 0, None]
+    repeated = [(key, asset) for asset, key in enumerate(keys, 1)] * 2
+    facts = frame(spark, [(key, 0) for key in keys] + repeated, "date_key int, asset_key long")
+    found = rows_of(star.assets_with_repeated_facts(facts))
+    assert found == [(asset,) for asset in range(1, len(keys) + 1)]
+
+
+def test_repeated_facts_are_reported(spark, warehouse):
+    warehouse.load_prices(raw_rows(spark, (day(0), "A", 1.0)))
+    warehouse.prices.replace_partitions(warehouse.prices.read().union(warehouse.prices.read()))
+    with pytest.raises(RepeatedKeysError, match="fact_daily_price"):
+        warehouse.verify_keys()
+
+
 def test_deleting_the_last_row_of_a_partition_empties_it(spark, table):
     changes = [(day(0), "A", None), (day(40), "A", None), (day(70), "A", 2.0), (day(99), "A", None)]
     for _ in range(2):
