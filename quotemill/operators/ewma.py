@@ -1,36 +1,36 @@
 """Exponentially weighted volatility, as window sums instead of a loop over rows."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.windows import asset_history, before, so_far
+from quotemill.functions.windows import asset_history, so_far
 
 # A weight this small is far beneath what a double can add to the weights of recent rows.
 NEGLIGIBLE_WEIGHT = 1e-100
+SPAN_GROWTH = 8
 
 
 def with_ewma_volatility(returns: DataFrame, decay: float = 0.94) -> DataFrame:
     """Add ``ewma_vol``, the root of ``v = decay * previous v + (1 - decay) * daily_return ** 2``.
 
-    The variance starts at the first return's square. Unrolled, it is ``decay ** i`` times a running
-    sum of positive terms weighted by ``decay ** -i``. Those weights would overflow in a long
-    series, so the sum restarts in blocks, and each block inherits the last value of the one before.
+    The variance starts at the first return's square. Unrolled, it is a sum of positive terms, the
+    one ``i`` rows back weighted by ``decay ** i``. The sum over a span of rows is added up from
+    those of shorter spans that lie end to end in it. All spans share the sort that gave the
+    returns, and no weight exceeds one, so none overflows in a long series.
     """
     if not 0 < decay < 1:
         raise ValueError(f"decay must lie between 0 and 1, got {decay}")
-    block_rows = math.ceil(math.log(NEGLIGIBLE_WEIGHT) / math.log(decay))
-    row, place = F.col("_row"), F.col("_row") % block_rows
-    in_block = so_far(Window.partitionBy("asset_symbol", F.floor(row / block_rows)).orderBy("date"))
-    earlier = before(asset_history())
-
-    shock = F.when(row == 0, 1.0).otherwise(1 - decay) * F.pow("daily_return", 2)
-    weight = F.pow(F.lit(decay), place)
-    block_end = F.when(place == block_rows - 1, F.col("_own"))
-    inherited = F.zeroifnull(F.last(block_end, ignorenulls=True).over(earlier)) * weight * decay
-    return (
-        returns.withColumn("_row", F.row_number().over(asset_history()) - 1)
-        .withColumn("_own", weight * F.sum(shock / weight).over(in_block))
-        .select(*returns.columns, F.sqrt(F.col("_own") + inherited).alias("ewma_vol"))
-    )
+    history, variance = asset_history(), F.col("_variance")
+    share = F.when(F.row_number().over(history) == 1, 1.0).otherwise(1 - decay)
+    has_begun = F.count("daily_return").over(so_far(history)) > 0
+    shock = F.when(has_begun, share * F.zeroifnull(F.pow("daily_return", 2)))
+
+    summed, span = returns.withColumn("_variance", shock), 1
+    while decay**span > NEGLIGIBLE_WEIGHT:
+        earlier = [
+            decay**back * F.zeroifnull(F.lag(variance, back).over(history))
+            for back in range(span, SPAN_GROWTH * span, span)
+            if decay**back > 0
+        ]
+        summed, span = summed.withColumn("_variance", sum(earlier, variance)), SPAN_GROWTH * span
+    return summed.select(*returns.columns, F.sqrt(variance).alias("ewma_vol"))
