@@ -71,6 +71,10 @@ def test_weighted_volatility_shares_the_sort_of_the_returns(plan_of):
     assert plan_of("ewma_volatility").count("Sort [") == 1
 
 
+def test_the_value_at_risk_backtest_sorts_once(plan_of):
+    assert plan_of("value_at_risk_backtest").count("Sort [") == 1
+
+
 def test_a_body_is_parsed_with_each_schema_at_most_once(plan_of):
     for name in ("ingest_bars", "ingest_ticks", "strict_run_gate"):
         assert plan_of(name).count("from_json(StructField(items,") == 2
