@@ -11,6 +11,7 @@ from quotemill.plans import runs
 from quotemill.plans.refresh import MetricStore
 from quotemill.plans.warehouse import Warehouse
 from quotemill.queries import loads
+from quotemill.queries.metrics import build_metrics
 from quotemill.schemas import RAW_PRICES
 from tests.support import day, file_writers, frame, price_rows, write_tables
 
@@ -59,3 +60,9 @@ def test_a_resumed_load_stores_compressed_metrics_from_bounded_tasks(spark, tmp_
     assert facts.read().count() == len(RAW_ROWS)
     assert len(file_writers(facts.path)) == 5
     assert all(file.endswith(".zstd.parquet") for file in facts.read().inputFiles())
+
+
+def test_the_metrics_snapshot_is_compressed(spark, tmp_path):
+    snapshot = build_metrics(spark, write_tables(tmp_path, raw_prices=RAW_ROWS))
+    assert snapshot.count() == len(RAW_ROWS)
+    assert all(file.endswith(".zstd.parquet") for file in snapshot.inputFiles())
