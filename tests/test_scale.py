@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.joins import keep_matching, lookup_join, salted_join
 from quotemill.operators.ordering import number_rows, with_earlier_max, with_position
+from quotemill.operators.performance import contenders
 from quotemill.queries.catalog import QUERIES
 from quotemill.sources import scratch
 from tests.support import assert_same_rows, given_tables, rows_of
@@ -75,6 +76,13 @@ def test_the_value_at_risk_backtest_sorts_once(plan_of):
     assert plan_of("value_at_risk_backtest").count("Sort [") == 1
 
 
+def test_few_rows_contend_for_a_leaderboard_and_ties_are_among_them(spark):
+    columns = ["id < 2 AS date", "'best' AS side", "string(id) AS asset_symbol", "id"]
+    sides = spark.range(5000).selectExpr(*columns, "id div 4 AS standing")
+    kept = {row.id for row in contenders(sides, places=5).collect()}
+    assert set(range(8)) <= kept and len(kept) < 40
+
+
 def test_a_body_is_parsed_with_each_schema_at_most_once(plan_of):
     for name in ("ingest_bars", "ingest_ticks", "strict_run_gate"):
         assert plan_of(name).count("from_json(StructField(items,") == 2
