@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quotemill.models import outperformance
 from quotemill.operators.joins import keep_matching, lookup_join, salted_join
 from quotemill.operators.ordering import number_rows, with_earlier_max, with_position
 from quotemill.operators.performance import contenders
 from quotemill.queries.catalog import QUERIES
 from quotemill.sources import scratch
-from tests.support import assert_same_rows, given_tables, rows_of
+from tests.support import assert_same_rows, given_tables, mixed_calendars, rows_of
 
 LAZY_QUERIES = [
     "asset_class_rollup",
@@ -83,6 +84,13 @@ def test_few_rows_contend_for_a_leaderboard_and_ties_are_among_them(spark):
     assert set(range(8)) <= kept and len(kept) < 40
 
 
+def test_features_and_outcomes_share_one_sort(spark, monkeypatch, capsys):
+    monkeypatch.setattr(outperformance, "stage", lambda rows: rows.explain() or rows)
+    outperformance.daily_samples(mixed_calendars(spark))
+    own, _ = capsys.readouterr().out.split("BroadcastExchange")
+    assert own.count("Sort [") == 1
+
+
 def test_a_body_is_parsed_with_each_schema_at_most_once(plan_of):
     for name in ("ingest_bars", "ingest_ticks", "strict_run_gate"):
         assert plan_of(name).count("from_json(StructField(items,") == 2
