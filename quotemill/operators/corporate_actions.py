@@ -4,7 +4,7 @@ Notices and prices are each reduced to one row per asset and day before they mee
 one timeline per asset, so a coin with a notice every day needs no range join and is no hot key.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.config import BENCHMARK
@@ -60,13 +60,11 @@ def total_returns(
     An action splits the units first and pays on them second. The cash buys units at the next price,
     so dividends that fall into one gap between prices earn nothing on each other.
     """
-    forwards = Window.partitionBy("asset_symbol").orderBy("date", "is_price")
-    since_last_price = Window.partitionBy("asset_symbol", "step").orderBy("date", "is_price")
+    forwards = _forwards()
     steps = (
-        _timeline(prices, actions)
-        .withColumn("step", F.count("price").over(before(forwards)))
-        .withColumn("held", F.product("ratio").over(so_far(since_last_price)))
-        .withColumn("paid", F.sum(F.col("held") * F.col("dividend")).over(so_far(since_last_price)))
+        _steps(prices, _one_action_per_gap(prices, actions))
+        .withColumn("held", F.lag("ratio", 1, 1.0).over(forwards))
+        .withColumn("paid", F.lag("dividend", 1, 0.0).over(forwards))
         .where("is_price")
     )
     history, price, paid = asset_history(), F.col("price"), F.col("paid")
@@ -86,6 +84,32 @@ def total_returns(
     return aligned.select(*holdings.columns, relative.alias("rel_total_return"))
 
 
+def _one_action_per_gap(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """The actions between two prices as one, with its ``dividend`` per unit held before them all.
+
+    Only the actions are sorted by gap. A price then finds its own in the row just before it.
+    """
+    in_gap = so_far(Window.partitionBy("asset_symbol", "step").orderBy("date"))
+    placed = _steps(prices, actions).where("NOT is_price")
+    held = placed.withColumn("held", F.product("ratio").over(in_gap))
+    gaps = held.groupBy("asset_symbol", "step").agg(
+        F.max("date").alias("date"),
+        F.max_by("held", "date").alias("ratio"),
+        F.sum(F.col("held") * F.col("dividend")).alias("dividend"),
+    )
+    return gaps.drop("step")
+
+
+def _steps(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """The timeline with each row's ``step``, the number of prices before it."""
+    step = F.count(F.when(F.col("is_price"), 1)).over(before(_forwards()))
+    return _timeline(prices, actions).withColumn("step", step)
+
+
+def _forwards() -> WindowSpec:
+    return Window.partitionBy("asset_symbol").orderBy("date", "is_price")
+
+
 def _timeline(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """Prices as actions without effect, among the real ones. A day's price follows its action."""
     quotes = prices.select("asset_symbol", "date", "price").withColumns(

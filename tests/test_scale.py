@@ -91,6 +91,11 @@ def test_features_and_outcomes_share_one_sort(spark, monkeypatch, capsys):
     assert own.count("Sort [") == 1
 
 
+def test_the_task_that_reinvests_dividends_sorts_its_prices_once(plan_of):
+    last_task = plan_of("total_returns").split("Exchange hashpartitioning")[0]
+    assert last_task.count("Sort [") == 1
+
+
 def test_a_body_is_parsed_with_each_schema_at_most_once(plan_of):
     for name in ("ingest_bars", "ingest_ticks", "strict_run_gate"):
         assert plan_of(name).count("from_json(StructField(items,") == 2
