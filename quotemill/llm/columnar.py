@@ -1,5 +1,7 @@
 """NumPy views of Arrow columns, for tasks that work on many texts at once."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -131,6 +133,17 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Arrow's allocator and that of the C library, which NumPy uses, each keep what was freed for
+    themselves. A Python worker serves task after task, so it would hold the peaks of both.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Ragged]:
     """Recut batches that are sorted by integer ``keys`` so that none ends inside a group.
 

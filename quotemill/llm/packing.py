@@ -9,7 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.columnar import Ragged, as_binary, as_bytes, ranges, text_slices
+from quotemill.llm.columnar import (
+    Ragged,
+    as_binary,
+    as_bytes,
+    ranges,
+    release_memory,
+    row_sums,
+    slices,
+    text_slices,
+)
 from quotemill.llm.frames import quotient, send_small_batches
 from quotemill.llm.tokenizing import TOKEN, Encoder, Vocabulary
 
@@ -100,11 +109,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if first := next(batches, None):
-            pieces = (
-                _cut(batch[rows], encoder, spec.capacity)
-                for batch in chain([first], batches)
-                for rows in text_slices(batch["text"], ENCODE_BYTES)
-            )
+            pieces = _pieces(chain([first], batches), encoder, spec.capacity)
             yield from _pack(pieces, spec, first["task"][0].as_py() << SEQUENCE_BITS)
 
     rows = _in_tasks(docs.select("doc_id", "text"), spec).select(
@@ -138,6 +143,17 @@ def _in_tasks(docs: DataFrame, spec: PackingSpec) -> DataFrame:
     return docs.coalesce(tasks)
 
 
+def _pieces(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, capacity: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut a few texts at a time, without keeping the memory of earlier ones or of earlier tasks."""
+    for batch in batches:
+        for rows in text_slices(batch["text"], ENCODE_BYTES):
+            release_memory()
+            yield _cut(batch[rows], encoder, capacity)
+    release_memory()
+
+
 def _cut(docs: pa.RecordBatch, encoder: Encoder, capacity: int) -> pa.RecordBatch:
     ids = encoder.encode(docs["text"])
     counts = -(-np.diff(ids.offsets) // capacity)
@@ -162,31 +178,48 @@ def _pack(
     bins = OpenBins(spec.capacity, spec.open_bins, first_id)
     held = []
     for window in _windows(pieces, spec.look_ahead):
-        window = window.sort_by([("length", "descending")])
-        ids, offsets = zip(*map(bins.place, window["length"].to_numpy().tolist()))
-        window = window.append_column("sequence_id", ids).append_column("offset", offsets)
-        placed = pa.concat_batches([*held, window])
+        placed = pa.concat_batches([*held, *_with_places(window, bins).to_batches()])
         is_open = np.isin(placed["sequence_id"], bins.still_open())
-        yield _sequences(placed.filter(~is_open))
         held = [placed.filter(is_open)]
-    yield from map(_sequences, held)
+        yield from _in_runs(placed, np.flatnonzero(~is_open))
+        # Otherwise their tokens would stay in memory while the next window is encoded.
+        del window, placed
+    for rest in held:
+        yield from _in_runs(rest, np.arange(len(rest)))
 
 
-def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Views of ``size`` rows at a time; the last may be shorter."""
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= size:
-            rows = pa.concat_batches(waiting)
-            whole = len(rows) - len(rows) % size
-            yield from (rows[start : start + size] for start in range(0, whole, size))
-            waiting = [rows[whole:]]
+        while sum(map(len, waiting)) >= size:
+            yield pa.Table.from_batches(waiting)[:size]
+            waiting = pa.Table.from_batches(waiting)[size:].to_batches()
     if any(waiting):
-        yield pa.concat_batches(waiting)
+        yield pa.Table.from_batches(waiting)
+
+
+def _with_places(window: pa.Table, bins: OpenBins) -> pa.Table:
+    """Add ``sequence_id`` and ``offset``. The longest piece goes first, but no row is moved."""
+    lengths = window["length"].to_numpy()
+    order = np.argsort(-lengths, kind="stable")
+    ids, offsets = np.empty((2, len(window)), np.int64)
+    ids[order], offsets[order] = zip(*map(bins.place, lengths[order].tolist()))
+    return window.append_column("sequence_id", [ids]).append_column("offset", [offsets])
+
+
+def _in_runs(placed: pa.RecordBatch, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The sequences that the given pieces make up, in batches of bounded size."""
+    ids, offsets = (placed[name].to_numpy() for name in ("sequence_id", "offset"))
+    rows = rows[np.lexsort((offsets[rows], ids[rows]))]
+    bounds = np.append(np.unique(ids[rows], return_index=True)[1], len(rows))
+    for run in slices(row_sums(placed["length"].to_numpy()[rows], bounds) * TOKEN.itemsize):
+        yield _sequences(placed.take(rows[bounds[run.start] : bounds[run.stop]]))
 
 
 def _sequences(pieces: pa.RecordBatch) -> pa.RecordBatch:
-    pieces = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    """A row per sequence, from pieces that are sorted by sequence and offset."""
     ids, firsts = np.unique(pieces["sequence_id"], return_index=True)
     bounds = np.append(firsts, len(pieces))
     tokens = as_bytes(pieces["token_ids"])
